@@ -7,6 +7,8 @@ sources never share a target. Functions of a mappable location give null for any
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ from lakeferry.functions.values import ColumnOrName, as_column
 SCHEME = "abfss://"
 MAPPABLE = rf"(?s)\A{SCHEME}([^/@]+)@([^/@]*\.net)(/.*)?\z"
 
+# Gives the target of a table or database from the columns with its name and its location.
+type Placement = Callable[[str, str], Column]
+
 
 def is_mappable(location: ColumnOrName) -> Column:
     return as_column(location).rlike(MAPPABLE)
@@ -41,12 +46,22 @@ def path_of(location: ColumnOrName) -> Column:
     return _part(location, 3)
 
 
-def target_location(location: ColumnOrName, container: Column | str) -> Column:
-    """Where ``location`` goes in the target container, which is given as text or as a column."""
+def target_location(location: ColumnOrName, container: str) -> Column:
+    """Where ``location`` goes in the target container."""
     host_first = F.regexp_replace(location, MAPPABLE, "@$2/$1$3")
     return F.when(is_mappable(location), F.concat(F.lit(SCHEME), F.lit(container), host_first))
 
 
+def in_container(container: str) -> Placement:
+    """The placement by ``target_location``."""
+    return lambda name, location: target_location(location, container)
+
+
+def under_folder(root: str) -> Placement:
+    """A placement for storage without containers: ``root/database/table``."""
+    return lambda name, location: child_path(F.lit(root.rstrip("/")), F.translate(name, ".", "/"))
+
+
 def child_path(folder: ColumnOrName, relative: ColumnOrName) -> Column:
     return F.concat(folder, F.lit("/"), relative)
 

@@ -13,6 +13,7 @@ from lakeferry.functions.statements import copy_statement
 from lakeferry.functions.values import null_if_empty, recorded_count
 from lakeferry.operators.attempts import attempt_order, failed, latest, succeeded
 from lakeferry.operators.skew import cluster_by, with_group_aggregates
+from lakeferry.sources.literals import no_rows
 from lakeferry.sources.versioned import MAX_PARTS, VersionedTable, retry_conflicts
 from lakeferry.workspace import materialize
 
@@ -49,10 +50,8 @@ class Audits:
 
     def read_audit(self, status: str) -> DataFrame:
         """One audit; no rows if it was never written."""
-        if self.tables[status].current().exists:
-            return self.tables[status].read()
-        columns = StructType.fromDDL(AUDIT_SCHEMAS[status])
-        return self.spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in columns))
+        table = self.tables[status]
+        return table.read() if table.current().exists else no_rows(self.spark, AUDIT_SCHEMAS[status])
 
     def read(self) -> DataFrame:
         """Both audits, told apart by ``status``."""

@@ -26,27 +26,22 @@ def launch_parameters(launches: DataFrame) -> DataFrame:
     )
 
 
-def latest_full_launch(launches: DataFrame) -> DataFrame:
-    """The last launch that was not a re-run; no row if there is none."""
-    return launches.where(~asks_for_rerun("tables_to_clone")).orderBy(F.desc("run_time")).limit(1)
-
-
-def within_launch_scope(rows: DataFrame, scope: DataFrame) -> DataFrame:
-    """The rows whose ``db_name`` is a candidate for their own ``type_of_data`` and ``schema_name``."""
-    keyed = rows.withColumn("suffix_set", suffix_set_of("schema_name"))
-    matches = match_candidates(rows, scope)
-    return keyed.join(matches, ["db_name", "type_of_data", "suffix_set"], "left_semi").select(*rows.columns)
-
-
 def launch_report(launches: DataFrame, outcomes: DataFrame, scope: DataFrame) -> DataFrame:
-    """The outcome or audit rows that belong to one of ``launches`` and to a database of its scope.
+    """The outcome or audit rows that belong to one of ``launches`` and to a database of that launch's scope.
 
-    The test is made once per launch and database, not per row. Rows gain the ``target_container``.
+    The test is made once per launch and database, not per row.
     """
     keys = ["run_time", "run_date", "db_name"]
-    visited = outcomes.select(*keys).distinct().join(launches, ["run_time", "run_date"])
-    reported = within_launch_scope(visited, scope).select(*keys, "target_container")
-    return salted_join(outcomes, reported, keys)
+    parameters = launches.select(
+        "run_time", "run_date", "type_of_data", suffix_set_of("schema_name").alias("suffix_set")
+    )
+    reported = (
+        outcomes.select(*keys)
+        .distinct()
+        .join(parameters, ["run_time", "run_date"])
+        .join(match_candidates(outcomes, scope), ["db_name", "type_of_data", "suffix_set"])
+    )
+    return salted_join(outcomes, reported.select(*keys), keys, "left_semi")
 
 
 def launch_totals(outcomes: DataFrame) -> DataFrame:

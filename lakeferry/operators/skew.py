@@ -50,24 +50,31 @@ def salted_join(
     return rows.withColumn("_salt", _salt(rows, slices)).join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def lookup_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    *,
-    weigh: DataFrame | None = None,
-) -> DataFrame:
-    """Join bulk ``rows`` to a much smaller table, if possible without shuffling them.
+class Lookup:
+    """A table that is much smaller than the bulk rows it is joined to, stored and measured once.
 
-    ``lookup`` is stored and measured. Up to ``MAX_BROADCAST_BYTES`` it is broadcast; beyond that the join
-    is a ``salted_join``.
+    Up to ``MAX_BROADCAST_BYTES`` it is broadcast, so that the rows are not shuffled. Beyond that the join is
+    a ``salted_join``.
     """
-    size = total(F.octet_length(F.to_json(F.struct(*lookup.columns))))
-    stored, measured = materialize_measured(lookup, size=size)
-    if measured["size"] <= _setting(rows, MAX_BROADCAST_BYTES):
-        return rows.join(F.broadcast(stored), list(keys), how)
-    return salted_join(rows, stored, keys, how, weigh=weigh)
+
+    def __init__(self, table: DataFrame) -> None:
+        size = total(F.octet_length(F.to_json(F.struct(*table.columns))))
+        self.table, measured = materialize_measured(table, size=size)
+        self.is_small = measured["size"] <= _setting(table, MAX_BROADCAST_BYTES)
+
+    def join(
+        self, rows: DataFrame, keys: Sequence[str], how: str = "inner", *, weigh: DataFrame | None = None
+    ) -> DataFrame:
+        if self.is_small:
+            return rows.join(F.broadcast(self.table), list(keys), how)
+        return salted_join(rows, self.table, keys, how, weigh=weigh)
+
+
+def lookup_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", *, weigh: DataFrame | None = None
+) -> DataFrame:
+    """Join ``rows`` to a ``Lookup`` that is needed only once."""
+    return Lookup(table).join(rows, keys, how, weigh=weigh)
 
 
 def with_group_aggregates(

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.functions.naming import DEVELOPMENT_SCHEMA, UNCLONED
+from lakeferry.functions.naming import DEVELOPMENT_SCHEMA, UNCLONED, asks_for_rerun
 from lakeferry.operators.audits import Audits
 
 
@@ -28,10 +28,6 @@ class Launch:
     type_of_data: str
     run_time: datetime = field(default_factory=lambda: datetime.now(UTC))
 
-    def __post_init__(self) -> None:
-        if not self.target_container or set(self.target_container) & set("/@"):
-            raise ValueError(f"Not a container name: {self.target_container!r}")
-
     @property
     def is_rerun(self) -> bool:
         return self.mode.lower() == UNCLONED
@@ -40,6 +36,11 @@ class Launch:
     def suffix_set(self) -> str:
         return "dev" if self.schema == DEVELOPMENT_SCHEMA else "prod"
 
+    def check(self) -> None:
+        """Refuse to start with a target that would give unusable locations."""
+        if not self.target_container or set(self.target_container) & set("/@"):
+            raise ValueError(f"Not a container name: {self.target_container!r}")
+
     def stamp(self, outcomes: DataFrame) -> DataFrame:
         """Mark one outcome per table as an attempt of this launch."""
         run_time = F.lit(self.run_time)
@@ -54,14 +55,13 @@ class Launch:
     def own_rows(self, audited: DataFrame) -> DataFrame:
         return audited.where((F.col("run_time") == self.run_time) & (F.col("run_date") == self.run_date))
 
-    def as_row(self, spark: SparkSession) -> DataFrame:
-        """The launch with the columns of the table of past launches."""
-        values = {
-            "run_time": self.run_time,
-            "run_date": self.run_date,
-            "schema_name": self.schema,
-            "tables_to_clone": self.mode,
-            "target_container": self.target_container,
-            "type_of_data": self.type_of_data,
-        }
-        return spark.range(1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in values.items()))
+
+def latest_full_launch(launches: DataFrame) -> Launch | None:
+    """The last of the recorded launches that was not a re-run."""
+    parameters = ("schema_name", "tables_to_clone", "run_date", "target_container", "type_of_data")
+    full_runs = launches.where(~asks_for_rerun("tables_to_clone")).orderBy(F.desc("run_time"))
+    row = full_runs.select(*parameters, F.unix_micros("run_time").alias("micros")).first()
+    if row is None:
+        return None
+    run_time = datetime.fromtimestamp(0, UTC) + timedelta(microseconds=row.micros)
+    return Launch(*(row[name] for name in parameters), run_time)

@@ -8,13 +8,15 @@ import weakref
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry.functions.locations import target_location
+from lakeferry.functions.locations import Placement, in_container
 from lakeferry.functions.naming import CLONED, is_eligible
 from lakeferry.operators.audits import Audits
+from lakeferry.operators.cutover import cutover_statements
 from lakeferry.operators.fleet_copy import FAILURES
+from lakeferry.operators.inventory import databases_without_tables
 from lakeferry.operators.table_copy import OUTCOME_SCHEMA, CatalogSource, copy_with_repair, failure_record
 from lakeferry.plans.launch import Launch
 from lakeferry.sources.catalog import describe_tables, list_tables
@@ -29,36 +31,37 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class CatalogMigration:
-    """The launch's rows of both audits, and each ``db_name`` that could not be looked up with its ``db_error``."""
+    """The launch's rows of both audits, the databases that could not be looked up, and the cutover statements."""
 
     report: DataFrame
     absent_databases: DataFrame
-
-
-def under_folder(root: str) -> Column:
-    """A placement for storage without containers: ``root/database/table``."""
-    return F.concat_ws("/", F.lit(root.rstrip("/")), F.translate("full_name", ".", "/"))
+    statements: DataFrame
 
 
 def migrate_catalog(
-    databases: DataFrame, launch: Launch, audits: Audits, placement: Column | None = None, workers: int = WORKERS
+    databases: DataFrame, launch: Launch, audits: Audits, place: Placement | None = None, workers: int = WORKERS
 ) -> CatalogMigration:
     """Copy the eligible tables of each ``db_name``, or in a re-run their recorded failures, and audit them.
 
-    ``placement`` gives each table's target folder; by default its location is mapped to the target
-    container. One pool serves all databases, so no worker waits for the last table of a database.
+    ``place`` gives the target folders; by default locations are mapped to the launch's target container. One
+    pool serves all databases, so no worker waits for the last table of a database. The catalog is only read.
     """
+    launch.check()
+    place = place or in_container(launch.target_container)
     listed = list_tables(databases, workers)
     absent = listed.where(F.isnotnull("db_error")).select("db_name", "db_error")
     for database in absent.toLocalIterator():
         logger.warning("Database %s is left out: %s", database.db_name, database.db_error.partition("\n")[0])
+
     worklist = _failed_tables(listed, launch, audits) if launch.is_rerun else listed.where(is_eligible())
-    if placement is None:
-        placement = target_location("table_location", launch.target_container)
-    tables = describe_tables(worklist, workers).withColumn("target_folder", placement)
+    tables = describe_tables(worklist, workers).withColumn("target_folder", place("full_name", "table_location"))
     outcomes = request_each(tables, _TableMover(databases.sparkSession).move, OUTCOME_SCHEMA, workers)
     launch.record(launch.stamp(outcomes), audits)
-    return CatalogMigration(launch.own_rows(audits.read()), absent)
+
+    report = launch.own_rows(audits.read())
+    present = listed.where(F.isnull("db_error")).select("db_name", "db_location").distinct()
+    statements = cutover_statements(report, databases_without_tables(present, listed), place)
+    return CatalogMigration(report, absent, statements)
 
 
 def _failed_tables(listed: DataFrame, launch: Launch, audits: Audits) -> DataFrame:

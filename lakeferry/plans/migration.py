@@ -7,12 +7,14 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeferry.functions.locations import in_container
 from lakeferry.operators.attempts import latest, succeeded
 from lakeferry.operators.audits import Audits
-from lakeferry.operators.fleet_copy import CopyStore, check_tables, copy_fleet
-from lakeferry.operators.inventory import databases_in_scope, eligible_tables
+from lakeferry.operators.cutover import cutover_statements
+from lakeferry.operators.fleet_copy import OWN_FOLDER_ROWS, CopyStore, check_tables, copy_fleet
+from lakeferry.operators.inventory import databases_in_scope, databases_without_tables, eligible_tables
 from lakeferry.operators.scope import match_candidates, resolve_scope
-from lakeferry.operators.skew import salted_join
+from lakeferry.operators.skew import Lookup, salted_join
 from lakeferry.plans.launch import Launch
 from lakeferry.sources.lake import Lake
 from lakeferry.sources.metadata_db import MetadataConnection, read_scope
@@ -26,10 +28,10 @@ RESULTS = ("status", "source_location", "target_location", "source_count", "targ
 class Site:
     """The folder in which a migration keeps its copies, audits and progress from launch to launch."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, own_folder_rows: int = OWN_FOLDER_ROWS) -> None:
         self.spark = spark
         self.folder = str(folder)
-        self.copies = CopyStore(spark, f"{folder}/copies")
+        self.copies = CopyStore(spark, f"{folder}/copies", own_folder_rows)
         self.audits = Audits(spark, f"{folder}/audits")
 
     def progress(self, launch: Launch) -> MergeTable:
@@ -53,6 +55,7 @@ def run_launch(
     With several ``waves`` the tables are copied in that many jobs and progress is stored after each, so
     that ``resume_launch`` has at most one of them to repeat. Each wave scans the source rows again.
     """
+    launch.check()
     scope = load_scope(lake, launch.type_of_data, connection)
     worklist = _failed_tables(lake, site, launch, scope) if launch.is_rerun else _tables_in_scope(lake, launch, scope)
     outcomes = launch.own_rows(_migrate(lake, site, launch, materialize(worklist), waves))
@@ -74,6 +77,7 @@ def resume_launch(
     A table is left alone if the site's progress has it as cloned, or if ``reported``, audit rows of launches
     that ran elsewhere, has it as cloned under that run date; the latter get the outcome 'done_before'.
     """
+    launch.check()
     if launch.is_rerun:
         raise ValueError("Only a full run is resumed; a stopped re-run is finished by launching it again")
     tables = materialize(_tables_in_scope(lake, launch, load_scope(lake, launch.type_of_data, connection)))
@@ -97,6 +101,18 @@ def resume_launch(
     return launch.own_rows(site.audits.read())
 
 
+def launch_cutover(
+    lake: Lake, launch: Launch, audited: DataFrame, *, connection: MetadataConnection | None = None
+) -> DataFrame:
+    """The cutover statements for a launch's rows of the audits or the outcome feed, and its empty databases."""
+    own = launch.own_rows(audited)
+    names = own.select("db_name").union(lake.databases.select("db_name"))
+    scope = load_scope(lake, launch.type_of_data, connection)
+    candidates = Lookup(match_candidates(names, scope, launch.suffix_set).select("db_name"))
+    empty = databases_without_tables(candidates.join(lake.databases, ["db_name"]), lake.tables)
+    return cutover_statements(candidates.join(own, ["db_name"]), empty, in_container(launch.target_container))
+
+
 def _tables_in_scope(lake: Lake, launch: Launch, scope: DataFrame) -> DataFrame:
     databases = databases_in_scope(lake.databases, scope, launch.suffix_set)
     return eligible_tables(databases, lake.tables).select("full_name", "db_name", "db_location", *DETAILS)
@@ -118,5 +134,5 @@ def _migrate(lake: Lake, site: Site, launch: Launch, worklist: DataFrame, waves:
     for wave in range(waves):
         due = tables.where(F.pmod(F.xxhash64("table_location"), waves) == wave) if waves > 1 else tables
         outcomes = launch.stamp(copy_fleet(due, lake.rows, lake.listing, site.copies))
-        progress.merge(outcomes.withColumn("step", F.lit(progress.stored.current().version)))
+        progress.merge_resolved(outcomes.withColumn("step", F.lit(progress.stored.current().version)))
     return progress.read()

@@ -5,19 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeferry.operators import cutover
-from lakeferry.operators.launches import latest_full_launch
-from lakeferry.operators.scope import resolve_scope
+from lakeferry.plans.launch import latest_full_launch
+from lakeferry.plans.migration import launch_cutover
 from lakeferry.queries import terms
 from lakeferry.queries.defaults import output_folder
 from lakeferry.sources.lake import Lake
+from lakeferry.sources.literals import no_rows
 
 
 def migration_cutover_script(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the script that switches the last full launch's tables, their databases and its empty databases."""
     lake = Lake(spark, data_dir)
-    statements = cutover.cutover_statements(
-        latest_full_launch(lake.launches), lake.outcomes, resolve_scope(lake.metadata), lake.databases, lake.tables
-    )
+    launch = latest_full_launch(lake.launches)
+    statements = launch_cutover(lake, launch, lake.outcomes) if launch else no_rows(spark, cutover.CUTOVER_SCHEMA)
     return cutover.write_script(statements, output_folder(spark, output, "cutover"))
 
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeferry.functions.launch_config import SETTING_KEYS, config_entries, fill_missing_values, setting
 from lakeferry.functions.naming import EXCLUDED_GROUP_CODE
 from lakeferry.workspace import materialize
 
@@ -40,6 +42,20 @@ class MetadataConnection:
         if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", self.schema):
             raise ValueError(f"Not a plain schema name: {self.schema!r}")
 
+    @classmethod
+    def from_config(cls, spark: SparkSession, config: str, secret: Callable[[str, str], str]) -> MetadataConnection:
+        """The SQL Server that a launch's configuration text names, whose tables are in the user's own schema.
+
+        ``secret`` fetches the password from the vault, given the scope and the entry's name.
+        """
+        entries = config_entries(fill_missing_values(F.lit(config)))
+        needed = ("server_name", "audit_database", "user_name", "scope_name", "password_ref")
+        found = spark.range(1).select(*(setting(entries, SETTING_KEYS[name]).alias(name) for name in needed)).first()
+        if unset := [SETTING_KEYS[name] for name in needed if not found[name]]:
+            raise ValueError(f"The configuration is unreadable or gives no value for: {', '.join(unset)}")
+        url = f"jdbc:sqlserver://{found.server_name};databaseName={found.audit_database}"
+        return cls(url, found.user_name, found.user_name, secret(found.scope_name, found.password_ref))
+
     def reader_options(self) -> dict[str, str]:
         request = SCOPE_REQUEST.format(schema=self.schema, excluded_code=EXCLUDED_GROUP_CODE)
         return {"url": self.url, "user": self.user, "password": self.password, "query": request}

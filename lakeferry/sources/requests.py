@@ -10,12 +10,10 @@ import itertools
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, as_completed, wait
 
-import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from lakeferry.sources.literals import local_rows
 from lakeferry.sources.storage import literal_path
 from lakeferry.workspace import scratch_folder
 
@@ -56,12 +54,6 @@ def store_answers(spark: SparkSession, answers: Iterator[dict], schema: str) ->
             return spark.read.schema(schema).parquet(literal_path(folder))
 
 
-def local_rows(spark: SparkSession, records: list[dict], schema: str) -> DataFrame:
-    """A few records as a DataFrame. Absent keys are null, and keys outside ``schema`` are ignored."""
-    columns = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
-
-
 def error_text(error: Exception) -> str:
     """What the audits keep of a failure; never empty."""
     return f"{type(error).__name__}: {error}"

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from lakeferry.functions.values import quoted_name
+from lakeferry.sources.literals import no_rows
 from lakeferry.sources.storage import Storage, literal_path
 
 CONFLICT_RETRIES = 20
@@ -84,7 +85,7 @@ class VersionedTable:
         if not snapshot.exists:
             raise FileNotFoundError(f"No table has been published at {self.folder}")
         if not snapshot.parts:
-            return self.spark.createDataFrame([], snapshot.schema)
+            return no_rows(self.spark, snapshot.schema)
         scans = [self._scan(snapshot, part, folders) for part, folders in snapshot.parts.items()]
         rows = _with_partition_texts(functools.reduce(DataFrame.union, scans), snapshot.partition_by, _unmarked)
         return rows.select(*map(quoted_name, snapshot.schema.names))

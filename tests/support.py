@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lakeferry.sources.lake import SCHEMAS, Lake
-from lakeferry.sources.requests import local_rows
+from lakeferry.sources.literals import local_rows
 
 START = datetime(2025, 3, 1, tzinfo=UTC)
 
