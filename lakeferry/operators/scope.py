@@ -69,8 +69,7 @@ def candidate_databases(scope: DataFrame, *suffix_sets: str) -> DataFrame:
     Only reports that list absent databases need this. Each container is written out once per sector of
     its type, and sectors come from a short master list, so the result grows with the containers alone.
     """
-    sectors = _spellings(scope, "sector_name", naming.sector_key("sector_name"), "sector")
-    containers = _spellings(scope, "container_name", naming.container_key("container_name"), "container")
+    sectors, containers = _name_parts(scope)
     return (
         containers.join(sectors, "type_of_data")
         .select("*", F.inline(naming.suffixes(*suffix_sets)))
@@ -86,16 +85,12 @@ def match_candidates(names: DataFrame, scope: DataFrame, *suffix_sets: str, igno
     No combination of sector and container is generated. Each name is instead cut at every underscore that
     could separate the two, and both halves are looked up.
     """
-
-    def folded(text: Column) -> Column:
-        return F.lower(text) if ignore_case else text
-
-    sectors = scope.select("type_of_data", naming.sector_key("sector_name").alias("sector"))
-    containers = scope.select("type_of_data", folded(naming.container_key("container_name")).alias("container"))
+    folded = F.lower if ignore_case else F.col
+    sectors, containers = _name_parts(scope)
     return (
-        _readings(names.select("db_name").distinct(), folded(F.col("db_name")), suffix_sets)
-        .join(containers.distinct(), "container")
-        .join(sectors.distinct(), ["type_of_data", "sector"])
+        _readings(names.select("db_name").distinct(), folded("db_name"), suffix_sets)
+        .join(containers.withColumn("container", folded("container")), "container")
+        .join(sectors, ["type_of_data", "sector"])
         .select("db_name", "type_of_data", "suffix_set")
         .distinct()
     )
@@ -112,12 +107,22 @@ def owned_databases(scope: DataFrame, *suffix_sets: str) -> DataFrame:
     )
 
 
-def _spellings(scope: DataFrame, column: str, key: Column, name: str) -> DataFrame:
-    """The keys that ``column`` gives per type of data, and how many different texts give each."""
-    return (
-        scope.where(F.isnotnull(column))
-        .groupBy("type_of_data", key.alias(name))
-        .agg(F.count_distinct(column).alias(f"{name}_spellings"))
+def _name_parts(scope: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``sector`` and the ``container`` keys per type of data, and how many different texts give each.
+
+    Both come from one pass over the scope.
+    """
+    keys = {"sector": naming.sector_key, "container": naming.container_key}
+    halves = (
+        F.struct(F.lit(part).alias("part"), key(f"{part}_name").alias("key"), F.col(f"{part}_name").alias("text"))
+        for part, key in keys.items()
+    )
+    texts = scope.select("type_of_data", F.inline(F.array(*halves))).where(F.isnotnull("text"))
+    return tuple(
+        texts.where(F.col("part") == part)
+        .groupBy("type_of_data", F.col("key").alias(part))
+        .agg(F.count_distinct("text").alias(f"{part}_spellings"))
+        for part in keys
     )
 
 

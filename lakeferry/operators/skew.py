@@ -25,6 +25,7 @@ MAX_BROADCAST_BYTES = ("spark.lakeferry.maxBroadcastBytes", 64 * 1024 * 1024)
 
 # Every key that is not among this many heaviest ones holds under 0.4% of the rows and is joined unsalted.
 MAX_HOT_KEYS = 256
+WEIGHT = "_weight"
 
 
 def salted_join(
@@ -39,7 +40,8 @@ def salted_join(
     """An inner, left, semi or anti join in which the hot keys of ``rows`` are spread over many tasks.
 
     The rows of ``other`` are repeated for hot keys only. Keys are counted in ``weigh`` if it is given:
-    a frame with the same skew that is cheaper to compute than ``rows``.
+    a frame with the same skew that is cheaper to compute than ``rows``. A row of it with a column ``WEIGHT``
+    stands for that many rows.
     """
     slices = _slices_per_key(rows if weigh is None else weigh, keys, min_slice_rows)
     if slices is None:
@@ -100,7 +102,8 @@ def _slices_per_key(rows: DataFrame, keys: Sequence[str], min_slice_rows: int |
     """How many slices a row's key needs so that none exceeds half a task's fair share; None if all need one."""
     floor = min_slice_rows or _setting(rows, MIN_SLICE_ROWS)
     key_hash = F.xxhash64(*keys)
-    counts = rows.select(key_hash.alias("key_hash")).rollup("key_hash").count()
+    weight = F.col(WEIGHT) if WEIGHT in rows.columns else F.lit(1)
+    counts = rows.withColumn("key_hash", key_hash).rollup("key_hash").agg(F.sum(weight).alias("count"))
     heaviest = counts.where(F.col("count") > floor).orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1)
     weights = dict(heaviest.collect())
     all_rows = weights.pop(None, 0)

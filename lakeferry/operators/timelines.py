@@ -22,27 +22,30 @@ def running(
     *,
     sums: Sequence[str] = (),
     maxima: Sequence[str] = (),
+    wanted: Column | None = None,
 ) -> DataFrame:
     """Replace each column of ``sums`` and ``maxima`` by its running value along ``order`` within ``keys``.
 
     ``block`` cuts a key's rows into stretches and must not decrease along ``order``. Each stretch is
     scanned on its own and starts from what the earlier stretches add up to, so the only window over a
-    whole key sees one row per stretch.
+    whole key sees one row per stretch. If only some rows are ``wanted``, stretches without any are skipped.
     """
+    wanted = F.lit(True) if wanted is None else wanted
     stretch = [*keys, "_block"]
     blocked = rows.withColumn("_block", block)
     aggregates = {**dict.fromkeys(sums, F.sum), **dict.fromkeys(maxima, F.max)}
     earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carry = F.struct(*(aggregate(name).over(earlier).alias(name) for name, aggregate in aggregates.items()))
+    carry = F.struct(*(combine(name).over(earlier).alias(name) for name, combine in aggregates.items()))
     carried = (
         blocked.groupBy(*stretch)
-        .agg(*(aggregate(name).alias(name) for name, aggregate in aggregates.items()))
-        .select(*stretch, carry.alias("_carry"))
+        .agg(F.max(wanted).alias("_wanted"), *(combine(name).alias(name) for name, combine in aggregates.items()))
+        .select(*stretch, "_wanted", carry.alias("_carry"))
+        .where("_wanted")
     )
     so_far = Window.partitionBy(*stretch).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     values = {name: F.sum(name).over(so_far) + F.coalesce(f"_carry.{name}", F.lit(0)) for name in sums}
     values |= {name: F.greatest(F.max(name).over(so_far), f"_carry.{name}") for name in maxima}
-    return blocked.join(carried, stretch).withColumns(values).select(*rows.columns)
+    return blocked.join(carried, stretch).withColumns(values).where(wanted).select(*rows.columns)
 
 
 def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
@@ -83,8 +86,9 @@ def with_totals_at(
             *(F.max(name).alias(name) for name in maxima),
         )
     )
-    answers = running(timeline, [key], ["at"], time_slot("at", TIME_BLOCK), sums=sums, maxima=maxima)
-    answered = questions.join(answers.where("_asked"), [key, "at"])
+    block = time_slot("at", TIME_BLOCK)
+    answers = running(timeline, [key], ["at"], block, sums=sums, maxima=maxima, wanted=F.col("_asked"))
+    answered = questions.join(answers, [key, "at"])
 
     def totals(instant: str) -> Column:
         asked_for = F.col("_name") == instant

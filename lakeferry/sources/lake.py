@@ -8,7 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lakeferry.sources.storage import literal_path
+from lakeferry.sources.storage import Storage, literal_path
+
+MAX_MASTER_LIST_BYTES = 1024 * 1024
 
 SCHEMAS = {
     "sector_master": "sector_id bigint, sector_name string",
@@ -86,14 +88,22 @@ class Lake:
             *(f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in declared)
         )
 
+    def master_list(self, name: str) -> DataFrame:
+        """A short list that large tables point into by a few hot keys, marked for broadcast if it is short indeed.
+
+        A longer one is shuffled, and adaptive execution splits the hot keys of that join.
+        """
+        rows, stored_bytes = self.table(name), Storage(self.spark, self.folder).count_bytes(self.path(name))
+        return F.broadcast(rows) if stored_bytes <= MAX_MASTER_LIST_BYTES else rows
+
     @cached_property
     def metadata(self) -> Metadata:
         return Metadata(
             assets=self.table("data_asset"),
             configs=self.table("data_asset_config"),
-            sectors=self.table("sector_master"),
-            groups=self.table("business_group"),
-            targets=self.table("target_master"),
+            sectors=self.master_list("sector_master"),
+            groups=self.master_list("business_group"),
+            targets=self.master_list("target_master"),
         )
 
     @cached_property

@@ -33,6 +33,9 @@ class Storage:
     def count_files(self, folder: str) -> int:
         return self._files.getContentSummary(self._path(folder)).getFileCount()
 
+    def count_bytes(self, path: str) -> int:
+        return self._files.getContentSummary(self._path(path)).getLength()
+
     def subfolders(self, folder: str, depth: int = 1) -> list[str]:
         """Relative paths of the folders exactly ``depth`` levels below ``folder``."""
         entries = self._files.listStatus(self._path(folder))

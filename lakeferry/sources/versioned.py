@@ -20,7 +20,7 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -234,12 +234,14 @@ class MergeTable:
 
 
 def latest_per_key(keys: Sequence[str], *order: Column | str) -> Callable[[DataFrame], DataFrame]:
-    """A ``resolve`` that keeps the row with the greatest ``order`` per key, choosing on the map side first."""
+    """A ``resolve`` that keeps the row with the greatest ``order`` per key; null is the least.
+
+    Spark applies the rank limit before the shuffle too, so each task sends on one row per key however hot it is.
+    """
 
     def resolve(rows: DataFrame) -> DataFrame:
-        values = [quoted_name(name) for name in rows.columns if name not in keys]
-        winners = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.struct(*order)).alias("winner"))
-        return winners.select(*keys, "winner.*").select(*map(quoted_name, rows.columns))
+        ranking = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
+        return rows.withColumn("_place", F.row_number().over(ranking)).where("_place = 1").drop("_place")
 
     return resolve
 
