@@ -1,4 +1,9 @@
-"""Families of similar errors that no repair rule matches, each with a phrase that a new rule could use."""
+"""Families of similar errors that no repair rule matches, each with a phrase that a new rule could use.
+
+Which words belong to a message and which are names is learned from how widely they occur, as in Vaarandi,
+"A Data Clustering Algorithm for Mining Patterns from Event Logs" (2003). Similar messages then meet under a
+shared key, so no two texts are ever compared and none is left out.
+"""
 
 from __future__ import annotations
 
@@ -11,25 +16,29 @@ from lakeferry.operators.graphs import connected_groups
 from lakeferry.operators.skew import salted_join, with_group_aggregates
 from lakeferry.workspace import materialize
 
-# Two wordings that share half their words meet in at least one of 16 bands of 2 hashes 99 times in 100.
-BANDS = 16
-HASHES_PER_BAND = 2
-MIN_SIMILARITY = 0.5
+# Two messages that differ in a word are relatives only if they have this many others in common.
+MIN_SHARED_WORDS = 3
 MAX_PHRASE_WORDS = 8
 
 
-def error_families(outcomes: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+def error_families(outcomes: DataFrame) -> DataFrame:
     """One row per family, named by its first attempt, with its size and the proposed ``phrase``.
 
-    Whole error texts are reduced to their wording: the passages without names, paths and numbers. Wordings
-    with similar sets of words form a family. Its phrase is the run of words that best tells it from the other
-    families: ``coverage`` is the share of its failures that hold the phrase, ``precision`` the share of the
-    unmatched failures with the phrase that are its own. A family without any fixed word has no phrase.
+    Whole error texts are reduced to their wording: the passages without paths and numbers. Wordings whose
+    words differ only in names and in at most one other word each form a family. Its phrase is the run of
+    words that best tells it from the other families: ``coverage`` is the share of its failures that hold the
+    phrase, ``precision`` the share of the unmatched failures with the phrase that are its own. A family
+    without any fixed word has no phrase.
     """
     unmatched = outcomes.where(failed() & (rule_number("error_reason") == 0))
     attempts = materialize(distinct_attempts(unmatched, "full_name", fixed_passages("error_reason").alias("passages")))
-    wordings = attempts.groupBy("passages").agg(F.min("attempt_id").alias("wording"), F.count("*").alias("failures"))
-    groups = connected_groups(_similar_wordings(wordings, min_similarity)).toDF("wording", "group")
+    wordings = attempts.groupBy("passages").agg(
+        F.min("attempt_id").alias("wording"),
+        F.count("*").alias("failures"),
+        F.min("full_name").alias("first_table"),
+        F.max("full_name").alias("last_table"),
+    )
+    groups = connected_groups(_related_wordings(_messages(wordings))).toDF("wording", "group")
     members = materialize(
         wordings.join(groups, "wording", "left").select(
             F.coalesce("group", "wording").alias("family"), "passages", "failures"
@@ -43,25 +52,28 @@ def error_families(outcomes: DataFrame, min_similarity: float = MIN_SIMILARITY)
     return sizes.join(_best_phrases(members), "family", "left")
 
 
-def _similar_wordings(wordings: DataFrame, min_similarity: float) -> DataFrame:
-    """Links found by MinHash bands. A wording is compared only with the first one of each of its buckets."""
-    words = F.array_distinct(F.flatten(F.transform("passages", lambda passage: F.split(passage, " "))))
+def _messages(wordings: DataFrame) -> DataFrame:
+    """Each wording's ``message``: the hashes of its distinct words, without the names.
 
-    def bucket(band: Column) -> Column:
-        def smallest_hash(index: int) -> Column:
-            return F.array_min(F.transform("words", lambda word: F.xxhash64(band, F.lit(index), word)))
+    A word that only one table's errors hold is taken for a name, unless most words of the wording are such.
+    """
+    distinct_words = F.array_distinct(F.flatten(F.transform("passages", lambda passage: F.split(passage, " "))))
+    words = wordings.select("wording", "first_table", "last_table", F.explode(distinct_words).alias("word"))
+    is_common = (F.min("first_table") != F.max("last_table")).alias("is_common")
+    word_hash = F.xxhash64("word")
+    all_words, common_words = F.collect_list(word_hash), F.collect_list(F.when(F.col("is_common"), word_hash))
+    message = F.when(2 * F.size(common_words) > F.size(all_words), common_words).otherwise(all_words)
+    return with_group_aggregates(words, ["word"], is_common).groupBy("wording").agg(message.alias("message"))
 
-        return F.xxhash64(band, *map(smallest_hash, range(HASHES_PER_BAND)))
 
-    bucketed = (
-        wordings.where(F.size("passages") > 0)
-        .select("wording", words.alias("words"))
-        .withColumn("bucket", F.explode(F.transform(F.sequence(F.lit(1), F.lit(BANDS)), bucket)))
-    )
-    first = F.min(F.struct("wording", "words")).alias("first")
-    similarity = F.size(F.array_intersect("words", "first.words")) / F.size(F.array_union("words", "first.words"))
-    compared = with_group_aggregates(bucketed, ["bucket"], first)
-    return compared.where(similarity >= min_similarity).select("wording", F.col("first.wording").alias("other"))
+def _related_wordings(messages: DataFrame) -> DataFrame:
+    """Link each wording to the first one that has the same message, once either may leave a word out."""
+    whole = F.aggregate("message", F.lit(0).cast("bigint"), lambda so_far, word: so_far.bitwiseXOR(word))
+    can_spare_a_word = F.size("message") > MIN_SHARED_WORDS
+    shortened = F.transform("message", lambda word: F.col("whole").bitwiseXOR(word))
+    keys = F.array_append(F.when(can_spare_a_word, shortened).otherwise(F.array()), F.col("whole"))
+    keyed = materialize(messages.withColumn("whole", whole).select("wording", F.explode(keys).alias("key")))
+    return with_group_aggregates(keyed, ["key"], F.min("wording").alias("first")).select("wording", "first")
 
 
 def _best_phrases(members: DataFrame) -> DataFrame:
@@ -86,7 +98,6 @@ def _best_phrases(members: DataFrame) -> DataFrame:
 def _phrases(passages: Column) -> Column:
     """Every distinct run of up to ``MAX_PHRASE_WORDS`` words in the passages."""
     text = F.array_join(passages, "\n")
-    runs = (
-        F.regexp_extract_all(text, F.lit(rf"(?<!\S)(?=(\S++(?: \S++){{{more}}}))"), 1) for more in range(MAX_PHRASE_WORDS)
-    )
-    return F.array_distinct(F.concat(*runs))
+    # The lookahead lets runs overlap: one starts at every word that has enough words after it.
+    patterns = (rf"(?<!\S)(?=(\S++(?: \S++){{{more}}}))" for more in range(MAX_PHRASE_WORDS))
+    return F.array_distinct(F.concat(*(F.regexp_extract_all(text, F.lit(pattern), 1) for pattern in patterns)))

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.failure_rules import CLEAR_TARGET, REPAIR_SOURCE, remedy_of, rule_number, signature
 from lakeferry.functions.values import null_if_empty
-from lakeferry.operators.attempts import attempt_order, distinct_attempts, failed
+from lakeferry.operators.attempts import attempt_order, distinct_attempts, failed, succeeded
 from lakeferry.operators.timelines import running
+from lakeferry.workspace import materialize
 
+# A table's attempts within one launch are scanned in stretches of at most 2^16 ids.
 ATTEMPT_BLOCK_BITS = 16
 
 
@@ -51,8 +53,7 @@ def failure_streaks(outcomes: DataFrame) -> DataFrame:
     attempts = distinct_attempts(
         outcomes, "full_name", "run_time", failed().alias("failed"), (~failed()).cast("int").alias("recoveries")
     )
-    block = F.struct("run_time", F.shiftright("attempt_id", ATTEMPT_BLOCK_BITS))
-    counted = running(attempts, ["full_name"], ["run_time", "attempt_id"], block, sums=["recoveries"])
+    counted = _running_per_table(attempts, "recoveries")
     is_failure = F.col("failed")
     failure_time = F.when(is_failure, F.col("run_time"))
     return (
@@ -67,3 +68,34 @@ def failure_streaks(outcomes: DataFrame) -> DataFrame:
         .where(F.col("failures") > 0)
         .select("first_attempt_id", "full_name", "failures", "first_failed", "last_failed", "recovered_at")
     )
+
+
+def retry_odds(outcomes: DataFrame) -> DataFrame:
+    """Per failure signature, how often the table was tried again and how often that next attempt succeeded."""
+    attempts = distinct_attempts(
+        outcomes,
+        "full_name",
+        "run_time",
+        F.when(failed(), signature("error_reason")).alias("signature"),
+        succeeded().alias("succeeded"),
+        F.lit(1).alias("position"),
+    )
+    numbered = materialize(_running_per_table(attempts, "position"))
+    following = numbered.select("full_name", (F.col("position") - 1).alias("position"), "succeeded")
+    return (
+        numbered.where(F.isnotnull("signature"))
+        .drop("succeeded")
+        .join(following, ["full_name", "position"], "left")
+        .groupBy("signature")
+        .agg(
+            F.count("*").alias("failures"),
+            F.count("succeeded").alias("retried"),
+            F.count_if("succeeded").alias("recovered"),
+        )
+        .withColumn("recovery_rate", F.try_divide("recovered", "retried"))
+    )
+
+
+def _running_per_table(attempts: DataFrame, column: str) -> DataFrame:
+    block = F.struct("run_time", F.shiftright("attempt_id", ATTEMPT_BLOCK_BITS))
+    return running(attempts, ["full_name"], ["run_time", "attempt_id"], block, sums=[column])

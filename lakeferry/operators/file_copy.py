@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from lakeferry.functions.locations import child_path, parent_folder
-from lakeferry.functions.values import total
+from lakeferry.functions.values import ColumnOrName, total
 from lakeferry.session import shuffle_partitions
 from lakeferry.sources import transfer
 from lakeferry.sources.storage import Storage, list_files, literal_path
@@ -35,10 +35,10 @@ class IncrementalCopy:
     files_removed: int
 
 
-def with_target_paths(files: DataFrame, target_folder: str) -> DataFrame:
-    """Add to the rows of ``list_files`` the ``target_path`` with the same relative name."""
+def with_target_paths(files: DataFrame, target_folder: str, relative: ColumnOrName = "file_path") -> DataFrame:
+    """Add to the rows of ``list_files`` their ``target_path``, by default with the same ``relative`` name."""
     root = Storage(files.sparkSession, target_folder).qualified(target_folder)
-    return files.withColumn("target_path", child_path(F.lit(root), "file_path"))
+    return files.withColumn("target_path", child_path(F.lit(root), relative))
 
 
 def copy_files(files: DataFrame, manifest_folder: str) -> DataFrame:
@@ -54,6 +54,36 @@ def copy_files(files: DataFrame, manifest_folder: str) -> DataFrame:
     return write_table(spread.mapInArrow(transfer.transfer_batches, columns.toNullable()), manifest_folder)
 
 
+def copy_parquet_tables(files: DataFrame, folder: str) -> DataFrame:
+    """Copy the listed files of each ``table_name`` to ``folder/tables/<table_name>``, and report per table.
+
+    A second pass confirms the copy: it compares every file with its source again and should move none.
+    The copies' rows are counted from their footers, in one scan whatever the number of tables.
+    """
+    spark, tables = files.sparkSession, f"{folder}/tables"
+    placed = with_target_paths(files, tables, child_path("table_name", "file_path"))
+    first = copy_files(placed, f"{folder}/manifests/{new_part()}")
+    second = copy_files(first.select(*placed.columns), f"{folder}/manifests/{new_part()}")
+
+    moved = first.groupBy("table_name").agg(
+        F.count_if("copied").alias("files_copied"),
+        total(F.when(F.col("copied"), F.col("size_bytes"))).alias("bytes_copied"),
+    )
+    confirmed = second.groupBy("table_name").agg(
+        (F.count("*") - F.count_if(F.col("checksum") == F.col("target_checksum"))).alias("mismatched_files"),
+        F.count_if("copied").alias("second_pass_files"),
+    )
+    rows = spark.read.schema(StructType()).option("recursiveFileLookup", True).parquet(literal_path(tables))
+    counted = (
+        rows.groupBy(F.col("_metadata.file_path").alias("object_uri"))
+        .count()
+        .join(list_files(spark, tables), "object_uri")
+        .groupBy(F.substring_index("file_path", "/", 1).alias("table_name"))
+        .agg(F.sum("count").alias("target_count"))
+    )
+    return moved.join(confirmed, "table_name").join(counted, "table_name", "left").fillna(0)
+
+
 def partition_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Compare two file lists: is each partition folder added, removed, rewritten or unchanged?"""
     identity = ["file_path", "size_bytes", "modified_at"]

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions import locations
-from lakeferry.functions.naming import is_lake_format, is_permanent
+from lakeferry.functions.naming import is_eligible, is_lake_format, is_permanent
 from lakeferry.functions.statements import copy_statement
 from lakeferry.functions.values import total
+from lakeferry.operators.attempts import made_copy
 from lakeferry.operators.commit_log import table_sizes
 from lakeferry.operators.skew import salted_join
-from lakeferry.operators.storage_checks import enclosing_locations
+from lakeferry.operators.storage_checks import enclosing_locations, owned_objects
 from lakeferry.operators.timelines import with_position
 
 # Each table in a crowded folder yields a row per partner, so such a folder is split much earlier than usual.
@@ -113,6 +114,46 @@ def target_capacity(tables: DataFrame, log: DataFrame, listing: DataFrame, targe
     return needed.join(used, "host", "left").fillna(0)
 
 
+def target_occupancy(tables: DataFrame, outcomes: DataFrame, listing: DataFrame, target_container: str) -> DataFrame:
+    """What lies at each eligible lake table's target now, and would be replaced by its copy.
+
+    The ``occupant`` is 'catalog_table' if a table is read from there, 'nothing', an 'earlier_copy', what a
+    'failed_copy' left, or 'foreign_objects' that no recorded attempt accounts for.
+    """
+    target = locations.target_location("table_location", target_container)
+    planned = tables.where(is_eligible() & is_lake_format("table_format") & target.isNotNull()).select(
+        "full_name", target.alias("table_location")
+    )
+    objects = owned_objects(listing.select("object_path", "size_bytes"), planned.select("table_location"))
+    attempts = outcomes.select(F.col("target_location").alias("table_location"), made_copy().alias("was_copied"))
+    entries = tables.where(is_permanent()).select("table_location", F.lit(True).alias("is_read"))
+    found = (
+        objects.select("table_location", "size_bytes")
+        .unionByName(attempts, allowMissingColumns=True)
+        .unionByName(entries, allowMissingColumns=True)
+        .groupBy("table_location")
+        .agg(
+            F.count("size_bytes").alias("objects"),
+            total("size_bytes").alias("total_bytes"),
+            F.bool_or("was_copied").alias("was_copied"),
+            F.bool_or("is_read").alias("is_read"),
+        )
+    )
+    occupant = (
+        F.when(F.col("is_read"), "catalog_table")
+        .when(F.col("objects") == 0, "nothing")
+        .when(F.col("was_copied"), "earlier_copy")
+        .when(~F.col("was_copied"), "failed_copy")
+        .otherwise("foreign_objects")
+    )
+    return (
+        salted_join(planned, found, ["table_location"], "left")
+        .fillna(0)
+        .withColumnRenamed("table_location", "target_location")
+        .select("full_name", "target_location", occupant.alias("occupant"), "objects", "total_bytes")
+    )
+
+
 def balance_workers(tables: DataFrame, log: DataFrame, workers: int) -> DataFrame:
     """Deal each database's lake tables to ``workers``, largest first and turning back after each deal.
 

@@ -60,7 +60,11 @@ def daily_progress(outcomes: DataFrame) -> DataFrame:
     their size does not grow with the data.
     """
     attempts = distinct_attempts(
-        outcomes, "full_name", "run_time", failed().cast("int").alias("failing"), made_copy().cast("int").alias("copied")
+        outcomes,
+        "full_name",
+        "run_time",
+        failed().cast("int").alias("failing"),
+        made_copy().cast("int").alias("copied"),
     )
     table_days = attempts.groupBy("full_name", utc_day("run_time").alias("day")).agg(
         F.count("*").alias("attempts"), F.max("copied").alias("copied"), latest("failing").alias("failing")

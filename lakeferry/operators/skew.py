@@ -2,8 +2,8 @@
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which is not the
 case when one side is an aggregate on the join key, the usual shape here. So hot keys are measured first,
-and only their rows are salted. Salts come from a row's content: a task that is run again after a lost
-executor sends every row to the same place.
+and only their rows are salted. Salts are not random: a task that is run again after a lost executor sends
+every row to the same place.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions.values import quoted_name, total
-from lakeferry.session import shuffle_partitions
+from lakeferry.session import has_small_inputs, shuffle_partitions
 from lakeferry.workspace import materialize_measured
 
 # Session settings and their defaults: the fewest rows worth a task of their own, and the largest lookup
@@ -41,7 +41,8 @@ def salted_join(
 
     The rows of ``other`` are repeated for hot keys only. Keys are counted in ``weigh`` if it is given:
     a frame with the same skew that is cheaper to compute than ``rows``. A row of it with a column ``WEIGHT``
-    stands for that many rows.
+    stands for that many rows. A join that multiplies rows should give a lower ``min_slice_rows``; its keys
+    are then counted however small the inputs are.
     """
     slices = _slices_per_key(rows if weigh is None else weigh, keys, min_slice_rows)
     if slices is None:
@@ -100,12 +101,15 @@ def cluster_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _slices_per_key(rows: DataFrame, keys: Sequence[str], min_slice_rows: int | None = None) -> Column | None:
     """How many slices a row's key needs so that none exceeds half a task's fair share; None if all need one."""
+    if min_slice_rows is None and has_small_inputs(rows):
+        return None
     floor = min_slice_rows or _setting(rows, MIN_SLICE_ROWS)
     key_hash = F.xxhash64(*keys)
     weight = F.col(WEIGHT) if WEIGHT in rows.columns else F.lit(1)
     counts = rows.withColumn("key_hash", key_hash).rollup("key_hash").agg(F.sum(weight).alias("count"))
     heaviest = counts.where(F.col("count") > floor).orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1)
     weights = dict(heaviest.collect())
+    # The rollup's grand total is the one entry without a key.
     all_rows = weights.pop(None, 0)
     slice_rows = max(floor, all_rows / (2 * shuffle_partitions(rows.sparkSession)))
     hot = {key: math.ceil(count / slice_rows) for key, count in weights.items() if count > slice_rows}
@@ -116,8 +120,10 @@ def _slices_per_key(rows: DataFrame, keys: Sequence[str], min_slice_rows: int |
 
 
 def _salt(rows: DataFrame, slices: Column) -> Column:
+    """A row's slice. Its content spreads the rows of one task, and its task spreads the copies of one row."""
     hashable = [quoted_name(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
-    return F.when(slices > 1, F.pmod(F.xxhash64(*hashable), slices).cast("int")).otherwise(0)
+    place = F.hash(*hashable).cast("bigint") + F.spark_partition_id()
+    return F.when(slices > 1, F.pmod(place, slices).cast("int")).otherwise(0)
 
 
 def _setting(rows: DataFrame, setting: tuple[str, int]) -> int:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.functions.locations import Placement, in_container
-from lakeferry.functions.naming import CLONED, is_eligible
+from lakeferry.functions.naming import CLONED, LAKE_FORMAT, is_eligible
 from lakeferry.operators.audits import Audits
 from lakeferry.operators.cutover import cutover_statements
 from lakeferry.operators.fleet_copy import FAILURES
@@ -23,8 +23,9 @@ from lakeferry.sources.catalog import describe_tables, list_tables
 from lakeferry.sources.requests import WORKERS, error_text, request_each
 from lakeferry.sources.versioned import VersionedTable
 
-# A copy keeps its source's format, so that the catalog entry can be pointed at it.
-COPIED_FORMATS = ("parquet", "orc")
+# A copy keeps its source's format, so that the catalog entry can be pointed at it. The lake format
+# needs its connector in the session.
+COPIED_FORMATS = (LAKE_FORMAT, "parquet", "orc")
 
 logger = logging.getLogger(__name__)
 

@@ -37,7 +37,8 @@ class Site:
     def progress(self, launch: Launch) -> MergeTable:
         """The latest outcome of each table under the launch's run date and target container."""
         label = hashlib.sha256(f"{launch.target_container}/{launch.run_date}".encode()).hexdigest()
-        return MergeTable(self.spark, f"{self.folder}/progress/{label}", latest_per_key(["full_name"], "run_time", "step"))
+        newest = latest_per_key(["full_name"], "run_time", "step")
+        return MergeTable(self.spark, f"{self.folder}/progress/{label}", newest)
 
 
 def load_scope(lake: Lake, type_of_data: str, connection: MetadataConnection | None = None) -> DataFrame:

@@ -22,9 +22,19 @@ def audit_history(spark: SparkSession, data_dir: str, output: str | None = None)
     stored = audits.Audits(spark, output_folder(spark, output, "audit-history"))
     stored.keep(audits.audit_rows(Lake(spark, data_dir).outcomes))
     return stored.read().select(
-        *("attempt_id", F.col("status").alias("audit"), "db_name", "db_location", "full_name"),
-        *("source_location", "target_location", "copy_statement", "source_count", "target_count"),
-        *("error_reason", "run_time", "run_date"),
+        "attempt_id",
+        F.col("status").alias("audit"),
+        "db_name",
+        "db_location",
+        "full_name",
+        "source_location",
+        "target_location",
+        "copy_statement",
+        "source_count",
+        "target_count",
+        "error_reason",
+        "run_time",
+        "run_date",
     )
 
 
@@ -42,7 +52,9 @@ def audit_replace_append(spark: SparkSession, data_dir: str, output: str | None
     """Build the audits as launches leave them: a full run replaces a database's rows, a re-run adds successes."""
     lake, stored = Lake(spark, data_dir), audits.Audits(spark, output_folder(spark, output, "audits"))
     audits.rebuild_audits(stored, lake.outcomes, lake.launches)
-    return stored.read().select("attempt_id", F.col("status").alias("audit"), "db_name", "full_name", "run_time", "run_date")
+    return stored.read().select(
+        "attempt_id", F.col("status").alias("audit"), "db_name", "full_name", "run_time", "run_date"
+    )
 
 
 AUDIT_REPLACE_APPEND_SQL = """
@@ -99,16 +111,35 @@ def failure_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     return failures.failure_signatures(Lake(spark, data_dir).outcomes)
 
 
-FAILURE_SIGNATURES_SQL = rf"""
-WITH {terms.ATTEMPTS},
+SIGNED_ATTEMPTS = rf"""{terms.ATTEMPTS},
 worded AS (
-    SELECT *, regexp_extract_all(split_part(coalesce(error_reason, ''), chr(10), 1), '[^ \t\r]+') AS words
-    FROM attempts WHERE status = 'uncloned'
-)
-SELECT coalesce(array_to_string([if(regexp_matches(word, '[0-9/_]'), '*', word) FOR word IN words], ' '), '') AS signature,
-    count(*) AS failures, count(DISTINCT full_name) AS tables, min(run_time) AS first_seen,
+    SELECT *, regexp_extract_all(split_part(coalesce(error_reason, ''), chr(10), 1), '[^ \t\r]+') AS words,
+        [if(regexp_matches(word, '[0-9/_]'), '*', word) FOR word IN words] AS masked
+    FROM attempts
+),
+signed AS (SELECT *, coalesce(array_to_string(masked, ' '), '') AS signature FROM worded)"""
+
+FAILURE_SIGNATURES_SQL = f"""
+WITH {SIGNED_ATTEMPTS}
+SELECT signature, count(*) AS failures, count(DISTINCT full_name) AS tables, min(run_time) AS first_seen,
     max(run_time) AS last_seen, min(attempt_id) AS example_attempt
-FROM worded GROUP BY signature
+FROM signed WHERE status = 'uncloned' GROUP BY signature
+"""
+
+
+def failure_retry_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each cause of failure was gone at the next attempt: what a re-run cures, and what needs a person."""
+    return failures.retry_odds(Lake(spark, data_dir).outcomes)
+
+
+FAILURE_RETRY_ODDS_SQL = f"""
+WITH {SIGNED_ATTEMPTS},
+followed AS (
+    SELECT *, lead(status) OVER (PARTITION BY full_name ORDER BY run_time, attempt_id) AS next_status FROM signed
+)
+SELECT signature, count(*) AS failures, count(next_status) AS retried,
+    count(*) FILTER (next_status = 'cloned') AS recovered, recovered / nullif(retried, 0) AS recovery_rate
+FROM followed WHERE status = 'uncloned' GROUP BY signature
 """
 
 

@@ -2,28 +2,36 @@
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry.functions.values import total
 from lakeferry.operators import table_copy
 from lakeferry.operators.catch_up import RECORD_KEY, CurrentRecords
-from lakeferry.operators.file_copy import copy_files, with_target_paths
+from lakeferry.operators.file_copy import copy_parquet_tables
 from lakeferry.queries.defaults import output_folder
 from lakeferry.sources.feeds import split_by_time
 from lakeferry.sources.lake import Lake
-from lakeferry.sources.requests import side_by_side
-from lakeferry.sources.storage import list_files, literal_path
-from lakeferry.sources.versioned import VersionedTable, new_part
+from lakeferry.sources.versioned import VersionedTable
 
 CATCH_UP_BORDERS = (datetime(2025, 3, 10, tzinfo=UTC), datetime(2025, 4, 7, tzinfo=UTC))
 PLAIN_TABLES = (
-    *("region", "nation", "customer", "supplier", "part", "orders", "lineitem"),
-    *("events", "documents", "embeddings", "pages", "benchmark", "labels", "conversations"),
+    "region",
+    "nation",
+    "customer",
+    "supplier",
+    "part",
+    "orders",
+    "lineitem",
+    "events",
+    "documents",
+    "embeddings",
+    "pages",
+    "benchmark",
+    "labels",
+    "conversations",
 )
 
 
@@ -62,30 +70,7 @@ def copy_files_verbatim(
     spark: SparkSession, data_dir: str, tables: Sequence[str] = PLAIN_TABLES, output: str | None = None
 ) -> DataFrame:
     """Copy the files of many tables byte for byte, confirm with a second pass, and count the copies' rows."""
-    lake, folder = Lake(spark, data_dir), output_folder(spark, output, "file-copy")
-
-    def files_of(table: str) -> DataFrame:
-        files = with_target_paths(list_files(spark, lake.path(table)), f"{folder}/tables/{table}")
-        return files.withColumn("table_name", F.lit(table))
-
-    def copied_rows(table: str) -> DataFrame:
-        return spark.read.parquet(literal_path(f"{folder}/tables/{table}")).select(F.lit(table).alias("table_name"))
-
-    files = functools.reduce(DataFrame.union, side_by_side(spark, files_of, tables))
-    first = copy_files(files, f"{folder}/manifests/{new_part()}")
-    second = copy_files(first.select(*files.columns), f"{folder}/manifests/{new_part()}")
-
-    moved = first.groupBy("table_name").agg(
-        F.count_if("copied").alias("files_copied"),
-        total(F.when(F.col("copied"), F.col("size_bytes"))).alias("bytes_copied"),
-    )
-    confirmed = second.groupBy("table_name").agg(
-        (F.count("*") - F.count_if(F.col("checksum") == F.col("target_checksum"))).alias("mismatched_files"),
-        F.count_if("copied").alias("second_pass_files"),
-    )
-    rows = functools.reduce(DataFrame.union, side_by_side(spark, copied_rows, tables))
-    counted = rows.groupBy("table_name").agg(F.count("*").alias("target_count"))
-    return moved.join(confirmed, "table_name").join(counted, "table_name", "left").fillna(0)
+    return copy_parquet_tables(Lake(spark, data_dir).files(tables), output_folder(spark, output, "file-copy"))
 
 
 def copy_catch_up_merge(

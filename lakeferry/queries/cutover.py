@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeferry.operators import cutover
+from lakeferry.operators import cutover, retirement
 from lakeferry.plans.launch import latest_full_launch
 from lakeferry.plans.migration import launch_cutover
 from lakeferry.queries import terms
 from lakeferry.queries.defaults import output_folder
+from lakeferry.queries.files import LAKE_TABLE_CHECK_SQL, ORPHAN_FILES_SQL
 from lakeferry.sources.lake import Lake
 from lakeferry.sources.literals import no_rows
 
@@ -134,7 +135,9 @@ def cutover_view_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CUTOVER_VIEW_IMPACT_SQL = f"""
-WITH RECURSIVE edges AS (SELECT full_name AS reader, unnest(reads_from) AS source FROM catalog_tables WHERE NOT is_temporary),
+WITH RECURSIVE edges AS (
+    SELECT full_name AS reader, unnest(reads_from) AS source FROM catalog_tables WHERE NOT is_temporary
+),
 walks (view_name, table_name, steps) AS (
     SELECT reader, source, 1 FROM edges WHERE source IN (SELECT full_name FROM copy_outcomes WHERE {terms.MADE_COPY})
     UNION
@@ -143,3 +146,48 @@ walks (view_name, table_name, steps) AS (
 )
 SELECT view_name, table_name, min(steps) AS distance FROM walks WHERE view_name <> table_name GROUP BY ALL
 """
+
+
+def cutover_quiet_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hour of the day in which each database's writers commit least, to freeze and switch it then."""
+    lake = Lake(spark, data_dir)
+    return cutover.quiet_hours(lake.tables, lake.log)
+
+
+CUTOVER_QUIET_HOURS_SQL = """
+WITH commits AS (
+    SELECT db_name, table_location, commit_version, hour(make_timestamp(epoch_us(max(committed_at)))) AS committed_in
+    FROM catalog_tables JOIN file_log USING (table_location) WHERE NOT is_temporary GROUP BY ALL
+),
+hours AS (
+    SELECT db_name, slot::INT AS slot, count(*) FILTER (committed_in = slot) AS commits
+    FROM commits, range(24) day (slot) GROUP BY ALL
+)
+SELECT db_name, first(slot ORDER BY commits, slot) AS quiet_hour, min(commits) AS quiet_commits,
+    first(slot ORDER BY commits DESC, slot) AS peak_hour, max(commits) AS peak_commits
+FROM hours GROUP BY db_name
+"""
+
+
+def source_retirement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What keeps each source container from being retired: waiting, passed-over and unknown tables, stray files."""
+    lake = Lake(spark, data_dir)
+    return retirement.retirable_containers(lake.tables, lake.outcomes, lake.log, lake.listing)
+
+
+SOURCE_RETIREMENT_SQL = f"""
+WITH held AS (
+    SELECT table_location,
+        CASE WHEN state = 'ready' THEN state WHEN state IS NULL THEN 'passed' ELSE 'waiting' END AS what,
+        NULL::BIGINT AS size_bytes
+    FROM catalog_tables LEFT JOIN ({CUTOVER_READINESS_SQL}) USING (full_name) WHERE NOT is_temporary
+    UNION ALL SELECT table_location, verdict, NULL FROM ({LAKE_TABLE_CHECK_SQL}) WHERE verdict = 'unregistered'
+    UNION ALL SELECT table_location, 'stray', size_bytes FROM ({ORPHAN_FILES_SQL}) WHERE reason = 'never_logged'
+)
+SELECT {terms.location_part("table_location", 2)} AS host, {terms.location_part("table_location", 1)} AS container,
+    count(*) FILTER (what = 'ready') AS ready_tables, count(*) FILTER (what = 'waiting') AS waiting_tables,
+    count(*) FILTER (what = 'passed') AS passed_over_tables,
+    count(*) FILTER (what = 'unregistered') AS unregistered_tables, count(*) FILTER (what = 'stray') AS stray_objects,
+    coalesce(sum(size_bytes), 0)::BIGINT AS stray_bytes, ready_tables = count(*) AS can_retire
+FROM held WHERE {terms.mappable("table_location")} GROUP BY host, container
+"""

@@ -56,7 +56,9 @@ def copy_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 COPY_METRICS_SQL = f"""
 WITH {terms.LAST_COPIES}, {terms.LIVE_FILES}, {terms.COPIED_FILES},
-present_files AS (SELECT full_name, file_path, size_bytes FROM last_copies JOIN live ON table_location = source_location),
+present_files AS (
+    SELECT full_name, file_path, size_bytes FROM last_copies JOIN live ON table_location = source_location
+),
 files AS (
     SELECT full_name, o.file_path IS NOT NULL AS was_live, n.file_path IS NOT NULL AS is_live,
         o.size_bytes AS old_bytes, n.size_bytes AS new_bytes

@@ -18,8 +18,16 @@ from lakeferry.sources.versioned import VersionedTable
 
 LAUNCH_COLUMNS = ("full_name", "outcome", "status", "target_location", "source_count", "target_count")
 REPORT_COLUMNS = (
-    *("attempt_id", "run_time", "run_date", "db_name", "full_name", "status"),
-    *("target_location", "source_count", "target_count", "error_reason"),
+    "attempt_id",
+    "run_time",
+    "run_date",
+    "db_name",
+    "full_name",
+    "status",
+    "target_location",
+    "source_count",
+    "target_count",
+    "error_reason",
 )
 
 

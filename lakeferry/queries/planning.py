@@ -94,6 +94,38 @@ GROUP BY ALL
 """
 
 
+def target_occupancy(spark: SparkSession, data_dir: str, target_container: str = FILLED_CONTAINER) -> DataFrame:
+    """What each table's copy would replace at its target: nothing, an earlier try, or somebody else's data."""
+    lake = Lake(spark, data_dir)
+    return placement.target_occupancy(lake.tables, lake.outcomes, lake.listing, target_container)
+
+
+TARGET_OCCUPANCY_SQL = f"""
+WITH {terms.ELIGIBLE},
+planned AS (
+    SELECT full_name, {terms.mapped("table_location", "'central-lake'")} AS target
+    FROM eligible WHERE {terms.IS_LAKE_FORMAT} AND target IS NOT NULL
+),
+owned AS (
+    SELECT target, size_bytes
+    FROM storage_listing JOIN (SELECT DISTINCT target FROM planned) ON starts_with(object_path, target || '/')
+    QUALIFY row_number() OVER (PARTITION BY object_path ORDER BY length(target) DESC) = 1
+),
+filled AS (
+    SELECT full_name, target, count(size_bytes) AS objects, coalesce(sum(size_bytes), 0)::BIGINT AS total_bytes
+    FROM planned LEFT JOIN owned USING (target) GROUP BY ALL
+)
+SELECT full_name, target AS target_location,
+    CASE WHEN target IN (SELECT table_location FROM catalog_tables WHERE NOT is_temporary) THEN 'catalog_table'
+        WHEN objects = 0 THEN 'nothing'
+        WHEN target IN (SELECT target_location FROM copy_outcomes WHERE status = 'cloned') THEN 'earlier_copy'
+        WHEN target IN (SELECT target_location FROM copy_outcomes) THEN 'failed_copy'
+        ELSE 'foreign_objects' END AS occupant,
+    objects, total_bytes
+FROM filled
+"""
+
+
 def copy_worker_balance(spark: SparkSession, data_dir: str, workers: int = WORKERS) -> DataFrame:
     """Each lake table's copy worker, chosen by size so that no worker of a database is left with a long tail."""
     lake = Lake(spark, data_dir)
@@ -107,6 +139,8 @@ sized AS (
     FROM catalog_tables LEFT JOIN live USING (table_location)
     WHERE NOT is_temporary AND table_location IN (SELECT table_location FROM file_log) GROUP BY ALL
 ),
-ranked AS (SELECT *, row_number() OVER (PARTITION BY db_name ORDER BY live_bytes DESC, full_name) - 1 AS place FROM sized)
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY db_name ORDER BY live_bytes DESC, full_name) - 1 AS place FROM sized
+)
 SELECT full_name, db_name, live_bytes, if(place // 8 % 2 = 0, 1 + place % 8, 8 - place % 8)::INT AS worker FROM ranked
 """

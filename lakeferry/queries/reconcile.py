@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeferry.operators import reconcile_content, reconcile_counts
+from lakeferry.operators import patching, reconcile_content, reconcile_counts
 from lakeferry.operators.attempts import last_copies
 from lakeferry.queries import terms
 from lakeferry.queries.defaults import output_folder
@@ -17,8 +17,15 @@ RECORD_KEY = "record_id"
 PARTITION = "load_date"
 SAMPLE_SIZE = 20
 PROFILED_COLUMNS = (
-    *("record_id", "change_type", "event_time", "ingested_at", "load_date"),
-    *("site_code", "amount", "raw_key", "payload"),
+    "record_id",
+    "change_type",
+    "event_time",
+    "ingested_at",
+    "load_date",
+    "site_code",
+    "amount",
+    "raw_key",
+    "payload",
 )
 
 # Each distinct content of a copied table, with how often either side holds it.
@@ -68,7 +75,8 @@ def _logged_size(instant: str) -> str:
         SELECT coalesce(sum(num_records), 0)::BIGINT FROM (
             SELECT num_records FROM file_log
             WHERE table_location = a.source_location AND committed_at <= a.{instant} AND file_path IS NOT NULL
-            QUALIFY row_number() OVER (PARTITION BY file_path ORDER BY commit_version DESC) = 1 AND entry_type = 'add'))"""
+            QUALIFY row_number() OVER (PARTITION BY file_path ORDER BY commit_version DESC) = 1
+                AND entry_type = 'add'))"""
 
 
 RECONCILE_COUNTS_AS_OF_SQL = f"""
@@ -98,7 +106,8 @@ found AS (
     QUALIFY rank() OVER (PARTITION BY object_path ORDER BY length(target_location) DESC) = 1
 )
 SELECT full_name, file_path,
-    CASE WHEN f.file_path IS NULL THEN 'absent' WHEN e.file_path IS NULL THEN 'extra' ELSE 'size_differs' END AS finding,
+    CASE WHEN f.file_path IS NULL THEN 'absent' WHEN e.file_path IS NULL THEN 'extra'
+        ELSE 'size_differs' END AS finding,
     e.size_bytes AS expected_bytes, f.size_bytes AS found_bytes
 FROM copied_files e FULL JOIN found f USING (full_name, file_path)
 WHERE e.file_path IS NULL OR f.file_path IS NULL OR e.size_bytes <> f.size_bytes
@@ -200,3 +209,17 @@ SELECT full_name, record_id,
     CASE WHEN target_only = 0 THEN 'lost' WHEN source_only = 0 THEN 'extra' ELSE 'altered' END AS finding
 FROM contents WHERE in_source <> in_target GROUP BY full_name, record_id
 """
+
+
+def copy_patch_partitions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Copy again only the days in which a table's copy differs from its source, and verify what was written."""
+    lake = Lake(spark, data_dir)
+    return patching.patch_copies(_copies(lake), lake.rows, PARTITION, output_folder(spark, output, "patch"))
+
+
+COPY_PATCH_PARTITIONS_SQL = f"""
+SELECT full_name, load_date,
+    CASE WHEN target_rows = 0 THEN 'added' WHEN source_rows = 0 THEN 'removed' ELSE 'rewritten' END AS change,
+    target_rows AS rows_replaced, source_rows AS rows_written, true AS verified
+FROM ({PARTITION_COMPARISON_SQL}) WHERE NOT same_content
+"""

@@ -20,7 +20,9 @@ def run_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RUN_PARAMETERS_SQL = r"""
 WITH repaired AS (SELECT *, regexp_replace(config_params, ':\s*([,}])', ':""\1', 'g') AS text FROM job_runs),
-parsed AS (SELECT *, CASE WHEN json_valid(text) THEN if(json_type(text) = 'OBJECT', text, NULL) END AS config FROM repaired)
+parsed AS (
+    SELECT *, CASE WHEN json_valid(text) THEN if(json_type(text) = 'OBJECT', text, NULL) END AS config FROM repaired
+)
 SELECT run_time, config IS NOT NULL AS config_ok,
     config ->> 'sql_servername' AS server_name, config ->> 'sql_server_username' AS user_name,
     config ->> 'auditsql_database' AS audit_database, config ->> 'ScopeName' AS scope_name,

@@ -102,7 +102,8 @@ WITH marked AS (
     FROM (SELECT DISTINCT * FROM file_log) WINDOW history AS (PARTITION BY table_location ORDER BY committed_at)
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY table_location ORDER BY committed_at) AS burst FROM marked
+    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY table_location ORDER BY committed_at) AS burst
+    FROM marked
 )
 SELECT table_location, min(committed_at) AS burst_start, max(committed_at) AS burst_end,
     count(DISTINCT commit_version) AS commits, count(*) FILTER (entry_type = 'add') AS files_added,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -49,3 +49,15 @@ def _single_machine_settings(cores: int) -> dict[str, str]:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def has_small_inputs(rows: DataFrame) -> bool:
+    """Whether all files behind ``rows`` together are within the session's broadcast threshold. Starts no job.
+
+    An input of unknown size counts as large.
+    """
+    room = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves().iterator()
+    while room >= 0 and inputs.hasNext():
+        room -= inputs.next().computeStats().sizeInBytes()
+    return room >= 0

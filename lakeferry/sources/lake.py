@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 from typing import NamedTuple
 
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeferry.sources.storage import Storage, literal_path
+from lakeferry.sources.storage import Storage, list_files, literal_path
 
 MAX_MASTER_LIST_BYTES = 1024 * 1024
 
@@ -89,6 +90,16 @@ class Lake:
             *(f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in declared)
         )
 
+    def files(self, names: Sequence[str]) -> DataFrame:
+        """The ``list_files`` of many tables in one listing, with ``table_name`` and paths relative to the table."""
+        files = list_files(self.spark, self.folder, only=[f"{name}.parquet" for name in names])
+        return files.withColumns(
+            {
+                "table_name": F.regexp_extract("file_path", r"\A([^/]*)\.parquet", 1),
+                "file_path": F.regexp_replace("file_path", r"\A[^/]*/", ""),
+            }
+        )
+
     def master_list(self, name: str) -> DataFrame:
         """A short list that large tables point into by a few hot keys, marked for broadcast if it is short indeed.
 

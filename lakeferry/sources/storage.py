@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,18 +64,17 @@ class Storage:
             stream.close()
 
 
-def list_files(spark: SparkSession, location: str) -> DataFrame:
-    """The data files at ``location``, a folder or a single file, without reading their content.
+def list_files(spark: SparkSession, folder: str, only: Sequence[str] | None = None) -> DataFrame:
+    """The data files below ``folder``, or below ``only`` some of its entries, without reading their content.
 
-    ``file_path`` is relative to the location. ``object_uri`` is the spelling that a scan of the file
+    ``file_path`` is relative to the folder. ``object_uri`` is the spelling that a scan of the file
     reports in ``_metadata.file_path``.
     """
-    storage = Storage(spark, location)
-    root = storage.qualified(location).rstrip("/")
-    prefix = root.rpartition("/")[0] if storage.is_file(location) else root
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(literal_path(location))
-    return files.select(
-        F.substr("path", F.lit(len(prefix) + 2)).alias("file_path"),
+    root = Storage(spark, folder).qualified(folder).rstrip("/")
+    paths = [folder] if only is None else [f"{folder}/{entry}" for entry in only]
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return reader.load([literal_path(path) for path in paths]).select(
+        F.substr("path", F.lit(len(root) + 2)).alias("file_path"),
         F.col("path").alias("object_path"),
         F.col("_metadata.file_path").alias("object_uri"),
         F.col("length").alias("size_bytes"),

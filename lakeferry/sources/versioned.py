@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from lakeferry.functions.naming import LAKE_FORMAT
 from lakeferry.functions.values import quoted_name
 from lakeferry.sources.literals import no_rows
 from lakeferry.sources.storage import Storage, literal_path
@@ -196,6 +197,9 @@ class VersionedTable:
 
     def _scan(self, snapshot: Snapshot, part: str, folders: list[str] | None) -> DataFrame:
         root = self.part_folder(part)
+        if snapshot.file_format == LAKE_FORMAT:
+            # A lake table's own log has its types, and its connector accepts no others.
+            return self.spark.read.format(LAKE_FORMAT).load(root)
         paths = [root] if folders is None else [f"{root}/{folder}" for folder in folders]
         reader = self.spark.read.format(snapshot.file_format).schema(snapshot.schema).option("basePath", root)
         return reader.load([literal_path(path) for path in paths]).select(*map(quoted_name, snapshot.schema.names))

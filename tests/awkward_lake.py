@@ -34,8 +34,11 @@ ERRORS = [
     REPAIR_RULES[3].phrase.strip(),
     *("  lost\tworker_3 \r\n\tat Step.run", "lost worker 12", "\nonly a trace", "", None),
 ]
+CONFIGS = ['{"ScopeName": ,"sql_servername":"a: ,b","auditsql_database":7}', "{", "[]", ""]
 COUNTS = ["3", "3", "3", "003", "4", "0", "", "3\n", " 3", "-3", "٣", "9" * 19, None]
-FIELDS = [{"field_name": name, "field_type": kind} for name in ("a", "A", "b", "", None) for kind in ("int", "text", None)]
+FIELDS = [
+    {"field_name": name, "field_type": kind} for name in ("a", "A", "b", "", None) for kind in ("int", "text", None)
+]
 
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
@@ -79,13 +82,17 @@ def _metadata(dice: _Dice) -> dict[str, list[dict]]:
     kinds = ["Non-Enterprise", "Non-Enterprise", "Non-Enterprise", "Enterprise", "non-enterprise", None]
     return {
         "sector_master": [{"sector_id": n, "sector_name": name} for n, name in enumerate(SECTORS)],
-        "business_group": [{"business_group_id": n, "group_code": code} for n, code in enumerate(["DF", "df", "X", None])],
+        "business_group": [
+            {"business_group_id": n, "group_code": code} for n, code in enumerate(["DF", "df", "X", None])
+        ],
         "target_master": [{"target_id": n, "type_of_data": kind} for n, kind in enumerate(kinds)],
         "data_asset": [
             {"asset_id": n, "sector_id": key(len(SECTORS)), "business_group_id": key(4), "target_id": key(len(kinds))}
             for n in range(150)
         ],
-        "data_asset_config": [{"asset_id": dice.randrange(160), "container_name": dice.skewed(CONTAINERS)} for _ in range(220)],
+        "data_asset_config": [
+            {"asset_id": dice.randrange(160), "container_name": dice.skewed(CONTAINERS)} for _ in range(220)
+        ],
     }
 
 
@@ -118,7 +125,7 @@ def _launches(dice: _Dice) -> list[dict]:
             "tables_to_clone": dice.choice(["all", "uncloned", "UnCloned", "uncloned "]),
             "target_container": dice.choice(["central-lake", "$1", ""]),
             "type_of_data": dice.skewed(["Non-Enterprise", "Non-Enterprise", "Enterprise", ""]),
-            "config_params": dice.choice(['{"ScopeName": ,"sql_servername":"a: ,b","auditsql_database":7}', "{", "[]", ""]),
+            "config_params": dice.choice(CONFIGS),
             "environment": dice.choice(["pré-Prod_1", "", None]),
         }
         for run_time in times
@@ -157,7 +164,8 @@ def _outcomes(dice: _Dice, tables: list[dict], launches: list[dict]) -> list[dic
 
 
 def _log(dice: _Dice) -> list[dict]:
-    keys = [(dice.skewed(SOURCES), dice.randrange(8) * 1500, dice.choice([*FILES, None, None, None])) for _ in range(450)]
+    paths = [*FILES, None, None, None]
+    keys = [(dice.skewed(SOURCES), dice.randrange(8) * 1500, dice.choice(paths)) for _ in range(450)]
     return [
         {
             "table_location": location,
@@ -199,7 +207,9 @@ def _rows(dice: _Dice) -> list[dict]:
             "payload": dice.choice([None, "", "é", "e\u0301", "x" * 40 + "1", "x" * 40 + "2"]),
         }
 
-    rows = [{"table_location": dice.skewed(SOURCES[:12]), "file_path": dice.choice(FILES)} | content() for _ in range(200)]
+    rows = [
+        {"table_location": dice.skewed(SOURCES[:12]), "file_path": dice.choice(FILES)} | content() for _ in range(200)
+    ]
     for row in [row for row in rows if row["table_location"] in SOURCES[:2]]:
         copy = row | {"table_location": TARGETS[SOURCES.index(row["table_location"])], "file_path": "copied"}
         if dice.random() < 0.2:
