@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 from collections.abc import Sequence
 from datetime import UTC, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakeferry.functions.locations import under_folder
 from lakeferry.functions.naming import UNCLONED
@@ -22,11 +24,26 @@ from lakeferry.queries import defaults
 from lakeferry.queries.index import JOBS
 from lakeferry.session import build_session
 from lakeferry.sources.catalog import list_databases
-from lakeferry.sources.lake import Lake
+from lakeferry.sources.feeds import follow_folder
+from lakeferry.sources.lake import SCHEMAS, Lake
 from lakeferry.sources.literals import local_rows
 from lakeferry.sources.metadata_db import MetadataConnection
 from lakeferry.sources.requests import WORKERS
 from lakeferry.sources.storage import literal_path
+from lakeferry.streaming.commits import FileArrivals, FileMirror, WriteBursts
+from lakeferry.streaming.job import StreamJob
+from lakeferry.streaming.outcomes import FailureRates, RetryQueue
+from lakeferry.streaming.row_copy import RowCopy
+
+# Each stream with the lake's tables that feed it.
+STREAM_FEEDS = {
+    "row-copy": ["lake_rows"],
+    "retry-queue": ["copy_outcomes"],
+    "failure-rates": ["copy_outcomes"],
+    "write-bursts": ["file_log"],
+    "file-mirror": ["file_log"],
+    "file-arrivals": ["file_log", "storage_listing"],
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -70,6 +87,22 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("name", choices=JOBS, metavar="NAME")
     job.add_argument("--lake", required=True, help="folder with the lake's tables")
     job.add_argument("--output", help="new folder for the whole result as Parquet; without it, show the first rows")
+    job.add_argument(
+        "--set",
+        action="append",
+        default=[],
+        metavar="PARAMETER=VALUE",
+        help="a parameter of the job, such as output=FOLDER for what it stores; lists are separated by commas",
+    )
+
+    follow = commands.add_parser("follow", help="run a stream over the files that arrive in the lake's tables")
+    follow.set_defaults(command=_follow)
+    follow.add_argument("stream", choices=STREAM_FEEDS)
+    follow.add_argument("--lake", required=True, help="folder with the lake's tables, each a folder itself")
+    follow.add_argument("--site", required=True, help="folder for progress and results; kept between starts")
+    follow.add_argument("--target-container", default=defaults.NEW_CONTAINER)
+    follow.add_argument("--every", metavar="INTERVAL", help="such as '5 minutes'; without it, catch up and stop")
+    follow.add_argument("--files-per-batch", type=int, default=1000)
     return parser
 
 
@@ -139,9 +172,55 @@ def _cutover(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _job(spark: SparkSession, options: argparse.Namespace) -> int:
-    result = JOBS[options.name](spark, options.lake)
+    job = JOBS[options.name]
+    declared = inspect.signature(job).parameters.values()
+    optional = {parameter.name: parameter.default for parameter in declared if parameter.default is not parameter.empty}
+    given = {name: text for name, _, text in (setting.partition("=") for setting in options.set)}
+    if unknown := given.keys() - optional.keys():
+        raise SystemExit(f"{options.name} has no parameter {min(unknown)}. It takes: {', '.join(optional) or 'none'}")
+
+    result = job(spark, options.lake, **{name: _parsed(text, like=optional[name]) for name, text in given.items()})
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show(truncate=60)
     return 0
+
+
+def _parsed(text: str, like: object) -> object:
+    """``text`` as a value of the same type as a parameter's default. An instant without a zone is in UTC."""
+    if isinstance(like, tuple):
+        return tuple(_parsed(item, like[0]) for item in text.split(","))
+    if isinstance(like, datetime):
+        instant = datetime.fromisoformat(text)
+        return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
+    return int(text) if isinstance(like, int) else text
+
+
+def _follow(spark: SparkSession, options: argparse.Namespace) -> int:
+    lake = Lake(spark, options.lake)
+    job = _stream_job(spark, options.stream, f"{options.site}/streams/{options.stream}", options.target_container)
+    feeds = [
+        follow_folder(spark, lake.path(table), SCHEMAS[table], options.files_per_batch)
+        for table in STREAM_FEEDS[options.stream]
+    ]
+    job.start(*feeds, every=options.every).awaitTermination()
+    print(f"Caught up. Results: {job.folder}")
+    return 0
+
+
+def _stream_job(spark: SparkSession, name: str, folder: str, target_container: str) -> StreamJob:
+    match name:
+        case "row-copy":
+            return RowCopy(spark, folder, StructType.fromDDL(SCHEMAS["lake_rows"]), partition_by=["load_date"])
+        case "retry-queue":
+            return RetryQueue(spark, folder)
+        case "failure-rates":
+            return FailureRates(spark, folder)
+        case "write-bursts":
+            return WriteBursts(spark, folder)
+        case "file-mirror":
+            return FileMirror(spark, folder, target_container)
+        case "file-arrivals":
+            return FileArrivals(spark, folder, target_container)
+    raise ValueError(f"Unknown stream: {name}")

@@ -60,6 +60,7 @@ class Audits:
 
     def keep(self, rows: DataFrame) -> None:
         """Add the attempts that are not stored yet, replacing nothing. Unknown statuses go to quarantine."""
+        rows = materialize(rows)
         for status in self.tables:
             self._keep(status, _entries(rows, status))
         strays = rows.where(~F.col("status").isin(*self.tables))

@@ -8,10 +8,12 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from lakeferry.functions.naming import LAKE_FORMAT
 from lakeferry.functions.values import quoted_name
 from lakeferry.operators.cutover import in_script_order
 from lakeferry.sources.catalog import describe_table, sql_name
 from lakeferry.sources.requests import WORKERS, error_text, request_each
+from lakeferry.sources.storage import Storage
 
 RESULT_SCHEMA = "kind string, object_name string, location string, statements int, applied boolean, error_reason string"
 
@@ -43,20 +45,29 @@ def apply_cutover(
 
 
 def switch_statements(spark: SparkSession, kind: str, name: str, location: str | None) -> list[str]:
-    """What it takes to move one object. The catalog keeps a location per partition, so each is moved too."""
+    """What it takes to move one object.
+
+    The catalog keeps a location per partition, so each is moved too, and those that only the new location
+    has are added.
+    """
     if not location:
         raise ValueError(f"{name} has no location to switch to")
     if kind != "table":
         spark.sql(f"DESCRIBE DATABASE {sql_name(name)}")
         return [f"ALTER DATABASE {sql_name(name)} SET LOCATION {_text(location)}"]
 
+    table = describe_table(spark, name)
+    if not Storage(spark, location).exists(location):
+        raise FileNotFoundError(f"{name} would be left without rows, as there is nothing at {location}")
     alter = f"ALTER TABLE {sql_name(name)}"
     statements = [f"{alter} SET LOCATION {_text(location)}"]
-    if describe_table(spark, name)["partition_columns"]:
+    # A lake table lists its partitions in its own log, which moves with it.
+    if table["partition_columns"] and table["table_format"] != LAKE_FORMAT:
         for (folder,) in spark.sql(f"SHOW PARTITIONS {sql_name(name)}").collect():
             levels = (level.split("=", 1) for level in folder.split("/"))
             spec = ", ".join(f"{quoted_name(unquote(column))} = {_text(unquote(value))}" for column, value in levels)
             statements.append(f"{alter} PARTITION ({spec}) SET LOCATION {_text(f'{location}/{folder}')}")
+        statements.append(f"{alter} RECOVER PARTITIONS")
     return statements
 
 

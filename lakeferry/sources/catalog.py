@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import json
+import itertools
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -50,16 +50,24 @@ def list_tables(databases: DataFrame, workers: int = WORKERS) -> DataFrame:
 
 def describe_table(spark: SparkSession, full_name: str) -> dict:
     """Format, location and partition columns of a table. Raises for a view, which has no storage."""
-    answer = json.loads(spark.sql(f"DESCRIBE EXTENDED {sql_name(full_name)} AS JSON").collect()[0][0])
-    if "location" not in answer:
-        raise ValueError(f"{full_name} is a {answer.get('type', 'view').lower()} and has no storage")
+    answer = spark.sql(f"DESCRIBE EXTENDED {sql_name(full_name)}").collect()
+    details = _section(answer, "# Detailed Table Information")
+    if "Location" not in details:
+        raise ValueError(f"{full_name} is a {details.get('Type', 'view').lower()} and has no storage")
     return {
-        "table_format": answer["provider"].lower(),
-        "table_location": answer["location"],
-        "partition_columns": answer.get("partition_columns", []),
+        "table_format": details["Provider"].lower(),
+        "table_location": details["Location"],
+        "partition_columns": [name for name in _section(answer, "# Partition Information") if name != "# col_name"],
     }
 
 
+def _section(description: list[Row], heading: str) -> dict[str, str]:
+    """The names and values from a heading of a table's description to the next empty line."""
+    onward = itertools.dropwhile(lambda line: line.col_name != heading, description)
+    lines = list(itertools.takewhile(lambda line: line.col_name, onward))
+    return {line.col_name: line.data_type for line in lines[1:]}
+
+
 def describe_tables(listed: DataFrame, workers: int = WORKERS) -> DataFrame:
     """The rows of ``list_tables`` with the result of ``describe_table``, or its ``detail_error``."""
     spark = listed.sparkSession

@@ -50,3 +50,11 @@ def empty_dir(spark, tmp_path_factory) -> str:
 def like_a_large_lake(spark):
     with settings(spark, LIKE_A_LARGE_LAKE):
         yield
+
+
+@pytest.fixture
+def shop_database(spark, tmp_path):
+    """An empty database of the raw layer, in the test's folder ``source``."""
+    spark.sql(f"CREATE DATABASE shop_bronze LOCATION '{tmp_path}/source'")
+    yield "shop_bronze"
+    spark.sql("DROP DATABASE shop_bronze CASCADE")

@@ -11,12 +11,15 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lakeferry.plans.launch import Launch
 from lakeferry.sources.lake import SCHEMAS, Lake
 from lakeferry.sources.literals import local_rows
+from lakeferry.sources.versioned import VersionedTable
 
 START = datetime(2025, 3, 1, tzinfo=UTC)
 
@@ -48,6 +51,10 @@ def at(**elapsed: float) -> datetime:
     return START + timedelta(**elapsed)
 
 
+def launch(mode: str = "all", target_container: str = "new") -> Launch:
+    return Launch("production", mode, "2025-05-01", target_container, "Non-Enterprise")
+
+
 def frame(spark: SparkSession, table: str, *records: dict) -> DataFrame:
     """Rows with the schema of one of the lake's tables."""
     return local_rows(spark, [REQUIRED.get(table, {}) | record for record in records], SCHEMAS[table])
@@ -68,8 +75,11 @@ def write_lake(spark: SparkSession, folder: Path, **tables: list[dict]) -> Lake:
 
 def bag(rows: DataFrame | pa.Table) -> Counter:
     """The rows, as text, with how often each occurs."""
-    table = rows if isinstance(rows, pa.Table) else rows.toArrow()
-    return Counter(repr(tuple(record.values())) for record in table.to_pylist())
+    return Counter(repr(tuple(record.values())) for record in _as_arrow(rows).to_pylist())
+
+
+def _as_arrow(rows: DataFrame | pa.Table) -> pa.Table:
+    return rows if isinstance(rows, pa.Table) else rows.toArrow()
 
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
@@ -87,8 +97,8 @@ def run_sql(folder: str | Path, sql: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, folder: str | Path, sql: str) -> None:
-    found, expected = result.toArrow(), run_sql(folder, sql)
+def assert_matches_sql(result: DataFrame | pa.Table, folder: str | Path, sql: str) -> None:
+    found, expected = _as_arrow(result), run_sql(folder, sql)
     assert found.column_names == expected.column_names
     assert found.schema.types == expected.schema.types
     assert bag(found) == bag(expected)
@@ -120,3 +130,18 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 class Stop(BaseException):
     """Stands for a killed process: no handler of ordinary errors catches it."""
+
+
+@contextmanager
+def stop_before_publishing(name: str) -> Iterator[None]:
+    """Stop when the table in a folder of this name has written its files but not yet switched its readers."""
+    publish = VersionedTable.publish
+
+    def publish_or_stop(table: VersionedTable, *arguments, **named) -> None:
+        if Path(table.folder).name == name:
+            raise Stop
+        publish(table, *arguments, **named)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(VersionedTable, "publish", publish_or_stop)
+        yield

@@ -1,31 +1,44 @@
 """Every job that has an SQL statement returns exactly that statement's columns, types and rows."""
 
+import inspect
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from lakeferry.queries import audit, copying, cutover, files, migration, planning, reconcile, scope, streams
-from tests.support import assert_matches_sql, plan_of, settings
+from lakeferry.queries.index import JOBS
+from tests.support import LIKE_A_LARGE_LAKE, assert_matches_sql, plan_of, settings
 
-JOBS = [
-    pytest.param(job, sql, id=name)
-    for module in (scope, planning, files, copying, migration, reconcile, audit, cutover, streams)
-    for name, job in vars(module).items()
-    if callable(job) and (sql := getattr(module, f"{name.upper()}_SQL", None))
-]
+STATEMENTS = {
+    name: sql for name, job in JOBS.items() if (sql := getattr(inspect.getmodule(job), f"{name.upper()}_SQL", None))
+}
 
-pytestmark = pytest.mark.parametrize(("job", "sql"), JOBS)
+# The fixture that gives each lake, and the session settings that the jobs run with on it.
+LAKES = {
+    "sample_dir": {},
+    "awkward_dir": LIKE_A_LARGE_LAKE | {"spark.sql.session.timeZone": "Asia/Kathmandu"},
+    "empty_dir": {},
+}
+UNSCALABLE_STEPS = ("CartesianProduct", "NestedLoopJoin", "EvalPython")
 
 
-def test_on_the_sample_lake(spark, sample_dir, job, sql):
-    assert_matches_sql(job(spark, sample_dir), sample_dir, sql)
+@pytest.fixture(scope="module", params=LAKES)
+def runs(request, spark):
+    """A lake's folder and the selected jobs running on it, several at a time, since one hardly keeps a core busy."""
+    folder = request.getfixturevalue(request.param)
+    selected = [test.callspec.params["name"] for test in request.session.items if test.module is request.module]
 
+    def run(name):
+        result = JOBS[name](spark, folder)
+        return plan_of(result), result.toArrow()
 
-def test_on_awkward_rows_with_salting_and_in_another_time_zone(spark, awkward_dir, like_a_large_lake, job, sql):
-    with settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
-        result = job(spark, awkward_dir)
-        assert_matches_sql(result, awkward_dir, sql)
-    plan = plan_of(result)
-    assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if node in plan]
+    with settings(spark, LAKES[request.param]), ThreadPoolExecutor(4) as pool:
+        yield folder, {name: pool.submit(run, name) for name in dict.fromkeys(selected)}
+        pool.shutdown(cancel_futures=True)
 
 
-def test_on_empty_tables(spark, empty_dir, job, sql):
-    assert_matches_sql(job(spark, empty_dir), empty_dir, sql)
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_job_returns_what_its_sql_states(runs, name):
+    folder, running = runs
+    plan, rows = running[name].result()
+    assert_matches_sql(rows, folder, STATEMENTS[name])
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
