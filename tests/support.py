@@ -88,12 +88,14 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, selected.collect()), key=lambda row: [(value is not None, value) for value in row])
 
 
-def run_sql(folder: str | Path, sql: str) -> pa.Table:
-    """Run a statement in DuckDB, with the folder's tables as views."""
+def run_sql(folder: str | Path, sql: str, setup: str | None = None) -> pa.Table:
+    """Run a statement in DuckDB, with the folder's tables as views and after any ``setup`` statements."""
     with duckdb.connect() as database:
         database.execute("SET timezone = 'UTC'")
         for path in Path(folder).glob("*.parquet"):
             database.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
+        if setup:
+            database.execute(setup)
         return database.sql(sql).to_arrow_table()
 
 

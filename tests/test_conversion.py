@@ -26,7 +26,7 @@ TEXTS = [
     "null",
     "\\N",
     "\x00",
-    "﻿é📦",
+    "\ufeffe\u0301📦",
     "x" * 100_000,
 ]
 

@@ -22,7 +22,8 @@ SITES = ["007", "7", "a/b=c", "it's 50%", None]
 def source(spark, shop_database, tmp_path):
     """The folder of a database with a partitioned, an ORC, a text and a misnamed table, and a view."""
     folder = tmp_path / "source"
-    rows = local_rows(spark, [{"Location": n, "site": site} for n, site in enumerate(SITES)], "Location int, site string")
+    records = [{"Location": number, "site": site} for number, site in enumerate(SITES)]
+    rows = local_rows(spark, records, "Location int, site string")
     rows.write.partitionBy("site").saveAsTable(f"{shop_database}.tbl_sales")
     rows.write.format("orc").option("path", f"{folder}/two words 50%").saveAsTable(f"{shop_database}.tbl_stock")
     rows.write.format("csv").saveAsTable(f"{shop_database}.tbl_text")
