@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from lakeferry.functions.locations import under_folder
 from lakeferry.functions.naming import UNCLONED
 from lakeferry.operators.cutover import write_script
+from lakeferry.operators.fleet_copy import OWN_FOLDER_ROWS
 from lakeferry.operators.inventory import databases_in_scope
 from lakeferry.plans.launch import Launch
 from lakeferry.plans.live_catalog import migrate_catalog
@@ -62,6 +63,9 @@ def _parser() -> argparse.ArgumentParser:
     _add_launch_options(migrate)
     migrate.add_argument("--resume", action="store_true", help="finish a stopped launch of the same run date")
     migrate.add_argument("--waves", type=int, default=1, help="store progress this many times on the way")
+    migrate.add_argument(
+        "--own-folder-rows", type=int, default=OWN_FOLDER_ROWS, help="tables with fewer rows share their folders"
+    )
 
     live = commands.add_parser("migrate-catalog", help="migrate tables of the session's catalog likewise")
     live.set_defaults(command=_migrate_catalog)
@@ -129,8 +133,8 @@ def _connection(spark: SparkSession, options: argparse.Namespace) -> MetadataCon
 
 
 def _migrate(spark: SparkSession, options: argparse.Namespace) -> int:
-    lake, site, launch = Lake(spark, options.lake), Site(spark, options.site), _launch(options)
-    connection = _connection(spark, options)
+    lake, site = Lake(spark, options.lake), Site(spark, options.site, options.own_folder_rows)
+    launch, connection = _launch(options), _connection(spark, options)
     run = resume_launch if options.resume else run_launch
     report = run(lake, site, launch, connection=connection, waves=options.waves)
     return _finish(site, launch, report, launch_cutover(lake, launch, report, connection=connection))

@@ -6,7 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType, VariantType
 
 from lakeferry.functions.values import ColumnOrName, as_column, quoted_name
 
@@ -37,6 +37,9 @@ def _spelled_out(value: Column, data_type: DataType) -> list[Column]:
     """
     if isinstance(data_type, StructType):
         inner = [part for field in data_type for part in _spelled_out(value[field.name], field.dataType)]
+    elif isinstance(data_type, ArrayType) and isinstance(data_type.elementType, StringType):
+        # The two texts differ exactly where the nulls are. Unlike a lambda, this stays in generated code.
+        inner = [value, F.array_join(value, ",", "0"), F.array_join(value, ",", "1")]
     elif isinstance(data_type, ArrayType):
         elements = F.transform(value, lambda item: F.struct(*_spelled_out(item, data_type.elementType)))
         inner = [F.array_size(value), elements]

@@ -57,6 +57,16 @@ def in_container(container: str) -> Placement:
     return lambda name, location: target_location(location, container)
 
 
+def once_in_container(container: str) -> Placement:
+    """Like ``in_container``, but what is in that container already stays where it is."""
+
+    def place(name: str, location: str) -> Column:
+        has_arrived = container_of(location) == container
+        return F.when(has_arrived, F.col(location)).otherwise(target_location(location, container))
+
+    return place
+
+
 def under_folder(root: str) -> Placement:
     """A placement for storage without containers: ``root/database/table``."""
     return lambda name, location: child_path(F.lit(root.rstrip("/")), F.translate(name, ".", "/"))

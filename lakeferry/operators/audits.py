@@ -84,14 +84,9 @@ class Audits:
         entries = _by_database(_entries(rows, status))
         self._update(status, lambda table: table.replace_partitions(entries, PARTITION))
 
-    def failed_tables(self, run_date: str) -> DataFrame:
-        """Each table that the failure audit lists under ``run_date``, once, with its database."""
-        return (
-            self.read_audit(UNCLONED)
-            .where(F.col("run_date") == run_date)
-            .groupBy("full_name")
-            .agg(latest("db_name").alias("db_name"), latest("db_location").alias("db_location"))
-        )
+    def failures(self, run_date: str) -> DataFrame:
+        """The rows of the failure audit under ``run_date``."""
+        return self.read_audit(UNCLONED).where(F.col("run_date") == run_date)
 
     def _append(self, status: str, entries: DataFrame, run: str) -> None:
         self._update(status, lambda table: table.append(_by_database(entries), PARTITION, batch=run))
@@ -105,6 +100,11 @@ class Audits:
         retry_conflicts(lambda: table.compact(_by_database, MAX_PARTS))
 
 
+def listed_tables(entries: DataFrame) -> DataFrame:
+    """Each table of some audit rows once, with the database of its latest attempt."""
+    return entries.groupBy("full_name").agg(*(latest(name).alias(name) for name in ("db_name", "db_location")))
+
+
 def _entries(rows: DataFrame, status: str) -> DataFrame:
     entries = rows.where(F.col("status") == status)
     entries = entries.withColumn("copy_statement", copy_statement("source_location", "target_location"))

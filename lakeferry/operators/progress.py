@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeferry.functions.naming import is_eligible
-from lakeferry.functions.values import total, utc_day
+from lakeferry.functions.values import utc_day
 from lakeferry.operators.attempts import distinct_attempts, failed, latest, made_copy
 from lakeferry.operators.scope import owned_databases
 from lakeferry.operators.skew import salted_join

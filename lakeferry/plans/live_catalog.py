@@ -11,12 +11,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry.functions.locations import Placement, in_container
+from lakeferry.functions.locations import Placement, once_in_container
 from lakeferry.functions.naming import CLONED, LAKE_FORMAT, is_eligible
-from lakeferry.operators.audits import Audits
+from lakeferry.operators.audits import Audits, listed_tables
 from lakeferry.operators.cutover import cutover_statements
 from lakeferry.operators.fleet_copy import FAILURES
 from lakeferry.operators.inventory import databases_without_tables
+from lakeferry.operators.skew import salted_join
 from lakeferry.operators.table_copy import OUTCOME_SCHEMA, CatalogSource, copy_with_repair, failure_record
 from lakeferry.plans.launch import Launch
 from lakeferry.sources.catalog import describe_tables, list_tables
@@ -44,11 +45,12 @@ def migrate_catalog(
 ) -> CatalogMigration:
     """Copy the eligible tables of each ``db_name``, or in a re-run their recorded failures, and audit them.
 
-    ``place`` gives the target folders; by default locations are mapped to the launch's target container. One
-    pool serves all databases, so no worker waits for the last table of a database. The catalog is only read.
+    ``place`` gives the target folders; by default locations are mapped to the launch's target container. A
+    table that is at its target already, as after a cutover, is left alone as 'done_before'. One pool serves
+    all databases, so no worker waits for the last table of a database. The catalog is only read.
     """
     launch.check()
-    place = place or in_container(launch.target_container)
+    place = place or once_in_container(launch.target_container)
     listed = list_tables(databases, workers)
     absent = listed.where(F.isnotnull("db_error")).select("db_name", "db_error")
     for database in absent.toLocalIterator():
@@ -66,9 +68,10 @@ def migrate_catalog(
 
 
 def _failed_tables(listed: DataFrame, launch: Launch, audits: Audits) -> DataFrame:
+    """The failure audit's tables of the run date in the ``listed`` databases, whose names match in any case."""
     homes = listed.groupBy(F.lower("db_name").alias("folded")).agg(F.max("db_location").alias("db_location"))
-    failures = audits.failed_tables(launch.run_date).drop("db_location")
-    return failures.join(homes, F.lower("db_name") == F.col("folded")).drop("folded")
+    failures = audits.failures(launch.run_date).drop("db_location").withColumn("folded", F.lower("db_name"))
+    return listed_tables(salted_join(failures, homes, ["folded"]))
 
 
 class _TableMover:
@@ -93,6 +96,8 @@ class _TableMover:
             return {"outcome": "other_format", "status": CLONED}
         if table.target_folder is None:
             return failure_record("bad_location", FAILURES["bad_location"] % table.full_name)
+        if table.target_folder == table.table_location:
+            return {"outcome": "done_before", "status": CLONED, "target_location": table.table_location}
 
         source = CatalogSource(self._spark, table.full_name, table.partition_columns, table.table_format)
         with self._guard:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.locations import in_container
 from lakeferry.operators.attempts import latest, succeeded
-from lakeferry.operators.audits import Audits
+from lakeferry.operators.audits import Audits, listed_tables
 from lakeferry.operators.cutover import cutover_statements
 from lakeferry.operators.fleet_copy import OWN_FOLDER_ROWS, CopyStore, check_tables, copy_fleet
 from lakeferry.operators.inventory import databases_in_scope, databases_without_tables, eligible_tables
@@ -121,11 +121,10 @@ def _tables_in_scope(lake: Lake, launch: Launch, scope: DataFrame) -> DataFrame:
 
 def _failed_tables(lake: Lake, site: Site, launch: Launch, scope: DataFrame) -> DataFrame:
     """The failure audit's tables of the run date and scope, as the catalog describes them now."""
-    listed = materialize(site.audits.failed_tables(launch.run_date))
-    candidates = match_candidates(listed, scope, launch.suffix_set, ignore_case=True).select("db_name")
-    return salted_join(listed, candidates, ["db_name"], "left_semi").join(
-        lake.tables.select("full_name", *DETAILS), "full_name", "left"
-    )
+    failures = materialize(site.audits.failures(launch.run_date).drop("error_reason"))
+    candidates = match_candidates(failures, scope, launch.suffix_set, ignore_case=True).select("db_name")
+    in_scope = salted_join(failures, candidates, ["db_name"], "left_semi")
+    return listed_tables(in_scope).join(lake.tables.select("full_name", *DETAILS), "full_name", "left")
 
 
 def _migrate(lake: Lake, site: Site, launch: Launch, worklist: DataFrame, waves: int) -> DataFrame:

@@ -7,6 +7,7 @@ are therefore streamed through a small thread pool, and the answers are stored c
 from __future__ import annotations
 
 import itertools
+import threading
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, as_completed, wait
 
@@ -24,14 +25,23 @@ CHUNK_ROWS = 10_000
 def side_by_side[Item, Answer](
     spark: SparkSession, work: Callable[[Item], Answer], items: Iterable[Item], workers: int = WORKERS
 ) -> Iterator[Answer]:
-    """Yield ``work`` of each item as it finishes. A worker that is free takes the next item at once."""
-    with ThreadPoolExecutor(workers) as pool:
+    """Yield ``work`` of each item as it finishes. A worker that is free takes the next item at once.
+
+    Each worker's Spark jobs go to a scheduler pool of its own: fair scheduling shares the cluster between
+    pools, whereas the jobs within one pool queue behind the first.
+    """
+
+    def work_in_own_pool(item: Item) -> Answer:
+        spark.sparkContext.setLocalProperty("spark.scheduler.pool", threading.current_thread().name)
+        return work(item)
+
+    with ThreadPoolExecutor(workers, thread_name_prefix="lakeferry") as pool:
         busy = set()
         for item in items:
             if len(busy) == workers:
                 done, busy = wait(busy, return_when=FIRST_COMPLETED)
                 yield from (task.result() for task in done)
-            busy.add(pool.submit(inheritable_thread_target(spark)(work), item))
+            busy.add(pool.submit(inheritable_thread_target(spark)(work_in_own_pool), item))
         yield from (task.result() for task in as_completed(busy))
 
 

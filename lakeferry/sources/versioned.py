@@ -138,7 +138,7 @@ class VersionedTable:
         self.publish(Snapshot(), after=self.current())
 
     def unused_parts(self) -> list[str]:
-        """The folders that the current version no longer needs, for a retention job to remove."""
+        """The folders that the current version no longer needs. A catalog entry may still point at one."""
         used = self.current().parts
         return [self.part_folder(part) for part in self.storage.subfolders(f"{self.folder}/data") if part not in used]
 
@@ -185,12 +185,12 @@ class VersionedTable:
 
     def without_partitions(self, snapshot: Snapshot, folders: Iterable[str]) -> Snapshot:
         """``snapshot`` with the given partition folders left out of all its parts."""
-        dropped = set(folders)
-        kept = {
-            part: [folder for folder in self._folders_in_use(snapshot, part) if folder not in dropped]
-            for part in snapshot.parts
-        }
-        return replace(snapshot, parts={part: in_use for part, in_use in kept.items() if in_use})
+        dropped, kept = set(folders), {}
+        for part, listed in snapshot.parts.items():
+            in_use = self._folders_in_use(snapshot, part)
+            if remaining := [folder for folder in in_use if folder not in dropped]:
+                kept[part] = listed if remaining == in_use else remaining
+        return replace(snapshot, parts=kept)
 
     def _folders_in_use(self, snapshot: Snapshot, part: str) -> list[str]:
         return snapshot.parts[part] or self.storage.subfolders(self.part_folder(part), len(snapshot.partition_by))

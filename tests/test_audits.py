@@ -22,7 +22,7 @@ def stored_attempts(audits):
 
 def test_audits_that_were_never_written_have_no_rows(audits):
     assert audits.read().isEmpty()
-    assert audits.failed_tables("d").isEmpty()
+    assert audits.failures("d").isEmpty()
 
 
 def test_a_history_keeps_every_attempt_once_and_sets_unknown_statuses_aside(spark, audits, tmp_path):

@@ -1,5 +1,6 @@
 """Column expressions, each on the inputs that are easiest to get wrong."""
 
+import itertools
 from datetime import UTC, date, datetime
 
 import pytest
@@ -36,6 +37,12 @@ def test_the_source_container_becomes_the_first_folder_of_the_target(spark):
     assert_maps(spark, locations.target_location("text", "new"), expected)
 
 
+def test_a_location_in_the_target_container_is_not_moved_again(spark):
+    moved = "abfss://new@one.example.net/raw/t"
+    expected = {"abfss://raw@one.example.net/t": moved, moved: moved, "dbfs:/t": None}
+    assert_maps(spark, locations.once_in_container("new")("name", "text"), expected)
+
+
 def test_only_ascii_digits_are_a_recorded_count(spark):
     expected = {"007": 7, "9" * 18: 10**18 - 1} | dict.fromkeys(["9" * 19, "", " 7", "7\n", "-7", "1e3", "٣", None])
     assert_maps(spark, recorded_count("text"), expected)
@@ -113,16 +120,15 @@ def test_digests_tell_apart_what_plain_hashes_confuse(spark):
         {"a": "x"},
         {"b": "x"},
         {"a": "", "b": "x"},
-        {"list": []},
-        {"list": [None]},
-        {"list": ["x", None]},
-        {"list": [None, "x"]},
+        *({"list": items} for size in range(4) for items in itertools.product([None, "", "0", "1", ","], repeat=size)),
+        *({"numbers": items} for size in range(3) for items in itertools.product([None, 0], repeat=size)),
         {"nested": {}},
         {"nested": {"c": "x"}},
         {"pairs": []},
         {"pairs": [("x", None)]},
     ]
-    schema = "a string, b string, list array<string>, nested struct<c: string>, pairs map<string, int>"
+    schema = """
+        a string, b string, list array<string>, numbers array<int>, nested struct<c: string>, pairs map<string, int>"""
     rows = local_rows(spark, records, schema)
     assert rows.select(row_digest(rows.schema)).distinct().count() == len(records)
 

@@ -86,6 +86,13 @@ def test_a_broken_table_stops_no_other_and_a_rerun_picks_it_up(source, migrate):
     ]
 
 
+def test_a_table_that_is_at_its_target_is_not_copied_onto_itself(spark, source, tmp_path):
+    before, audits = file_contents(source), Audits(spark, f"{tmp_path}/audits")
+    migration = migrate_catalog(databases(spark, "shop_bronze"), launch(), audits, lambda _, location: F.col(location))
+    assert tuples(migration.report, "outcome") == [("done_before",), ("done_before",), ("other_format",)]
+    assert file_contents(source) == before
+
+
 def test_a_cutover_moves_every_partition_and_a_rollback_undoes_it(spark, source, migrate):
     tables = ("shop_bronze.tbl_sales", "shop_bronze.tbl_stock")
     rows, files = [bag(spark.table(table)) for table in tables], file_contents(source)
@@ -129,14 +136,14 @@ def test_a_move_that_cannot_work_is_recorded_and_the_rest_still_run(spark, sourc
     assert spark.table("shop_bronze.tbl_sales").count() == len(SITES)
 
 
-def test_requests_run_as_many_at_a_time_as_there_are_workers(spark, monkeypatch):
+def test_requests_run_side_by_side_each_worker_in_its_own_scheduler_pool(spark, monkeypatch):
     monkeypatch.setattr(requests, "CHUNK_ROWS", 4)
     all_busy = threading.Barrier(3, timeout=60)
 
     def answer(row):
         all_busy.wait()
-        return [{"id": row.id, "thread": threading.current_thread().name}]
+        return [{"id": row.id, "pool": spark.sparkContext.getLocalProperty("spark.scheduler.pool")}]
 
-    answers = requests.request_each(spark.range(9), answer, "id bigint, thread string", workers=3)
+    answers = requests.request_each(spark.range(9), answer, "id bigint, pool string", workers=3)
     assert tuples(answers, "id") == [(number,) for number in range(9)]
-    assert answers.select("thread").distinct().count() == 3
+    assert answers.select("pool").distinct().count() == 3

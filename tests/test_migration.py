@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from lakeferry.operators.audits import audit_rows
 from lakeferry.operators.cutover import write_script
 from lakeferry.operators.fleet_copy import CopyStore, check_tables, copy_fleet
 from lakeferry.plans import migration
@@ -77,7 +78,7 @@ def test_a_rerun_takes_only_the_audited_failures_of_its_run_date(spark, lake, si
     mended = small_tables()
     mended["file_log"].append({"table_location": f"{SOURCE}/unlogged", "entry_type": "meta"})
     lake = write_lake(spark, tmp_path / "mended", **mended)
-    assert site.audits.failed_tables("another day").isEmpty()
+    assert site.audits.failures("another day").isEmpty()
     report = run_launch(lake, site, launch(mode="UnCloned"))
 
     assert [(name, status) for name, _, status, _, _ in outcomes(report)] == [
@@ -89,6 +90,14 @@ def test_a_rerun_takes_only_the_audited_failures_of_its_run_date(spark, lake, si
     assert site.copies.read(f"{TARGET}/whole").inputFiles() == untouched
 
 
+def test_a_failure_in_scope_is_retried_though_a_later_one_names_another_database(spark, lake, site):
+    rerun = launch(mode="uncloned")
+    failure = {"full_name": f"{DATABASE}.tbl_whole", "status": "uncloned", "run_date": rerun.run_date}
+    failures = [failure | {"attempt_id": 1, "db_name": DATABASE.upper()}, failure | {"attempt_id": 2, "db_name": "x"}]
+    site.audits.replace_databases("uncloned", audit_rows(frame(spark, "copy_outcomes", *failures)))
+    assert outcomes(run_launch(lake, site, rerun)) == [("tbl_whole", "copied", "cloned", 3, 3)]
+
+
 def test_resuming_copies_only_what_the_stopped_launch_had_not_finished(lake, site, monkeypatch):
     waves = []
 
