@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import UTC, datetime
 from pathlib import Path
@@ -14,12 +15,13 @@ from pyspark.sql.types import StructType
 
 from lakeferry.functions.locations import under_folder
 from lakeferry.functions.naming import UNCLONED
-from lakeferry.operators.cutover import write_script
+from lakeferry.operators.cutover import rollback_statements, write_script
 from lakeferry.operators.fleet_copy import OWN_FOLDER_ROWS
 from lakeferry.operators.inventory import databases_in_scope
 from lakeferry.plans.launch import Launch
 from lakeferry.plans.live_catalog import migrate_catalog
 from lakeferry.plans.migration import Site, launch_cutover, load_scope, resume_launch, run_launch
+from lakeferry.plans.reporting import HISTORY_TABLES, report_launch
 from lakeferry.plans.switch import apply_cutover
 from lakeferry.queries import defaults
 from lakeferry.queries.index import JOBS
@@ -49,6 +51,8 @@ STREAM_FEEDS = {
 
 def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("lakeferry").setLevel(logging.INFO)
     return options.command(build_session(options.local_cores), options)
 
 
@@ -119,10 +123,19 @@ def _add_launch_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--run-date", default=f"{datetime.now(UTC):%Y-%m-%d}", help="the launch's label")
     parser.add_argument("--config", help="JSON that names the metadata database, to get the scope from there")
     parser.add_argument("--secrets", default="/run/secrets", help="folder with a file SCOPE/NAME per vault entry")
+    parser.add_argument("--report-to", metavar="LAKE", help="add the launch and its outcomes to this lake's history")
 
 
-def _launch(options: argparse.Namespace) -> Launch:
-    return Launch(options.schema, options.mode, options.run_date, options.target_container, options.type_of_data)
+def _launch(spark: SparkSession, options: argparse.Namespace) -> Launch:
+    """The launch that the options ask for. Those that would make it fail hours later are refused now."""
+    launch = Launch(options.schema, options.mode, options.run_date, options.target_container, options.type_of_data)
+    try:
+        launch.check()
+        if options.report_to:
+            Lake(spark, options.report_to).check_appendable(*HISTORY_TABLES)
+    except (ValueError, NotADirectoryError) as error:
+        raise SystemExit(str(error)) from None
+    return launch
 
 
 def _connection(spark: SparkSession, options: argparse.Namespace) -> MetadataConnection | None:
@@ -134,14 +147,14 @@ def _connection(spark: SparkSession, options: argparse.Namespace) -> MetadataCon
 
 def _migrate(spark: SparkSession, options: argparse.Namespace) -> int:
     lake, site = Lake(spark, options.lake), Site(spark, options.site, options.own_folder_rows)
-    launch, connection = _launch(options), _connection(spark, options)
+    launch, connection = _launch(spark, options), _connection(spark, options)
     run = resume_launch if options.resume else run_launch
     report = run(lake, site, launch, connection=connection, waves=options.waves)
-    return _finish(site, launch, report, launch_cutover(lake, launch, report, connection=connection))
+    return _finish(options, launch, report, launch_cutover(lake, launch, report, connection=connection))
 
 
 def _migrate_catalog(spark: SparkSession, options: argparse.Namespace) -> int:
-    site, launch = Site(spark, options.site), _launch(options)
+    site, launch = Site(spark, options.site), _launch(spark, options)
     if options.database:
         databases = local_rows(spark, [{"db_name": name} for name in options.database], "db_name string")
     elif options.lake or options.config:
@@ -151,16 +164,20 @@ def _migrate_catalog(spark: SparkSession, options: argparse.Namespace) -> int:
         raise SystemExit("Name the databases with --database, or their metadata with --lake or --config.")
     place = under_folder(options.target_folder) if options.target_folder else None
     migration = migrate_catalog(databases, launch, site.audits, place, options.workers)
-    return _finish(site, launch, migration.report, migration.statements)
+    return _finish(options, launch, migration.report, migration.statements)
 
 
-def _finish(site: Site, launch: Launch, report: DataFrame, statements: DataFrame) -> int:
-    folder = f"{site.folder}/cutover/{launch.run_time:%Y%m%dT%H%M%S%f}"
-    write_script(statements, folder)
+def _finish(options: argparse.Namespace, launch: Launch, report: DataFrame, statements: DataFrame) -> int:
+    for purpose, script in {"cutover": statements, "rollback": rollback_statements(report)}.items():
+        folder = f"{options.site}/{purpose}/{launch.run_time:%Y%m%dT%H%M%S%f}"
+        write_script(script, folder)
+        print(f"The {purpose} script is in {folder}")
+    if options.report_to:
+        report_launch(Lake(report.sparkSession, options.report_to), launch, report)
     tallies = report.groupBy("status", "outcome").count().orderBy("status", "outcome").collect()
     for status, outcome, tables in tallies:
         print(f"{status:<9} {outcome:<13} {tables:>9}")
-    print(f"Took {datetime.now(UTC) - launch.run_time}. Cutover script: {folder}")
+    print(f"Took {datetime.now(UTC) - launch.run_time}")
     return int(any(status == UNCLONED for status, _, _ in tallies))
 
 

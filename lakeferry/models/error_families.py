@@ -61,6 +61,7 @@ def _messages(wordings: DataFrame) -> DataFrame:
     words = wordings.select("wording", "first_table", "last_table", F.explode(distinct_words).alias("word"))
     is_common = (F.min("first_table") != F.max("last_table")).alias("is_common")
     word_hash = F.xxhash64("word")
+    # These lists put one text together again, so they are never longer than it.
     all_words, common_words = F.collect_list(word_hash), F.collect_list(F.when(F.col("is_common"), word_hash))
     message = F.when(2 * F.size(common_words) > F.size(all_words), common_words).otherwise(all_words)
     return with_group_aggregates(words, ["word"], is_common).groupBy("wording").agg(message.alias("message"))

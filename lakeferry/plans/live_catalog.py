@@ -87,6 +87,7 @@ class _TableMover:
             outcome = self._outcome(table)
         except Exception as error:
             outcome = failure_record("copy_error", error_text(error))
+        logger.info("%s: %s", table.full_name, outcome["outcome"])
         return [table.asDict() | {"source_location": table.table_location} | outcome]
 
     def _outcome(self, table: Row) -> dict:

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -15,18 +19,14 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The streams never drop late rows, so their state has to be able to outgrow the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
     # One launch generates more classes than the default cache holds, so every wave or batch would compile anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_changing_settings = threading.RLock()
+
 
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Join the cluster that ``spark-submit`` names, or run on ``local_cores`` of this machine."""
@@ -38,7 +38,7 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
 def _single_machine_settings(cores: int) -> dict[str, str]:
     return {
         "spark.master": f"local[{cores}]",
-        "spark.sql.shuffle.partitions": str(cores),
+        SHUFFLE_PARTITIONS: str(cores),
         # A local disk lists a folder faster than Spark starts a task for it.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
         # The default manager starts a process for every rename on a local disk.
@@ -49,8 +49,25 @@ def _single_machine_settings(cores: int) -> dict[str, str]:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that the session spreads a shuffle over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of tasks to spread a shuffle over. A single machine that names none gets one per core."""
+    context = spark.sparkContext
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None and context.master.startswith("local"):
+        return context.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``defaults`` within a block, unless the session has its own value for any of them."""
+    with _changing_settings:
+        applied = {} if any(spark.conf.get(name, None) is not None for name in defaults) else defaults
+        for name, value in applied.items():
+            spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            for name in applied:
+                spark.conf.unset(name)
 
 
 def has_small_inputs(rows: DataFrame) -> bool:

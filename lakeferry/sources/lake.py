@@ -80,13 +80,25 @@ class Lake:
         migration would then quietly find nothing to do.
         """
         stored = self.spark.read.parquet(literal_path(self.path(name)))
-        if name not in SCHEMAS:
-            return stored
+        return self._as_declared(name, stored) if name in SCHEMAS else stored
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add ``rows`` to a declared table, as new files in its folder."""
+        self.check_appendable(name)
+        self._as_declared(name, rows).write.mode("append").parquet(self.path(name))
+
+    def check_appendable(self, *names: str) -> None:
+        storage = Storage(self.spark, self.folder)
+        for path in map(self.path, names):
+            if storage.exists(path) and storage.is_file(path):
+                raise NotADirectoryError(f"{path} is a single file; rows can only be added to a folder of files")
+
+    def _as_declared(self, name: str, rows: DataFrame) -> DataFrame:
         declared = StructType.fromDDL(SCHEMAS[name])
-        missing = [column for column in declared.names if column not in stored.columns]
+        missing = [column for column in declared.names if column not in rows.columns]
         if missing:
             raise MissingColumnsError(f"Table {name} at {self.path(name)} lacks: {', '.join(missing)}")
-        return stored.selectExpr(
+        return rows.selectExpr(
             *(f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in declared)
         )
 

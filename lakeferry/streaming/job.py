@@ -7,6 +7,17 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from lakeferry.session import SHUFFLE_PARTITIONS, default_settings, shuffle_partitions
+
+# No late row is dropped, so a stream's state has to be able to outgrow the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+
 
 class StreamJob(ABC):
     """A stream whose checkpoint and results live in ``folder``. Starting it there again goes on where it stopped.
@@ -28,9 +39,16 @@ class StreamJob(ABC):
         """The stored result as of the last finished batch."""
 
     def start(self, *feeds: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Follow the feeds with a batch ``every`` interval, or without one until their present end."""
+        """Follow the feeds with a batch ``every`` interval, or without one until their present end.
+
+        A stream keeps the kind and number of state stores of its first start, so they are chosen here if the
+        session has not chosen them.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return self.writer(*feeds).option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
+        writer = self.writer(*feeds).option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger)
+        stores = {SHUFFLE_PARTITIONS: str(shuffle_partitions(self.spark))}
+        with default_settings(self.spark, STATE_ON_DISK), default_settings(self.spark, stores):
+            return writer.start()
 
     def catch_up(self, *feeds: DataFrame) -> DataFrame:
         """Process all that the feeds hold now, and return the result."""

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from lakeferry import cli
+from lakeferry.plans.reporting import HISTORY_TABLES
 from lakeferry.queries.index import JOBS
 from lakeferry.streaming.commits import FileMirror
 from tests.small_lake import SOURCE, TARGET, small_tables
@@ -17,20 +18,30 @@ def run(spark, monkeypatch):
     return lambda line: cli.main(line.split())
 
 
-def test_migrate_reports_its_outcomes_and_fails_if_a_table_did(spark, run, tmp_path, capsys):
+def test_a_launch_with_failures_exits_with_1_and_the_jobs_see_its_outcomes(spark, run, tmp_path, capsys):
     lake = write_lake(spark, tmp_path / "lake", **small_tables())
-    assert run(f"migrate --lake {lake.folder} --site {tmp_path}/site --target-container new") == 1
+    command = f"migrate --lake {lake.folder} --site {tmp_path}/site --target-container new --report-to {lake.folder}"
+    with pytest.raises(SystemExit, match="is a single file"):
+        run(command)
+    assert not (tmp_path / "site").exists()
+
+    for table in HISTORY_TABLES:
+        Path(lake.path(table)).unlink()
+    assert run(command) == 1
     assert ["cloned", "copied", "3"] in [line.split() for line in capsys.readouterr().out.splitlines()]
-    assert list(tmp_path.glob("site/cutover/*/script/part-*"))
+    states = JOBS["cutover_readiness"](spark, lake.folder).groupBy("state").count()
+    assert tuples(states) == [("count_mismatch", 1), ("never_copied", 2), ("ready", 3)]
+    written = spark.read.parquet(f"{tmp_path}/site/cutover/*/statements")
+    assert tuples(JOBS["migration_cutover_script"](spark, lake.folder)) == tuples(written)
 
 
 def test_a_catalog_is_migrated_and_switched_only_on_request(spark, run, shop_database, tmp_path):
     spark.range(3).write.saveAsTable(f"{shop_database}.tbl_sales")
     places = f"--site {tmp_path}/site --target-container new --target-folder {tmp_path}/target"
     assert run(f"migrate-catalog --database {shop_database} {places}") == 0
-    (script,) = tmp_path.glob("site/cutover/*")
-    for flag, folder in {"": "source", "--apply": "target"}.items():
-        assert run(f"cutover {script} {flag}") == 0
+    (script,), (way_back,) = tmp_path.glob("site/cutover/*"), tmp_path.glob("site/rollback/*")
+    for arguments, folder in {script: "source", f"{script} --apply": "target", f"{way_back} --apply": "source"}.items():
+        assert run(f"cutover {arguments}") == 0
         sales = spark.table(f"{shop_database}.tbl_sales")
         assert sales.count() == 3
         assert all(f"{tmp_path}/{folder}/" in file for file in sales.inputFiles())

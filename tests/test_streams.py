@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from lakeferry.sources.feeds import follow_folder
 from lakeferry.sources.lake import SCHEMAS
 from lakeferry.streaming.commits import FileArrivals, FileMirror, WriteBursts
+from lakeferry.streaming.job import STATE_ON_DISK
 from lakeferry.streaming.outcomes import FailureRates, RetryQueue
 from lakeferry.streaming.row_copy import RowCopy
 from tests.small_lake import SOURCE, TARGET
@@ -86,6 +87,13 @@ def test_failure_rates_count_late_attempts_once_and_in_their_own_periods(spark,
     ]
 
 
+def test_state_is_kept_on_disk_without_changing_the_session(spark, tmp_path):
+    feed, job = Feed(spark, tmp_path, "copy_outcomes"), FailureRates(spark, f"{tmp_path}/job")
+    job.catch_up(feed.deliver({"attempt_id": 1}))
+    assert "RocksDBStateStoreProvider" in Path(job.folder, "checkpoint/offsets/0").read_text()
+    assert not [name for name in STATE_ON_DISK if spark.conf.get(name, None)]
+
+
 def test_only_versions_decide_which_files_are_mirrored(spark, tmp_path):
     def entry(file, version, entry_type, location=SOURCE):
         return {"table_location": location, "file_path": file, "commit_version": version, "entry_type": entry_type}
