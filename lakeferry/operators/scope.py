@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions import naming
+from lakeferry.operators.skew import salted_join
 from lakeferry.sources.lake import Metadata
 
 SCOPE_COLUMNS = ("type_of_data", "sector_name", "container_name", "business_group_id")
@@ -24,14 +25,12 @@ def resolve_scope(metadata: Metadata, type_of_data: str | None = None) -> DataFr
     kind = F.col("type_of_data")
     targets = metadata.targets.where(kind.isNotNull() if type_of_data is None else kind == type_of_data)
     groups = metadata.groups.where(~F.col("group_code").eqNullSafe(naming.EXCLUDED_GROUP_CODE))
-    return (
+    assets = (
         metadata.assets.join(targets, "target_id")
         .join(groups, "business_group_id", "left_semi")
         .join(metadata.sectors, "sector_id")
-        .join(metadata.configs, "asset_id")
-        .select(*SCOPE_COLUMNS)
-        .distinct()
     )
+    return salted_join(metadata.configs, assets, ["asset_id"]).select(*SCOPE_COLUMNS).distinct()
 
 
 def excluded_assets(metadata: Metadata, type_of_data: str) -> DataFrame:

@@ -25,6 +25,10 @@ MAX_BROADCAST_BYTES = ("spark.lakeferry.maxBroadcastBytes", 64 * 1024 * 1024)
 
 # Every key that is not among this many heaviest ones holds under 0.4% of the rows and is joined unsalted.
 MAX_HOT_KEYS = 256
+
+# Slices reach their tasks by hash, and several may meet in one. So each gets only this part of a fair share.
+SLICES_PER_TASK = 8
+
 WEIGHT = "_weight"
 
 
@@ -44,7 +48,7 @@ def salted_join(
     stands for that many rows. A join that multiplies rows should give a lower ``min_slice_rows``; its keys
     are then counted however small the inputs are.
     """
-    slices = _slices_per_key(rows if weigh is None else weigh, keys, min_slice_rows)
+    slices = _slices_per_key(rows, keys, weigh, min_slice_rows)
     if slices is None:
         return rows.join(other, list(keys), how)
     # Equal keys hash alike only if they have the same type.
@@ -99,19 +103,30 @@ def cluster_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(tasks, *keys, _salt(rows, slices))
 
 
-def _slices_per_key(rows: DataFrame, keys: Sequence[str], min_slice_rows: int | None = None) -> Column | None:
-    """How many slices a row's key needs so that none exceeds half a task's fair share; None if all need one."""
+def rebalance_by(rows: DataFrame, keys: Sequence[str], weigh: DataFrame | None = None) -> DataFrame:
+    """Arrange bulk ``rows`` for a write by key: a hot key goes to many tasks, and the bytes set the number of tasks."""
+    slices = _slices_per_key(rows, keys, weigh)
+    if slices is None:
+        return rows.hint("rebalance", *keys)
+    return rows.withColumn("_salt", _salt(rows, slices)).hint("rebalance", *keys, "_salt").drop("_salt")
+
+
+def _slices_per_key(
+    rows: DataFrame, keys: Sequence[str], weigh: DataFrame | None = None, min_slice_rows: int | None = None
+) -> Column | None:
+    """How many slices a row's key needs so that no task gets much more than its share; None if all need one."""
     if min_slice_rows is None and has_small_inputs(rows):
         return None
     floor = min_slice_rows or _setting(rows, MIN_SLICE_ROWS)
     key_hash = F.xxhash64(*keys)
-    weight = F.col(WEIGHT) if WEIGHT in rows.columns else F.lit(1)
-    counts = rows.withColumn("key_hash", key_hash).rollup("key_hash").agg(F.sum(weight).alias("count"))
+    weighed = rows if weigh is None else weigh
+    weight = F.col(WEIGHT) if WEIGHT in weighed.columns else F.lit(1)
+    counts = weighed.withColumn("key_hash", key_hash).rollup("key_hash").agg(F.sum(weight).alias("count"))
     heaviest = counts.where(F.col("count") > floor).orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1)
     weights = dict(heaviest.collect())
     # The rollup's grand total is the one entry without a key.
     all_rows = weights.pop(None, 0)
-    slice_rows = max(floor, all_rows / (2 * shuffle_partitions(rows.sparkSession)))
+    slice_rows = max(floor, all_rows / (SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)))
     hot = {key: math.ceil(count / slice_rows) for key, count in weights.items() if count > slice_rows}
     if not hot:
         return None

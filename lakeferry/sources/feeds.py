@@ -37,7 +37,9 @@ def replay(lake: Lake, table: str, batches: int = REPLAY_BATCHES, order: str | N
     if files < batches:
         files = max(batches, shuffle_partitions(spark))
         folder = scratch_folder(spark, f"{table}-feed")
-        (rows.repartitionByRange(files, order) if order else rows.repartition(files)).write.parquet(folder)
+        # The number of the reading task breaks ties, so that one frequent value can span several files.
+        spread = rows.repartitionByRange(files, order, F.spark_partition_id()) if order else rows.repartition(files)
+        spread.write.parquet(folder)
     return follow_folder(spark, folder, rows.schema, math.ceil(files / batches))
 
 

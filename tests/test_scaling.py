@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lakeferry.operators.graphs import connected_groups, distances_to
-from lakeferry.operators.skew import cluster_by, lookup_join, salted_join
+from lakeferry.operators.skew import WEIGHT, cluster_by, lookup_join, rebalance_by, salted_join
 from lakeferry.operators.timelines import running, with_position
 from lakeferry.queries import audit, files, reconcile
 from lakeferry.session import has_small_inputs
@@ -59,6 +59,13 @@ def test_a_hot_key_is_spread_over_many_tasks(spark, like_a_large_lake, hot_value
         assert largest_task_share(rows.join(other, "key")) > 0.33
         assert largest_task_share(salted_join(rows, other, ["key"])) < 0.12
         assert largest_task_share(cluster_by(rows, ["key"])) < 0.12
+        assert largest_task_share(rebalance_by(rows, ["key"])) < 0.12
+
+
+def test_a_small_summary_can_tell_the_hot_keys_of_large_rows(spark, like_a_large_lake):
+    weights = spark.range(3).select(F.col("id").alias("key"), F.lit(ROWS // 3).alias(WEIGHT))
+    with settings(spark, MANY_TASKS | {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        assert largest_task_share(rebalance_by(skewed_rows(spark), ["key"], weigh=weights)) < 0.12
 
 
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(100_000, True), (1000, False)])
