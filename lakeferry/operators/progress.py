@@ -9,7 +9,7 @@ from lakeferry.functions.naming import is_eligible
 from lakeferry.functions.values import utc_day
 from lakeferry.operators.attempts import distinct_attempts, failed, latest, made_copy
 from lakeferry.operators.scope import owned_databases
-from lakeferry.operators.skew import salted_join
+from lakeferry.operators.skew import lookup_join
 from lakeferry.sources.versioned import MergeTable, latest_per_key
 
 STATUS_INPUTS = ("full_name", "run_time", "status", "target_location")
@@ -46,7 +46,7 @@ class StatusBoard:
     def merge(self, outcomes: DataFrame) -> None:
         self.ledger.merge(outcomes.select("attempt_id", *STATUS_INPUTS))
         touched = outcomes.select("full_name").distinct()
-        history = salted_join(self.ledger.stored.read(), touched, ["full_name"], "left_semi")
+        history = lookup_join(self.ledger.stored.read(), touched, ["full_name"], "left_semi")
         self.statuses.merge(table_statuses(history))
 
     def read(self) -> DataFrame:

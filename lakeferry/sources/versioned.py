@@ -127,11 +127,22 @@ class VersionedTable:
         self.publish(self.combined(kept, staged), after=base)
 
     def compact(self, rewrite: Callable[[DataFrame], DataFrame], max_parts: int = 1) -> None:
-        """Store ``rewrite`` of the table as a single part, if it has more than ``max_parts``."""
+        """If the table has more than ``max_parts``, store ``rewrite`` of its newest parts as a single one.
+
+        As far as ``max_parts`` allows, an old part that outweighs all later ones together is left alone, so
+        that small batches do not make a large table be written again and again.
+        """
         base = self.current()
-        if len(base.parts) > max_parts:
-            staged = self.stage(rewrite(self.read(base)), base.partition_by, base.file_format)
-            self.publish(replace(base, parts=staged.parts), after=base)
+        parts = list(base.parts.items())
+        if len(parts) <= max_parts:
+            return
+        sizes = [self.storage.count_bytes(self.part_folder(part)) for part in base.parts]
+        kept = 0
+        while kept < max_parts - 1 and sizes[kept] > sum(sizes[kept + 1 :]):
+            kept += 1
+        newest = self.read(replace(base, parts=dict(parts[kept:])))
+        staged = self.stage(rewrite(newest), base.partition_by, base.file_format)
+        self.publish(replace(base, parts=dict(parts[:kept]) | staged.parts), after=base)
 
     def clear(self) -> None:
         """Make the table one that was never written. Its files stay, so running readers can finish."""

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from lakeferry.functions.locations import SCHEME, child_path, is_mappable, target_location
 from lakeferry.functions.values import micros_between, time_slot, total
 from lakeferry.operators.commit_log import FILE_KEY, file_entries, is_add
-from lakeferry.operators.skew import salted_join, with_group_aggregates
+from lakeferry.operators.skew import lookup_join, with_group_aggregates
 from lakeferry.sources.versioned import MAX_PARTS, MergeTable, VersionedTable, latest_per_key
 from lakeferry.streaming.job import StreamJob
 from lakeferry.workspace import materialize
@@ -110,7 +110,7 @@ class WriteBursts(StreamJob):
         arrived = materialize(commit_slots(entries, self.gap))
         self.slots.append(arrived, batch=str(batch_id))
         self.slots.compact(lambda slots: slots.hint("rebalance"), MAX_PARTS)
-        touched = salted_join(self.slots.read(), arrived.select("table_location").distinct(), ["table_location"])
+        touched = lookup_join(self.slots.read(), arrived.select("table_location").distinct(), ["table_location"])
         self.bursts.merge_resolved(write_bursts(touched, self.gap).withColumn("batch_id", F.lit(batch_id)))
 
     def read(self) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lakeferry.operators.attempts import attempt_order, failed, latest, succeeded
-from lakeferry.operators.skew import salted_join, with_group_aggregates
+from lakeferry.operators.skew import lookup_join, with_group_aggregates
 from lakeferry.sources.versioned import MergeTable, latest_per_key
 from lakeferry.streaming.job import StreamJob
 
@@ -46,7 +46,7 @@ class RetryQueue(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Renew the entry of each table in the batch; one with no open failures takes it off the queue."""
         self.attempts.merge(batch)
-        touched = salted_join(self.attempts.stored.read(), batch.select("full_name").distinct(), ["full_name"])
+        touched = lookup_join(self.attempts.stored.read(), batch.select("full_name").distinct(), ["full_name"])
         entries = unsettled_attempts(touched).groupBy("full_name").agg(
             F.count_if(failed()).alias("open_failures"),
             F.min(F.when(failed(), F.col("run_time"))).alias("failing_since"),

@@ -8,7 +8,7 @@ from lakeferry import cli
 from lakeferry.plans.reporting import HISTORY_TABLES
 from lakeferry.queries.index import JOBS
 from lakeferry.streaming.commits import FileMirror
-from tests.small_lake import SOURCE, TARGET, small_tables
+from tests.small_lake import DATABASE, SOURCE, TARGET, small_tables
 from tests.support import at, tuples, write_file, write_lake
 
 
@@ -47,6 +47,19 @@ def test_a_catalog_is_migrated_and_switched_only_on_request(spark, run, shop_dat
         assert all(f"{tmp_path}/{folder}/" in file for file in sales.inputFiles())
 
 
+def test_the_metadata_chooses_the_databases_of_a_live_catalog(spark, run, shop_database, tmp_path):
+    lake = write_lake(spark, tmp_path / "lake", **small_tables())
+    places = f"--site {tmp_path}/site --target-container new --target-folder {tmp_path}/target"
+    spark.sql(f"CREATE DATABASE {DATABASE} LOCATION '{tmp_path}/in-scope'")
+    try:
+        for database in (DATABASE, shop_database):
+            spark.range(3).write.saveAsTable(f"{database}.tbl_sales")
+        assert run(f"migrate-catalog --lake {lake.folder} {places}") == 0
+    finally:
+        spark.sql(f"DROP DATABASE {DATABASE} CASCADE")
+    assert [folder.name for folder in (tmp_path / "target").iterdir()] == [DATABASE]
+
+
 def test_a_job_takes_typed_parameters(spark, run, tmp_path):
     log = [{"file_path": "early"}, {"file_path": "late", "commit_version": 1, "committed_at": at(days=2)}]
     job = f"job snapshot_manifest --lake {write_lake(spark, tmp_path / 'lake', file_log=log).folder}"

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeferry.sources.feeds import follow_folder
-from lakeferry.sources.lake import SCHEMAS
+from lakeferry.sources.feeds import follow_folder, replay
+from lakeferry.sources.lake import SCHEMAS, Lake
 from lakeferry.streaming.commits import FileArrivals, FileMirror, WriteBursts
 from lakeferry.streaming.job import STATE_ON_DISK
 from lakeferry.streaming.outcomes import FailureRates, RetryQueue
@@ -20,7 +20,7 @@ class Feed:
     """A folder in which files of one of the lake's tables arrive."""
 
     def __init__(self, spark, root: Path, table: str):
-        self.table, self.folder = table, root / table
+        self.table, self.folder = table, root / f"{table}.parquet"
         self.folder.mkdir()
         self.rows = follow_folder(spark, str(self.folder), SCHEMAS[table], files_per_batch=1)
 
@@ -57,6 +57,18 @@ def test_rows_are_copied_exactly_once(spark, tmp_path):
     assert tuples(copied, "record_id") == [(None,), (1,), (1,)]
 
 
+def test_a_table_with_enough_files_is_replayed_in_place(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "lake_rows")
+    for record_id in range(6):
+        feed.deliver({"record_id": record_id})
+    job = RowCopy(spark, f"{tmp_path}/job", feed.rows.schema, ["load_date"])
+    query = job.start(replay(Lake(spark, tmp_path), "lake_rows", batches=3))
+    query.awaitTermination()
+    assert [batch.numInputRows for batch in query.recentProgress] == [2, 2, 2]
+    assert str(feed.folder) in query.lastProgress.sources[0].description
+    assert job.read().count() == 6
+
+
 def test_a_late_success_closes_only_the_failures_before_it(spark, tmp_path):
     def attempt(name, attempt_id, status):
         return {"full_name": name, "attempt_id": attempt_id, "status": status, "error_reason": f"error {attempt_id}"}

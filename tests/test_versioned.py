@@ -100,3 +100,15 @@ def test_merges_give_the_same_rows_before_and_after_compaction(spark, tmp_path,
     table.merge(pairs(spark, ("a", 2)))
     assert len(table.stored.current().parts) == 1
     assert tuples(table.read()) == [("a", 2), ("b", 1)]
+
+
+def test_small_batches_do_not_rewrite_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_PARTS", 2)
+    table = MergeTable(spark, str(tmp_path), latest_per_key(["key"], "value"))
+    table.merge(pairs(spark, *((str(key), 1) for key in range(5000))))
+    bulk_files = set(table.read().inputFiles())
+    table.merge(pairs(spark, ("0", 0), ("1", 3)))
+    table.merge(pairs(spark, ("1", 2)))
+    assert len(table.stored.current().parts) == 2
+    assert bulk_files < set(table.read().inputFiles())
+    assert tuples(table.read().groupBy("value").count()) == [(1, 4999), (3, 1)]
