@@ -29,6 +29,7 @@ MAX_HOT_KEYS = 256
 # Slices reach their tasks by hash, and several may meet in one. So each gets only this part of a fair share.
 SLICES_PER_TASK = 8
 
+# The column in which a summary says how many rows each of its own stands for.
 WEIGHT = "_weight"
 
 
