@@ -27,22 +27,26 @@ MAX_SOURCES = 1000
 STEP = 0.85
 STEPS_BETWEEN_STORES = 8
 
-# Without a given size, the mix takes this share of the largest size that its scarcest group allows.
-HEADROOM = 0.85
+# Sources and domains compete for the same documents, so the scarcest group must keep some room: a mix that takes the
+# share s of a corpus takes at most s to this power of any group.
+SCARCEST_POWER = 1 / 3
 
 
 @dataclass(frozen=True)
 class MixPlan:
     """The wanted mix. Weights are relative, and a name that given weights lack gets 0.
 
-    Where no weights are given, they are the groups' tokens to the power ``exponent``, which favours small groups.
-    A document is used ``max_rate`` times at most. The fit ends when every group is within ``tolerance`` of its target.
+    Where no weights are given, they are the groups' tokens to the power ``exponent``, which favours small groups
+    as far as their tokens last. A document is used ``max_rate`` times at most. Without ``total_tokens``, the mix is as
+    large as the weights allow, but no tiny group with a derived weight shrinks it below ``min_share`` of the corpus.
+    The fit ends when every group is within ``tolerance`` of its target.
     """
 
     source_weights: Mapping[str, float] | None = None
     domain_weights: Mapping[str, float] | None = None
     exponent: float = 0.7
     total_tokens: float | None = None
+    min_share: float = 0.6
     max_rate: float = 1.0
     tolerance: float = 0.002
     max_steps: int = 100
@@ -85,17 +89,12 @@ def mix_to_targets(docs: DataFrame, model: DomainModel, plan: MixPlan = MixPlan(
 
     domains = len(model.domains)
     available = _expected_tokens(rows, domains, len(names))
-    shares = [
-        *_shares(model.domains, available[:domains], plan.domain_weights, plan.exponent),
-        *_shares([None, *sources], available[domains:], plan.source_weights, plan.exponent),
-    ]
-    corpus, size = sum(available[:domains]), plan.total_tokens
-    if size is None:
-        largest = min((tokens * plan.max_rate / share for tokens, share in zip(available, shares) if share), default=0)
-        size = min(corpus, HEADROOM * largest)
-    targets = [share * size for share in shares]
-
-    rows = rows.withColumn("rate", F.lit(min(size / (corpus or 1), float(plan.max_rate))))
+    by_domain = _Groups.of(model.domains, available[:domains], plan.domain_weights, plan)
+    by_source = _Groups.of([None, *sources], available[domains:], plan.source_weights, plan)
+    size = min(by_domain.largest_mix(), by_source.largest_mix()) if plan.total_tokens is None else plan.total_tokens
+    targets = by_domain.targets(size) + by_source.targets(size)
+
+    rows = rows.withColumn("rate", F.lit(min(size / (by_domain.corpus or 1), float(plan.max_rate))))
     rows, expected = _fit_rates(rows, domains, available, targets, plan)
     rates = rows.select(
         f"{ROW_KEY}.doc_id",
@@ -115,13 +114,44 @@ def _largest_sources(rows: DataFrame) -> list[str]:
     return [row.source for row in sizes.orderBy(F.desc("tokens"), "source").take(MAX_SOURCES)]
 
 
-def _shares(names: Sequence, tokens: list[float], given: Mapping[str, float] | None, exponent: float) -> list[float]:
-    weights = [
-        0 if size < 1 else size**exponent if given is None else given.get(name, 0) for name, size in zip(names, tokens)
-    ]
-    if min(weights) < 0:
-        raise ValueError("Weights must not be negative")
-    return [weight / (sum(weights) or 1) for weight in weights]
+@dataclass(frozen=True)
+class _Groups:
+    """All domains or all sources, with the ``tokens`` that each has and its share of the weights."""
+
+    tokens: list[float]
+    shares: list[float]
+    are_given: bool
+    plan: MixPlan
+
+    @classmethod
+    def of(cls, names: Sequence, tokens: list[float], given: Mapping[str, float] | None, plan: MixPlan) -> _Groups:
+        wanted = [size**plan.exponent for size in tokens] if given is None else [given.get(name, 0) for name in names]
+        if min(wanted) < 0:
+            raise ValueError("Weights must not be negative")
+        weights = [weight if size >= 1 else 0 for weight, size in zip(wanted, tokens)]
+        return cls(tokens, [weight / (sum(weights) or 1) for weight in weights], given is not None, plan)
+
+    @property
+    def corpus(self) -> float:
+        return sum(self.tokens)
+
+    def largest_mix(self) -> float:
+        room = min((size / share / self.corpus for size, share in zip(self.tokens, self.shares) if share), default=0)
+        share = min(self.plan.max_rate * room ** (1 / (1 - SCARCEST_POWER)), 1)
+        return self.corpus * (share if self.are_given else max(share, self.plan.min_share))
+
+    def targets(self, size: float) -> list[float]:
+        """Each group's share of ``size``. With derived weights, what a small group cannot give goes to the larger."""
+        targets = [share * size for share in self.shares]
+        if self.are_given or not self.corpus:
+            return targets
+        highest_rate = self.plan.max_rate * (size / self.corpus / self.plan.max_rate) ** SCARCEST_POWER
+        weighted = [group for group, share in enumerate(self.shares) if share]
+        open_share = 1.0
+        for group in sorted(weighted, key=lambda group: self.tokens[group] / self.shares[group]):
+            targets[group] = min(size * self.shares[group] / open_share, highest_rate * self.tokens[group])
+            size, open_share = size - targets[group], open_share - self.shares[group]
+        return targets
 
 
 def _expected_tokens(rows: DataFrame, domains: int, groups: int) -> list[float]:
