@@ -55,11 +55,18 @@ def scan_licenses(
         last = index + described[place["template"]]["agreeing"] - 1
         return place.eqNullSafe(F.get("places", last)) & ~place.eqNullSafe(F.get("places", index - 1))
 
+    def is_separate(match: Column, index: Column) -> Column:
+        """The words before and after a rewording name different places for what is one notice."""
+        before = F.get("verified", index - 1)
+        is_close = match["start"] - before["start"] <= described[match["template"]]["slack"]
+        return ~(match["template"].eqNullSafe(before["template"]) & is_close)
+
     candidates = F.transform(F.filter("places", is_agreed), lambda place: _verify(place, described[place["template"]]))
-    return files.withColumn("places", _named_places(_postings(templates, idf))).select(
-        "doc_id",
-        F.size("words").cast("long").alias("n_words"),
-        F.filter(candidates, lambda match: match["score"] >= min_score).alias("matches"),
+    return (
+        files.withColumn("places", _named_places(_postings(templates, idf)))
+        .withColumn("verified", F.filter(candidates, lambda match: match["score"] >= min_score))
+        .withColumn("matches", F.sort_array(F.filter("verified", is_separate)))
+        .select("doc_id", F.size("words").cast("long").alias("n_words"), "matches")
     )
 
 
@@ -108,7 +115,7 @@ def _named_places(postings: dict[str, list[dict]]) -> Column:
     def places(hit: Column) -> Column:
         return F.transform(
             index[words[hit]],
-            lambda posting: F.struct((hit - posting["position"]).alias("start"), posting["template"].alias("template")),
+            lambda posting: F.struct(posting["template"].alias("template"), (hit - posting["position"]).alias("start")),
         )
 
     return F.sort_array(F.flatten(F.transform(hits, places)))
@@ -124,8 +131,8 @@ def _verify(place: Column, template: Column) -> Column:
     )
     score = F.round(F.aggregate(weights, F.lit(0.0), lambda so_far, weight: so_far + weight), 9)
     return F.struct(
+        F.greatest(place["start"], F.lit(0)).cast("long").alias("start"),
         place["template"].alias("template"),
         template["label"].alias("label"),
-        F.greatest(place["start"], F.lit(0)).cast("long").alias("start"),
         F.when(F.forall(template["key_phrases"], lambda phrase: passage.contains(phrase)), score).alias("score"),
     )
