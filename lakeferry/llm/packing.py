@@ -15,7 +15,7 @@ from lakeferry.llm.arrays import as_binary, offsets_of, owners
 from lakeferry.llm.documents import ROW_KEY, row_key, whole_text
 from lakeferry.llm.pack_patterns import SLOT_COLUMNS, shortest_pack_first, slots
 from lakeferry.llm.tasks import map_texts
-from lakeferry.llm.tokens import Encoder
+from lakeferry.llm.tokens import task_encoder
 from lakeferry.operators.skew import lookup_join
 from lakeferry.operators.timelines import running
 from lakeferry.sources.literals import local_rows
@@ -42,7 +42,7 @@ def pack_documents(
     """
     if capacity < 1 or not 0 <= max_padding < 1:
         raise ValueError("The capacity must be positive, and the padding a share below 1")
-    chunks = materialize(_chunks(docs, Encoder(tokenizer_path), end_id, capacity))
+    chunks = materialize(_chunks(docs, tokenizer_path, end_id, capacity))
     histogram = dict(chunks.groupBy("chunk_length").count().collect())
     patterns = shortest_pack_first(histogram, capacity, max_padding)
     places = local_rows(docs.sparkSession, list(slots(patterns)), SLOT_COLUMNS)
@@ -79,16 +79,18 @@ def assemble_sequences(pieces: DataFrame, *, pad_id: int, capacity: int = 2048)
     )
 
 
-def _chunks(docs: DataFrame, encoder: Encoder, end_id: int, capacity: int) -> DataFrame:
-    def encode(batch: pa.RecordBatch) -> list:
-        ids, offsets = encoder.encode(batch["text"])
+def _chunks(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int) -> DataFrame:
+    encode = task_encoder(docs.sparkSession, tokenizer_path)
+
+    def cut(batch: pa.RecordBatch) -> list:
+        ids, offsets = encode(batch["text"])
         ids, doc_tokens = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False), np.diff(offsets) + 1
         chunk_offsets = offsets_of(-(-doc_tokens // capacity))
         owner = owners(chunk_offsets)
         starts = offsets_of(doc_tokens)[owner] + (np.arange(len(owner)) - chunk_offsets[owner]) * capacity
         return [doc_tokens, pa.ListArray.from_arrays(chunk_offsets, as_binary(ids, np.append(starts, len(ids))))]
 
-    encoded = map_texts(docs.select(row_key(docs), whole_text()), encode, "doc_tokens long, chunks array<binary>")
+    encoded = map_texts(docs.select(row_key(docs), whole_text()), cut, "doc_tokens long, chunks array<binary>")
     return encoded.select(ROW_KEY, "doc_tokens", F.posexplode("chunks").alias("number", "ids")).select(
         ROW_KEY,
         "doc_tokens",

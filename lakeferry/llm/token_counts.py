@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lakeferry.functions.values import total
 from lakeferry.llm.documents import whole_text
 from lakeferry.llm.tasks import map_texts
-from lakeferry.llm.tokens import Encoder
+from lakeferry.llm.tokens import task_encoder
 from lakeferry.operators.timelines import running
 from lakeferry.workspace import materialize, materialize_measured
 
@@ -27,10 +27,8 @@ LENGTHS_PER_STRETCH = 4096
 
 def length_histogram(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """The ``n_docs`` of each length ``n_tokens``. Every row counts, repeats too; a null or empty text has length 0."""
-    encoder = Encoder(tokenizer_path)
-    lengths = map_texts(
-        docs.select(whole_text()), lambda batch: [np.diff(encoder.encode(batch["text"])[1])], "n_tokens long"
-    )
+    encode = task_encoder(docs.sparkSession, tokenizer_path)
+    lengths = map_texts(docs.select(whole_text()), lambda batch: [np.diff(encode(batch["text"])[1])], "n_tokens long")
     return lengths.groupBy("n_tokens").agg(F.count("*").alias("n_docs"))
 
 

@@ -3,22 +3,26 @@
 from __future__ import annotations
 
 import os
-from functools import cached_property
-from itertools import batched, chain, repeat
+import string
+import unicodedata
+from array import array
+from collections.abc import Callable
+from functools import lru_cache
+from itertools import chain, repeat
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from lakeferry.llm.arrays import Words, offsets_of, ranges
 
-# A task forgets the words it has encoded once they hold this many tokens.
-MAX_REMEMBERED_TOKENS = 2_000_000
-WORDS_PER_CALL = 2_000
+# An encoder remembers words until they hold this many tokens, which takes about 150 MB.
+MAX_REMEMBERED_TOKENS = 4_000_000
 
 # Words at the start, after every kind of white space, and next to digits and punctuation.
-PROBE = " It's  two\twords,\n\n12 3 .\r\n! café\x0bx\x0c'll "
+PROBE = " It's  Two\twords,\n\n12 3 .\r\n! CAFÉ?!\x0bx'\x0c'll "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -29,39 +33,50 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def task_encoder(spark: SparkSession, path: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+    """``Encoder.encode`` for use in tasks. The tokenizer's file is broadcast, so executors need not have it."""
+    shared = spark.sparkContext.broadcast({"definition": Path(path).read_text(encoding="utf-8")})
+
+    def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        # A worker process keeps its copy of a broadcast from task to task, and with it the words that it has encoded.
+        own = shared.value
+        if "encoder" not in own:
+            own["encoder"] = Encoder(own["definition"])
+        return own["encoder"].encode(texts)
+
+    return encode
+
+
 class Encoder:
-    """Encodes texts without adding special tokens. It carries its definition, so executors need not have the file.
+    """Encodes texts without adding special tokens.
 
-    A tokenizer that marks word ends and drops white space encodes each word on its own. Then every distinct
-    word is encoded once per task, which gives the same ids several times faster. Any other gets whole texts.
+    A tokenizer that marks word ends and drops white space encodes each word on its own, which is confirmed on a probe.
+    Then a word is encoded only when it is new, for the same ids many times faster. Any other gets whole texts.
     """
 
-    def __init__(self, path: str) -> None:
-        self._definition = Path(path).read_text(encoding="utf-8")
-        self._forget()
+    def __init__(self, definition: str) -> None:
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._model, self._spellings = self._tokenizer.model, _Spellings(self._tokenizer)
+        self._ids_of_ending = lru_cache(4096)(self._ids_of)
+        self._entries: dict[str, int] = {}
+        self._ids, self._offsets = array("I"), array("q", [0])
+
+        probe = PROBE + " ".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        marks_word_ends = getattr(self._model, "end_of_word_suffix", None) and self._tokenizer.pre_tokenizer
+        self._by_word = marks_word_ends and self._ids_of(probe) == [*chain(*map(self._ids_of_word, probe.split()))]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, with offsets."""
-        if not self._encodes_words_alone:
+        if not self._by_word:
             ids = [self._ids_of(text) for text in texts.to_pylist()]
             return np.fromiter(chain.from_iterable(ids), np.uint32), offsets_of([len(own) for own in ids])
         words = Words.of(texts)
         entries = self._entries_of(words.vocabulary.to_numpy(zero_copy_only=False))
-        starts = self._offsets[entries]
-        lengths = (self._offsets[entries + 1] - starts)[words.ids]
-        return self._ids[ranges(starts[words.ids], lengths)], offsets_of(lengths)[words.offsets]
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    @cached_property
-    def _encodes_words_alone(self) -> bool:
-        marks_word_ends = bool(getattr(self._tokenizer.model, "end_of_word_suffix", None))
-        return marks_word_ends and self._ids_of(PROBE) == list(chain.from_iterable(map(self._ids_of, PROBE.split())))
+        starts, ends = np.asarray(self._offsets)[[entries, entries + 1]]
+        lengths = (ends - starts)[words.ids]
+        return np.asarray(self._ids)[ranges(starts[words.ids], lengths)], offsets_of(lengths)[words.offsets]
 
     def _ids_of(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
@@ -69,19 +84,40 @@ class Encoder:
     def _entries_of(self, words: np.ndarray) -> np.ndarray:
         """Where each of some distinct words stands among the remembered ones. New words are encoded first."""
         if max(len(self._ids), len(self._entries)) > MAX_REMEMBERED_TOKENS:
-            self._forget()
+            self._forget_later_half()
         entries = np.fromiter(map(self._entries.get, words, repeat(-1)), np.int64)
         new = np.flatnonzero(entries < 0)
         entries[new] = len(self._entries) + np.arange(len(new))
         self._entries.update(zip(words[new], entries[new].tolist()))
-        ids, lengths = [self._ids], [np.diff(self._offsets)]
-        for some in batched(words[new], WORDS_PER_CALL):
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.uint32))
-            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        self._ids, self._offsets = np.concatenate(ids), offsets_of(np.concatenate(lengths))
+        for word in words[new]:
+            self._ids.extend(self._ids_of_word(word))
+            self._offsets.append(len(self._ids))
         return entries
 
-    def _forget(self) -> None:
-        self._entries: dict[str, int] = {}
-        self._ids, self._offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+    def _ids_of_word(self, word: str) -> list[int]:
+        """A run of letters goes straight to the tokenizer's model, since the steps before that cost far more."""
+        letters = word.rstrip(string.punctuation)
+        spelled = letters.translate(self._spellings)
+        if " " in spelled or not unicodedata.is_normalized("NFC", letters):
+            return self._ids_of(word)
+        return [token.id for token in self._model.tokenize(spelled)] + self._ids_of_ending(word[len(letters) :])
+
+    def _forget_later_half(self) -> None:
+        """The words that came first are mostly the frequent ones."""
+        kept = min(np.searchsorted(self._offsets, MAX_REMEMBERED_TOKENS // 2) - 1, len(self._entries) // 2)
+        while len(self._entries) > kept:
+            self._entries.popitem()
+        del self._ids[self._offsets[kept] :], self._offsets[kept + 1 :]
+
+
+class _Spellings(dict):
+    """By code point, how a tokenizer hands a letter within a word to its model; a blank for what is no such letter."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer = tokenizer
+
+    def __missing__(self, code: int) -> str:
+        word, normalizer = f"a{chr(code)}a", self._tokenizer.normalizer
+        parts = self._tokenizer.pre_tokenizer.pre_tokenize_str(normalizer.normalize_str(word) if normalizer else word)
+        self[code] = parts[0][0][1:-1] if word.isalpha() and len(parts) == 1 else " "
+        return self[code]
