@@ -21,11 +21,11 @@ from lakeferry.llm.tasks import map_texts
 # The tags, roles and words in classes and ids by which pages mark what surrounds an article, and the article itself.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie
-    cookies discussion footer header login masthead menu modal nav navbar navigation newsletter notice pager pagination
-    popup promo recommended related replies reply share sharing sidebar signup social sponsor sponsored subscribe
-    toolbar widget""".split()
+COMMENT_WORDS = frozenset("comment comments discussion replies reply responses".split())
+FURNITURE_WORDS = COMMENT_WORDS | frozenset(
+    """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs consent cookie cookies foot footer
+    header login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended
+    related share sharing side sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
 CONTENT_TAGS = frozenset(["article", "main"])
 CONTENT_WORDS = frozenset("article body content entry main post story text".split())
@@ -38,10 +38,17 @@ TEXT_TAGS = HEADINGS | frozenset("blockquote caption dd dl dt figcaption figure
 COMMAS = ",،、，"
 FULL_PARAGRAPH_CHARS = 25
 SHARE_PER_LEVEL = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
-CONTENT_BONUS = 3
-SIBLING_SHARE = 0.25
 MAX_LINK_DENSITY = 0.5
 
+# Factors for all points of an article element, and for a container's own paragraphs if it has the title among them
+# or is marked as content.
+ARTICLE_BONUS = 2
+CONTENT_BONUS = 2
+
+# A sibling needs this share of the best score, and these points too if its markup sets it apart from the best.
+SIBLING_SHARE = 0.25
+SIBLING_POINTS = 10
+
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """One row per row of ``pages``: ``page_id``, ``url``, the main ``text`` of its ``html``, and its ``n_chars``.
@@ -63,10 +70,7 @@ def main_text(html: str) -> str:
     furniture = _furniture(page)
     blocks = [block for block in page.blocks if block.element not in furniture]
     _measure(page.elements, blocks)
-    for block in blocks:
-        for share, container in zip(SHARE_PER_LEVEL, _containers(block.element)):
-            container.points += share * _points(block)
-
+    _score(page.elements, blocks)
     best = _best_container(page.elements)
     if best.link_density > MAX_LINK_DENSITY and not _is_content(best):
         return ""
@@ -77,11 +81,13 @@ def main_text(html: str) -> str:
 
 def _measure(elements: list[Element], blocks: list[Block]) -> None:
     for element in elements:
-        element.chars = element.link_chars = 0
+        element.blocks = element.chars = element.link_chars = 0
     for block in blocks:
+        block.element.blocks += 1
         block.element.chars += len(block.text)
         block.element.link_chars += block.link_chars
     for element in reversed(elements[1:]):
+        element.parent.blocks += element.blocks
         element.parent.chars += element.chars
         element.parent.link_chars += element.link_chars
 
@@ -95,23 +101,24 @@ def _subtrees(page: Page, starts: Callable[[Element], bool]) -> set[Element]:
     return found
 
 
-def _around(page: Page, tags: frozenset[str]) -> set[Element]:
-    """The elements that have one of ``tags`` below them."""
+def _around(page: Page, tag: str) -> set[Element]:
+    """The elements that have one with ``tag`` below them."""
     found = set()
     for element in reversed(page.elements):
-        if element in found or element.tag in tags:
+        if element in found or element.tag == tag:
             found.add(element.parent)
     return found
 
 
 def _furniture(page: Page) -> set[Element]:
     """What is marked as furniture, unless it wraps the whole article. An article's own heading is none either."""
-    around_main, around_title = _around(page, frozenset(["main"])), _around(page, frozenset(["h1"]))
-    around_prose = _around(page, frozenset(["p"]))
+    around_main, around_title = _around(page, "main"), _around(page, "h1")
 
     def is_wrapper(element: Element) -> bool:
-        holds_most = 2 * element.chars > page.elements[0].chars and element.tag != "header"
-        return element in around_main or holds_most and element in around_title and element in around_prose
+        share = element.chars / max(page.elements[0].chars, 1)
+        if around_main or around_title:
+            return element in around_main or element in around_title and share > 0.5 and element.tag != "header"
+        return share > 0.9 and element.tag in ("div", "form") and COMMENT_WORDS.isdisjoint(_name_words(element))
 
     marked = _subtrees(page, lambda element: _is_furniture(element) and not is_wrapper(element))
     headers = {element for element in marked if element.tag == "header" and element.parent not in marked}
@@ -147,25 +154,28 @@ def _containers(element: Element | None) -> Iterator[Element]:
 
 
 def _points(block: Block) -> float:
-    length = len(block.text)
+    length = len(block.text) - block.link_chars
     return (1 + sum(map(block.text.count, COMMAS)) + min(length / 100, 3)) * min(length / FULL_PARAGRAPH_CHARS, 1)
 
 
-def _score(element: Element) -> float:
-    return element.points * (1 - element.link_density) * _bonus(element) if element.points else 0
-
-
-def _bonus(element: Element) -> float:
-    return CONTENT_BONUS if _is_content(element) else 1
+def _score(elements: list[Element], blocks: list[Block]) -> None:
+    titled = {block.element.parent for block in blocks if block.element.tag == "h1"}
+    favoured = titled | {element for element in elements if element.blocks and _is_content(element)}
+    for block in blocks:
+        points = _points(block)
+        for share, container in zip(SHARE_PER_LEVEL, _containers(block.element)):
+            container.score += points * (CONTENT_BONUS if share == 1 and container in favoured else share)
+    for element in elements:
+        element.score *= (1 - element.link_density) * (ARTICLE_BONUS if element.tag == "article" else 1)
 
 
 def _best_container(elements: list[Element]) -> Element:
     """The highest score, widened to the article that it is a section of, and to wrappers that add no text."""
-    best = max(elements, key=_score)
+    best = top = max(elements, key=lambda element: element.score)
     best = next((container for container in _containers(best) if container.tag == "article"), best)
     while best.tag != "article" and best.parent is not None and best.parent.chars == best.chars:
-        best.parent.points = best.points * _bonus(best) / _bonus(best.parent)
         best = best.parent
+    best.score = top.score
     return best
 
 
@@ -177,8 +187,12 @@ def _continues(sibling: Element, best: Element) -> bool:
         return False
     if sibling.tag in TEXT_TAGS:
         return sibling.tag in HEADINGS or sibling.chars >= FULL_PARAGRAPH_CHARS
-    same_class = sibling.tag == best.tag and sibling.attributes.get("class", "") == best.attributes.get("class")
-    return same_class or _score(sibling) >= SIBLING_SHARE * _score(best)
+    mark = "class" if "class" in best.attributes | sibling.attributes else "id"
+    if sibling.attributes.get(mark) != best.attributes.get(mark):
+        return sibling.score >= max(SIBLING_SHARE * best.score, SIBLING_POINTS)
+    # Containers with the same class, or with one paragraph each, are parts of a series, however short.
+    is_in_series = sibling.tag == best.tag and ("class" in best.attributes or best.blocks == sibling.blocks == 1)
+    return is_in_series or sibling.score >= SIBLING_SHARE * best.score
 
 
 def _is_link_list(element: Element) -> bool:

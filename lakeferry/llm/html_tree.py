@@ -35,15 +35,16 @@ HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNO
 
 @dataclass(eq=False)
 class Element:
-    """``chars`` and ``link_chars`` measure the text below an element; scoring fills them in, and ``points`` too."""
+    """``blocks``, ``chars`` and ``link_chars`` measure the text below an element. Scoring fills in all the numbers."""
 
     tag: str
     attributes: dict[str, str]
     parent: Element | None
     unseen: bool = False
+    blocks: int = 0
     chars: int = 0
     link_chars: int = 0
-    points: float = 0.0
+    score: float = 0.0
 
     @property
     def link_density(self) -> float:
@@ -83,16 +84,19 @@ class Page(HTMLParser):
         self.blocks = [block for block in self.blocks if block.text]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in VOID:
-            if tag not in INLINE:
-                self.handle_data(" ")
-            return
-        if tag == "a":
+        attributes = {name: value or "" for name, value in attrs}
+        if tag in ("br", "hr"):
+            self._break_line()
+        elif tag == "a":
             self.handle_endtag(tag)
+        if tag in VOID or tag == "a" and "href" not in attributes:
+            return
         while tag not in INLINE and self._is_ended_by(tag):
             self.handle_endtag(self._container().tag)
-        element = Element(tag, {name: value or "" for name, value in attrs}, self._container())
-        element.unseen = self._open[-1].unseen or _is_unseen(element) or tag in INLINE and self._skip_inline(element)
+        element = Element(tag, attributes, self._container())
+        # In program text, classes such as 'comment' name the syntax.
+        is_skipped = tag in INLINE and not self._open_tags["pre"] and self._skip_inline(element)
+        element.unseen = self._open[-1].unseen or is_skipped or _is_unseen(element)
         self._open.append(element)
         self._open_tags[tag] += 1
         if tag not in INLINE and not element.unseen:
@@ -101,7 +105,7 @@ class Page(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if not self._open_tags[tag] and tag in ("p", "br"):
-            self.handle_data(" ")
+            self._break_line()
         remaining = max(self._open_tags[tag] - 1, 0)
         while self._open_tags[tag] > remaining:
             closed = self._open.pop()
@@ -119,6 +123,10 @@ class Page(HTMLParser):
         if self._open_tags["a"]:
             self._block.link_chars += len(" ".join(data.split()))
 
+    def _break_line(self) -> None:
+        if not self._open[-1].unseen:
+            self._block = None
+
     def _container(self) -> Element:
         innermost = self._open[-1]
         return innermost.parent if innermost.tag in INLINE else innermost
