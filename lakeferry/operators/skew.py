@@ -23,9 +23,6 @@ from lakeferry.workspace import materialize_measured
 MIN_SLICE_ROWS = ("spark.lakeferry.minSliceRows", 10_000)
 MAX_BROADCAST_BYTES = ("spark.lakeferry.maxBroadcastBytes", 64 * 1024 * 1024)
 
-# Every key that is not among this many heaviest ones holds under 0.4% of the rows and is joined unsalted.
-MAX_HOT_KEYS = 256
-
 # Slices reach their tasks by hash, and several may meet in one. So each gets only this part of a fair share.
 SLICES_PER_TASK = 8
 
@@ -62,13 +59,13 @@ class Lookup:
     """A table that is much smaller than the bulk rows it is joined to, stored and measured once.
 
     Up to ``MAX_BROADCAST_BYTES`` it is broadcast, so that the rows are not shuffled. Beyond that the join is
-    a ``salted_join``.
+    a ``salted_join``. Other ``measures`` of the table can be taken in the same pass.
     """
 
-    def __init__(self, table: DataFrame) -> None:
+    def __init__(self, table: DataFrame, /, **measures: Column) -> None:
         size = total(F.octet_length(F.to_json(F.struct(*table.columns))))
-        self.table, measured = materialize_measured(table, size=size)
-        self.is_small = measured["size"] <= _setting(table, MAX_BROADCAST_BYTES)
+        self.table, self.measured = materialize_measured(table, size=size, **measures)
+        self.is_small = self.measured["size"] <= _setting(table, MAX_BROADCAST_BYTES)
 
     def join(
         self, rows: DataFrame, keys: Sequence[str], how: str = "inner", *, weigh: DataFrame | None = None
@@ -85,11 +82,9 @@ def lookup_join(
     return Lookup(table).join(rows, keys, how, weigh=weigh)
 
 
-def with_group_aggregates(
-    rows: DataFrame, keys: Sequence[str], *aggregates: Column, weigh: DataFrame | None = None
-) -> DataFrame:
-    """Add aggregates of each row's group, as a window would, but without putting a group in one task."""
-    return salted_join(rows, rows.groupBy(*keys).agg(*aggregates), keys, weigh=weigh)
+def with_group_aggregates(rows: DataFrame, keys: Sequence[str], *aggregates: Column, **salting) -> DataFrame:
+    """Add aggregates of each row's group, as a window would, but by a ``salted_join`` with the given options."""
+    return salted_join(rows, rows.groupBy(*keys).agg(*aggregates), keys, **salting)
 
 
 def cluster_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -123,15 +118,17 @@ def _slices_per_key(
     weighed = rows if weigh is None else weigh
     weight = F.col(WEIGHT) if WEIGHT in weighed.columns else F.lit(1)
     counts = weighed.withColumn("key_hash", key_hash).rollup("key_hash").agg(F.sum(weight).alias("count"))
-    heaviest = counts.where(F.col("count") > floor).orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1)
+    # Fewer keys than there are slices can each hold more than a slice, so this limit leaves none of them out.
+    all_slices = SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    heaviest = counts.where(F.col("count") > floor).orderBy(F.desc("count")).limit(all_slices + 1)
     weights = dict(heaviest.collect())
     # The rollup's grand total is the one entry without a key.
     all_rows = weights.pop(None, 0)
-    slice_rows = max(floor, all_rows / (SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)))
+    slice_rows = max(floor, all_rows / all_slices)
     hot = {key: math.ceil(count / slice_rows) for key, count in weights.items() if count > slice_rows}
     if not hot:
         return None
-    slices = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
+    slices = F.expr(f"map({', '.join(f'{key}L, {count}' for key, count in hot.items())})")
     return F.when(key_hash.isin(list(hot)), F.element_at(slices, key_hash)).otherwise(1)
 
 
