@@ -21,14 +21,14 @@ MIN_SHARED_WORDS = 3
 MAX_PHRASE_WORDS = 8
 
 
-def error_families(outcomes: DataFrame) -> DataFrame:
+def error_families(outcomes: DataFrame, max_phrase_words: int = MAX_PHRASE_WORDS) -> DataFrame:
     """One row per family, named by its first attempt, with its size and the proposed ``phrase``.
 
     Whole error texts are reduced to their wording: the passages without paths and numbers. Wordings whose
     words differ only in names and in at most one other word each form a family. Its phrase is the run of
     words that best tells it from the other families: ``coverage`` is the share of its failures that hold the
     phrase, ``precision`` the share of the unmatched failures with the phrase that are its own. A family
-    without any fixed word has no phrase.
+    without any fixed word has no phrase, and none is longer than ``max_phrase_words``.
     """
     unmatched = outcomes.where(failed() & (rule_number("error_reason") == 0))
     attempts = materialize(distinct_attempts(unmatched, "full_name", fixed_passages("error_reason").alias("passages")))
@@ -49,7 +49,7 @@ def error_families(outcomes: DataFrame) -> DataFrame:
         .groupBy("family")
         .agg(F.count("*").alias("failures"), F.count_distinct("full_name").alias("tables"))
     )
-    return sizes.join(_best_phrases(members), "family", "left")
+    return sizes.join(_best_phrases(members, max_phrase_words), "family", "left")
 
 
 def _messages(wordings: DataFrame) -> DataFrame:
@@ -77,10 +77,10 @@ def _related_wordings(messages: DataFrame) -> DataFrame:
     return with_group_aggregates(keyed, ["key"], F.min("wording").alias("first")).select("wording", "first")
 
 
-def _best_phrases(members: DataFrame) -> DataFrame:
+def _best_phrases(members: DataFrame, max_words: int) -> DataFrame:
     """Each family's phrase with the best harmonic mean of coverage and precision; of equals the longest."""
     phrases = (
-        members.select("family", "failures", F.explode(_phrases(F.col("passages"))).alias("phrase"))
+        members.select("family", "failures", F.explode(_phrases(F.col("passages"), max_words)).alias("phrase"))
         .groupBy("family", "phrase")
         .agg(F.sum("failures").alias("hits"))
     )
@@ -96,9 +96,9 @@ def _best_phrases(members: DataFrame) -> DataFrame:
     return rated.groupBy("family").agg(F.max_by(proposal, merit).alias("best")).select("family", "best.*")
 
 
-def _phrases(passages: Column) -> Column:
-    """Every distinct run of up to ``MAX_PHRASE_WORDS`` words in the passages."""
+def _phrases(passages: Column, max_words: int) -> Column:
+    """Every distinct run of up to ``max_words`` words in the passages."""
     text = F.array_join(passages, "\n")
     # The lookahead lets runs overlap: one starts at every word that has enough words after it.
-    patterns = (rf"(?<!\S)(?=(\S++(?: \S++){{{more}}}))" for more in range(MAX_PHRASE_WORDS))
+    patterns = (rf"(?<!\S)(?=(\S++(?: \S++){{{more}}}))" for more in range(max_words))
     return F.array_distinct(F.concat(*(F.regexp_extract_all(text, F.lit(pattern), 1) for pattern in patterns)))

@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -26,17 +27,27 @@ from lakeferry.workspace import materialize, write_table
 
 TIME_FEATURES = ("log_files", "log_bytes", "log_new_files", "log_new_bytes", "first_copy")
 RISK_FEATURES = ("failure_rate", "failed_last_time", "log_files", "log_bytes")
-HOST_SLOTS = 128
 PRIOR_SECONDS = 60.0
-MAX_LOG_SECONDS = 20.0
 
 # The penalty on the weights counts like this many examples: it steadies a short history and fades in a long one.
 PENALTY_EXAMPLES = 1.0
 
 
-def predict_seconds(model: PipelineModel, attempts: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class ModelLimits:
+    """Hosts are hashed into ``host_slots`` weights, and a fit ends after ``max_iterations`` if it has not settled.
+
+    A predicted time stays within ``max_log_seconds`` of one second, on a natural logarithmic scale.
+    """
+
+    host_slots: int = 128
+    max_iterations: int = 10
+    max_log_seconds: float = 20.0
+
+
+def predict_seconds(model: PipelineModel, attempts: DataFrame, limits: ModelLimits = ModelLimits()) -> DataFrame:
     """Add ``predicted_seconds``, always positive and finite, to attempts ``with_features``."""
-    log_seconds = F.greatest(F.least("prediction", F.lit(MAX_LOG_SECONDS)), F.lit(-MAX_LOG_SECONDS))
+    log_seconds = F.greatest(F.least("prediction", F.lit(limits.max_log_seconds)), F.lit(-limits.max_log_seconds))
     return model.transform(attempts).select(*attempts.columns, F.exp(log_seconds).alias("predicted_seconds"))
 
 
@@ -50,7 +61,9 @@ def load_model(folder: str) -> PipelineModel:
     return PipelineModel.load(f"{folder}/model")
 
 
-def learn_copy_time(outcomes: DataFrame, log: DataFrame, cutoff: datetime, folder: str) -> DataFrame:
+def learn_copy_time(
+    outcomes: DataFrame, log: DataFrame, cutoff: datetime, folder: str, limits: ModelLimits = ModelLimits()
+) -> DataFrame:
     """Learn from the copies started before ``cutoff``, and return the others with their predicted time.
 
     ``folder`` gets the model, those rows, and ``metrics.json``: their mean absolute error in log seconds,
@@ -59,8 +72,8 @@ def learn_copy_time(outcomes: DataFrame, log: DataFrame, cutoff: datetime, folde
     seconds = micros_between("started_at", "finished_at") / 1e6
     training, held_out = _examples(outcomes, log, made_copy() & (seconds > 0), seconds.alias("actual_seconds"), cutoff)
     actual = F.log("actual_seconds")
-    model = _fit(training, actual, TIME_FEATURES, "gaussian", math.log(PRIOR_SECONDS))
-    scored = _save(model, predict_seconds(model, held_out), ["actual_seconds", "predicted_seconds"], folder)
+    model = _fit(training, actual, TIME_FEATURES, "gaussian", math.log(PRIOR_SECONDS), limits)
+    scored = _save(model, predict_seconds(model, held_out, limits), ["actual_seconds", "predicted_seconds"], folder)
 
     median = training.select(F.percentile_approx("actual_seconds", 0.5)).first()[0] or PRIOR_SECONDS
     metrics = scored.select(
@@ -72,7 +85,9 @@ def learn_copy_time(outcomes: DataFrame, log: DataFrame, cutoff: datetime, folde
     return scored
 
 
-def learn_failure_risk(outcomes: DataFrame, log: DataFrame, cutoff: datetime, folder: str) -> DataFrame:
+def learn_failure_risk(
+    outcomes: DataFrame, log: DataFrame, cutoff: datetime, folder: str, limits: ModelLimits = ModelLimits()
+) -> DataFrame:
     """Learn from the attempts with a target started before ``cutoff``, and return the others with their risk.
 
     ``folder`` gets the model, those rows, and ``metrics.json``: the share of pairs of a failed and another
@@ -80,7 +95,7 @@ def learn_failure_risk(outcomes: DataFrame, log: DataFrame, cutoff: datetime, fo
     """
     training, held_out = _examples(outcomes, log, F.col("target_location") != "", failed().alias("failed"), cutoff)
     label = F.col("failed").cast("double")
-    model = _fit(training, label, RISK_FEATURES, "binomial", PRIOR_FAILURE_RATE)
+    model = _fit(training, label, RISK_FEATURES, "binomial", PRIOR_FAILURE_RATE, limits)
     scored = _save(model, predict_risk(model, held_out), ["failed", "risk"], folder)
 
     examples, failures = scored.select(F.count("*"), F.count_if("failed")).first()
@@ -102,7 +117,9 @@ def _examples(
     return examples.where(is_early), examples.where(~is_early)
 
 
-def _fit(training: DataFrame, label: Column, features: Sequence[str], family: str, prior: float) -> PipelineModel:
+def _fit(
+    training: DataFrame, label: Column, features: Sequence[str], family: str, prior: float, limits: ModelLimits
+) -> PipelineModel:
     """A model of ``label``. Where that never varies it predicts its one value, and without examples ``prior``."""
     labelled = training.withColumn("label", label)
     examples, lowest, highest = labelled.select(F.count("*"), F.min("label"), F.max("label")).first()
@@ -110,9 +127,11 @@ def _fit(training: DataFrame, label: Column, features: Sequence[str], family: st
         constant = prior if lowest is None else lowest
         return PipelineModel([SQLTransformer(statement=f"SELECT *, DOUBLE({constant}) AS prediction FROM __THIS__")])
     stages = [
-        FeatureHasher(inputCols=["host"], outputCol="host_slots", numFeatures=HOST_SLOTS),
+        FeatureHasher(inputCols=["host"], outputCol="host_slots", numFeatures=limits.host_slots),
         VectorAssembler(inputCols=[*features, "host_slots"], outputCol="features"),
-        GeneralizedLinearRegression(family=family, regParam=PENALTY_EXAMPLES / examples, tol=1e-3, maxIter=10),
+        GeneralizedLinearRegression(
+            family=family, regParam=PENALTY_EXAMPLES / examples, tol=1e-3, maxIter=limits.max_iterations
+        ),
     ]
     return Pipeline(stages=stages).fit(labelled)
 

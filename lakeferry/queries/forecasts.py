@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeferry.models.error_families import error_families
+from lakeferry.models.error_families import MAX_PHRASE_WORDS, error_families
 from lakeferry.models.forecasts import learn_copy_time, learn_failure_risk
 from lakeferry.queries.defaults import START_OF_APRIL, output_folder
 from lakeferry.sources.lake import Lake
@@ -28,6 +28,6 @@ def copy_failure_model(
     return learn_failure_risk(lake.outcomes, lake.log, cutoff, output_folder(spark, output, "failure-risk"))
 
 
-def failure_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def failure_clusters(spark: SparkSession, data_dir: str, max_phrase_words: int = MAX_PHRASE_WORDS) -> DataFrame:
     """Families of similar errors that no repair rule matches, each with a phrase for a new rule."""
-    return error_families(Lake(spark, data_dir).outcomes)
+    return error_families(Lake(spark, data_dir).outcomes, max_phrase_words)
