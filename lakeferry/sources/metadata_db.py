@@ -15,17 +15,17 @@ from lakeferry.workspace import materialize
 
 # Table and column names are those of the metadata database.
 SCOPE_REQUEST = """
-SELECT DISTINCT
+SELECT
     target.TypeOfData AS type_of_data,
     sector.SectorName AS sector_name,
     config.AdlsContainerName AS container_name,
-    asset.BusinessGroupId AS business_group_id
+    asset.BusinessGroupId AS business_group_id,
+    business.Code AS group_code
 FROM {schema}.DataAsset asset
 JOIN {schema}.TargetMaster target ON target.Id = asset.TargetId
 JOIN {schema}.BusinessGroup business ON business.Id = asset.BusinessGroupId
 JOIN {schema}.SectorMaster sector ON sector.Id = asset.SectorId
 JOIN {schema}.DataAssetConfig config ON config.DataAssetId = asset.Id
-WHERE business.Code IS NULL OR business.Code <> '{excluded_code}'
 """
 
 
@@ -57,19 +57,16 @@ class MetadataConnection:
         return cls(url, found.user_name, found.user_name, secret(found.scope_name, found.password_ref))
 
     def reader_options(self) -> dict[str, str]:
-        request = SCOPE_REQUEST.format(schema=self.schema, excluded_code=EXCLUDED_GROUP_CODE)
+        request = SCOPE_REQUEST.format(schema=self.schema)
         return {"url": self.url, "user": self.user, "password": self.password, "query": request}
 
 
 def read_scope(spark: SparkSession, connection: MetadataConnection, type_of_data: str) -> DataFrame:
     """Let the database join the five relations, and store its answer so that it is asked only once.
 
-    ``type_of_data`` never enters the request's text here: Spark pushes the filter into the same request
-    and quotes the value for the database's dialect.
+    Texts are compared only after that, by Spark: a database may ignore their case and trailing blanks.
     """
-    answer = spark.read.format("jdbc").options(**connection.reader_options()).load()
-    return materialize(
-        answer.where(F.col("type_of_data") == type_of_data).select(
-            "type_of_data", "sector_name", "container_name", F.col("business_group_id").cast("bigint")
-        )
-    )
+    answer = materialize(spark.read.format("jdbc").options(**connection.reader_options()).load())
+    counts = (F.col("type_of_data") == type_of_data) & ~F.col("group_code").eqNullSafe(EXCLUDED_GROUP_CODE)
+    group = F.col("business_group_id").cast("bigint")
+    return answer.where(counts).select("type_of_data", "sector_name", "container_name", group).distinct()

@@ -5,11 +5,11 @@ from unittest import mock
 import pytest
 from pyspark.sql import DataFrameReader
 
-from lakeferry.queries import scope, terms
+from lakeferry.queries import scope
 from lakeferry.sources.lake import Lake, MissingColumnsError
 from lakeferry.sources.metadata_db import MetadataConnection
 from lakeferry.workspace import materialize, shared_folder
-from tests.support import assert_matches_sql, bag, run_sql, tuples
+from tests.support import assert_matches_sql, run_sql, tuples
 
 # Server, user and password are made up for the test.
 PASSWORD = "made-up-password"
@@ -61,10 +61,9 @@ def test_an_unusable_configuration_is_refused(spark):
         MetadataConnection("jdbc:none", "mover; DROP TABLE t", "mover", PASSWORD)
 
 
-def test_the_metadata_database_is_asked_once_and_gives_the_same_scope(spark, awkward_dir, connection):
-    answer = run_sql(awkward_dir, connection.reader_options()["query"], setup=METADATA_DATABASE_SQL)
-    assert bag(answer) == bag(run_sql(awkward_dir, f"WITH {terms.SCOPE} FROM scopes"))
-
+def test_a_database_that_ignores_case_is_asked_once_and_gives_the_exact_scope(spark, awkward_dir, connection):
+    ignoring_case = f"SET default_collation = 'nocase'; {METADATA_DATABASE_SQL}"
+    answer = run_sql(awkward_dir, connection.reader_options()["query"], setup=ignoring_case)
     with mock.patch.object(DataFrameReader, "load", return_value=spark.createDataFrame(answer)) as load:
         resolved = scope.scope_resolution(spark, "no such folder", connection=connection)
     assert load.call_count == 1
