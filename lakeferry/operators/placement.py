@@ -16,6 +16,7 @@ from lakeferry.operators.commit_log import table_sizes
 from lakeferry.operators.skew import salted_join
 from lakeferry.operators.storage_checks import enclosing_locations, owned_objects
 from lakeferry.operators.timelines import with_position
+from lakeferry.workspace import materialize
 
 # Each table in a crowded folder yields a row per partner, so such a folder is split much earlier than usual.
 CROWDED_FOLDER_TABLES = 64
@@ -79,7 +80,7 @@ def overlap_groups(tables: DataFrame) -> DataFrame:
     """The tables that overlap with any other, each with the outermost table folder that holds it."""
     placed = _table_folders(tables)
     roots = _folder_nesting(placed).groupBy("folder").agg(F.min("outer_folder").alias("root_folder"))
-    rooted = salted_join(placed, roots, ["folder"])
+    rooted = materialize(salted_join(placed, roots, ["folder"]))
     shared = rooted.groupBy("root_folder").agg(F.count("*").alias("group_tables")).where("group_tables > 1")
     return salted_join(rooted, shared, ["root_folder"]).select(
         "full_name",

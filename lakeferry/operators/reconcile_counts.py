@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lakeferry.functions.values import recorded_count, time_slot
 from lakeferry.operators.attempts import distinct_attempts, last_copies, made_copy, succeeded
 from lakeferry.operators.commit_log import file_entries, is_add, size_changes
+from lakeferry.operators.reconcile_content import PAIR
 from lakeferry.operators.skew import salted_join
 from lakeferry.operators.storage_checks import owned_objects
 from lakeferry.operators.timelines import with_totals_at
@@ -17,6 +18,9 @@ from lakeferry.workspace import materialize
 
 DAY = timedelta(days=1)
 
+# In a join that multiplies rows, this many of one key are worth a task already.
+MULTIPLIED_SLICE_ROWS = 100
+
 
 def compare_recorded_counts(outcomes: DataFrame) -> DataFrame:
     """A verdict on the two counts that each successful attempt recorded."""
@@ -84,10 +88,9 @@ def _commits_seen_again(attempts: DataFrame, commits: DataFrame) -> DataFrame:
         .withColumn("day", time_slot("at", DAY))
     )
     days = F.sequence(time_slot("started_at", DAY), time_slot("finished_at", DAY))
+    periods = attempts.where(F.col("started_at") < F.col("finished_at")).withColumn("day", F.explode(days))
     return (
-        attempts.where(F.col("started_at") < F.col("finished_at"))
-        .withColumn("day", F.explode(days))
-        .join(repeats, ["source_location", "day"])
+        salted_join(materialize(repeats), periods, ["source_location", "day"], min_slice_rows=MULTIPLIED_SLICE_ROWS)
         .where((F.col("earlier") > F.col("started_at")) & (F.col("at") <= F.col("finished_at")))
         .groupBy("attempt_id")
         .agg(F.count("*").alias("seen_again"))
@@ -95,8 +98,20 @@ def _commits_seen_again(attempts: DataFrame, commits: DataFrame) -> DataFrame:
 
 
 def compare_files(outcomes: DataFrame, log: DataFrame, listing: DataFrame) -> DataFrame:
-    """The files in which a last copy's folder differs from what its source held when the copy started."""
-    copies = last_copies(outcomes, "source_location", "target_location", "started_at")
+    """The files in which a last copy's folder differs from what its source held when the copy started.
+
+    Tables whose copies have the same source and target, and saw the same commits, share one comparison.
+    """
+    commits = log.select(F.col("table_location").alias("source_location"), F.col("committed_at").alias("at"))
+    tables = with_totals_at(
+        last_copies(outcomes, *PAIR, "started_at"),
+        commits.withColumn("last_commit", F.col("at")),
+        "source_location",
+        {"start": "started_at"},
+        maxima=["last_commit"],
+    )
+    tables = materialize(tables.select("full_name", F.struct(*PAIR, "start.last_commit").alias("copy")))
+    copies = tables.select("copy", "copy.*").distinct()
     entries = file_entries(log).select(
         F.col("table_location").alias("source_location"),
         "file_path",
@@ -106,14 +121,14 @@ def compare_files(outcomes: DataFrame, log: DataFrame, listing: DataFrame) -> Da
         "size_bytes",
     )
     logged = salted_join(entries, copies.drop("target_location"), ["source_location"]).where(
-        F.col("committed_at") <= F.col("started_at")
+        F.col("committed_at") <= F.col("last_commit")
     )
-    targets = copies.select("full_name", F.col("target_location").alias("table_location"))
+    targets = copies.select("copy", F.col("target_location").alias("table_location"))
     objects = owned_objects(listing.select("object_path", "size_bytes"), targets.select("table_location"))
     found = salted_join(materialize(objects.drop("object_path")), targets, ["table_location"])
     files = (
         logged.unionByName(found.withColumnRenamed("size_bytes", "found_bytes"), allowMissingColumns=True)
-        .groupBy("full_name", "file_path")
+        .groupBy("copy", "file_path")
         .agg(
             F.coalesce(F.max_by(is_add(), "commit_version"), F.lit(False)).alias("expected"),
             F.max_by(F.when(is_add(), F.col("size_bytes")), "commit_version").alias("expected_bytes"),
@@ -125,6 +140,6 @@ def compare_files(outcomes: DataFrame, log: DataFrame, listing: DataFrame) -> Da
         .when(~F.col("expected") & F.isnotnull("found_bytes"), "extra")
         .when(F.col("expected_bytes") != F.col("found_bytes"), "size_differs")
     )
-    return files.select("full_name", "file_path", finding.alias("finding"), "expected_bytes", "found_bytes").where(
-        F.isnotnull("finding")
-    )
+    findings = materialize(files.withColumn("finding", finding).where(F.isnotnull("finding")))
+    named = salted_join(findings, tables, ["copy"])
+    return named.select("full_name", "file_path", "finding", "expected_bytes", "found_bytes")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions import naming
-from lakeferry.operators.skew import salted_join
+from lakeferry.operators.skew import lookup_join, salted_join
 from lakeferry.sources.lake import Metadata
 
 SCOPE_COLUMNS = ("type_of_data", "sector_name", "container_name", "business_group_id")
@@ -67,10 +67,11 @@ def candidate_databases(scope: DataFrame, *suffix_sets: str) -> DataFrame:
 
     Only reports that list absent databases need this. Each container is written out once per sector of
     its type, and sectors come from a short master list, so the result grows with the containers alone.
+    The sectors are sent to the containers, which stay spread over the cluster.
     """
     sectors, containers = _name_parts(scope)
     return (
-        containers.join(sectors, "type_of_data")
+        lookup_join(containers, sectors, ["type_of_data"])
         .select("*", F.inline(naming.suffixes(*suffix_sets)))
         .withColumn("db_name", naming.database_name("sector", "container", "suffix"))
         .groupBy("type_of_data", "suffix_set", "db_name")

@@ -10,6 +10,7 @@ from lakeferry.functions.values import total
 from lakeferry.operators.commit_log import FILE_KEY, file_entries, file_states, is_add, live_files
 from lakeferry.operators.skew import salted_join
 from lakeferry.operators.timelines import running
+from lakeferry.workspace import materialize
 
 VERSIONS_PER_BLOCK = 4096
 SIZE_QUANTILES = {"p50_bytes": 0.5, "p90_bytes": 0.9, "p99_bytes": 0.99}
@@ -33,7 +34,7 @@ def owned_objects(listing: DataFrame, table_locations: DataFrame) -> DataFrame:
     objects = listing.withColumn("folder", locations.parent_folder("object_path"))
     # All locations above one folder are prefixes of each other, so the greatest is the longest.
     owners = (
-        enclosing_locations(objects.select("folder").distinct(), table_locations.distinct())
+        enclosing_locations(materialize(objects.select("folder").distinct()), table_locations.distinct())
         .groupBy("folder")
         .agg(F.max("table_location").alias("table_location"))
     )

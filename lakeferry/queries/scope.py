@@ -11,6 +11,7 @@ from lakeferry.queries import terms
 from lakeferry.queries.defaults import SUFFIX_SET, TYPE_OF_DATA
 from lakeferry.sources.lake import Lake
 from lakeferry.sources.metadata_db import MetadataConnection
+from lakeferry.workspace import materialize
 
 
 def run_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +76,7 @@ SELECT * FROM judged WHERE reason IS NOT NULL
 
 def candidate_databases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The database names that a launch would look for, for every type of data and suffix set."""
-    return scope.candidate_databases(scope.resolve_scope(Lake(spark, data_dir).metadata))
+    return scope.candidate_databases(materialize(scope.resolve_scope(Lake(spark, data_dir).metadata)))
 
 
 CANDIDATE_DATABASES_SQL = f"""
