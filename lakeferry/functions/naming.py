@@ -18,6 +18,7 @@ EXCLUDED_GROUP_CODE = "DF"
 RAW_LAYER = "bronze"
 TABLE_PREFIX = "tbl_"
 LAKE_FORMAT = "delta"
+LOG_FOLDER = "_delta_log"
 DEFAULT_MAPPING_MODE = "none"
 
 # The statuses that launches report. The second is also the mode word that asks for a re-run of failures.

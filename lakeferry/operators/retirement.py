@@ -2,53 +2,87 @@
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions.locations import container_of, host_of, is_mappable
-from lakeferry.functions.naming import is_permanent
-from lakeferry.functions.values import total
-from lakeferry.operators.commit_log import lake_table_verdicts
-from lakeferry.operators.cutover import copy_states
-from lakeferry.operators.storage_checks import orphan_files
+from lakeferry.functions.naming import LOG_FOLDER, is_permanent
+from lakeferry.functions.values import recorded_count, total
+from lakeferry.operators.attempts import latest, made_copy
+from lakeferry.operators.commit_log import FILE_KEY, file_entries
+from lakeferry.operators.storage_checks import enclosing_locations, owned_objects
+from lakeferry.sources.lake import Lake
+from lakeferry.workspace import materialize
 
-TALLIES = ("ready_tables", "waiting_tables", "passed_over_tables", "unregistered_tables", "stray_objects")
+# What can hold a container back, and the column that counts it.
+TALLIES = {"table": "tables", "database": "databases", "log": "uncopied_tables", "object": "unaccounted_objects"}
 
 
-def retirable_containers(tables: DataFrame, outcomes: DataFrame, log: DataFrame, listing: DataFrame) -> DataFrame:
-    """Per source container, what is in it, and whether all of that has a copy that is ready.
+def retirable_containers(lake: Lake, target_containers: Sequence[str]) -> DataFrame:
+    """Per container other than the targets: what holds it back, and whether it ``can_retire`` because nothing does.
 
-    A container is held back by lake tables that are still waiting for a good copy, by tables that the migration
-    passes over for their name or format, by lake tables without a catalog entry, and by objects in table
-    folders that no commit ever listed.
+    It is held back by the ``tables`` and ``databases`` that still point into it after the cutover, by logged tables
+    without a current copy, and by objects that are neither a logged file nor the log of a table with such a copy.
+    What its owner has released needs no copy.
     """
-    state = F.col("state")
-    table_tally = (
-        F.when(state.isNull(), "passed_over_tables").when(state == "ready", "ready_tables").otherwise("waiting_tables")
-    )
-    registered = (
-        tables.where(is_permanent())
-        .join(copy_states(tables, outcomes, log).select("full_name", "state"), "full_name", "left")
-        .select("table_location", table_tally.alias("tally"))
-    )
-    unregistered = (
-        lake_table_verdicts(tables, log)
-        .where(F.col("verdict") == "unregistered")
-        .select("table_location", F.lit("unregistered_tables").alias("tally"))
-    )
-    strays = (
-        orphan_files(log, listing)
-        .where(F.col("reason") == "never_logged")
-        .select("table_location", F.lit("stray_objects").alias("tally"), "size_bytes")
+    logged = materialize(_logged_locations(lake.log, lake.outcomes))
+    unsaved = logged.where("NOT is_copied").select(F.lit("log").alias("kind"), F.col("table_location").alias("path"))
+    unsaved = materialize(unsaved.unionByName(_uncopied_objects(lake, logged), allowMissingColumns=True))
+    released = enclosing_locations(
+        unsaved.select(F.col("path").alias("folder")).distinct(),
+        lake.released.select(F.col("released_path").alias("table_location")).distinct(),
     )
+    # A container gets its row from anything that is or was in it.
+    findings = [
+        catalog_after_cutover(lake).withColumnRenamed("location", "path"),
+        unsaved.join(released, F.col("path") == F.col("folder"), "left_anti"),
+        _exported_catalog(lake).select(F.col("location").alias("path")),
+        logged.select(F.col("table_location").alias("path")),
+        lake.listing.select(F.col("object_path").alias("path")),
+    ]
     return (
-        registered.unionByName(unregistered)
-        .unionByName(strays, allowMissingColumns=True)
-        .where(is_mappable("table_location"))
-        .groupBy(host_of("table_location").alias("host"), container_of("table_location").alias("container"))
+        functools.reduce(functools.partial(DataFrame.unionByName, allowMissingColumns=True), findings)
+        .where(is_mappable("path") & ~container_of("path").isin(*target_containers))
+        .groupBy(host_of("path").alias("host"), container_of("path").alias("container"))
         .agg(
-            *(F.count_if(F.col("tally") == name).alias(name) for name in TALLIES),
-            total("size_bytes").alias("stray_bytes"),
-            F.bool_and(F.col("tally") == "ready_tables").alias("can_retire"),
+            *(F.count_if(F.col("kind") == kind).alias(name) for kind, name in TALLIES.items()),
+            total("size_bytes").alias("unaccounted_bytes"),
+            (F.count("kind") == 0).alias("can_retire"),
         )
     )
+
+
+def catalog_after_cutover(lake: Lake) -> DataFrame:
+    """The ``location`` of each table and database after its last applied statement; null if that dropped it."""
+    applied = lake.statements.where("applied").withColumnRenamed("new_location", "location")
+    history = _exported_catalog(lake).unionByName(applied, allowMissingColumns=True)
+    last = F.max_by("location", F.struct("executed_at", "statement_id")).alias("location")
+    return history.groupBy("kind", "object_name").agg(last)
+
+
+def _exported_catalog(lake: Lake) -> DataFrame:
+    tables = lake.tables.where(is_permanent()).select(F.lit("table"), "full_name", "table_location")
+    databases = lake.databases.select(F.lit("database"), "db_name", "db_location")
+    return tables.union(databases).toDF("kind", "object_name", "location")
+
+
+def _logged_locations(log: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """A location ``is_copied`` if its latest copy has as many rows as it had, and started after its last commit."""
+    counts_agree = recorded_count("source_count") == recorded_count("target_count")
+    copies = outcomes.where(made_copy()).groupBy(F.col("source_location").alias("table_location"))
+    copied_at = copies.agg(latest(F.when(counts_agree, F.col("started_at"))).alias("copied_at"))
+    commits = log.groupBy("table_location").agg(F.max("committed_at").alias("committed_at"))
+    is_copied = (F.col("copied_at") >= F.col("committed_at")).eqNullSafe(True).alias("is_copied")
+    return commits.join(copied_at, "table_location", "left").select("table_location", is_copied)
+
+
+def _uncopied_objects(lake: Lake, logged: DataFrame) -> DataFrame:
+    copied = logged.where("is_copied").select("table_location")
+    files = file_entries(lake.log).select(*FILE_KEY, F.lit(True).alias("is_logged")).distinct()
+    owned = owned_objects(lake.listing.select("object_path"), copied).join(files, FILE_KEY, "left")
+    accounted = owned.where(F.col("is_logged") | F.col("file_path").startswith(f"{LOG_FOLDER}/"))
+    others = lake.listing.join(accounted, "object_path", "left_anti")
+    return others.select(F.lit("object").alias("kind"), F.col("object_path").alias("path"), "size_bytes")

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeferry.operators import cutover, retirement
 from lakeferry.plans.launch import latest_full_launch
 from lakeferry.plans.migration import launch_cutover
 from lakeferry.queries import terms
-from lakeferry.queries.defaults import output_folder
-from lakeferry.queries.files import LAKE_TABLE_CHECK_SQL, ORPHAN_FILES_SQL
+from lakeferry.queries.defaults import FILLED_CONTAINER, NEW_CONTAINER, output_folder
 from lakeferry.sources.lake import Lake
 from lakeferry.sources.literals import no_rows
 
@@ -169,25 +170,51 @@ FROM hours GROUP BY db_name
 """
 
 
-def source_retirement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What keeps each source container from being retired: waiting, passed-over and unknown tables, stray files."""
-    lake = Lake(spark, data_dir)
-    return retirement.retirable_containers(lake.tables, lake.outcomes, lake.log, lake.listing)
+def source_retirement(
+    spark: SparkSession, data_dir: str, target_containers: Sequence[str] = (NEW_CONTAINER, FILLED_CONTAINER)
+) -> DataFrame:
+    """Whether each source container can go: nothing points into it, and all that it holds is copied or released."""
+    return retirement.retirable_containers(Lake(spark, data_dir), target_containers)
 
 
 SOURCE_RETIREMENT_SQL = f"""
-WITH held AS (
-    SELECT table_location,
-        CASE WHEN state = 'ready' THEN state WHEN state IS NULL THEN 'passed' ELSE 'waiting' END AS what,
-        NULL::BIGINT AS size_bytes
-    FROM catalog_tables LEFT JOIN ({CUTOVER_READINESS_SQL}) USING (full_name) WHERE NOT is_temporary
-    UNION ALL SELECT table_location, verdict, NULL FROM ({LAKE_TABLE_CHECK_SQL}) WHERE verdict = 'unregistered'
-    UNION ALL SELECT table_location, 'stray', size_bytes FROM ({ORPHAN_FILES_SQL}) WHERE reason = 'never_logged'
+WITH exported AS (
+    SELECT 'table' AS kind, full_name AS object_name, table_location AS path FROM catalog_tables WHERE NOT is_temporary
+    UNION ALL SELECT 'database', db_name, db_location FROM catalog_databases
+),
+switched AS (
+    SELECT kind, object_name, new_location AS path FROM cutover_log WHERE applied
+    QUALIFY row_number() OVER (PARTITION BY kind, object_name ORDER BY executed_at DESC, statement_id DESC) = 1
+),
+logged AS (SELECT table_location AS path, max(committed_at) AS last_commit FROM file_log GROUP BY ALL),
+copied AS (
+    SELECT path FROM logged JOIN copy_outcomes ON source_location = path WHERE {terms.MADE_COPY}
+    QUALIFY row_number() OVER (PARTITION BY path ORDER BY run_time DESC, attempt_id DESC) = 1
+        AND started_at >= last_commit AND {terms.number("source_count")} = {terms.number("target_count")}
+),
+accounted AS (
+    SELECT object_path, max(path) AS owner, object_path[length(owner) + 2:] AS file
+    FROM storage_listing JOIN copied ON starts_with(object_path, path || '/') GROUP BY object_path
+),
+unsaved AS (
+    SELECT 'log' AS kind, path, 0 AS size_bytes FROM logged ANTI JOIN copied USING (path)
+    UNION ALL
+    SELECT 'object', object_path, size_bytes FROM storage_listing WHERE object_path NOT IN (
+        SELECT object_path FROM accounted
+        WHERE starts_with(file, '_delta_log/')
+            OR EXISTS (FROM file_log WHERE table_location = owner AND file_path = file))
+),
+findings AS (
+    FROM unsaved WHERE NOT EXISTS (FROM released_paths WHERE starts_with(path || '/', released_path || '/'))
+    UNION ALL SELECT kind, path, 0 FROM switched
+    UNION ALL SELECT kind, path, 0 FROM exported ANTI JOIN switched USING (kind, object_name)
+    UNION ALL SELECT NULL, path, 0 FROM exported
+    UNION ALL SELECT NULL, path, 0 FROM logged
+    UNION ALL SELECT NULL, object_path, 0 FROM storage_listing
 )
-SELECT {terms.location_part("table_location", 2)} AS host, {terms.location_part("table_location", 1)} AS container,
-    count(*) FILTER (what = 'ready') AS ready_tables, count(*) FILTER (what = 'waiting') AS waiting_tables,
-    count(*) FILTER (what = 'passed') AS passed_over_tables,
-    count(*) FILTER (what = 'unregistered') AS unregistered_tables, count(*) FILTER (what = 'stray') AS stray_objects,
-    coalesce(sum(size_bytes), 0)::BIGINT AS stray_bytes, ready_tables = count(*) AS can_retire
-FROM held WHERE {terms.mappable("table_location")} GROUP BY host, container
+SELECT {terms.location_part("path", 2)} AS host, {terms.location_part("path", 1)} AS container,
+    count(*) FILTER (kind = 'table') AS tables, count(*) FILTER (kind = 'database') AS databases,
+    count(*) FILTER (kind = 'log') AS uncopied_tables, count(*) FILTER (kind = 'object') AS unaccounted_objects,
+    sum(size_bytes)::BIGINT AS unaccounted_bytes, count(kind) = 0 AS can_retire
+FROM findings WHERE container NOT IN ('unified', 'central-lake') GROUP BY host, container
 """

@@ -43,6 +43,10 @@ SCHEMAS = {
         event_time timestamp, ingested_at timestamp, load_date date, site_code string,
         amount decimal(18, 4), tags array<string>, origin struct<feed: string, line_no: int>,
         raw_key binary, payload string""",
+    "cutover_log": """
+        statement_id bigint, kind string, object_name string, new_location string, applied boolean,
+        executed_at timestamp, error_reason string""",
+    "released_paths": "released_path string, released_at timestamp, released_by string",
 }
 
 
@@ -164,3 +168,13 @@ class Lake:
     def rows(self) -> DataFrame:
         """The content of the source tables and of their earlier copies, marked with location and file."""
         return self.table("lake_rows")
+
+    @cached_property
+    def statements(self) -> DataFrame:
+        """The catalog statements that were run after the export; rows may repeat or arrive late."""
+        return self.table("cutover_log")
+
+    @cached_property
+    def released(self) -> DataFrame:
+        """The objects and folders that their owners gave up, and that therefore need no copy."""
+        return self.table("released_paths")

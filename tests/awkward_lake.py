@@ -57,6 +57,10 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "file_log": dice.repeat_some(_log(dice)),
         "storage_listing": _listing(dice),
         "lake_rows": dice.repeat_some(_rows(dice)),
+        "cutover_log": dice.repeat_some(_statements(dice, tables)),
+        "released_paths": dice.repeat_some(
+            [{"released_path": path} for path in (*SOURCES[1:3], f"{SOURCES[0]}/f", f"{SOURCES[6]}/stray", "dbfs:")]
+        ),
     }
 
 
@@ -182,6 +186,20 @@ def _log(dice: _Dice) -> list[dict]:
     ]
 
 
+def _statements(dice: _Dice, tables: list[dict]) -> list[dict]:
+    objects = [("table", table["full_name"]) for table in tables] + [("database", name) for name in DATABASES]
+    return [
+        dict(zip(("kind", "object_name"), dice.skewed(objects)))
+        | {
+            "statement_id": number,
+            "new_location": dice.choice([*SOURCES[:3], *TARGETS, None]),
+            "applied": dice.random() < 0.8,
+            "executed_at": dice.instant(),
+        }
+        for number in range(60)
+    ]
+
+
 def _listing(dice: _Dice) -> list[dict]:
     paths = [f"{folder}/{path}" for folder in SOURCES + TARGETS for path in [*FILES, "stray"] if dice.random() < 0.8]
     paths += ["no-folder", "x://bare", "a/b://c/d", "s://a://b/c", f"{SOURCES[0]}/", "abfss://"]
