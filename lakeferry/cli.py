@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeferry.functions.locations import under_folder
+from lakeferry.functions.locations import below_root, under_folder
 from lakeferry.functions.naming import UNCLONED
+from lakeferry.operators.copy_store import CopyStore
 from lakeferry.operators.cutover import rollback_statements, write_script
-from lakeferry.operators.fleet_copy import OWN_FOLDER_ROWS
 from lakeferry.operators.inventory import databases_in_scope
 from lakeferry.plans.launch import Launch
-from lakeferry.plans.live_catalog import migrate_catalog
+from lakeferry.plans.live_catalog import CatalogPlan, migrate_catalog, plan_catalog
 from lakeferry.plans.migration import Site, launch_cutover, load_scope, resume_launch, run_launch
 from lakeferry.plans.reporting import HISTORY_TABLES, report_launch
 from lakeferry.plans.switch import apply_cutover
@@ -27,12 +27,12 @@ from lakeferry.queries import defaults
 from lakeferry.queries.index import JOBS
 from lakeferry.session import build_session
 from lakeferry.sources.catalog import list_databases
-from lakeferry.sources.feeds import follow_folder
+from lakeferry.sources.feeds import ANY_AGE, follow_folder
 from lakeferry.sources.lake import SCHEMAS, Lake
 from lakeferry.sources.literals import local_rows
 from lakeferry.sources.metadata_db import MetadataConnection
 from lakeferry.sources.requests import WORKERS
-from lakeferry.sources.storage import literal_path
+from lakeferry.sources.storage import Storage, literal_path
 from lakeferry.streaming.commits import FileArrivals, FileMirror, WriteBursts
 from lakeferry.streaming.job import StreamJob
 from lakeferry.streaming.outcomes import FailureRates, RetryQueue
@@ -67,16 +67,20 @@ def _parser() -> argparse.ArgumentParser:
     _add_launch_options(migrate)
     migrate.add_argument("--resume", action="store_true", help="finish a stopped launch of the same run date")
     migrate.add_argument("--waves", type=int, default=1, help="store progress this many times on the way")
-    migrate.add_argument(
-        "--own-folder-rows", type=int, default=OWN_FOLDER_ROWS, help="tables with fewer rows share their folders"
-    )
+    migrate.add_argument("--refresh", action="store_true", help="update the copies that the lake's listing has")
+    migrate.add_argument("--in-container", action="store_true", help="copy to the target locations, not into the site")
 
     live = commands.add_parser("migrate-catalog", help="migrate tables of the session's catalog likewise")
     live.set_defaults(command=_migrate_catalog)
     live.add_argument("--lake", help="folder with the metadata tables that give the scope")
     live.add_argument("--database", action="append", help="migrate this database, whatever the scope")
     _add_launch_options(live)
-    live.add_argument("--target-folder", help="copy to FOLDER/database/table instead of the target container")
+    storage = live.add_mutually_exclusive_group()
+    storage.add_argument("--target-folder", help="copy to FOLDER/database/table instead of the target container")
+    storage.add_argument("--root", help="the containers are folders in ROOT: copy ROOT/PATH to ROOT/CONTAINER/PATH")
+    extent = live.add_mutually_exclusive_group()
+    extent.add_argument("--list-only", action="store_true", help="show what would be copied where, and change nothing")
+    extent.add_argument("--switch", action="store_true", help="point the catalog at the copies right after copying")
     live.add_argument("--workers", type=int, default=WORKERS, help="tables to copy at a time")
 
     switch = commands.add_parser("cutover", help="check or apply a written cutover or rollback script")
@@ -111,6 +115,7 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--target-container", default=defaults.NEW_CONTAINER)
     follow.add_argument("--every", metavar="INTERVAL", help="such as '5 minutes'; without it, catch up and stop")
     follow.add_argument("--files-per-batch", type=int, default=1000)
+    follow.add_argument("--max-file-age", default=ANY_AGE, help="such as 30d: forget and ignore files older than that")
     return parser
 
 
@@ -146,11 +151,12 @@ def _connection(spark: SparkSession, options: argparse.Namespace) -> MetadataCon
 
 
 def _migrate(spark: SparkSession, options: argparse.Namespace) -> int:
-    lake, site = Lake(spark, options.lake), Site(spark, options.site, options.own_folder_rows)
+    lake, site = Lake(spark, options.lake), Site(spark, options.site, CopyStore() if options.in_container else None)
     launch, connection = _launch(spark, options), _connection(spark, options)
     run = resume_launch if options.resume else run_launch
-    report = run(lake, site, launch, connection=connection, waves=options.waves)
-    return _finish(options, launch, report, launch_cutover(lake, launch, report, connection=connection))
+    report = run(lake, site, launch, connection=connection, waves=options.waves, refresh=options.refresh)
+    statements = launch_cutover(lake, launch, report, site.copies, connection=connection)
+    return _finish(options, launch, report, statements, rollback_statements(report))
 
 
 def _migrate_catalog(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -162,13 +168,29 @@ def _migrate_catalog(spark: SparkSession, options: argparse.Namespace) -> int:
         databases = databases_in_scope(list_databases(spark), scope, launch.suffix_set)
     else:
         raise SystemExit("Name the databases with --database, or their metadata with --lake or --config.")
-    place = under_folder(options.target_folder) if options.target_folder else None
-    migration = migrate_catalog(databases, launch, site.audits, place, options.workers)
-    return _finish(options, launch, migration.report, migration.statements)
+    place, container_folder = under_folder(options.target_folder) if options.target_folder else None, None
+    if options.root:
+        root = Storage(spark, options.root).qualified(options.root)
+        place, container_folder = below_root(root, launch.target_container), f"{root}/{launch.target_container}"
+    if options.list_only:
+        return _show_plan(plan_catalog(databases, launch, site.audits, place, options.workers))
+    migration = migrate_catalog(databases, launch, site.audits, place, options.workers, container_folder)
+    status = _finish(options, launch, migration.report, migration.statements, migration.rollback)
+    return max(status, _show_switch(migration.switch(), is_applied=True)) if options.switch else status
+
+
+def _show_plan(plan: CatalogPlan) -> int:
+    for row in plan.databases.orderBy("db_name").toLocalIterator():
+        print(row.db_name, row.db_location, "absent" if row.db_error else row.target_folder, sep="\t")
+    for row in plan.tables.orderBy("full_name").toLocalIterator():
+        print(row.full_name, row.table_location, row.obstacle or row.target_folder, sep="\t")
+    return 0
 
 
-def _finish(options: argparse.Namespace, launch: Launch, report: DataFrame, statements: DataFrame) -> int:
-    for purpose, script in {"cutover": statements, "rollback": rollback_statements(report)}.items():
+def _finish(
+    options: argparse.Namespace, launch: Launch, report: DataFrame, statements: DataFrame, rollback: DataFrame
+) -> int:
+    for purpose, script in {"cutover": statements, "rollback": rollback}.items():
         folder = f"{options.site}/{purpose}/{launch.run_time:%Y%m%dT%H%M%S%f}"
         write_script(script, folder)
         print(f"The {purpose} script is in {folder}")
@@ -184,11 +206,14 @@ def _finish(options: argparse.Namespace, launch: Launch, report: DataFrame, stat
 def _cutover(spark: SparkSession, options: argparse.Namespace) -> int:
     moves = spark.read.parquet(literal_path(f"{options.script}/statements"))
     location = "old_location" if "old_location" in moves.columns else "new_location"
-    results = apply_cutover(moves, location, dry_run=not options.apply)
+    return _show_switch(apply_cutover(moves, location, dry_run=not options.apply), options.apply)
+
+
+def _show_switch(results: DataFrame, is_applied: bool) -> int:
     for refused in results.where(F.isnotnull("error_reason")).toLocalIterator():
         print(f"{refused.object_name}: {refused.error_reason.splitlines()[0]}")
     objects, switched, failures = results.select(F.count("*"), F.count_if("applied"), F.count("error_reason")).first()
-    print(f"{objects} objects: {switched} switched, {failures} failed{'' if options.apply else ' (dry run)'}")
+    print(f"{objects} objects: {switched} switched, {failures} failed{'' if is_applied else ' (dry run)'}")
     return int(failures > 0)
 
 
@@ -222,7 +247,7 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> int:
     lake = Lake(spark, options.lake)
     job = _stream_job(spark, options.stream, f"{options.site}/streams/{options.stream}", options.target_container)
     feeds = [
-        follow_folder(spark, lake.path(table), SCHEMAS[table], options.files_per_batch)
+        follow_folder(spark, lake.path(table), SCHEMAS[table], options.files_per_batch, options.max_file_age)
         for table in STREAM_FEEDS[options.stream]
     ]
     job.start(*feeds, every=options.every).awaitTermination()

@@ -37,6 +37,10 @@ def host_of(location: ColumnOrName) -> Column:
     return _part(location, 2)
 
 
+def container_root(location: ColumnOrName) -> Column:
+    return F.concat(F.lit(SCHEME), container_of(location), F.lit("@"), host_of(location), F.lit("/"))
+
+
 def account_of(location: ColumnOrName) -> Column:
     return F.substring_index(host_of(location), ".", 1)
 
@@ -72,10 +76,29 @@ def under_folder(root: str) -> Placement:
     return lambda name, location: child_path(F.lit(root.rstrip("/")), F.translate(name, ".", "/"))
 
 
+def below_root(root: str, container: str) -> Placement:
+    """A placement for storage whose containers are the folders in ``root``: ``root/PATH`` to ``root/container/PATH``.
+
+    ``root`` must be spelled as the catalog spells locations. What is in the container already stays where it is.
+    """
+    inside = f"{root}/{container}"
+
+    def place(name: str, location: str) -> Column:
+        path, moved = F.col(location), child_path(F.lit(inside), relative_path(location, F.lit(root)))
+        return F.when(path.startswith(f"{inside}/"), path).when(path.startswith(f"{root}/"), moved)
+
+    return place
+
+
 def child_path(folder: ColumnOrName, relative: ColumnOrName) -> Column:
     return F.concat(folder, F.lit("/"), relative)
 
 
+def set_aside_path(folder: ColumnOrName, relative: ColumnOrName, run: str) -> Column:
+    """Where a run keeps a file that has to leave ``folder``: next to it, under a name that readers pass over."""
+    return child_path(F.regexp_replace(folder, r"/([^/]*)\z", f"/_replaced/$1/{run}"), relative)
+
+
 def relative_path(path: ColumnOrName, folder: ColumnOrName) -> Column:
     """What follows ``folder`` and a slash in ``path``."""
     return F.substr(path, F.length(folder) + 2)

@@ -2,27 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeferry.functions.naming import CLONED, UNCLONED, asks_for_rerun
 from lakeferry.functions.statements import copy_statement
-from lakeferry.functions.values import null_if_empty, recorded_count
+from lakeferry.functions.values import micros_between, null_if_empty, recorded_count
 from lakeferry.operators.attempts import attempt_order, failed, latest, succeeded
-from lakeferry.operators.skew import cluster_by, with_group_aggregates
+from lakeferry.operators.skew import with_group_aggregates
+from lakeferry.operators.upserts import PartitionedTable
 from lakeferry.sources.literals import no_rows
-from lakeferry.sources.versioned import MAX_PARTS, VersionedTable, retry_conflicts
+from lakeferry.sources.versioned import VersionedTable
 from lakeferry.workspace import materialize
 
 SUCCESS_SCHEMA = """
     attempt_id bigint, db_name string, db_location string, full_name string, outcome string,
     source_location string, target_location string, copy_statement string, source_count bigint,
-    target_count bigint, run_time timestamp, run_date string"""
+    target_count bigint, files_kept bigint, files_copied bigint, files_removed bigint, seconds double,
+    run_time timestamp, run_date string"""
 AUDIT_SCHEMAS = {CLONED: SUCCESS_SCHEMA, UNCLONED: f"{SUCCESS_SCHEMA}, error_reason string"}
-PARTITION = ["db_name"]
 
 
 def audit_rows(outcomes: DataFrame) -> DataFrame:
@@ -30,8 +29,8 @@ def audit_rows(outcomes: DataFrame) -> DataFrame:
     typed = {name: null_if_empty(name) for name in ("db_location", "source_location", "target_location")}
     typed |= {name: recorded_count(name) for name in ("source_count", "target_count")}
     return (
-        outcomes.drop("started_at", "finished_at", "files_copied")
-        .withColumns(typed)
+        outcomes.withColumns(typed | {"seconds": micros_between("started_at", "finished_at") / 1e6})
+        .drop("started_at", "finished_at")
         .distinct()
         .withColumn("outcome", F.lit(None).cast("string"))
     )
@@ -40,18 +39,20 @@ def audit_rows(outcomes: DataFrame) -> DataFrame:
 class Audits:
     """Both audits in one folder. They take rows with a ``status`` and the columns of the failure audit.
 
-    Every update is published at once, and tried again if another writer got in between.
+    Every update is published at once, and tried again if another writer got in between. ``homes`` is where a launch
+    on a live catalog notes the locations that its databases had before their cutover.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self.tables = {status: VersionedTable(spark, f"{folder}/{status}") for status in AUDIT_SCHEMAS}
-        self.quarantine = VersionedTable(spark, f"{folder}/quarantine")
+        self.tables = {status: PartitionedTable(spark, f"{folder}/{status}", "db_name") for status in AUDIT_SCHEMAS}
+        self.quarantine = PartitionedTable(spark, f"{folder}/quarantine", "db_name")
+        self.homes = VersionedTable(spark, f"{folder}/homes")
 
     def read_audit(self, status: str) -> DataFrame:
         """One audit; no rows if it was never written."""
         table = self.tables[status]
-        return table.read() if table.current().exists else no_rows(self.spark, AUDIT_SCHEMAS[status])
+        return table.read() if table.exists() else no_rows(self.spark, AUDIT_SCHEMAS[status])
 
     def read(self) -> DataFrame:
         """Both audits, told apart by ``status``."""
@@ -61,44 +62,28 @@ class Audits:
     def keep(self, rows: DataFrame) -> None:
         """Add the attempts that are not stored yet, replacing nothing. Unknown statuses go to quarantine."""
         rows = materialize(rows)
-        for status in self.tables:
-            self._keep(status, _entries(rows, status))
-        strays = rows.where(~F.col("status").isin(*self.tables))
-        retry_conflicts(lambda: self.quarantine.append_unseen(strays, "attempt_id"))
+        for status, table in self.tables.items():
+            table.update(_entries(rows, status), _with_unseen)
+        self.quarantine.update(rows.where(~F.col("status").isin(*self.tables)), _with_unseen)
 
-    def record_run(self, rows: DataFrame, run: str, is_rerun: bool) -> None:
+    def record_run(self, rows: DataFrame, is_rerun: bool) -> None:
         """Update both audits with one run, touching only the databases for which it has rows of that status.
 
         Failures replace a database's earlier ones. So do the successes of a full run; those of a re-run are
-        appended, once per ``run`` name. Successes go first, so that after a stop in between the worklist of
+        appended, each attempt once. Successes go first, so that after a stop in between the worklist of
         a re-run is still whole.
         """
-        if is_rerun:
-            self._append(CLONED, _entries(rows, CLONED), run)
-        else:
-            self.replace_databases(CLONED, rows)
+        self.tables[CLONED].update(_entries(rows, CLONED), _with_unseen if is_rerun else None)
         self.replace_databases(UNCLONED, rows)
 
     def replace_databases(self, status: str, rows: DataFrame) -> None:
         """Replace in one audit the databases for which ``rows`` has any of its status."""
-        entries = _by_database(_entries(rows, status))
-        self._update(status, lambda table: table.replace_partitions(entries, PARTITION))
+        self.tables[status].update(_entries(rows, status))
 
     def failures(self, run_date: str) -> DataFrame:
         """The rows of the failure audit under ``run_date``."""
         return self.read_audit(UNCLONED).where(F.col("run_date") == run_date)
 
-    def _append(self, status: str, entries: DataFrame, run: str) -> None:
-        self._update(status, lambda table: table.append(_by_database(entries), PARTITION, batch=run))
-
-    def _keep(self, status: str, entries: DataFrame) -> None:
-        self._update(status, lambda table: table.append_unseen(entries, "attempt_id", PARTITION, _by_database))
-
-    def _update(self, status: str, change: Callable[[VersionedTable], None]) -> None:
-        table = self.tables[status]
-        retry_conflicts(lambda: change(table))
-        retry_conflicts(lambda: table.compact(_by_database, MAX_PARTS))
-
 
 def listed_tables(entries: DataFrame) -> DataFrame:
     """Each table of some audit rows once, with the database of its latest attempt."""
@@ -111,8 +96,8 @@ def _entries(rows: DataFrame, status: str) -> DataFrame:
     return entries.to(StructType.fromDDL(AUDIT_SCHEMAS[status]))
 
 
-def _by_database(entries: DataFrame) -> DataFrame:
-    return cluster_by(entries, PARTITION)
+def _with_unseen(held: DataFrame, entries: DataFrame) -> DataFrame:
+    return held.unionByName(entries.join(held.select("attempt_id"), "attempt_id", "left_anti"))
 
 
 def surviving_attempts(rows: DataFrame, replaces: Column) -> DataFrame:
@@ -147,9 +132,9 @@ def rebuild_audits(audits: Audits, outcomes: DataFrame, launches: DataFrame, rec
 
     earlier = rows.where(run < recent[-1].run) if recent else rows
     folded = materialize(surviving_attempts(earlier, replaces=failed() | ~F.col("is_rerun")))
-    audits.record_run(folded, "earlier runs", is_rerun=False)
+    audits.record_run(folded, is_rerun=False)
     for micros, is_rerun in reversed(recent):
-        audits.record_run(rows.where(run == micros), str(micros), is_rerun)
+        audits.record_run(rows.where(run == micros), is_rerun)
 
 
 def rerun_worklist(outcomes: DataFrame) -> DataFrame:

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.functions.fingerprints import row_digest
-from lakeferry.sources.versioned import MergeTable, VersionedTable, latest_per_key, retry_conflicts
+from lakeferry.operators.upserts import latest_per_key
+from lakeferry.sources.batches import BatchTable
+from lakeferry.sources.versioned import VersionedTable
 
 RECORD_KEY = ["table_location", "record_id"]
 
@@ -25,21 +27,26 @@ def deciding_rows(changes: DataFrame) -> DataFrame:
 
 
 class CurrentRecords:
-    """The stored state of each record. Deletes stay as markers, so a late older row cannot revive one."""
+    """The stored state of each record. Deletes stay as markers, so a late older row cannot revive one.
+
+    While catching up, a batch costs only its own size: its deciding rows are added, and override earlier ones.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.records = MergeTable(spark, f"{folder}/records", deciding_rows)
-        self.quarantine = VersionedTable(spark, f"{folder}/quarantine")
+        self.records = BatchTable(spark, f"{folder}/records")
+        self.quarantine = BatchTable(spark, f"{folder}/quarantine")
+        self.settled = VersionedTable(spark, f"{folder}/settled")
 
     def merge(self, changes: DataFrame, batch: str) -> None:
         """Merge the bulk load or a later batch at once or not at all. Rows without a key are set aside."""
         keyless = F.isnull("record_id")
-        retry_conflicts(lambda: self.quarantine.append(changes.where(keyless), batch=batch))
-        self.records.merge(changes.where(~keyless))
-
-    def settle(self) -> None:
-        """Rewrite the target to one row per record, once it has caught up."""
-        self.records.compact()
+        self.quarantine.append(changes.where(keyless), batch)
+        self.records.append(deciding_rows(changes.where(~keyless)), batch)
 
     def read(self) -> DataFrame:
-        return self.records.read().where(~_is_delete())
+        return deciding_rows(self.records.read()).where(~_is_delete())
+
+    def settle(self) -> DataFrame:
+        """Once the target has caught up, store it as an ordinary table with one row per record, and return that."""
+        self.settled.replace(self.read())
+        return self.settled.read()

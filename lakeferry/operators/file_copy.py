@@ -1,57 +1,91 @@
-"""Copies that move files instead of rows: verbatim, and incremental by partition."""
+"""Copies that move files instead of rows: verbatim, and only those that changed."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lakeferry.functions.locations import child_path, parent_folder
+from lakeferry.functions.locations import child_path, parent_folder, set_aside_path
 from lakeferry.functions.values import ColumnOrName, total
 from lakeferry.session import shuffle_partitions
 from lakeferry.sources import transfer
-from lakeferry.sources.storage import Storage, list_files, literal_path
-from lakeferry.sources.versioned import Snapshot, VersionedTable, new_part, same_layout
+from lakeferry.sources.literals import no_rows
+from lakeferry.sources.storage import Storage, hadoop_settings, list_files, literal_path
+from lakeferry.sources.transfer import ACCESS_SETTINGS, FileSystems, attempt, copy_file, move_file
+from lakeferry.sources.versioned import VersionedTable
 from lakeferry.workspace import materialize_measured, write_table
 
 cloudpickle.register_pickle_by_value(transfer)
 
+ATTEMPT_COLUMNS = "error string, seconds double"
+FILE_IDENTITY = ["file_path", "size_bytes", "modified_at"]
+
 
 class FileCopyError(OSError):
-    """Some files of a table could not be copied, so the update was not published."""
+    """Some files of a table could not be copied or set aside."""
 
 
 @dataclass(frozen=True)
 class IncrementalCopy:
-    """``partitions`` has each ``partition_folder`` of the old or new source with its ``change``."""
+    """``partitions`` has each ``partition_folder`` of the old or new copy with its ``change``."""
 
     partitions: DataFrame
+    files_kept: int
     files_copied: int
     files_removed: int
 
 
+def file_systems(spark: SparkSession) -> FileSystems:
+    """What lets tasks reach storage with the same credentials as the session."""
+    return FileSystems(hadoop_settings(spark, ACCESS_SETTINGS))
+
+
+def on_executors(rows: DataFrame, action: Callable, arguments: Sequence[str], *columns: str) -> DataFrame:
+    """Run one of the actions of ``transfer`` with each row's ``arguments``, and add the ``columns`` that it returns.
+
+    A failure is added as ``error``, and the time taken as ``seconds``. Rows are spread by their arguments, so that the
+    files of a large table do not queue in one task. Store the result: every use of it runs the actions again.
+    """
+    spark, added = rows.sparkSession, StructType.fromDDL(", ".join([*columns, ATTEMPT_COLUMNS]))
+    systems, added_fields = file_systems(spark), to_arrow_schema(added)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            calls = enumerate(zip(*(batch[name].to_pylist() for name in arguments)))
+            origins, records = zip(*((row, found) for row, call in calls for found in attempt(action, systems, *call)))
+            results = pa.RecordBatch.from_pylist(list(records), added_fields)
+            yield pa.record_batch(batch.take(list(origins)).columns + results.columns, batch.schema.names + added.names)
+
+    spread = rows.repartition(shuffle_partitions(spark), *arguments)
+    return spread.mapInArrow(run, StructType([*rows.schema, *added]).toNullable())
+
+
 def with_target_paths(files: DataFrame, target_folder: str, relative: ColumnOrName = "file_path") -> DataFrame:
-    """Add to the rows of ``list_files`` their ``target_path``, by default with the same ``relative`` name."""
-    root = Storage(files.sparkSession, target_folder).qualified(target_folder)
-    return files.withColumn("target_path", child_path(F.lit(root), relative))
+    """Add to the rows of ``list_files`` their ``target_path``, by default with the same ``relative`` name.
+
+    ``aside_path`` is where a file goes that has to leave that place.
+    """
+    root = F.lit(Storage(files.sparkSession, target_folder).qualified(target_folder))
+    aside = set_aside_path(root, relative, uuid.uuid4().hex)
+    return files.withColumns({"target_path": child_path(root, relative), "aside_path": aside})
 
 
 def copy_files(files: DataFrame, manifest_folder: str) -> DataFrame:
-    """Copy each ``object_path`` to its ``target_path`` on the executors, and write and return the manifest.
+    """Copy each file of ``with_target_paths`` on the executors, and write and return the manifest.
 
-    The files of any number of tables go through one job, spread by path so that a large table does not
-    queue in one task. A target that already has the right content is skipped, which makes repeating the
-    job, or a task of it, harmless. The manifest adds ``checksum``, ``target_checksum``, ``copied`` and,
-    for a file that failed, its ``error``.
+    The files of any number of tables go through one job. A target that already has the right content is skipped,
+    which makes repeating the job, or a task of it, harmless. The manifest adds ``checksum``, ``target_checksum``,
+    ``copied`` and, for a file that failed, its ``error``.
     """
-    columns = StructType(files.schema.fields + from_arrow_schema(transfer.RESULT_FIELDS).fields)
-    spread = files.repartition(shuffle_partitions(files.sparkSession), "target_path")
-    return write_table(spread.mapInArrow(transfer.transfer_batches, columns.toNullable()), manifest_folder)
+    return write_table(_copied(files), manifest_folder)
 
 
 def copy_parquet_tables(files: DataFrame, folder: str) -> DataFrame:
@@ -62,8 +96,8 @@ def copy_parquet_tables(files: DataFrame, folder: str) -> DataFrame:
     """
     spark, tables = files.sparkSession, f"{folder}/tables"
     placed = with_target_paths(files, tables, child_path("table_name", "file_path"))
-    first = copy_files(placed, f"{folder}/manifests/{new_part()}")
-    second = copy_files(first.select(*placed.columns), f"{folder}/manifests/{new_part()}")
+    first = copy_files(placed, f"{folder}/manifests/{uuid.uuid4().hex}")
+    second = copy_files(first.select(*placed.columns), f"{folder}/manifests/{uuid.uuid4().hex}")
 
     moved = first.groupBy("table_name").agg(
         F.count_if("copied").alias("files_copied"),
@@ -84,63 +118,63 @@ def copy_parquet_tables(files: DataFrame, folder: str) -> DataFrame:
     return moved.join(confirmed, "table_name").join(counted, "table_name", "left").fillna(0)
 
 
-def partition_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Compare two file lists: is each partition folder added, removed, rewritten or unchanged?"""
-    identity = ["file_path", "size_bytes", "modified_at"]
-    files = before.select(*identity, F.lit(True).alias("old")).join(
-        after.select(*identity, F.lit(True).alias("new")), identity, "full"
-    )
-    old, new = F.count("old"), F.count("new")
+def copy_incrementally(files: DataFrame, target_folder: str) -> IncrementalCopy:
+    """Make ``target_folder`` hold exactly ``files``, the ``list_files`` of a table, by moving only what changed.
+
+    A file is kept if the list that the last copy saved has it with the same size and time, and the target still has it.
+    Files that the source no longer has are set aside next to the folder. So the target is an ordinary table, though
+    readers may see old and new files together during an update. After a stop, running again finishes the work.
+    """
+    spark, target_folder = files.sparkSession, str(target_folder)
+    saved = saved_file_list(spark, target_folder)
+    known = saved.read() if saved.current().exists else no_rows(spark, files.schema)
+    present = list_files(spark, target_folder) if saved.storage.exists(target_folder) else no_rows(spark, files.schema)
     change = (
-        F.when(old == 0, "added")
-        .when(new == 0, "removed")
-        .when(F.least(old, new) < F.count("*"), "rewritten")
-        .otherwise("unchanged")
+        F.when(F.isnull("object_path"), "removed")
+        .when(F.col("is_known") & (F.col("size_bytes") == F.col("present_bytes")), "kept")
+        .otherwise("copied")
     )
-    return files.groupBy(_partition_folder().alias("partition_folder")).agg(
-        change.alias("change"), old.alias("old_files"), new.alias("new_files")
+    plan, moved = materialize_measured(
+        files.join(known.select(*FILE_IDENTITY, F.lit(True).alias("is_known")), FILE_IDENTITY, "left")
+        .join(present.select("file_path", F.col("size_bytes").alias("present_bytes")), "file_path", "full")
+        .withColumn("change", change),
+        **{f"files_{name}": F.count_if(F.col("change") == name) for name in ("kept", "copied", "removed")},
     )
+    placed = with_target_paths(plan, target_folder)
+    if moved["files_copied"]:
+        _run_without_errors(_copied(placed.where("change = 'copied'")))
+    if moved["files_removed"]:
+        _run_without_errors(on_executors(placed.where("change = 'removed'"), move_file, ["target_path", "aside_path"]))
+    saved.replace(plan.where("change <> 'removed'").select(*FILE_IDENTITY), **moved)
+    return IncrementalCopy(_partition_changes(plan), **moved)
 
 
-def copy_incrementally(
-    location: str,
-    schema: StructType,
-    partition_by: Sequence[str],
-    target: VersionedTable,
-    file_format: str = "parquet",
-) -> IncrementalCopy:
-    """Make ``target`` equal the table at ``location`` by moving only the partitions whose files changed.
+def saved_file_list(spark: SparkSession, target_folder: str) -> VersionedTable:
+    """The source files of the last copy, with its figures. Readers of the copy pass over this folder."""
+    return VersionedTable(spark, f"{target_folder}/_copied_files")
 
-    Changes are found against the file list that the last copy saved. Without such a list, or after a change
-    of schema or partitioning, everything is copied. An unpartitioned table is one partition.
-    """
-    spark, base, part = target.spark, target.current(), new_part()
-    layout = Snapshot(schema=schema, partition_by=partition_by, file_format=file_format)
-    records = f"{target.folder}/_file_lists"
-    listed = write_table(list_files(spark, location), f"{records}/{part}/source")
-    if same_layout(base, layout) and "file_list" in base.properties:
-        earlier = literal_path(f"{records}/{base.properties['file_list']}/source")
-        kept, known = base, spark.read.schema(listed.schema).parquet(earlier)
-    else:
-        kept, known = layout, listed.where(F.lit(False))
-
-    changed = F.col("change") != "unchanged"
-    partitions, moved = materialize_measured(
-        partition_changes(known, listed),
-        files_copied=total(F.when(changed, F.col("new_files"))),
-        files_removed=total(F.when(changed, F.col("old_files"))),
+
+def _copied(files: DataFrame) -> DataFrame:
+    paths = ["object_path", "target_path", "aside_path"]
+    copied = on_executors(files, copy_file, paths, "checksum string, target_checksum string, copied boolean")
+    return copied.fillna({"copied": False})
+
+
+def _run_without_errors(actions: DataFrame) -> None:
+    _, failures = materialize_measured(actions, files=F.count("error"), first=F.min("error"))
+    if failures["files"]:
+        raise FileCopyError(f"{failures['files']} files failed, one of them with {failures['first']}")
+
+
+def _partition_changes(plan: DataFrame) -> DataFrame:
+    """Whether each partition folder is added, removed, rewritten or unchanged. An unpartitioned table has one."""
+    change = (
+        F.when(F.count("present_bytes") == 0, "added")
+        .when(F.count("object_path") == 0, "removed")
+        .when(F.bool_and(F.col("change") == "kept"), "unchanged")
+        .otherwise("rewritten")
     )
-    if moved["files_removed"]:
-        outdated = (row.partition_folder for row in partitions.where(changed).toLocalIterator())
-        kept = target.without_partitions(kept, outdated) if partition_by else layout
-    if moved["files_copied"]:
-        fresh = listed.join(partitions.where(changed), _partition_folder() == F.col("partition_folder"), "left_semi")
-        manifest = copy_files(with_target_paths(fresh, target.part_folder(part)), f"{records}/{part}/copied")
-        if failure := manifest.where(F.isnotnull("error")).first():
-            raise FileCopyError(f"{failure.object_path} was not copied: {failure.error}")
-        kept = replace(kept, parts=kept.parts | {part: None})
-    target.publish(replace(kept, properties={"file_list": part, **moved}), after=base)
-    return IncrementalCopy(partitions, **moved)
+    return plan.groupBy(_partition_folder().alias("partition_folder")).agg(change.alias("change"))
 
 
 def _partition_folder() -> Column:

@@ -5,42 +5,54 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.operators.reconcile_content import PAIR, differing_partitions, location_fingerprints, partition_key
-from lakeferry.operators.skew import lookup_join, salted_join
-from lakeferry.workspace import materialize, write_table
+from lakeferry.operators.copy_store import FolderStore, scan_parts
+from lakeferry.operators.reconcile_content import PAIR, SIDES, content_print
+from lakeferry.operators.skew import salted_join
+from lakeferry.workspace import materialize
 
-SOURCE_PARTITION = ["table_location", "_partition"]
 
+def patch_copies(copies: DataFrame, rows: DataFrame, partition: str, store: FolderStore) -> DataFrame:
+    """Replace in every copy the values of ``partition`` that differ from its source, and report on each of them.
 
-def patch_copies(copies: DataFrame, rows: DataFrame, partition: str, folder: str) -> DataFrame:
-    """Write the patch that makes every copy equal to its source, and report on each partition in it.
-
-    ``folder/rows`` gets the source rows of the differing partitions, once however many copies need them.
-    ``folder/partitions`` is written last and marks the patch as whole. It lists each partition that a target has
-    to have 'added', 'removed' or 'rewritten', and whether the written rows were ``verified`` by fingerprint.
+    A copy that ``store`` lacks is first taken over from ``rows``. Each partition that was 'added', 'removed' or
+    'rewritten' is read back from the store for its ``rows_after``, and is ``verified`` if it then equals the source's.
+    A target that is recorded as the copy of several sources cannot equal them all, and is left as it is.
     """
-    differing = materialize(
-        differing_partitions(copies, rows, partition).select(
-            "*", F.col("source_location").alias("table_location"), partition_key(partition)
-        )
-    )
-    needed = differing.where(F.col("source_rows") > 0).select(*SOURCE_PARTITION).distinct()
-    fresh = lookup_join(rows.select("*", partition_key(partition)), needed, SOURCE_PARTITION, "left_semi")
-    written = write_table(fresh.select(*rows.columns), f"{folder}/rows")
-
-    read_back = location_fingerprints(written, partition).select(
-        "table_location", partition_key(partition), "rows", "print"
-    )
-    change = (
-        F.when(F.col("target_rows") == 0, "added").when(F.col("source_rows") == 0, "removed").otherwise("rewritten")
-    )
-    partitions = salted_join(differing, read_back, SOURCE_PARTITION, "left").select(
+    part = F.to_json(F.struct(partition)).alias("part")
+    version = content_print(rows).alias("version")
+    parted = rows.select("*", part)
+    parts = materialize(scan_parts(parted, version, F.min(partition).alias(partition)))
+    pairs = materialize(copies.select(*PAIR).distinct())
+    differing = materialize(_compare(pairs, parts, partition))
+
+    stale = materialize(differing.select("target_location").distinct())
+    store.sync(store.without_copies(stale).withColumn("table_location", F.col("target_location")), parts, parted)
+    only_source = F.when(F.count("*") == 1, F.min("source_location")).alias("table_location")
+    sources = pairs.groupBy("target_location").agg(only_source).dropna()
+    store.sync(materialize(stale.join(sources, "target_location")), parts, parted)
+
+    stored = store.read_all(stale, rows.drop("table_location").schema)
+    read_back = stored.groupBy("target_location", part).agg(F.count("*").alias("rows"), version)
+    change = F.when(F.isnull("target"), "added").when(F.isnull("source"), "removed").otherwise("rewritten")
+    report = salted_join(differing, read_back, ["target_location", "part"], "left").select(
         *PAIR,
         partition,
         change.alias("change"),
-        F.col("target_rows").alias("rows_replaced"),
-        F.coalesce("rows", F.lit(0)).alias("rows_written"),
-        F.col("print").eqNullSafe(F.col("source_print")).alias("verified"),
+        F.coalesce("target.rows", F.lit(0)).alias("rows_before"),
+        F.coalesce("rows", F.lit(0)).alias("rows_after"),
+        F.col("version").eqNullSafe(F.col("source.version")).alias("verified"),
+    )
+    return salted_join(copies, materialize(report), PAIR).drop(*PAIR)
+
+
+def _compare(pairs: DataFrame, parts: DataFrame, partition: str) -> DataFrame:
+    """The parts that differ within each pair, with the rows and version of ``source`` and ``target``."""
+    source, target = (
+        salted_join(parts.withColumnRenamed("table_location", f"{side}_location"), pairs, [f"{side}_location"]).select(
+            *PAIR, "part", F.struct("rows", "version", partition).alias(side)
+        )
+        for side in SIDES
     )
-    stored = write_table(partitions, f"{folder}/partitions")
-    return salted_join(copies, stored, PAIR).drop(*PAIR)
+    both = source.join(target, [*PAIR, "part"], "full")
+    value = F.coalesce(*(F.col(side)[partition] for side in SIDES))
+    return both.where(~F.col("source.version").eqNullSafe(F.col("target.version"))).withColumn(partition, value)

@@ -10,7 +10,7 @@ from lakeferry.functions.values import utc_day
 from lakeferry.operators.attempts import distinct_attempts, failed, latest, made_copy
 from lakeferry.operators.scope import owned_databases
 from lakeferry.operators.skew import lookup_join
-from lakeferry.sources.versioned import MergeTable, latest_per_key
+from lakeferry.operators.upserts import KeyedTable, replacing, resolving
 
 STATUS_INPUTS = ("full_name", "run_time", "status", "target_location")
 
@@ -39,15 +39,13 @@ class StatusBoard:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.ledger = MergeTable(spark, f"{folder}/attempts", DataFrame.distinct)
-        # A table's status changes only with a new attempt, so the row with the most attempts is the newest.
-        self.statuses = MergeTable(spark, f"{folder}/statuses", latest_per_key(["full_name"], "attempts"))
+        self.ledger = KeyedTable(spark, f"{folder}/attempts", ["full_name"])
+        self.statuses = KeyedTable(spark, f"{folder}/statuses", ["full_name"])
 
     def merge(self, outcomes: DataFrame) -> None:
-        self.ledger.merge(outcomes.select("attempt_id", *STATUS_INPUTS))
-        touched = outcomes.select("full_name").distinct()
-        history = lookup_join(self.ledger.stored.read(), touched, ["full_name"], "left_semi")
-        self.statuses.merge(table_statuses(history))
+        batch = self.ledger.upsert(distinct_attempts(outcomes, *STATUS_INPUTS), resolving(DataFrame.distinct))
+        history = lookup_join(self.ledger.read(batch), batch.select("full_name").distinct(), ["full_name"], "left_semi")
+        self.statuses.upsert(table_statuses(history), replacing("full_name"))
 
     def read(self) -> DataFrame:
         return self.statuses.read()

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
-from typing import Protocol
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,7 +14,6 @@ from lakeferry.functions.failure_rules import CLEAR_TARGET, REPAIR_RULES, REPAIR
 from lakeferry.functions.naming import CLONED, DEFAULT_MAPPING_MODE, UNCLONED
 from lakeferry.functions.values import quoted_name
 from lakeferry.operators.skew import lookup_join
-from lakeferry.sources.catalog import sql_name
 from lakeferry.sources.requests import error_text
 from lakeferry.sources.storage import list_files, literal_path
 from lakeferry.sources.versioned import VersionedTable, WriteConflict, retry_conflicts
@@ -26,7 +24,7 @@ VANISHED_FILE = Rule("FAILED_READ_FILE.FILE_NOT_EXIST", REPAIR_SOURCE)
 OUTCOME_SCHEMA = """
     db_name string, db_location string, full_name string, outcome string, status string, attempts int,
     remedy string, source_location string, target_location string, source_count bigint, target_count bigint,
-    error_reason string"""
+    files_kept bigint, files_copied bigint, files_removed bigint, seconds double, error_reason string"""
 
 
 class IncompatibleTarget(RuntimeError):
@@ -43,13 +41,15 @@ class MissingSourceFiles(RuntimeError):
 
 @dataclass(frozen=True)
 class CopyResult:
-    """``folder`` holds the copy as an ordinary table that a catalog can point at."""
+    """``folder`` holds the copy as an ordinary table."""
 
     folder: str
     source_count: int
     target_count: int
     files_written: int
     seconds: float
+    files_kept: int = 0
+    files_removed: int = 0
 
 
 def copy_table(
@@ -77,47 +77,16 @@ def copy_table(
     if source_count != target_count:
         raise CountMismatch(f"Read {source_count} rows, but found {target_count} in {target.folder}")
 
-    (folder,) = map(target.part_folder, staged.parts)
+    folder = target.path(staged.name)
     files = target.storage.count_files(folder)
     result = CopyResult(folder, source_count, target_count, files, time.monotonic() - started)
     target.publish(replace(staged, properties={"mapping_mode": mapping_mode, **asdict(result)}), after=base)
     return result
 
 
-class Source(Protocol):
-    """A table to copy. Repairing it never changes its files."""
-
-    partition_by: Sequence[str]
-    file_format: str
-    mapping_mode: str
-
-    def read(self) -> DataFrame:
-        """All rows of the table."""
-
-    def forget_missing_files(self) -> None:
-        """Stop expecting the files that storage has lost."""
-
-
-@dataclass
-class CatalogSource:
-    """A table that is read through its name in the session's catalog."""
-
-    spark: SparkSession
-    full_name: str
-    partition_by: Sequence[str] = ()
-    file_format: str = "parquet"
-    mapping_mode: str = DEFAULT_MAPPING_MODE
-
-    def read(self) -> DataFrame:
-        return self.spark.table(sql_name(self.full_name))
-
-    def forget_missing_files(self) -> None:
-        self.spark.catalog.refreshTable(sql_name(self.full_name))
-
-
 @dataclass
 class ListedSource:
-    """A table in a folder, pinned to the files that it had when ``save_file_list`` was called."""
+    """A table in a folder, pinned to the files that it had when ``save_file_list`` was called. It is only read."""
 
     location: str
     schema: StructType
@@ -174,6 +143,10 @@ class CopyOutcome:
             "target_location": self.result.folder,
             "source_count": self.result.source_count,
             "target_count": self.result.target_count,
+            "files_kept": self.result.files_kept,
+            "files_copied": self.result.files_written,
+            "files_removed": self.result.files_removed,
+            "seconds": self.result.seconds,
         }
 
 
@@ -191,23 +164,28 @@ def remedy_for(error: Exception) -> str | None:
     return next((rule.remedy for rule in (*REPAIR_RULES, VANISHED_FILE) if rule.phrase in text), None)
 
 
-def copy_with_repair(source: Source, target: VersionedTable) -> CopyOutcome:
-    """Copy a table; if that fails in a known way, apply the remedy and try exactly once more. Never raises."""
+def copy_with_repair(source: ListedSource, target: VersionedTable) -> CopyOutcome:
+    """Copy a table ``with_one_repair``."""
 
     def copy() -> CopyResult:
         return copy_table(source.read(), target, source.partition_by, source.file_format, source.mapping_mode)
 
+    remedies = {REPAIR_SOURCE: source.forget_missing_files, CLEAR_TARGET: lambda: retry_conflicts(target.clear)}
+    return with_one_repair(copy, remedies, target.folder)
+
+
+def with_one_repair(
+    copy: Callable[[], CopyResult], remedies: Mapping[str, Callable[[], None]], target_folder: str
+) -> CopyOutcome:
+    """Run ``copy``; if that fails in a known way, apply the remedy and try exactly once more. Never raises."""
     try:
-        return CopyOutcome(target.folder, attempts=1, result=copy())
+        return CopyOutcome(target_folder, attempts=1, result=copy())
     except Exception as error:
         remedy = remedy_for(error)
         if remedy is None:
-            return CopyOutcome(target.folder, attempts=1, error=error_text(error))
+            return CopyOutcome(target_folder, attempts=1, error=error_text(error))
     try:
-        if remedy == REPAIR_SOURCE:
-            source.forget_missing_files()
-        else:
-            retry_conflicts(target.clear)
-        return CopyOutcome(target.folder, attempts=2, remedy=remedy, result=copy())
+        remedies[remedy]()
+        return CopyOutcome(target_folder, attempts=2, remedy=remedy, result=copy())
     except Exception as error:
-        return CopyOutcome(target.folder, attempts=2, remedy=remedy, error=error_text(error))
+        return CopyOutcome(target_folder, attempts=2, remedy=remedy, error=error_text(error))

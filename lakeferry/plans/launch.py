@@ -50,7 +50,7 @@ class Launch:
 
     def record(self, attempts: DataFrame, audits: Audits) -> None:
         """Update the audits with the launch's stamped outcomes, as its mode demands."""
-        audits.record_run(attempts, self.run_time.isoformat(), self.is_rerun)
+        audits.record_run(attempts, self.is_rerun)
 
     def own_rows(self, audited: DataFrame) -> DataFrame:
         return audited.where((F.col("run_time") == self.run_time) & (F.col("run_date") == self.run_date))

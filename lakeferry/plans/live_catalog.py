@@ -1,107 +1,196 @@
-"""The migration of tables in the session's own catalog: any schemas, one copy job each, several at a time."""
+"""The migration of tables in the session's own catalog: any schemas, file by file, several tables at a time."""
 
 from __future__ import annotations
 
 import logging
-import threading
-import weakref
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from lakeferry.functions.locations import Placement, once_in_container
-from lakeferry.functions.naming import CLONED, LAKE_FORMAT, is_eligible
+from lakeferry.functions.locations import Placement, container_root, once_in_container
+from lakeferry.functions.naming import CLONED, LAKE_FORMAT, UNCLONED, is_eligible
+from lakeferry.operators.attempts import latest, made_copy
 from lakeferry.operators.audits import Audits, listed_tables
-from lakeferry.operators.cutover import cutover_statements
+from lakeferry.operators.catalog_copy import CatalogCopy
+from lakeferry.operators.cutover import cutover_statements, rollback_statements
 from lakeferry.operators.fleet_copy import FAILURES
 from lakeferry.operators.inventory import databases_without_tables
-from lakeferry.operators.skew import salted_join
-from lakeferry.operators.table_copy import OUTCOME_SCHEMA, CatalogSource, copy_with_repair, failure_record
+from lakeferry.operators.skew import salted_join, with_group_aggregates
+from lakeferry.operators.table_copy import OUTCOME_SCHEMA
+from lakeferry.operators.upserts import replacing
 from lakeferry.plans.launch import Launch
+from lakeferry.plans.switch import apply_cutover
 from lakeferry.sources.catalog import describe_tables, list_tables
-from lakeferry.sources.requests import WORKERS, error_text, request_each
-from lakeferry.sources.versioned import VersionedTable
+from lakeferry.sources.requests import WORKERS, request_each
+from lakeferry.sources.storage import Storage
+from lakeferry.sources.versioned import retry_conflicts
+from lakeferry.workspace import materialize
 
-# A copy keeps its source's format, so that the catalog entry can be pointed at it. The lake format
-# needs its connector in the session.
+# A copy keeps its source's files, so that the catalog entry can be pointed at it. Counting the rows of the lake
+# format needs its connector in the session.
 COPIED_FORMATS = (LAKE_FORMAT, "parquet", "orc")
 
 logger = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class CatalogPlan:
+    """What a launch would do.
+
+    Each of the ``tables`` has its format, its location and either a ``target_folder`` to be copied to or an
+    ``obstacle``. Each of the ``databases`` has its location and ``target_folder``, or the ``db_error`` of its lookup,
+    and ``is_empty`` if it has no eligible table.
+    """
+
+    databases: DataFrame
+    tables: DataFrame
+
+
 @dataclass(frozen=True)
 class CatalogMigration:
-    """The launch's rows of both audits, the databases that could not be looked up, and the cutover statements."""
+    """The launch's rows of both audits, the databases that could not be looked up, and the moves there and back."""
 
     report: DataFrame
     absent_databases: DataFrame
     statements: DataFrame
+    rollback: DataFrame
 
+    def switch(self) -> DataFrame:
+        return apply_cutover(self.statements, dry_run=False)
 
-def migrate_catalog(
+    def roll_back(self) -> DataFrame:
+        return apply_cutover(self.rollback, "old_location", dry_run=False)
+
+
+def plan_catalog(
     databases: DataFrame, launch: Launch, audits: Audits, place: Placement | None = None, workers: int = WORKERS
-) -> CatalogMigration:
-    """Copy the eligible tables of each ``db_name``, or in a re-run their recorded failures, and audit them.
+) -> CatalogPlan:
+    """Ask the catalog for the eligible tables of each ``db_name``, or in a re-run its failures. Changes nothing.
 
-    ``place`` gives the target folders; by default locations are mapped to the launch's target container. A
-    table that is at its target already, as after a cutover, is left alone as 'done_before'. One pool serves
-    all databases, so no worker waits for the last table of a database. The catalog is only read.
+    ``place`` gives the target folders; by default locations are mapped to the launch's target container. Tables that
+    share a location share the target. One that is at its target already, as after a cutover, is 'done_before'.
     """
     launch.check()
     place = place or once_in_container(launch.target_container)
     listed = list_tables(databases, workers)
-    absent = listed.where(F.isnotnull("db_error")).select("db_name", "db_error")
+    found = listed.select("db_name", "db_location", "db_error").distinct()
+    empty = databases_without_tables(found.where(F.isnull("db_error")), listed)
+    found = found.join(empty.select("db_name", F.lit(True).alias("is_empty")), "db_name", "left").fillna(False)
+
+    worklist = _failed_tables(listed, launch, audits) if launch.is_rerun else listed.where(is_eligible())
+    described = describe_tables(worklist, workers).withColumn("shared", F.coalesce("table_location", "full_name"))
+    first_target = F.min(place("full_name", "table_location")).alias("target_folder")
+    obstacle = (
+        F.when(F.isnotnull("detail_error"), "detail_error")
+        .when(~F.col("table_format").isin(*COPIED_FORMATS), "other_format")
+        .when(F.isnull("target_folder"), "bad_location")
+        .when(_is_at_target("table_location"), "done_before")
+    )
+    tables = with_group_aggregates(described, ["shared"], first_target).withColumn("obstacle", obstacle).drop("shared")
+    found = found.withColumn("target_folder", place("db_name", "db_location"))
+    return CatalogPlan(materialize(found), materialize(tables))
+
+
+def migrate_catalog(
+    databases: DataFrame,
+    launch: Launch,
+    audits: Audits,
+    place: Placement | None = None,
+    workers: int = WORKERS,
+    container_folder: str | None = None,
+) -> CatalogMigration:
+    """Copy the tables of ``plan_catalog`` to their target folders, and audit them. The catalog is only read.
+
+    Nothing is copied unless the target container exists on every host, or the ``container_folder`` that stands for it.
+    Only files that changed since the last copy are moved, so a launch after a stop goes on where that one ended. One
+    pool serves all databases, so no worker waits for the last table of a database.
+    """
+    place = place or once_in_container(launch.target_container)
+    plan = plan_catalog(databases, launch, audits, place, workers)
+    absent = plan.databases.where(F.isnotnull("db_error")).select("db_name", "db_error")
     for database in absent.toLocalIterator():
         logger.warning("Database %s is left out: %s", database.db_name, database.db_error.partition("\n")[0])
 
-    worklist = _failed_tables(listed, launch, audits) if launch.is_rerun else listed.where(is_eligible())
-    tables = describe_tables(worklist, workers).withColumn("target_folder", place("full_name", "table_location"))
-    outcomes = request_each(tables, _TableMover(databases.sparkSession).move, OUTCOME_SCHEMA, workers)
-    launch.record(launch.stamp(outcomes), audits)
+    movable = plan.tables.where(F.isnull("obstacle"))
+    _check_containers(movable, container_folder)
+    outcomes = _copy(movable, workers).unionByName(_left_alone(plan.tables, audits), allowMissingColumns=True)
+    homes = _with_original_locations(plan.databases, audits)
+    located = salted_join(outcomes.drop("db_location"), homes.select("db_name", "db_location"), ["db_name"], "left")
+    launch.record(materialize(launch.stamp(located)), audits)
 
     report = launch.own_rows(audits.read())
-    present = listed.where(F.isnull("db_error")).select("db_name", "db_location").distinct()
-    statements = cutover_statements(report, databases_without_tables(present, listed), place)
-    return CatalogMigration(report, absent, statements)
+    statements = cutover_statements(report, homes.where("is_empty"), place)
+    switched = homes.join(statements.select(F.col("object_name").alias("db_name")), "db_name", "left_semi")
+    return CatalogMigration(report, absent, statements, rollback_statements(report, switched))
 
 
 def _failed_tables(listed: DataFrame, launch: Launch, audits: Audits) -> DataFrame:
     """The failure audit's tables of the run date in the ``listed`` databases, whose names match in any case."""
-    homes = listed.groupBy(F.lower("db_name").alias("folded")).agg(F.max("db_location").alias("db_location"))
-    failures = audits.failures(launch.run_date).drop("db_location").withColumn("folded", F.lower("db_name"))
+    home = ("db_name", "db_location")
+    homes = listed.groupBy(F.lower("db_name").alias("folded")).agg(*(F.max(name).alias(name) for name in home))
+    failures = audits.failures(launch.run_date).withColumn("folded", F.lower("db_name")).drop(*home)
     return listed_tables(salted_join(failures, homes, ["folded"]))
 
 
-class _TableMover:
-    """Turns one described table into its outcome, whatever goes wrong. Tables with one target take turns."""
-
-    def __init__(self, spark: SparkSession) -> None:
-        self._spark = spark
-        self._guard = threading.Lock()
-        self._turns = weakref.WeakValueDictionary()
-
-    def move(self, table: Row) -> Iterable[dict]:
-        try:
-            outcome = self._outcome(table)
-        except Exception as error:
-            outcome = failure_record("copy_error", error_text(error))
-        logger.info("%s: %s", table.full_name, outcome["outcome"])
-        return [table.asDict() | {"source_location": table.table_location} | outcome]
-
-    def _outcome(self, table: Row) -> dict:
-        if table.detail_error is not None:
-            return failure_record("detail_error", table.detail_error)
-        if table.table_format not in COPIED_FORMATS:
-            return {"outcome": "other_format", "status": CLONED}
-        if table.target_folder is None:
-            return failure_record("bad_location", FAILURES["bad_location"] % table.full_name)
-        if table.target_folder == table.table_location:
-            return {"outcome": "done_before", "status": CLONED, "target_location": table.table_location}
-
-        source = CatalogSource(self._spark, table.full_name, table.partition_columns, table.table_format)
-        with self._guard:
-            turn = self._turns.setdefault(table.target_folder, threading.Lock())
-        with turn:
-            return copy_with_repair(source, VersionedTable(self._spark, table.target_folder)).as_record()
+def _is_at_target(location: str) -> Column:
+    """The catalog spells a location with scheme and authority, which a target on the default file system may lack."""
+    path = F.regexp_replace(location, r"\A[\w+.-]+:(//[^/]*)?", "")
+    return F.col("target_folder").isin(F.col(location), path).eqNullSafe(True)
+
+
+def _check_containers(tables: DataFrame, container_folder: str | None) -> None:
+    roots = tables.select(F.coalesce(F.lit(container_folder), container_root("target_folder")).alias("root"))
+    for (root,) in roots.dropna().distinct().toLocalIterator():
+        if not Storage(tables.sparkSession, root).exists(root):
+            raise FileNotFoundError(f"The target container {root} does not exist")
+
+
+def _copy(tables: DataFrame, workers: int) -> DataFrame:
+    """Copy each location once, and return an outcome for each of its tables."""
+
+    def copy(location: Row) -> Iterable[dict]:
+        names = [table.full_name for table in location.tables]
+        record = CatalogCopy(tables.sparkSession, names, location.target_folder).run_with_repair().as_record()
+        logger.info("%s: %s", ", ".join(names), record["outcome"])
+        return [table.asDict() | {"source_location": location.table_location} | record for table in location.tables]
+
+    sharing = F.sort_array(F.collect_list(F.struct("full_name", "db_name"))).alias("tables")
+    return request_each(tables.groupBy("table_location", "target_folder").agg(sharing), copy, OUTCOME_SCHEMA, workers)
+
+
+def _left_alone(tables: DataFrame, audits: Audits) -> DataFrame:
+    """The outcomes of tables with an obstacle. One that was switched keeps the source and counts of its copy."""
+    obstacle, carried = F.col("obstacle"), ("source_location", "source_count", "target_count")
+    is_switched = obstacle == "done_before"
+    copies = audits.read().where(made_copy()).groupBy("full_name", "target_location")
+    earlier = copies.agg(latest(F.struct(*carried)).alias("copy")).withColumnRenamed("target_location", "target_folder")
+    copy = F.when(is_switched, F.col("copy"))
+    unmappable = F.when(obstacle == "bad_location", F.format_string(FAILURES["bad_location"], "full_name"))
+    return tables.where(obstacle.isNotNull()).join(earlier, ["full_name", "target_folder"], "left").select(
+        "db_name",
+        "full_name",
+        obstacle.alias("outcome"),
+        F.when(obstacle.isin(*FAILURES), UNCLONED).otherwise(CLONED).alias("status"),
+        F.coalesce(copy["source_location"], "table_location").alias("source_location"),
+        F.when(is_switched, F.col("target_folder")).alias("target_location"),
+        *(copy[name].alias(name) for name in ("source_count", "target_count")),
+        *(F.when(is_switched, 0).alias(name) for name in ("files_copied", "files_removed", "seconds")),
+        F.coalesce("detail_error", unmappable).alias("error_reason"),
+    )
+
+
+def _with_original_locations(databases: DataFrame, audits: Audits) -> DataFrame:
+    """Note where the databases lie that are not switched yet, and give the switched ones what was noted for them."""
+    unswitched = databases.where(F.isnull("db_error") & ~_is_at_target("db_location"))
+    homes = unswitched.select("db_name", F.col("db_location").alias("home"))
+
+    def note() -> None:
+        base = audits.homes.current()
+        known = replacing("db_name")(audits.homes.read(base), homes) if base.exists else homes
+        audits.homes.publish(audits.homes.stage(known), after=base)
+
+    retry_conflicts(note)
+    noted = databases.join(audits.homes.read(), "db_name", "left")
+    return noted.withColumn("db_location", F.coalesce("home", "db_location")).drop("home")

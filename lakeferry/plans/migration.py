@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,57 +11,70 @@ from pyspark.sql import functions as F
 from lakeferry.functions.locations import in_container
 from lakeferry.operators.attempts import latest, succeeded
 from lakeferry.operators.audits import Audits, listed_tables
+from lakeferry.operators.copy_store import CopyStore, FolderStore
 from lakeferry.operators.cutover import cutover_statements
-from lakeferry.operators.fleet_copy import OWN_FOLDER_ROWS, CopyStore, check_tables, copy_fleet
+from lakeferry.operators.fleet_copy import adopt_copies, check_tables, copy_fleet
 from lakeferry.operators.inventory import databases_in_scope, databases_without_tables, eligible_tables
 from lakeferry.operators.scope import match_candidates, resolve_scope
 from lakeferry.operators.skew import Lookup, salted_join
+from lakeferry.operators.upserts import latest_per_key
 from lakeferry.plans.launch import Launch
+from lakeferry.sources.batches import BatchTable
 from lakeferry.sources.lake import Lake
 from lakeferry.sources.metadata_db import MetadataConnection, read_scope
-from lakeferry.sources.versioned import MergeTable, latest_per_key
 from lakeferry.workspace import materialize
 
 DETAILS = ("table_format", "table_location", "detail_error")
-RESULTS = ("status", "source_location", "target_location", "source_count", "target_count")
+REPORTED = ("status", "source_location", "target_location", "source_count", "target_count", "files_copied", "seconds")
 
 
 class Site:
-    """The folder in which a migration keeps its copies, audits and progress from launch to launch."""
+    """The folder in which a migration keeps its audits and progress from launch to launch.
 
-    def __init__(self, spark: SparkSession, folder: str, own_folder_rows: int = OWN_FOLDER_ROWS) -> None:
+    Unless another store is given for the ``copies``, they go to a folder in the site that stands for the container.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, copies: CopyStore | None = None) -> None:
         self.spark = spark
         self.folder = str(folder)
-        self.copies = CopyStore(spark, f"{folder}/copies", own_folder_rows)
+        self.copies = copies or FolderStore(spark, f"{folder}/copies")
         self.audits = Audits(spark, f"{folder}/audits")
 
-    def progress(self, launch: Launch) -> MergeTable:
-        """The latest outcome of each table under the launch's run date and target container."""
+    def progress(self, launch: Launch) -> BatchTable:
+        """The outcomes of each finished wave under the launch's run date and target container."""
         label = hashlib.sha256(f"{launch.target_container}/{launch.run_date}".encode()).hexdigest()
-        newest = latest_per_key(["full_name"], "run_time", "step")
-        return MergeTable(self.spark, f"{self.folder}/progress/{label}", newest)
+        return BatchTable(self.spark, f"{self.folder}/progress/{label}")
 
 
 def load_scope(lake: Lake, type_of_data: str, connection: MetadataConnection | None = None) -> DataFrame:
-    """The scope from the metadata database if there is a connection, else from the lake's own tables."""
+    """The stored scope, from the metadata database if there is a connection, else from the lake's own tables."""
     if connection is not None:
         return read_scope(lake.spark, connection, type_of_data)
-    return resolve_scope(lake.metadata, type_of_data)
+    return materialize(resolve_scope(lake.metadata, type_of_data))
 
 
 def run_launch(
-    lake: Lake, site: Site, launch: Launch, *, connection: MetadataConnection | None = None, waves: int = 1
+    lake: Lake,
+    site: Site,
+    launch: Launch,
+    *,
+    connection: MetadataConnection | None = None,
+    waves: int = 1,
+    refresh: bool = False,
 ) -> DataFrame:
     """Run a full migration or a re-run of failures, and return the launch's rows of the written audits.
 
+    Only files that a table's copy lacks are moved. A ``refresh`` goes to a container that the lake's listing has
+    already: a table whose host lacks it fails, and the copies in it are taken over before they are updated.
+
     With several ``waves`` the tables are copied in that many jobs and progress is stored after each, so
     that ``resume_launch`` has at most one of them to repeat. Each wave scans the source rows again.
     """
     launch.check()
     scope = load_scope(lake, launch.type_of_data, connection)
     worklist = _failed_tables(lake, site, launch, scope) if launch.is_rerun else _tables_in_scope(lake, launch, scope)
-    outcomes = launch.own_rows(_migrate(lake, site, launch, materialize(worklist), waves))
-    launch.record(outcomes, site.audits)
+    outcomes = launch.own_rows(_migrate(lake, site, launch, materialize(worklist), waves, refresh))
+    launch.record(materialize(outcomes), site.audits)
     return launch.own_rows(site.audits.read())
 
 
@@ -72,6 +86,7 @@ def resume_launch(
     *,
     connection: MetadataConnection | None = None,
     waves: int = 1,
+    refresh: bool = False,
 ) -> DataFrame:
     """Finish a full run of ``launch.run_date``, and return its tables as the written audits hold them.
 
@@ -88,25 +103,33 @@ def resume_launch(
         done_before = (
             reported.where(succeeded() & (F.col("run_date") == launch.run_date))
             .groupBy("full_name")
-            .agg(F.lit("done_before").alias("outcome"), *(latest(name).alias(name) for name in RESULTS))
+            .agg(F.lit("done_before").alias("outcome"), *(latest(name).alias(name) for name in REPORTED))
         )
         pending = pending.join(done_before, "full_name", "left_anti")
-    if progress.stored.current().exists:
-        pending = pending.join(progress.read().where(succeeded()), "full_name", "left_anti")
+    if progress.count_batches():
+        pending = pending.join(_latest_outcomes(progress).where(succeeded()), "full_name", "left_anti")
 
-    results = _migrate(lake, site, launch, pending, waves).select("full_name", "outcome", *RESULTS)
+    results = _migrate(lake, site, launch, pending, waves, refresh).drop("db_name", "db_location")
     if reported is not None:
-        results = results.join(done_before, "full_name", "left_anti").unionByName(done_before)
+        results = results.join(done_before, "full_name", "left_anti").unionByName(done_before, allowMissingColumns=True)
     outcomes = materialize(launch.stamp(tables.join(results, "full_name")))
     launch.record(outcomes, site.audits)
     return launch.own_rows(site.audits.read())
 
 
 def launch_cutover(
-    lake: Lake, launch: Launch, audited: DataFrame, *, connection: MetadataConnection | None = None
+    lake: Lake,
+    launch: Launch,
+    audited: DataFrame,
+    copies: CopyStore = CopyStore(),
+    *,
+    connection: MetadataConnection | None = None,
 ) -> DataFrame:
-    """The cutover statements for a launch's rows of the audits or the outcome feed, and its empty databases."""
-    own = launch.own_rows(audited)
+    """The cutover statements for a launch's rows of the audits or the outcome feed, and its empty databases.
+
+    Each table is pointed at its folder among the ``copies``.
+    """
+    own = launch.own_rows(audited).withColumn("target_location", copies.folder_of("target_location"))
     names = own.select("db_name").union(lake.databases.select("db_name"))
     scope = load_scope(lake, launch.type_of_data, connection)
     candidates = Lookup(match_candidates(names, scope, launch.suffix_set).select("db_name"))
@@ -127,12 +150,20 @@ def _failed_tables(lake: Lake, site: Site, launch: Launch, scope: DataFrame) ->
     return listed_tables(in_scope).join(lake.tables.select("full_name", *DETAILS), "full_name", "left")
 
 
-def _migrate(lake: Lake, site: Site, launch: Launch, worklist: DataFrame, waves: int) -> DataFrame:
+def _migrate(lake: Lake, site: Site, launch: Launch, worklist: DataFrame, waves: int, refresh: bool) -> DataFrame:
     """Copy ``worklist``, store the outcomes as progress, and return all progress of the run date."""
     progress = site.progress(launch)
-    tables = materialize(check_tables(worklist, lake.log, launch.target_container))
+    tables = materialize(check_tables(worklist, lake.log, launch.target_container, lake.listing if refresh else None))
+    if refresh:
+        adopt_copies(tables, lake.rows, lake.listing, site.copies)
     for wave in range(waves):
         due = tables.where(F.pmod(F.xxhash64("table_location"), waves) == wave) if waves > 1 else tables
         outcomes = launch.stamp(copy_fleet(due, lake.rows, lake.listing, site.copies))
-        progress.merge_resolved(outcomes.withColumn("step", F.lit(progress.stored.current().version)))
-    return progress.read()
+        if refresh:
+            outcomes = outcomes.replace(["copied", "repaired"], "refreshed", "outcome")
+        progress.append(outcomes.withColumn("step", F.lit(progress.count_batches())), uuid.uuid4().hex)
+    return _latest_outcomes(progress)
+
+
+def _latest_outcomes(progress: BatchTable) -> DataFrame:
+    return latest_per_key(["full_name"], "run_time", "step")(progress.read())

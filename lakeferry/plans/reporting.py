@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +15,8 @@ HISTORY_TABLES = ("job_runs", "copy_outcomes")
 def report_launch(lake: Lake, launch: Launch, audited: DataFrame) -> None:
     """Append the launch's parameters to ``job_runs`` and its audit rows to ``copy_outcomes``. Call it once.
 
-    Every attempt counts as started with the launch, so any commit since then makes its copy stale.
+    Every attempt counts as started with the launch, so any commit since then makes its copy stale, and as finished
+    after the time that its own table took.
     """
     parameters = {
         "run_time": launch.run_time,
@@ -30,6 +29,6 @@ def report_launch(lake: Lake, launch: Launch, audited: DataFrame) -> None:
     }
     lake.append("job_runs", local_rows(lake.spark, [parameters], SCHEMAS["job_runs"]))
 
-    period = {"started_at": F.col("run_time"), "finished_at": F.lit(datetime.now(UTC))}
-    outcomes = launch.own_rows(audited).withColumns(period).withColumn("files_copied", F.lit(None))
+    finished_at = F.timestamp_micros(F.unix_micros("run_time") + (F.col("seconds") * 1e6).cast("bigint"))
+    outcomes = launch.own_rows(audited).withColumns({"started_at": F.col("run_time"), "finished_at": finished_at})
     lake.append("copy_outcomes", outcomes.fillna("", ["db_location", "source_location", "target_location"]))

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from urllib.parse import unquote
+import hashlib
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry.functions.naming import LAKE_FORMAT
-from lakeferry.functions.values import quoted_name
+from lakeferry.functions.locations import child_path
 from lakeferry.operators.cutover import in_script_order
-from lakeferry.sources.catalog import describe_table, sql_name
-from lakeferry.sources.requests import WORKERS, error_text, request_each
+from lakeferry.sources.catalog import describe_table, has_listed_partitions, list_partitions, sql_name, sql_text
+from lakeferry.sources.requests import WORKERS, error_text, request_each, side_by_side
 from lakeferry.sources.storage import Storage
 
 RESULT_SCHEMA = "kind string, object_name string, location string, statements int, applied boolean, error_reason string"
 
+# Table properties: one marks a switch that is under way, the others say where a partition lay before one.
+SWITCHING = "lakeferry.switching"
+FORMER_LOCATION = "lakeferry.former"
+
 
 def apply_cutover(
     moves: DataFrame, location_column: str = "new_location", *, dry_run: bool = True, workers: int = WORKERS
@@ -24,18 +27,17 @@ def apply_cutover(
     """Point each object of ``moves`` (``kind``, ``object_name``) at its location, and report how that went.
 
     A dry run, the default, looks the objects up and counts the ``statements``, but runs none. An object
-    that fails is recorded with its error and does not stop the others. Locations are set to absolute
-    values, so applying the same moves again, as after a stop, changes nothing more.
+    that fails is recorded with its error and does not stop the others. Applying the same moves again finishes
+    what a stop has left open, and otherwise changes nothing more.
     """
     spark = moves.sparkSession
+    run = (lambda statement: None) if dry_run else spark.sql
 
     def switch(move: Row) -> Iterable[dict]:
         try:
-            statements = switch_statements(spark, move.kind, move.object_name, move.location)
-            if not dry_run:
-                for statement in statements:
-                    spark.sql(statement)
-            result = {"statements": len(statements), "applied": not dry_run}
+            steps = switch_steps(spark, move.kind, move.object_name, move.location)
+            statements = sum(1 for step in steps for _ in side_by_side(spark, run, step, workers))
+            result = {"statements": statements, "applied": not dry_run}
         except Exception as error:
             result = {"applied": False, "error_reason": error_text(error)}
         return [move.asDict() | result]
@@ -44,32 +46,58 @@ def apply_cutover(
     return request_each(ordered, switch, RESULT_SCHEMA, workers)
 
 
-def switch_statements(spark: SparkSession, kind: str, name: str, location: str | None) -> list[str]:
-    """What it takes to move one object.
-
-    The catalog keeps a location per partition, so each is moved too, and those that only the new location
-    has are added.
-    """
+def switch_steps(spark: SparkSession, kind: str, name: str, location: str | None) -> Iterator[Iterable[str]]:
+    """What it takes to move one object, step by step. The statements of a step may run in any order."""
     if not location:
         raise ValueError(f"{name} has no location to switch to")
     if kind != "table":
         spark.sql(f"DESCRIBE DATABASE {sql_name(name)}")
-        return [f"ALTER DATABASE {sql_name(name)} SET LOCATION {_text(location)}"]
+        yield [f"ALTER DATABASE {sql_name(name)} SET LOCATION {sql_text(location)}"]
+        return
 
-    table = describe_table(spark, name)
-    if not Storage(spark, location).exists(location):
+    table, storage = describe_table(spark, name), Storage(spark, location)
+    if not storage.exists(location):
         raise FileNotFoundError(f"{name} would be left without rows, as there is nothing at {location}")
-    alter = f"ALTER TABLE {sql_name(name)}"
-    statements = [f"{alter} SET LOCATION {_text(location)}"]
-    # A lake table lists its partitions in its own log, which moves with it.
-    if table["partition_columns"] and table["table_format"] != LAKE_FORMAT:
-        for (folder,) in spark.sql(f"SHOW PARTITIONS {sql_name(name)}").collect():
-            levels = (level.split("=", 1) for level in folder.split("/"))
-            spec = ", ".join(f"{quoted_name(unquote(column))} = {_text(unquote(value))}" for column, value in levels)
-            statements.append(f"{alter} PARTITION ({spec}) SET LOCATION {_text(f'{location}/{folder}')}")
-        statements.append(f"{alter} RECOVER PARTITIONS")
-    return statements
-
-
-def _text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    if has_listed_partitions(table):
+        yield from _steps_with_partitions(spark, name, table["table_location"], storage.qualified(location))
+    else:
+        yield [f"ALTER TABLE {sql_name(name)} SET LOCATION {sql_text(location)}"]
+
+
+def _steps_with_partitions(spark: SparkSession, name: str, old: str, new: str) -> Iterator[Iterable[str]]:
+    """The catalog keeps a location per partition, so each is moved too, and those that only ``new`` has are added.
+
+    Where partitions lie outside the table's folder is noted in its properties. When the table returns to that folder
+    they return as well, and none are added. A partition for which there is no folder to go to stays, with its rows.
+    """
+    alter, old = f"ALTER TABLE {sql_name(name)}", Storage(spark, old).qualified(old)
+    noted = dict(spark.sql(f"SHOW TBLPROPERTIES {sql_name(name)}").collect())
+    if old == new and SWITCHING not in noted:
+        return
+    partitions = list_partitions(spark, name)
+    if SWITCHING not in noted:
+        if outdated := [sql_text(key) for key in noted if key.startswith(_note(old))]:
+            yield [f"{alter} UNSET TBLPROPERTIES ({', '.join(outdated)})"]
+        outside = partitions.where(F.col("location") != child_path(F.lit(old), "folder")).toLocalIterator()
+        notes = {SWITCHING: new, _note(old): old} | {_note(old, each.folder): each.location for each in outside}
+        # Stored as hex, since Spark blanks out a property that holds a word such as 'token' or 'url'.
+        assignments = ", ".join(f"'{key}' = '{location.encode().hex()}'" for key, location in notes.items())
+        yield [f"{alter} SET TBLPROPERTIES ({assignments})"]
+
+    def partition_moves() -> Iterator[str]:
+        for partition in partitions.toLocalIterator():
+            place = bytes.fromhex(noted.get(_note(new, partition.folder), "")).decode() or f"{new}/{partition.folder}"
+            if Storage(spark, place).exists(place):
+                yield f"{alter} PARTITION ({partition.spec}) SET LOCATION {sql_text(place)}"
+
+    yield [f"{alter} SET LOCATION {sql_text(new)}"]
+    if _note(new) not in noted:
+        yield [f"{alter} RECOVER PARTITIONS"]
+    yield partition_moves()
+    yield [f"{alter} UNSET TBLPROPERTIES ('{SWITCHING}')"]
+
+
+def _note(table_location: str, *partition_folder: str) -> str:
+    """The property for a former location of the table, or for one of the partitions that it had there."""
+    digests = (hashlib.sha256(text.encode()).hexdigest()[:16] for text in (table_location, *partition_folder))
+    return ".".join([FORMER_LOCATION, *digests])

@@ -80,8 +80,7 @@ def copy_catch_up_merge(
     target = CurrentRecords(spark, output_folder(spark, output, "catch-up"))
     for period, changes in split_by_time(Lake(spark, data_dir).rows, "ingested_at", borders).items():
         target.merge(changes, batch=period)
-    target.settle()
-    return target.read().select(*RECORD_KEY, "ingested_at", "amount")
+    return target.settle().select(*RECORD_KEY, "ingested_at", "amount")
 
 
 COPY_CATCH_UP_MERGE_SQL = """

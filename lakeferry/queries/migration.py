@@ -10,13 +10,27 @@ from lakeferry.operators.attempts import succeeded
 from lakeferry.operators.audits import audit_rows, standing_failures
 from lakeferry.operators.launches import launch_report
 from lakeferry.operators.scope import resolve_scope
+from lakeferry.operators.skew import salted_join
 from lakeferry.plans.launch import Launch
 from lakeferry.plans.migration import Site, resume_launch, run_launch
 from lakeferry.queries import defaults, terms
 from lakeferry.sources.lake import Lake
 from lakeferry.sources.versioned import VersionedTable
+from lakeferry.workspace import materialize
 
 LAUNCH_COLUMNS = ("full_name", "outcome", "status", "target_location", "source_count", "target_count")
+REFRESH_COLUMNS = (
+    "full_name",
+    "outcome",
+    "target_location",
+    "files_kept",
+    "files_copied",
+    "files_removed",
+    "source_count",
+    "target_count",
+    "amount_sum",
+    "seconds",
+)
 REPORT_COLUMNS = (
     "attempt_id",
     "run_time",
@@ -79,7 +93,7 @@ def migration_rerun_failed(
     A site without a failure audit first takes it over from what earlier launches reported.
     """
     lake, site = Lake(spark, data_dir), Site(spark, defaults.output_folder(spark, output, "site"))
-    if not site.audits.tables[UNCLONED].current().exists:
+    if not site.audits.tables[UNCLONED].exists():
         site.audits.replace_databases(UNCLONED, audit_rows(standing_failures(lake.outcomes)))
     launch = Launch(defaults.SCHEMA, UNCLONED, run_date, defaults.NEW_CONTAINER, defaults.TYPE_OF_DATA)
     return run_launch(lake, site, launch).select(*LAUNCH_COLUMNS)
@@ -119,6 +133,48 @@ SELECT * FROM finished UNION ALL SELECT * FROM migrated ANTI JOIN finished USING
 """
 
 
+def migration_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Launch again over the earlier copies, moving only changed files, and report files, rows and time per table."""
+    lake, site = Lake(spark, data_dir), Site(spark, defaults.output_folder(spark, output, "site"))
+    launch = Launch(defaults.SCHEMA, "all", defaults.LAST_RUN_DATE, defaults.FILLED_CONTAINER, defaults.TYPE_OF_DATA)
+    report = run_launch(lake, site, launch, refresh=True)
+    stored = site.copies.read_all(report.select("target_location").distinct(), lake.rows.select("amount").schema)
+    amounts = stored.groupBy("target_location").agg(F.sum("amount").alias("amount_sum"))
+    return salted_join(report, materialize(amounts), ["target_location"], "left").select(*REFRESH_COLUMNS)
+
+
+# All of ``migration_refresh`` but the seconds.
+REFRESHED_FILES_SQL = f"""
+WITH {TABLES_IN_SCOPE}, {_migrated("central-lake")},
+files AS (
+    SELECT table_location, file_path, size_bytes, count(*) AS file_rows, sum(amount) AS amount
+    FROM lake_rows JOIN storage_listing ON object_path = table_location || '/' || file_path GROUP BY ALL
+),
+refreshed AS (
+    SELECT full_name, table_location AS source_location, target_location, source_count
+    FROM migrated JOIN worklist USING (full_name)
+    WHERE regexp_extract(target_location, '^abfss://[^/]*/') IN (
+        SELECT regexp_extract(object_path, '^abfss://[^/]*/') FROM storage_listing)
+),
+compared AS (
+    SELECT full_name, count(*) FILTER (source.size_bytes = earlier.size_bytes) AS kept,
+        count(source.size_bytes) - kept AS copied, count(*) FILTER (source.size_bytes IS NULL) AS removed,
+        sum(if(source.size_bytes = earlier.size_bytes, earlier.file_rows, source.file_rows)) AS rows_after,
+        sum(if(source.size_bytes = earlier.size_bytes, earlier.amount, source.amount)) AS amount_after
+    FROM (FROM refreshed JOIN files ON table_location = source_location) source
+    FULL JOIN (FROM refreshed JOIN files ON table_location = target_location) earlier USING (full_name, file_path)
+    GROUP BY full_name
+)
+SELECT full_name, 'refreshed' AS outcome, target_location, coalesce(kept, 0) AS files_kept,
+    coalesce(copied, 0) AS files_copied, coalesce(removed, 0) AS files_removed, source_count,
+    coalesce(rows_after, 0)::BIGINT AS target_count, amount_after::DECIMAL(28, 4) AS amount_sum
+FROM refreshed LEFT JOIN compared USING (full_name)
+UNION ALL BY NAME
+SELECT full_name, if(target_location IS NULL, outcome, 'no_container') AS outcome
+FROM migrated ANTI JOIN refreshed USING (full_name)
+"""
+
+
 def migration_run_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store every launch's successes and failures within its scope as two reports, and return both."""
     lake = Lake(spark, data_dir)

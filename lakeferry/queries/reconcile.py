@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeferry.operators import patching, reconcile_content, reconcile_counts
 from lakeferry.operators.attempts import last_copies
+from lakeferry.operators.copy_store import FolderStore
 from lakeferry.queries import terms
 from lakeferry.queries.defaults import output_folder
 from lakeferry.sources.lake import Lake
@@ -212,14 +213,19 @@ FROM contents WHERE in_source <> in_target GROUP BY full_name, record_id
 
 
 def copy_patch_partitions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Copy again only the days in which a table's copy differs from its source, and verify what was written."""
-    lake = Lake(spark, data_dir)
-    return patching.patch_copies(_copies(lake), lake.rows, PARTITION, output_folder(spark, output, "patch"))
+    """Replace in each stored copy only the days in which it differs from its source, and verify what it then holds."""
+    lake, store = Lake(spark, data_dir), FolderStore(spark, output_folder(spark, output, "patched-copies"))
+    return patching.patch_copies(_copies(lake), lake.rows, PARTITION, store)
 
 
 COPY_PATCH_PARTITIONS_SQL = f"""
+WITH {terms.LAST_COPIES},
+claims AS (
+    SELECT full_name, count(DISTINCT source_location) OVER (PARTITION BY target_location) = 1 AS verified
+    FROM last_copies
+)
 SELECT full_name, load_date,
     CASE WHEN target_rows = 0 THEN 'added' WHEN source_rows = 0 THEN 'removed' ELSE 'rewritten' END AS change,
-    target_rows AS rows_replaced, source_rows AS rows_written, true AS verified
-FROM ({PARTITION_COMPARISON_SQL}) WHERE NOT same_content
+    target_rows AS rows_before, if(verified, source_rows, target_rows) AS rows_after, verified
+FROM ({PARTITION_COMPARISON_SQL}) JOIN claims USING (full_name) WHERE NOT same_content
 """

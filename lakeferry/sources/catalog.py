@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Iterable
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from lakeferry.functions.naming import LAKE_FORMAT
 from lakeferry.functions.values import quoted_name
 from lakeferry.sources.requests import WORKERS, error_text, request_each
 
 LISTING_SCHEMA = """
     db_name string, db_location string, db_error string, table_name string, full_name string,
-    is_temporary boolean"""
+    is_temporary boolean, information string"""
 DETAIL_SCHEMA = "table_format string, table_location string, partition_columns array<string>, detail_error string"
 
 
@@ -26,7 +29,8 @@ def list_tables(databases: DataFrame, workers: int = WORKERS) -> DataFrame:
     """The permanent tables and views of each ``db_name``, with the database's location.
 
     A database without any, or one that cannot be looked up, gives one row whose ``table_name`` is null;
-    for the latter, ``db_error`` says why.
+    for the latter, ``db_error`` says why. ``information`` is a table's description as text, if the catalog could give
+    those of the whole database in the same request.
     """
     spark = databases.sparkSession
 
@@ -34,20 +38,28 @@ def list_tables(databases: DataFrame, workers: int = WORKERS) -> DataFrame:
         found = {"db_name": database.db_name}
         try:
             name = quoted_name(database.db_name)
-            found["db_location"] = dict(spark.sql(f"DESCRIBE DATABASE {name}").collect())["Location"]
-            listed = spark.sql(f"SHOW TABLES IN {name}").collect()
+            # Unlike that of a table, this location is percent-encoded.
+            found["db_location"] = unquote(dict(spark.sql(f"DESCRIBE DATABASE {name}").collect())["Location"])
+            listed = _show_tables(spark, name).where("NOT isTemporary").collect()
         except Exception as error:
             return [found | {"db_error": error_text(error)}]
         tables = [
-            {"table_name": table.tableName, "full_name": f"{database.db_name}.{table.tableName}", "is_temporary": False}
-            for table in listed
-            if not table.isTemporary
+            {"table_name": table, "full_name": f"{database.db_name}.{table}", "information": information}
+            for table, _, information in listed
         ]
-        return [found | table for table in tables] or [found]
+        return [found | table | {"is_temporary": False} for table in tables] or [found]
 
     return request_each(databases.select("db_name").distinct(), look_up, LISTING_SCHEMA, workers)
 
 
+def _show_tables(spark: SparkSession, database: str) -> DataFrame:
+    try:
+        return spark.sql(f"SHOW TABLE EXTENDED IN {database} LIKE '*'").drop("namespace")
+    except Exception:
+        # One table that cannot be described fails that request for all.
+        return spark.sql(f"SHOW TABLES IN {database}").drop("namespace").withColumn("information", F.lit(None))
+
+
 def describe_table(spark: SparkSession, full_name: str) -> dict:
     """Format, location and partition columns of a table. Raises for a view, which has no storage."""
     answer = spark.sql(f"DESCRIBE EXTENDED {sql_name(full_name)}").collect()
@@ -61,6 +73,25 @@ def describe_table(spark: SparkSession, full_name: str) -> dict:
     }
 
 
+def has_listed_partitions(table: dict) -> bool:
+    """Whether the catalog lists the partitions of a described table. A lake table has them in its own log."""
+    return bool(table["partition_columns"]) and table["table_format"] != LAKE_FORMAT
+
+
+def list_partitions(spark: SparkSession, full_name: str, workers: int = WORKERS) -> DataFrame:
+    """Each partition's name as a ``folder``, its ``spec`` for statements, and the ``location`` where it lies."""
+
+    def look_up(partition: Row) -> Iterable[dict]:
+        levels = (map(unquote, level.split("=", 1)) for level in partition[0].split("/"))
+        spec = ", ".join(f"{quoted_name(column)} = {sql_text(value)}" for column, value in levels)
+        answer = spark.sql(f"DESCRIBE EXTENDED {sql_name(full_name)} PARTITION ({spec})").collect()
+        location = _section(answer, "# Detailed Partition Information")["Location"]
+        return [{"folder": partition[0], "spec": spec, "location": location}]
+
+    partitions = spark.sql(f"SHOW PARTITIONS {sql_name(full_name)}")
+    return request_each(partitions, look_up, "folder string, spec string, location string", workers)
+
+
 def _section(description: list[Row], heading: str) -> dict[str, str]:
     """The names and values from a heading of a table's description to the next empty line."""
     onward = itertools.dropwhile(lambda line: line.col_name != heading, description)
@@ -69,7 +100,10 @@ def _section(description: list[Row], heading: str) -> dict[str, str]:
 
 
 def describe_tables(listed: DataFrame, workers: int = WORKERS) -> DataFrame:
-    """The rows of ``list_tables`` with the result of ``describe_table``, or its ``detail_error``."""
+    """The rows of ``list_tables`` with the result of ``describe_table``, or its ``detail_error``.
+
+    Only a table whose ``information`` names no location is asked for on its own.
+    """
     spark = listed.sparkSession
 
     def look_up(table: Row) -> Iterable[dict]:
@@ -79,14 +113,30 @@ def describe_tables(listed: DataFrame, workers: int = WORKERS) -> DataFrame:
             detail = {"detail_error": error_text(error)}
         return [table.asDict() | detail]
 
-    return request_each(listed, look_up, f"{LISTING_SCHEMA}, {DETAIL_SCHEMA}", workers)
+    def line(name: str) -> Column:
+        return F.regexp_extract(F.substring_index("information", "\nSchema: ", 1), rf"(?s).*\n{name}: ([^\n]*)", 1)
+
+    quoted_names = F.regexp_extract_all(line("Partition Columns"), F.lit("`((?:[^`]|``)*)`"))
+    details = {
+        "table_format": F.lower(line("Provider")),
+        "table_location": line("Location"),
+        "partition_columns": F.transform(quoted_names, lambda name: F.replace(name, F.lit("``"), F.lit("`"))),
+    }
+    listed = listed.to(StructType.fromDDL(LISTING_SCHEMA))
+    is_described = ((line("Location") != "") & (line("Type") != "VIEW")).eqNullSafe(True)
+    asked = request_each(listed.where(~is_described), look_up, f"{LISTING_SCHEMA}, {DETAIL_SCHEMA}", workers)
+    return listed.where(is_described).withColumns(details).unionByName(asked).drop("information")
 
 
 def crawl_catalog(databases: DataFrame, workers: int = WORKERS) -> DataFrame:
-    """List and describe everything in ``databases``. A large database is described by all workers."""
+    """List and describe everything in ``databases``."""
     return describe_tables(list_tables(databases, workers), workers)
 
 
 def sql_name(full_name: str) -> str:
     """``database.table`` or a bare database name, quoted for use in a statement."""
     return quoted_name(*full_name.split(".", 1))
+
+
+def sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -17,13 +17,18 @@ from lakeferry.sources.storage import Storage, list_files, literal_path
 from lakeferry.workspace import scratch_folder
 
 REPLAY_BATCHES = 3
+ANY_AGE = "36500d"
 
 
-def follow_folder(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int) -> DataFrame:
-    """A stream of the Parquet files that are in ``folder`` or arrive there."""
+def follow_folder(
+    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int, max_file_age: str = ANY_AGE
+) -> DataFrame:
+    """A stream of the Parquet files that are in ``folder`` or arrive there.
+
+    Spark remembers the names of files up to ``max_file_age`` older than the newest one, and ignores older files.
+    """
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    # By default Spark ignores a file that is over a week older than the newest one.
-    return reader.option("maxFileAge", "36500d").parquet(literal_path(folder))
+    return reader.option("maxFileAge", max_file_age).parquet(literal_path(folder))
 
 
 def replay(lake: Lake, table: str, batches: int = REPLAY_BATCHES, order: str | None = None) -> DataFrame:

@@ -37,13 +37,12 @@ class Storage:
     def count_bytes(self, path: str) -> int:
         return self._files.getContentSummary(self._path(path)).getLength()
 
-    def subfolders(self, folder: str, depth: int = 1) -> list[str]:
-        """Relative paths of the folders exactly ``depth`` levels below ``folder``."""
+    def subfolders(self, folder: str) -> list[str]:
         entries = self._files.listStatus(self._path(folder))
-        names = sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
-        if depth == 1:
-            return names
-        return [f"{name}/{rest}" for name in names for rest in self.subfolders(f"{folder}/{name}", depth - 1)]
+        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
+    def make_folder(self, folder: str) -> None:
+        self._files.mkdirs(self._path(folder))
 
     def rename(self, source: str, target: str) -> bool:
         return self._files.rename(self._path(source), self._path(target))
@@ -64,19 +63,27 @@ class Storage:
             stream.close()
 
 
-def list_files(spark: SparkSession, folder: str, only: Sequence[str] | None = None) -> DataFrame:
-    """The data files below ``folder``, or below ``only`` some of its entries, without reading their content.
+def hadoop_settings(spark: SparkSession, pattern: str) -> dict[str, str]:
+    """The session's Hadoop settings whose names match ``pattern``."""
+    return dict(spark._jsparkSession.sessionState().newHadoopConf().getValByRegex(pattern))
+
 
-    ``file_path`` is relative to the folder. ``object_uri`` is the spelling that a scan of the file
-    reports in ``_metadata.file_path``.
+def list_objects(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The data files at or below ``paths``, without reading their content.
+
+    ``object_uri`` is the spelling that a scan of the file reports in ``_metadata.file_path``.
     """
-    root = Storage(spark, folder).qualified(folder).rstrip("/")
-    paths = [folder] if only is None else [f"{folder}/{entry}" for entry in only]
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     return reader.load([literal_path(path) for path in paths]).select(
-        F.substr("path", F.lit(len(root) + 2)).alias("file_path"),
         F.col("path").alias("object_path"),
         F.col("_metadata.file_path").alias("object_uri"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("modified_at"),
     )
+
+
+def list_files(spark: SparkSession, folder: str, only: Sequence[str] | None = None) -> DataFrame:
+    """The ``list_objects`` of ``folder``, or of ``only`` some of its entries, with their ``file_path`` in it."""
+    root = Storage(spark, folder).qualified(folder).rstrip("/")
+    objects = list_objects(spark, [folder] if only is None else [f"{folder}/{entry}" for entry in only])
+    return objects.select(F.substr("object_path", F.lit(len(root) + 2)).alias("file_path"), "*")

@@ -1,6 +1,7 @@
-"""The task-side half of a byte-for-byte copy: stream one file to its target and verify it.
+"""What tasks do to single files: list, copy, write and move them.
 
-Files go through Arrow's file systems (local, HDFS, S3, GCS, Azure) in chunks, so their size does not matter.
+Files go through Arrow's file systems (local, HDFS, S3, GCS, Azure) in chunks, so their size does not matter. A new
+file has a hidden name until it is whole, and one that it replaces is set aside, never deleted.
 The module imports nothing of the package and is shipped with the tasks, so executors need not install it.
 """
 
@@ -8,61 +9,154 @@ from __future__ import annotations
 
 import hashlib
 import re
+import time
 import uuid
-from collections.abc import Iterator
-from urllib.parse import quote
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import chain
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 
 CHUNK_BYTES = 8 * 1024 * 1024
-RESULT_FIELDS = pa.schema(
-    [("checksum", pa.string()), ("target_checksum", pa.string()), ("copied", pa.bool_()), ("error", pa.string())]
-)
-
-
-def transfer_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Copy each row's ``object_path`` to its ``target_path``, and add the ``RESULT_FIELDS``."""
-    for batch in batches:
-        paths = zip(batch["object_path"].to_pylist(), batch["target_path"].to_pylist())
-        results = pa.RecordBatch.from_pylist([_attempt(source, target) for source, target in paths], RESULT_FIELDS)
-        yield pa.RecordBatch.from_arrays(batch.columns + results.columns, batch.schema.names + RESULT_FIELDS.names)
+ROW_GROUP_BYTES = 64 * 1024 * 1024
+
+# Arrow's options with the Hadoop settings that hold them. An Azure setting may end in the account's host.
+AZURE_OPTIONS = {
+    "account_key": "fs.azure.account.key",
+    "sas_token": "fs.azure.sas.fixed.token",
+    "client_id": "fs.azure.account.oauth2.client.id",
+    "client_secret": "fs.azure.account.oauth2.client.secret",
+    "tenant_id": "fs.azure.account.oauth2.client.endpoint",
+}
+S3_OPTIONS = {
+    "access_key": "fs.s3a.access.key",
+    "secret_key": "fs.s3a.secret.key",
+    "session_token": "fs.s3a.session.token",
+    "endpoint_override": "fs.s3a.endpoint",
+    "region": "fs.s3a.endpoint.region",
+}
+ACCESS_SETTINGS = "^(" + "|".join(map(re.escape, [*AZURE_OPTIONS.values(), *S3_OPTIONS.values()])) + ")"
+
+
+class FileSystems:
+    """Opens each file system once, with the credentials among the Hadoop ``settings`` or else Arrow's defaults."""
+
+    def __init__(self, settings: Mapping[str, str]) -> None:
+        self._settings = dict(settings)
+        self._opened: dict[tuple[str, str], tuple[fs.FileSystem, str]] = {}
+
+    def locate(self, path: str) -> tuple[fs.FileSystem, str]:
+        """File system and path within it for a qualified Hadoop path, which unlike a URI is not percent-encoded."""
+        scheme, authority, rest = re.fullmatch(r"([\w+.-]+):(?://([^/]*))?(/.*)", path, re.DOTALL).groups("")
+        if (scheme, authority) not in self._opened:
+            self._opened[scheme, authority] = self._open(scheme, authority)
+        files, root = self._opened[scheme, authority]
+        return files, root.rstrip("/") + rest
+
+    def _open(self, scheme: str, authority: str) -> tuple[fs.FileSystem, str]:
+        container, _, host = authority.partition("@")
+        if scheme in ("abfs", "abfss") and (options := self._options(AZURE_OPTIONS, f".{host}")):
+            if "tenant_id" in options:
+                options["tenant_id"] = options["tenant_id"].split("/")[3]
+            return fs.AzureFileSystem(host.partition(".")[0], **options), container
+        if scheme == "s3a" and (options := self._options(S3_OPTIONS)):
+            return fs.S3FileSystem(**options), authority
+        return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}/")
+
+    def _options(self, names: Mapping[str, str], suffix: str = "") -> dict[str, str]:
+        found = {option: self._settings.get(name + suffix, self._settings.get(name)) for option, name in names.items()}
+        return {option: value for option, value in found.items() if value}
+
+
+def attempt(action: Callable[..., list[dict]], *arguments: object) -> list[dict]:
+    """The records that ``action`` returns, or one with its ``error``. The first has the ``seconds`` that it took."""
+    started = time.monotonic()
+    try:
+        first, *others = action(*arguments) or [{}]
+    except Exception as error:
+        first, others = {"error": f"{type(error).__name__}: {error}"}, []
+    return [first | {"seconds": time.monotonic() - started}, *others]
 
 
-def _attempt(source: str, target: str) -> dict:
-    try:
-        return transfer_file(source, target)
-    except OSError as error:
-        return {"copied": False, "error": f"{type(error).__name__}: {error}"}
+def list_folder(systems: FileSystems, folder: str) -> list[dict]:
+    """The ``name`` of each file directly in ``folder`` that readers do not pass over."""
+    files, path = systems.locate(folder)
+    entries = files.get_file_info(fs.FileSelector(path, allow_not_found=True))
+    return [{"name": entry.base_name} for entry in entries if entry.is_file and entry.base_name[0] not in "_."]
 
 
-def transfer_file(source: str, target: str) -> dict:
-    """Copy a file unless the target already has its content.
+def copy_file(systems: FileSystems, source: str, target: str, aside: str) -> list[dict]:
+    """Copy a file unless the target already has its content. A target with other content is moved ``aside``.
 
-    The bytes go to a hidden name first and get the final one only after they were read back unchanged.
+    The bytes get their final name only after they were read back unchanged.
     """
-    source_files, source_path = _locate(source)
-    target_files, target_path = _locate(target)
+    source_files, source_path = systems.locate(source)
+    target_files, target_path = systems.locate(target)
     present = target_files.get_file_info(target_path)
     if present.is_file and present.size == source_files.get_file_info(source_path).size:
         checksum, found = _checksum(source_files, source_path), _checksum(target_files, target_path)
         if checksum == found:
-            return {"checksum": checksum, "target_checksum": found, "copied": False}
+            return [{"checksum": checksum, "target_checksum": found, "copied": False}]
 
-    folder = target_path.rpartition("/")[0]
-    pending = f"{folder}/.pending-{uuid.uuid4().hex}"
-    target_files.create_dir(folder)
+    pending = _pending_file(target_files, target_path.rpartition("/")[0])
     try:
         with target_files.open_output_stream(pending, compression=None) as sink:
             checksum = _checksum(source_files, source_path, sink)
         written = _checksum(target_files, pending)
         if written != checksum:
             raise OSError(f"The copy of {source} was read back with other content")
+        if present.is_file:
+            move_file(systems, target, aside)
         target_files.move(pending, target_path)
     finally:
         if target_files.get_file_info(pending).is_file:
             target_files.delete_file(pending)
-    return {"checksum": checksum, "target_checksum": written, "copied": True}
+    return [{"checksum": checksum, "target_checksum": written, "copied": True}]
+
+
+def move_file(systems: FileSystems, source: str, target: str) -> list[dict]:
+    """Move a file within its file system, unless an earlier run of the same task has done so."""
+    files, source_path = systems.locate(source)
+    _, target_path = systems.locate(target)
+    if not files.get_file_info(target_path).is_file:
+        files.create_dir(target_path.rpartition("/")[0])
+        files.move(source_path, target_path)
+    return []
+
+
+def write_hidden(systems: FileSystems, folder: str, batches: Iterator[pa.RecordBatch]) -> list[dict]:
+    """Write at least one batch to a Parquet file in ``folder``, and return the hidden ``name`` that it has."""
+    files, path = systems.locate(folder)
+    pending, first = _pending_file(files, path), next(batches)
+    with pq.ParquetWriter(pending, first.schema, filesystem=files, store_schema=False) as writer:
+        for group in _row_groups(chain([first], batches)):
+            writer.write_table(pa.Table.from_batches(group))
+    return [{"name": pending.rpartition("/")[2]}]
+
+
+def place_file(systems: FileSystems, source: str, target: str, is_counted: bool) -> list[dict]:
+    """See to it that the Parquet file ``source`` is at ``target``, and count its ``rows`` there if asked to."""
+    if source != target:
+        move_file(systems, source, target)
+    files, path = systems.locate(target)
+    return [{"rows": pq.read_metadata(path, filesystem=files).num_rows}] if is_counted else []
+
+
+def _row_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    group, size = [], 0
+    for batch in batches:
+        if size >= ROW_GROUP_BYTES:
+            yield group
+            group, size = [], 0
+        group.append(batch)
+        size += batch.nbytes
+    yield group
+
+
+def _pending_file(files: fs.FileSystem, folder: str) -> str:
+    files.create_dir(folder)
+    return f"{folder}/.pending-{uuid.uuid4().hex}"
 
 
 def _checksum(files: fs.FileSystem, path: str, sink: pa.NativeFile | None = None) -> str:
@@ -74,9 +168,3 @@ def _checksum(files: fs.FileSystem, path: str, sink: pa.NativeFile | None = None
             if sink is not None:
                 sink.write(chunk)
     return digest.hexdigest()
-
-
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    """File system and path within it for a qualified Hadoop path, which unlike a URI is not percent-encoded."""
-    scheme, authority, rest = re.fullmatch(r"([\w+.-]+):(?://([^/]*))?(/.*)", path, re.DOTALL).groups("")
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}{quote(rest)}")

@@ -3,39 +3,34 @@
 Plain files have no atomic overwrite: a job that fails while overwriting has already destroyed the old
 data. So nothing here is ever overwritten or deleted::
 
-    <table>/data/<part>/...                  ordinary Spark output, one folder per write
-    <table>/_versions/<n>/snapshot.json      the parts that make up version n
+    <table>/data/<name>/...                 ordinary Spark output, one folder per write
+    <table>/_versions/<n>/pointer.json      the folder that is version n
 
-Readers follow the highest version and get one whole state. A write that stops midway leaves a part that no
+Readers follow the highest version and get one whole state. A write that stops midway leaves a folder that no
 version names. Of two writers that start from the same version, the second gets a ``WriteConflict``.
 """
 
 from __future__ import annotations
 
-import functools
 import json
 import random
 import time
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from lakeferry.functions.naming import LAKE_FORMAT
 from lakeferry.functions.values import quoted_name
-from lakeferry.sources.literals import no_rows
 from lakeferry.sources.storage import Storage, literal_path
 
 CONFLICT_RETRIES = 20
-REMEMBERED_BATCHES = 1000
-MAX_PARTS = 16
 
 # Spark stores both null and '' under this folder name. Texts that would end up there get a marker in front.
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-TEXT_MARKER = "__LAKEFERRY_TEXT__"
+TEXT_MARKER = "~"
 
 
 class WriteConflict(RuntimeError):
@@ -43,20 +38,27 @@ class WriteConflict(RuntimeError):
 
 
 @dataclass(frozen=True)
-class Snapshot:
-    """One state of a table. ``parts`` maps each part to its partition folders in use, or to None for all."""
+class Version:
+    """One state of a table: the ``name`` of its folder, and how to read that."""
 
-    version: int = 0
+    number: int = 0
+    name: str | None = None
     schema: StructType = field(default_factory=StructType)
     partition_by: Sequence[str] = ()
     file_format: str = "parquet"
-    parts: dict[str, list[str] | None] = field(default_factory=dict)
-    batches: Sequence[str] = ()
     properties: dict = field(default_factory=dict)
 
     @property
     def exists(self) -> bool:
-        return len(self.schema) > 0
+        return self.name is not None
+
+    @property
+    def folder_keys(self) -> dict[str, str]:
+        """The key that is derived from each partition column of text, which itself stays in the files.
+
+        A reader that took text from folder names would get 7 for '007' and null for ''.
+        """
+        return {name: f"by_{name}" for name in self.partition_by if isinstance(self.schema[name].dataType, StringType)}
 
 
 class VersionedTable:
@@ -66,199 +68,76 @@ class VersionedTable:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self.storage = Storage(spark, self.folder)
-        self._seen = Snapshot()
+        self._seen = Version()
 
-    def current(self) -> Snapshot:
+    def current(self) -> Version:
         """The highest published version; version 0 if there is none."""
-        version = self._seen.version
-        if version == 0 and self.storage.exists(self._snapshot_file(1)):
-            version = max(int(name) for name in self.storage.subfolders(f"{self.folder}/_versions") if name.isdigit())
-        while self.storage.exists(self._snapshot_file(version + 1)):
-            version += 1
-        if version != self._seen.version:
-            stored = json.loads(self.storage.read_text(self._snapshot_file(version)))["snapshot"]
-            self._seen = Snapshot(**stored | {"schema": StructType.fromJson(stored["schema"])})
+        number = self._seen.number
+        if number == 0 and self.storage.exists(self._pointer(1)):
+            number = max(int(name) for name in self.storage.subfolders(f"{self.folder}/_versions") if name.isdigit())
+        while self.storage.exists(self._pointer(number + 1)):
+            number += 1
+        if number != self._seen.number:
+            stored = json.loads(self.storage.read_text(self._pointer(number)))["version"]
+            self._seen = Version(**stored | {"schema": StructType.fromJson(stored["schema"])})
         return self._seen
 
-    def read(self, snapshot: Snapshot | None = None) -> DataFrame:
-        """The rows of ``snapshot`` or of the current version, with the writer's types and column order."""
-        snapshot = snapshot or self.current()
-        if not snapshot.exists:
+    def read(self, version: Version | None = None) -> DataFrame:
+        """The rows of ``version`` or of the current one, with the writer's types and column order."""
+        version = version or self.current()
+        if not version.exists:
             raise FileNotFoundError(f"No table has been published at {self.folder}")
-        if not snapshot.parts:
-            return no_rows(self.spark, snapshot.schema)
-        scans = [self._scan(snapshot, part, folders) for part, folders in snapshot.parts.items()]
-        rows = _with_partition_texts(functools.reduce(DataFrame.union, scans), snapshot.partition_by, _unmarked)
-        return rows.select(*map(quoted_name, snapshot.schema.names))
-
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        keys = version.folder_keys
+        schema = StructType([*version.schema, *(StructField(key, StringType()) for key in keys.values())])
+        rows = self.spark.read.format(version.file_format).schema(schema).load(literal_path(self.path(version.name)))
+        # Taken from its key, a column lets a filter skip the other folders.
+        texts = {name: _unmarked(F.col(quoted_name(key))).alias(name) for name, key in keys.items()}
+        return rows.select(*(texts.get(name, quoted_name(name)) for name in version.schema.names))
+
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), **properties: object) -> None:
         """Make ``rows`` the whole table, whatever its schema was."""
         base = self.current()
-        self.publish(self.stage(rows, partition_by), after=base)
-
-    def append(self, rows: DataFrame, partition_by: Sequence[str] = (), batch: str | None = None) -> None:
-        """Add ``rows``, unless a batch of the same name is among the last ``REMEMBERED_BATCHES``."""
-        base = self.current()
-        if batch is not None and batch in base.batches:
-            return
-        grown = self.combined(base, self.stage(rows, partition_by))
-        if batch is not None:
-            grown = replace(grown, batches=[*base.batches, batch][-REMEMBERED_BATCHES:])
-        self.publish(grown, after=base)
-
-    def append_unseen(
-        self,
-        rows: DataFrame,
-        key: str,
-        partition_by: Sequence[str] = (),
-        arrange: Callable[[DataFrame], DataFrame] = lambda unseen: unseen,
-    ) -> None:
-        """Add those ``rows`` whose ``key`` the table does not hold yet, laid out by ``arrange``."""
-        base = self.current()
-        unseen = rows.join(self.read(base).select(key), key, "left_anti") if base.exists else rows
-        staged = self.stage(arrange(unseen.select(*rows.columns)), partition_by)
-        self.publish(self.combined(base, staged), after=base)
-
-    def replace_partitions(self, rows: DataFrame, partition_by: Sequence[str]) -> None:
-        """Replace the partitions for which ``rows`` has any; the others keep their files."""
-        base = self.current()
-        staged = self.stage(rows, partition_by)
-        kept = self.without_partitions(base, self.partition_folders(staged)) if base.parts else base
-        self.publish(self.combined(kept, staged), after=base)
-
-    def compact(self, rewrite: Callable[[DataFrame], DataFrame], max_parts: int = 1) -> None:
-        """If the table has more than ``max_parts``, store ``rewrite`` of its newest parts as a single one.
-
-        As far as ``max_parts`` allows, an old part that outweighs all later ones together is left alone, so
-        that small batches do not make a large table be written again and again.
-        """
-        base = self.current()
-        parts = list(base.parts.items())
-        if len(parts) <= max_parts:
-            return
-        sizes = [self.storage.count_bytes(self.part_folder(part)) for part in base.parts]
-        kept = 0
-        while kept < max_parts - 1 and sizes[kept] > sum(sizes[kept + 1 :]):
-            kept += 1
-        newest = self.read(replace(base, parts=dict(parts[kept:])))
-        staged = self.stage(rewrite(newest), base.partition_by, base.file_format)
-        self.publish(replace(base, parts=dict(parts[:kept]) | staged.parts), after=base)
+        self.publish(replace(self.stage(rows, partition_by), properties=properties), after=base)
 
     def clear(self) -> None:
         """Make the table one that was never written. Its files stay, so running readers can finish."""
-        self.publish(Snapshot(), after=self.current())
+        self.publish(Version(), after=self.current())
 
-    def unused_parts(self) -> list[str]:
-        """The folders that the current version no longer needs. A catalog entry may still point at one."""
-        used = self.current().parts
-        return [self.part_folder(part) for part in self.storage.subfolders(f"{self.folder}/data") if part not in used]
+    def unused_folders(self) -> list[str]:
+        """The folders of all but the current version. A catalog entry may still point at one."""
+        used = self.current().name
+        return [self.path(name) for name in self.storage.subfolders(f"{self.folder}/data") if name != used]
 
-    def part_folder(self, part: str) -> str:
-        return f"{self.folder}/data/{part}"
+    def path(self, name: str) -> str:
+        return f"{self.folder}/data/{name}"
 
-    def stage(self, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet") -> Snapshot:
-        """Write ``rows`` as a new part. The result can be read and checked, but no reader sees it yet."""
-        part = new_part()
-        writer = _with_partition_texts(rows, partition_by, _marked).write.format(file_format)
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-        writer.partitionBy(*partition_by).save(self.part_folder(part))
-        return Snapshot(schema=rows.schema, partition_by=partition_by, file_format=file_format, parts={part: None})
+    def stage(self, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet") -> Version:
+        """Write ``rows`` to a new folder. The result can be read and checked, but no reader sees it yet."""
+        staged = Version(name=uuid.uuid4().hex, schema=rows.schema, partition_by=partition_by, file_format=file_format)
+        keys = staged.folder_keys
+        keyed = rows.select("*", *(_marked(F.col(quoted_name(name))).alias(key) for name, key in keys.items()))
+        writer = keyed.write.format(file_format).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        writer.partitionBy(*(keys.get(name, name) for name in partition_by)).save(self.path(staged.name))
+        return staged
 
-    def publish(self, snapshot: Snapshot, *, after: Snapshot) -> None:
-        """Make ``snapshot`` the version that follows ``after``.
+    def publish(self, version: Version, *, after: Version) -> None:
+        """Make ``version`` the one that follows ``after``.
 
         The pointer file is moved into place inside a folder: renaming a folder never replaces a filled
         one, whereas renaming a file does on some file systems.
         """
-        published = replace(snapshot, version=after.version + 1)
+        published = replace(version, number=after.number + 1)
         writer = uuid.uuid4().hex
-        text = json.dumps({"writer": writer, "snapshot": vars(published) | {"schema": published.schema.jsonValue()}})
-        pending, final = f"{self.folder}/_versions/pending-{writer}", self._snapshot_file(published.version)
-        self.storage.create_text(f"{pending}/snapshot.json", text)
+        text = json.dumps({"writer": writer, "version": vars(published) | {"schema": published.schema.jsonValue()}})
+        pending, final = f"{self.folder}/_versions/pending-{writer}", self._pointer(published.number)
+        self.storage.create_text(f"{pending}/pointer.json", text)
         self.storage.rename(pending, final.rpartition("/")[0])
         if self.storage.read_text(final) != text:
-            raise WriteConflict(f"Another writer published version {published.version} of {self.folder} first")
+            raise WriteConflict(f"Another writer published version {published.number} of {self.folder} first")
         self._seen = published
 
-    def combined(self, base: Snapshot, staged: Snapshot) -> Snapshot:
-        """``base`` with the parts of ``staged`` added; both must have the same columns and partitioning."""
-        if not base.exists:
-            return staged
-        if not same_layout(base, staged):
-            raise ValueError(
-                f"{self.folder} holds {base.schema.simpleString()} partitioned by {list(base.partition_by)}, "
-                f"not {staged.schema.simpleString()} partitioned by {list(staged.partition_by)}"
-            )
-        return replace(base, parts=base.parts | staged.parts)
-
-    def partition_folders(self, snapshot: Snapshot) -> list[str]:
-        return [folder for part in snapshot.parts for folder in self._folders_in_use(snapshot, part)]
-
-    def without_partitions(self, snapshot: Snapshot, folders: Iterable[str]) -> Snapshot:
-        """``snapshot`` with the given partition folders left out of all its parts."""
-        dropped, kept = set(folders), {}
-        for part, listed in snapshot.parts.items():
-            in_use = self._folders_in_use(snapshot, part)
-            if remaining := [folder for folder in in_use if folder not in dropped]:
-                kept[part] = listed if remaining == in_use else remaining
-        return replace(snapshot, parts=kept)
-
-    def _folders_in_use(self, snapshot: Snapshot, part: str) -> list[str]:
-        return snapshot.parts[part] or self.storage.subfolders(self.part_folder(part), len(snapshot.partition_by))
-
-    def _scan(self, snapshot: Snapshot, part: str, folders: list[str] | None) -> DataFrame:
-        root = self.part_folder(part)
-        if snapshot.file_format == LAKE_FORMAT:
-            # A lake table's own log has its types, and its connector accepts no others.
-            return self.spark.read.format(LAKE_FORMAT).load(root)
-        paths = [root] if folders is None else [f"{root}/{folder}" for folder in folders]
-        reader = self.spark.read.format(snapshot.file_format).schema(snapshot.schema).option("basePath", root)
-        return reader.load([literal_path(path) for path in paths]).select(*map(quoted_name, snapshot.schema.names))
-
-    def _snapshot_file(self, version: int) -> str:
-        return f"{self.folder}/_versions/{version}/snapshot.json"
-
-
-class MergeTable:
-    """A table that takes upserts at the cost of the batch, not of the table.
-
-    ``resolve`` reduces any set of rows to those that count, such as the latest per key. It must give the
-    same result however rows are repeated or split into batches. Each batch is resolved and stored as a
-    part; reading resolves across the parts, and ``compact`` stores that result.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, resolve: Callable[[DataFrame], DataFrame]) -> None:
-        self.stored = VersionedTable(spark, folder)
-        self._resolve = resolve
-
-    def merge(self, batch: DataFrame) -> None:
-        self.merge_resolved(self._resolve(batch))
-
-    def merge_resolved(self, batch: DataFrame) -> None:
-        """Merge a batch that ``resolve`` would leave as it is."""
-        retry_conflicts(lambda: self.stored.append(batch))
-        self.compact(MAX_PARTS)
-
-    def compact(self, max_parts: int = 1) -> None:
-        retry_conflicts(lambda: self.stored.compact(self._resolve, max_parts))
-
-    def read(self) -> DataFrame:
-        snapshot = self.stored.current()
-        rows = self.stored.read(snapshot)
-        return self._resolve(rows) if len(snapshot.parts) > 1 else rows
-
-
-def latest_per_key(keys: Sequence[str], *order: Column | str) -> Callable[[DataFrame], DataFrame]:
-    """A ``resolve`` that keeps the row with the greatest ``order`` per key; null is the least.
-
-    Spark applies the rank limit before the shuffle too, so each task sends on one row per key however hot it is.
-    """
-
-    def resolve(rows: DataFrame) -> DataFrame:
-        ranking = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
-        return rows.withColumn("_place", F.row_number().over(ranking)).where("_place = 1").drop("_place")
-
-    return resolve
+    def _pointer(self, number: int) -> str:
+        return f"{self.folder}/_versions/{number}/pointer.json"
 
 
 def retry_conflicts[T](update: Callable[[], T], retries: int = CONFLICT_RETRIES) -> T:
@@ -271,21 +150,6 @@ def retry_conflicts[T](update: Callable[[], T], retries: int = CONFLICT_RETRIES)
     return update()
 
 
-def new_part() -> str:
-    return uuid.uuid4().hex
-
-
-def same_layout(one: Snapshot, other: Snapshot) -> bool:
-    """Whether the files of both can be read as one table."""
-    layouts = [(side.schema.simpleString(), list(side.partition_by), side.file_format) for side in (one, other)]
-    return layouts[0] == layouts[1]
-
-
-def _with_partition_texts(rows: DataFrame, partition_by: Sequence[str], spell: Callable[[Column], Column]) -> DataFrame:
-    texts = [name for name in partition_by if isinstance(rows.schema[name].dataType, StringType)]
-    return rows.withColumns({name: spell(F.col(quoted_name(name))) for name in texts}) if texts else rows
-
-
 def _marked(text: Column) -> Column:
     needs_marker = text.isin("", NULL_FOLDER) | text.startswith(TEXT_MARKER)
     return F.when(needs_marker, F.concat(F.lit(TEXT_MARKER), text)).otherwise(text)

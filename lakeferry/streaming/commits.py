@@ -11,13 +11,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from lakeferry.functions.locations import SCHEME, child_path, is_mappable, target_location
 from lakeferry.functions.values import micros_between, time_slot, total
 from lakeferry.operators.commit_log import FILE_KEY, file_entries, is_add
-from lakeferry.operators.skew import lookup_join, with_group_aggregates
-from lakeferry.sources.versioned import MAX_PARTS, MergeTable, VersionedTable, latest_per_key
+from lakeferry.operators.skew import Lookup
+from lakeferry.operators.upserts import KeyedTable, latest_per_key, resolving
+from lakeferry.sources.batches import BatchTable
 from lakeferry.streaming.job import StreamJob
-from lakeferry.workspace import materialize
 
 ENTRY_KEY = ["table_location", "commit_version", "file_path"]
 BURST_GAP = timedelta(minutes=30)
+SLOT_PERIOD = timedelta(days=30)
 ARRIVAL_DEADLINE = timedelta(hours=168)
 MICROSECOND = timedelta(microseconds=1)
 
@@ -36,19 +37,21 @@ class FileMirror(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, target_container: str) -> None:
         super().__init__(spark, folder)
         self.target_container = target_container
-        self.files = MergeTable(spark, f"{folder}/files", latest_per_key(FILE_KEY, "commit_version"))
-        self.quarantine = MergeTable(spark, f"{folder}/quarantine", DataFrame.distinct)
+        self.files = BatchTable(spark, f"{folder}/files")
+        self.quarantine = BatchTable(spark, f"{folder}/quarantine")
+        self._deciding = latest_per_key(FILE_KEY, "commit_version")
 
     def writer(self, log: DataFrame) -> DataStreamWriter:
         return file_entries(log).writeStream.foreachBatch(self.apply)
 
     def apply(self, entries: DataFrame, batch_id: int) -> None:
         mappable = is_mappable("table_location")
-        self.quarantine.merge(entries.where(~mappable))
-        self.files.merge(entries.where(mappable).select(*FILE_KEY, "commit_version", "size_bytes", "entry_type"))
+        self.quarantine.append(entries.where(~mappable).distinct(), batch_id)
+        changes = entries.where(mappable).select(*FILE_KEY, "commit_version", "size_bytes", "entry_type")
+        self.files.append(self._deciding(changes), batch_id)
 
     def read(self) -> DataFrame:
-        live = self.files.read().where(is_add()).drop("entry_type")
+        live = self._deciding(self.files.read()).where(is_add()).drop("entry_type")
         return live.withColumn("target_path", _target_path(self.target_container))
 
 
@@ -85,13 +88,8 @@ def write_bursts(slots: DataFrame, gap: timedelta) -> DataFrame:
     )
 
 
-def _newest_bursts(bursts: DataFrame) -> DataFrame:
-    newest = with_group_aggregates(bursts, ["table_location"], F.max("batch_id").alias("newest"))
-    return newest.where(F.col("batch_id") == F.col("newest")).select(*bursts.columns).distinct()
-
-
 class WriteBursts(StreamJob):
-    """Each table's bursts of commits. A late entry can unite two, so a batch renews all bursts of its tables.
+    """Each table's bursts of commits. A batch renews those that its entries extend or unite, from their slots alone.
 
     Spark's session windows would need a watermark, and would sort each table's entries in a single task.
     """
@@ -99,22 +97,43 @@ class WriteBursts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = BURST_GAP) -> None:
         super().__init__(spark, folder)
         self.gap = gap
-        self.slots = VersionedTable(spark, f"{folder}/slots")
-        self.bursts = MergeTable(spark, f"{folder}/bursts", _newest_bursts)
+        self.slots = KeyedTable(spark, f"{folder}/slots", ["table_location"], F.col("period"))
+        self.bursts = KeyedTable(spark, f"{folder}/bursts", ["table_location"])
 
     def writer(self, log: DataFrame) -> DataStreamWriter:
         unseen = log.select(*ENTRY_KEY, "committed_at", "entry_type", "size_bytes").dropDuplicates(ENTRY_KEY)
         return unseen.writeStream.foreachBatch(self.apply)
 
     def apply(self, entries: DataFrame, batch_id: int) -> None:
-        arrived = materialize(commit_slots(entries, self.gap))
-        self.slots.append(arrived, batch=str(batch_id))
-        self.slots.compact(lambda slots: slots.hint("rebalance"), MAX_PARTS)
-        touched = lookup_join(self.slots.read(), arrived.select("table_location").distinct(), ["table_location"])
-        self.bursts.merge_resolved(write_bursts(touched, self.gap).withColumn("batch_id", F.lit(batch_id)))
+        marks = {"period": time_slot("first_at", SLOT_PERIOD), "batch_id": F.lit(batch_id)}
+        arrived = self.slots.upsert(commit_slots(entries, self.gap).withColumns(marks), resolving(DataFrame.distinct))
+        spans = self._spans(arrived)
+        periods = F.explode(F.sequence(time_slot("since", SLOT_PERIOD), time_slot("until", SLOT_PERIOD)))
+        nearby = spans.join(self.slots.read(spans.table.withColumn("period", periods)), ["table_location"])
+
+        def renew(held: DataFrame, renewed: DataFrame) -> DataFrame:
+            others = spans.join(held, ["table_location"], "left").where(~_is_in_span("burst_start"))
+            return others.select(*held.columns).unionByName(renewed)
+
+        self.bursts.upsert(write_bursts(nearby.where(_is_in_span("first_at")), self.gap), renew)
 
     def read(self) -> DataFrame:
-        return self.bursts.read().drop("batch_id")
+        return self.bursts.read()
+
+    def _spans(self, arrived: DataFrame) -> Lookup:
+        """Per table, the time ``since`` and ``until`` which the new slots and the bursts next to them reach."""
+        limits = F.min("first_at").alias("since"), F.max("last_at").alias("until")
+        spans = Lookup(arrived.groupBy("table_location").agg(*limits))
+        if not self.bursts.stored.exists():
+            return spans
+        pause = F.greatest(micros_between("burst_end", "since"), micros_between("until", "burst_start"))
+        near = spans.join(self.bursts.read(arrived), ["table_location"]).where(pause <= self.gap // MICROSECOND)
+        reached = near.select("table_location", "burst_start", "burst_end").union(spans.table)
+        return Lookup(reached.toDF("table_location", "first_at", "last_at").groupBy("table_location").agg(*limits))
+
+
+def _is_in_span(instant: str) -> Column:
+    return F.col(instant).between(F.col("since"), F.col("until")).eqNullSafe(True)
 
 
 class FileArrivals(StreamJob):
@@ -130,7 +149,8 @@ class FileArrivals(StreamJob):
         super().__init__(spark, folder)
         self.target_container = target_container
         self.deadline = deadline
-        self.arrivals = MergeTable(spark, f"{folder}/arrivals", latest_per_key(ENTRY_KEY, "arrived_at"))
+        self.arrivals = BatchTable(spark, f"{folder}/arrivals")
+        self._matches_first = latest_per_key(ENTRY_KEY, "arrived_at")
 
     def writer(self, log: DataFrame, listing: DataFrame) -> DataStreamWriter:
         added = file_entries(log).where(is_add() & is_mappable("table_location")).select(*ENTRY_KEY, "committed_at")
@@ -148,7 +168,7 @@ class FileArrivals(StreamJob):
         return matched.unionByName(added, allowMissingColumns=True).writeStream.foreachBatch(self.apply)
 
     def apply(self, files: DataFrame, batch_id: int) -> None:
-        self.arrivals.merge(files)
+        self.arrivals.append(self._matches_first(files), batch_id)
 
     def read(self) -> DataFrame:
-        return self.arrivals.read()
+        return self._matches_first(self.arrivals.read())

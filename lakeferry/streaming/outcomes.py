@@ -8,7 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from lakeferry.operators.attempts import attempt_order, failed, latest, succeeded
 from lakeferry.operators.skew import lookup_join, with_group_aggregates
-from lakeferry.sources.versioned import MergeTable, latest_per_key
+from lakeferry.operators.upserts import KeyedTable, latest_per_key, resolving
+from lakeferry.sources.batches import BatchTable
 from lakeferry.streaming.job import StreamJob
 
 RATE_PERIOD = "1 hour"
@@ -31,12 +32,13 @@ class RetryQueue(StreamJob):
 
     A late success can close any number of a table's failures, so all open ones have to be kept. They are
     rows of a stored table, not one state value per table, and a table with millions of them fills no task.
+    A batch reads only the buckets of its own tables.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.attempts = MergeTable(spark, f"{folder}/attempts", unsettled_attempts)
-        self.queue = MergeTable(spark, f"{folder}/queue", latest_per_key(["full_name"], "batch_id"))
+        self.attempts = KeyedTable(spark, f"{folder}/attempts", ["full_name"])
+        self.queue = BatchTable(spark, f"{folder}/queue")
 
     def writer(self, outcomes: DataFrame) -> DataStreamWriter:
         attempts = outcomes.where(succeeded() | failed())
@@ -45,18 +47,19 @@ class RetryQueue(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Renew the entry of each table in the batch; one with no open failures takes it off the queue."""
-        self.attempts.merge(batch)
-        touched = lookup_join(self.attempts.stored.read(), batch.select("full_name").distinct(), ["full_name"])
+        batch = self.attempts.upsert(batch.distinct(), resolving(unsettled_attempts))
+        touched = lookup_join(self.attempts.read(batch), batch.select("full_name").distinct(), ["full_name"])
         entries = unsettled_attempts(touched).groupBy("full_name").agg(
             F.count_if(failed()).alias("open_failures"),
             F.min(F.when(failed(), F.col("run_time"))).alias("failing_since"),
             latest("attempt_id").alias("last_attempt_id"),
             latest("error_reason").alias("error_reason"),
         )
-        self.queue.merge_resolved(entries.withColumn("batch_id", F.lit(batch_id)))
+        self.queue.append(entries.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
     def read(self) -> DataFrame:
-        return self.queue.read().where(F.col("open_failures") > 0).drop("batch_id")
+        entries = latest_per_key(["full_name"], "batch_id")(self.queue.read())
+        return entries.where(F.col("open_failures") > 0).drop("batch_id")
 
 
 class FailureRates(StreamJob):
@@ -64,7 +67,7 @@ class FailureRates(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.rates = MergeTable(spark, f"{folder}/rates", latest_per_key(["period_start", "account"], "attempts"))
+        self.rates = BatchTable(spark, f"{folder}/rates")
 
     def writer(self, outcomes: DataFrame) -> DataStreamWriter:
         account = F.regexp_extract("source_location", r"\A[^@]*@([^.]*)\.", 1).alias("account")
@@ -79,7 +82,7 @@ class FailureRates(StreamJob):
         return periods.writeStream.outputMode("update").foreachBatch(self.apply)
 
     def apply(self, changed: DataFrame, batch_id: int) -> None:
-        self.rates.merge_resolved(changed)
+        self.rates.append(changed, batch_id)
 
     def read(self) -> DataFrame:
-        return self.rates.read()
+        return latest_per_key(["period_start", "account"], "attempts")(self.rates.read())

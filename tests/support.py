@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lakeferry.plans.launch import Launch
+from lakeferry.sources.batches import BatchTable
 from lakeferry.sources.lake import SCHEMAS, Lake
 from lakeferry.sources.literals import local_rows
 from lakeferry.sources.versioned import VersionedTable
@@ -37,6 +38,8 @@ REQUIRED = {
     "file_log": dict(table_location="src", commit_version=0, committed_at=START, entry_type="add"),
     "storage_listing": dict(size_bytes=1, modified_at=START),
     "lake_rows": dict(table_location="src", file_path="f", ingested_at=START, load_date=date(2025, 3, 1)),
+    "cutover_log": dict(statement_id=0, kind="table", applied=True, executed_at=START),
+    "released_paths": dict(released_at=START),
 }
 
 # Makes a few rows take the paths that large and skewed tables take.
@@ -137,13 +140,16 @@ class Stop(BaseException):
 @contextmanager
 def stop_before_publishing(name: str) -> Iterator[None]:
     """Stop when the table in a folder of this name has written its files but not yet switched its readers."""
-    publish = VersionedTable.publish
 
-    def publish_or_stop(table: VersionedTable, *arguments, **named) -> None:
-        if Path(table.folder).name == name:
-            raise Stop
-        publish(table, *arguments, **named)
+    def stopping(publish: Callable) -> Callable:
+        def publish_or_stop(table: VersionedTable | BatchTable, *arguments, **named) -> None:
+            if Path(table.folder).name == name:
+                raise Stop
+            publish(table, *arguments, **named)
+
+        return publish_or_stop
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(VersionedTable, "publish", publish_or_stop)
+        for kind in (VersionedTable, BatchTable):
+            patch.setattr(kind, "publish", stopping(kind.publish))
         yield

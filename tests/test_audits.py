@@ -32,37 +32,37 @@ def test_a_history_keeps_every_attempt_once_and_sets_unknown_statuses_aside(spar
     assert stored_attempts(audits) == [1, 2, 4]
     assert tuples(audits.quarantine.read(), "attempt_id", "status") == [(3, "Cloned")]
     assert set(audits.read_audit("uncloned").columns) - set(audits.read_audit("cloned").columns) == {"error_reason"}
-    assert {folder.name for folder in tmp_path.glob("uncloned/data/*/*")} == {"db_name=b"}
+    assert {folder.name for folder in tmp_path.glob("uncloned/data/*/*")} == {"by_db_name=b"}
 
 
 def test_a_full_run_replaces_only_the_databases_for_which_it_has_rows(spark, audits):
-    audits.record_run(rows(spark, (1, "a", "cloned"), (2, "a", "uncloned"), (3, "A", "cloned")), "1", is_rerun=False)
+    audits.record_run(rows(spark, (1, "a", "cloned"), (2, "a", "uncloned"), (3, "A", "cloned")), is_rerun=False)
     untouched = {file for file in audits.read().inputFiles() if "db_name=A" in file}
-    audits.record_run(rows(spark, (4, "a", "cloned")), "2", is_rerun=False)
+    audits.record_run(rows(spark, (4, "a", "cloned")), is_rerun=False)
     assert stored_attempts(audits) == [2, 3, 4]
     assert untouched and untouched <= set(audits.read().inputFiles())
 
 
 def test_a_rerun_that_is_stopped_and_repeated_loses_and_doubles_nothing(spark, audits):
-    audits.record_run(rows(spark, (1, "a", "cloned"), (2, "a", "uncloned")), "full", is_rerun=False)
+    audits.record_run(rows(spark, (1, "a", "cloned"), (2, "a", "uncloned")), is_rerun=False)
     rerun = rows(spark, (3, "a", "cloned"), (4, "a", "uncloned"))
     with stop_before_publishing("uncloned"), pytest.raises(Stop):
-        audits.record_run(rerun, "again", is_rerun=True)
+        audits.record_run(rerun, is_rerun=True)
     assert stored_attempts(audits) == [1, 2, 3]
 
-    audits.record_run(rerun, "again", is_rerun=True)
+    audits.record_run(rerun, is_rerun=True)
     assert stored_attempts(audits) == [1, 3, 4]
 
 
 def test_an_update_that_meets_another_writer_keeps_the_rows_of_both(spark, audits, tmp_path, monkeypatch):
-    table = audits.tables["cloned"]
+    table = audits.tables["cloned"].versions
     stage, rival_runs = table.stage, [rows(spark, (2, "b", "cloned"))]
 
     def stage_behind_a_rival(*arguments):
         if rival_runs:
-            Audits(spark, str(tmp_path)).record_run(rival_runs.pop(), "rival", is_rerun=False)
+            Audits(spark, str(tmp_path)).record_run(rival_runs.pop(), is_rerun=False)
         return stage(*arguments)
 
     monkeypatch.setattr(table, "stage", stage_behind_a_rival)
-    audits.record_run(rows(spark, (1, "a", "cloned")), "own", is_rerun=False)
+    audits.record_run(rows(spark, (1, "a", "cloned")), is_rerun=False)
     assert stored_attempts(audits) == [1, 2]

@@ -5,6 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from lakeferry.operators.copy_store import FolderStore
 from lakeferry.queries import files, migration, planning, reconcile
 from tests.support import assert_matches_sql, at, bag, run_sql, tuples, write_lake
 
@@ -79,10 +80,27 @@ def test_left_over_rows_are_stored_in_full(spark, altered_copy, tmp_path):
     assert tuples(leftovers, "side", "occurrences", "payload") == [("source", 2, "as sent"), ("target", 1, "changed")]
 
 
-def test_a_patch_holds_all_source_rows_of_a_differing_day(spark, altered_copy, tmp_path):
-    patch = reconcile.copy_patch_partitions(spark, altered_copy.folder, output=f"{tmp_path}/out")
-    assert tuples(patch, "change", "rows_replaced", "rows_written", "verified") == [("rewritten", 2, 3, True)]
-    assert bag(spark.read.parquet(f"{tmp_path}/out/rows")) == bag(altered_copy.rows.where("table_location = 'src'"))
+def test_a_patch_replaces_the_differing_days_of_the_stored_copy_and_no_other(spark, tmp_path):
+    def lake_with(name, source_days):
+        days = {"src": source_days, "dst": {1: [1], 2: [2, 2], 3: [3]}}
+        rows = [
+            {"table_location": location, "load_date": at(days=day).date(), "record_id": record_id}
+            for location, records in days.items()
+            for day, record_ids in records.items()
+            for record_id in record_ids
+        ]
+        return write_lake(spark, tmp_path / name, lake_rows=rows, copy_outcomes=[{"attempt_id": 1}])
+
+    def patch_and_read(lake):
+        patch = reconcile.copy_patch_partitions(spark, lake.folder, output=f"{tmp_path}/out")
+        stored = spark.read.parquet(FolderStore(spark, f"{tmp_path}/out").path("dst"))
+        assert bag(stored) == bag(lake.rows.where("table_location = 'src'").drop("table_location"))
+        return tuples(patch, "change", "rows_before", "rows_after", "verified"), set(stored.inputFiles())
+
+    changes, files_before = patch_and_read(lake_with("first", {1: [1], 2: [2], 4: [4, 5]}))
+    assert changes == [("added", 0, 2, True), ("removed", 1, 0, True), ("rewritten", 2, 1, True)]
+    _, files_after = patch_and_read(lake_with("second", {1: [1], 2: [2], 4: [6]}))
+    assert len(files_before & files_after) == 2
 
 
 def test_the_repaired_manifest_lacks_only_the_missing_files(spark, tmp_path):
@@ -103,5 +121,5 @@ def test_a_snapshot_is_stored_with_its_instant(spark, sample_dir, tmp_path):
 def test_successes_and_failures_are_separate_reports(spark, sample_dir, tmp_path):
     migration.migration_run_report(spark, sample_dir, output=str(tmp_path))
     for report, status in {"successes": "cloned", "failures": "uncloned"}.items():
-        stored = spark.read.parquet(f"{tmp_path}/data/*/report={report}")
+        stored = spark.read.parquet(f"{tmp_path}/data/*/by_report={report}")
         assert tuples(stored.select("status").distinct()) == [(status,)]

@@ -32,12 +32,22 @@ def test_a_launch_with_failures_exits_with_1_and_the_jobs_see_its_outcomes(spark
     states = JOBS["cutover_readiness"](spark, lake.folder).groupBy("state").count()
     assert tuples(states) == [("count_mismatch", 1), ("never_copied", 2), ("ready", 3)]
     written = spark.read.parquet(f"{tmp_path}/site/cutover/*/statements")
-    assert tuples(JOBS["migration_cutover_script"](spark, lake.folder)) == tuples(written)
+    objects = ("kind", "object_name")
+    assert tuples(JOBS["migration_cutover_script"](spark, lake.folder), *objects) == tuples(written, *objects)
+    folders = tuples(written.where("kind = 'table'"), "object_name", "new_location")
+    assert [spark.read.parquet(folder).count() for _, folder in folders] == [1, 0, 3, 3]
+    reported = lake.outcomes.where("finished_at > started_at")
+    assert [files for _, files in tuples(reported, "full_name", "files_copied")] == [1, 0, 1, 1]
 
 
-def test_a_catalog_is_migrated_and_switched_only_on_request(spark, run, shop_database, tmp_path):
+def test_a_catalog_is_listed_migrated_and_switched_only_on_request(spark, run, shop_database, tmp_path, capsys):
     spark.range(3).write.saveAsTable(f"{shop_database}.tbl_sales")
     places = f"--site {tmp_path}/site --target-container new --target-folder {tmp_path}/target"
+    assert run(f"migrate-catalog --database {shop_database} {places} --list-only") == 0
+    listed = f"{shop_database}.tbl_sales\tfile:{tmp_path}/source/tbl_sales\t{tmp_path}/target/{shop_database}/tbl_sales"
+    assert listed in capsys.readouterr().out.splitlines()
+    assert [folder.name for folder in tmp_path.iterdir()] == ["source"]
+
     assert run(f"migrate-catalog --database {shop_database} {places}") == 0
     (script,), (way_back,) = tmp_path.glob("site/cutover/*"), tmp_path.glob("site/rollback/*")
     for arguments, folder in {script: "source", f"{script} --apply": "target", f"{way_back} --apply": "source"}.items():

@@ -3,17 +3,17 @@
 import hashlib
 import shutil
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from lakeferry.operators.file_copy import copy_files, copy_incrementally, with_target_paths
+from lakeferry.operators.file_copy import copy_files, copy_incrementally, file_systems, with_target_paths
 from lakeferry.queries.copying import PLAIN_TABLES, copy_files_verbatim
 from lakeferry.sources import transfer
 from lakeferry.sources.storage import list_files
-from lakeferry.sources.versioned import VersionedTable
 from lakeferry.workspace import materialize
-from tests.support import bag, file_contents, run_sql, tuples
+from tests.support import bag, file_contents, run_sql, settings, tuples
 
 FILES = {"a.gz": b"only named like an archive", "p=a%2Fb/größe 1": bytes(range(256)), "p=2/q=#?/c": b"c"}
 
@@ -45,6 +45,7 @@ def test_after_a_stop_only_absent_and_different_files_are_copied(spark, source,
     manifest = copy_files(planned_files(spark, source, target), f"{tmp_path}/manifest")
     assert tuples(manifest.where("copied"), "file_path") == [("a.gz",), ("p=2/q=#?/c",)]
     assert file_contents(target) == FILES
+    assert list(file_contents(tmp_path / "_replaced").values()) == [b"x"]
 
 
 def test_a_file_that_fails_is_recorded_and_stops_no_other(spark, source, tmp_path):
@@ -55,11 +56,24 @@ def test_a_file_that_fails_is_recorded_and_stops_no_other(spark, source, tmp_pat
     assert file_contents(tmp_path / "target") == file_contents(source)
 
 
+def test_storage_that_arrow_does_not_know_is_an_error_of_each_file(spark, source, tmp_path):
+    files = planned_files(spark, source, tmp_path).withColumn("target_path", F.lit("unknown://host/file"))
+    assert copy_files(files, f"{tmp_path}/manifest").where("error LIKE 'ArrowInvalid%'").count() == len(FILES)
+
+
+def test_tasks_get_the_credentials_that_the_session_has_for_an_account(spark):
+    # The keys are made up for the test.
+    keys = {f"fs.azure.account.key.{account}.example.net": f"key-{account}" for account in ("one", "two")}
+    with settings(spark, keys), mock.patch.object(transfer.fs, "AzureFileSystem") as azure:
+        _, path = file_systems(spark).locate("abfss://raw@two.example.net/a b")
+    assert (path, azure.call_args) == ("raw/a b", mock.call("two", account_key="key-two"))
+
+
 def test_a_file_that_is_written_wrong_never_gets_its_final_name(source, tmp_path, monkeypatch):
     checksum = transfer._checksum
     monkeypatch.setattr(transfer, "_checksum", lambda files, path, sink=None: checksum(files, path))
     with pytest.raises(OSError, match="read back with other content"):
-        transfer.transfer_file(f"file:{source}/a.gz", f"file:{tmp_path}/target/a.gz")
+        transfer.copy_file(transfer.FileSystems({}), f"file:{source}/a.gz", f"file:{tmp_path}/target/a.gz", "")
     assert file_contents(tmp_path / "target") == {}
 
 
@@ -84,39 +98,39 @@ def test_tables_that_are_folders_keep_their_relative_names(spark, tmp_path):
     assert tuples(spark.read.parquet(f"{tmp_path}/copy/tables/two words")) == tuples(rows)
 
 
-def test_an_update_moves_only_the_partitions_that_changed(spark, tmp_path):
-    location, target = f"{tmp_path}/source", VersionedTable(spark, tmp_path / "target")
-    schema = spark.range(0).withColumn("day", F.lit(0)).schema
+def test_an_update_moves_only_what_changed_and_leaves_an_ordinary_table(spark, tmp_path):
+    location, target = f"{tmp_path}/source", f"{tmp_path}/target"
 
     def write_day(day, rows):
         spark.range(rows).coalesce(1).write.mode("overwrite").parquet(f"{location}/day={day}")
 
     for day in (1, 2, 3):
         write_day(day, 2)
-    assert copy_incrementally(location, schema, ["day"], target).files_copied == 3
-    (untouched,) = (file for file in target.read().inputFiles() if "day=2" in file)
+    assert copy_incrementally(list_files(spark, location), target).files_copied == 3
+    (untouched,) = Path(target).glob("day=2/*")
+    written_at = untouched.stat().st_mtime_ns
 
     shutil.rmtree(f"{location}/day=1")
     write_day(3, 5)
     write_day(4, 1)
-    update = copy_incrementally(location, schema, ["day"], target)
+    update = copy_incrementally(list_files(spark, location), target)
     assert tuples(update.partitions, "partition_folder", "change") == [
         ("day=1", "removed"),
         ("day=2", "unchanged"),
         ("day=3", "rewritten"),
         ("day=4", "added"),
     ]
-    assert (update.files_copied, update.files_removed) == (2, 2)
-    assert untouched in target.read().inputFiles()
+    assert (update.files_kept, update.files_copied, update.files_removed) == (1, 2, 2)
+    assert untouched.stat().st_mtime_ns == written_at
+    assert len(file_contents(tmp_path / "_replaced")) == 2
 
-    again = copy_incrementally(location, schema, ["day"], target)
+    again = copy_incrementally(list_files(spark, location), target)
     assert (again.files_copied, again.files_removed) == (0, 0)
-    assert bag(target.read()) == bag(spark.read.parquet(location))
+    assert bag(spark.read.parquet(target)) == bag(spark.read.parquet(location))
 
 
-def test_an_unpartitioned_table_is_one_partition(spark, tmp_path):
-    location, target, rows = f"{tmp_path}/source", VersionedTable(spark, tmp_path / "target"), spark.range(3)
-    for expected in (3, 6):
-        rows.write.mode("append").parquet(location)
-        copy_incrementally(location, rows.schema, [], target)
-        assert target.read().count() == expected
+def test_an_update_restores_a_file_that_the_copy_has_lost(spark, source, tmp_path):
+    copy_incrementally(list_files(spark, str(source)), tmp_path / "target")
+    (tmp_path / "target/a.gz").unlink()
+    assert copy_incrementally(list_files(spark, str(source)), tmp_path / "target").files_copied == 1
+    assert FILES.items() <= file_contents(tmp_path / "target").items()

@@ -5,8 +5,9 @@ import threading
 import pytest
 from pyspark.sql import functions as F
 
-from lakeferry.functions.locations import under_folder
+from lakeferry.functions.locations import below_root, under_folder
 from lakeferry.operators.audits import Audits
+from lakeferry.operators.catalog_copy import CatalogCopy
 from lakeferry.operators.cutover import CUTOVER_SCHEMA, rollback_statements
 from lakeferry.plans.live_catalog import migrate_catalog
 from lakeferry.plans.switch import apply_cutover
@@ -115,6 +116,51 @@ def test_a_cutover_moves_every_partition_and_a_rollback_undoes_it(spark, source,
     assert file_contents(source) == files
 
 
+def test_a_partition_that_lies_elsewhere_survives_cutover_relaunch_and_rollback(spark, source, migrate, tmp_path):
+    spark.sql("SELECT explode(array(8, 9)) AS Location").write.parquet(f"{tmp_path}/away")
+    spark.sql(f"ALTER TABLE shop_bronze.tbl_sales PARTITION (site = '7') SET LOCATION '{tmp_path}/away'")
+    rows, files = bag(spark.table("shop_bronze.tbl_sales")), sorted(spark.table("shop_bronze.tbl_sales").inputFiles())
+    migrate().switch()
+    assert rows_from_target(spark, "shop_bronze.tbl_sales") == len(SITES) + 1
+    assert bag(spark.table("shop_bronze.tbl_sales")) == rows
+
+    relaunch = migrate()
+    audited = tuples(relaunch.report, "full_name", "outcome", "source_location", "target_count", "files_copied")
+    assert audited[0] == ("shop_bronze.tbl_sales", "done_before", f"file:{source}/tbl_sales", len(SITES) + 1, 0)
+    for _ in range(2):
+        relaunch.roll_back()
+        assert sorted(spark.table("shop_bronze.tbl_sales").inputFiles()) == files
+    assert spark.catalog.getDatabase("shop_bronze").locationUri.endswith("/source")
+
+
+def test_tables_in_one_folder_share_a_copy_that_a_second_launch_leaves_alone(spark, shop_database, tmp_path):
+    spark.range(3).coalesce(1).write.option("path", f"{tmp_path}/source/t").saveAsTable(f"{shop_database}.tbl_one")
+    spark.catalog.createTable(f"{shop_database}.tbl_two", f"{tmp_path}/source/t")
+    audits, place = Audits(spark, f"{tmp_path}/audits"), below_root(f"file:{tmp_path}", "new")
+
+    def migrate():
+        return migrate_catalog(databases(spark, shop_database), launch(), audits, place, 2, f"{tmp_path}/new")
+
+    with pytest.raises(FileNotFoundError, match="target container"):
+        migrate()
+    (tmp_path / "new").mkdir()
+    for moved in (0, 1), (1, 0):
+        figures = tuples(migrate().report, "target_location", "files_kept", "files_copied", F.col("seconds") > 0)
+        assert figures == [(f"file:{tmp_path}/new/source/t", *moved, True)] * 2
+    assert tuples(spark.read.parquet(f"{tmp_path}/new/source/t")) == [(0,), (1,), (2,)]
+
+
+def test_a_file_that_vanished_behind_the_catalog_is_given_up_and_recorded(spark, shop_database, tmp_path):
+    spark.range(4, numPartitions=2).write.saveAsTable(f"{shop_database}.tbl_sales")
+    spark.table(f"{shop_database}.tbl_sales").count()
+    lost, _ = tmp_path.glob("source/tbl_sales/*.parquet")
+    lost.unlink()
+    copy = CatalogCopy(spark, [f"{shop_database}.tbl_sales"], f"{tmp_path}/target")
+    outcome = copy.run_with_repair()
+    assert (outcome.attempts, outcome.remedy, outcome.result.target_count) == (2, "repair_source", 2)
+    assert tuples(copy.given_up_files.read()) == [(lost.as_uri(),)]
+
+
 def test_partitions_that_only_the_new_location_has_are_added(spark, source, tmp_path):
     more = spark.table("shop_bronze.tbl_sales").union(spark.sql("SELECT 9, 'new'"))
     more.write.partitionBy("site").parquet(f"{tmp_path}/target")

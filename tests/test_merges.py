@@ -30,9 +30,7 @@ def test_the_last_change_decides_each_record(spark, tmp_path):
     assert tuples(target.read(), "record_id", "amount") == [(1, 11), (3, 30)]
     assert target.quarantine.read().count() == 1
 
-    target.settle()
-    assert tuples(target.read(), "record_id", "amount") == [(1, 11), (3, 30)]
-    assert target.records.stored.read().count() == 4
+    assert tuples(spark.read.parquet(*target.settle().inputFiles()), "record_id", "amount") == [(1, 11), (3, 30)]
 
 
 def test_a_stop_during_a_batch_leaves_the_records_as_they_were(spark, tmp_path):

@@ -1,17 +1,33 @@
 """Launches over an exported lake: full runs, re-runs, stops and the cutover script."""
 
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from lakeferry.operators import copy_store
 from lakeferry.operators.audits import audit_rows
+from lakeferry.operators.copy_store import CopyStore, FolderStore, scan_parts
 from lakeferry.operators.cutover import write_script
-from lakeferry.operators.fleet_copy import CopyStore, check_tables, copy_fleet
+from lakeferry.operators.fleet_copy import check_tables, copy_fleet
 from lakeferry.plans import migration
 from lakeferry.plans.migration import Site, launch_cutover, resume_launch, run_launch
+from lakeferry.plans.switch import apply_cutover
+from lakeferry.queries.migration import REFRESHED_FILES_SQL, migration_refresh
 from tests.small_lake import DATABASE, EMPTY_DATABASE, SOURCE, TARGET, small_tables, table
-from tests.support import Stop, bag, file_contents, frame, launch, stop_before_publishing, tuples, write_lake
+from tests.support import (
+    Stop,
+    assert_matches_sql,
+    bag,
+    file_contents,
+    frame,
+    launch,
+    stop_before_publishing,
+    tuples,
+    write_file,
+    write_lake,
+)
 
 OUTCOMES = [
     ("tbl_damaged", "repaired", "cloned", 3, 1),
@@ -40,16 +56,16 @@ def outcomes(report):
     return tuples(named, "name", "outcome", "status", "source_count", "target_count")
 
 
-@pytest.mark.parametrize("own_folder_rows", [0, 100])
-def test_a_full_run_copies_audits_and_leaves_the_lake_alone(spark, lake, tmp_path, own_folder_rows):
-    site, before = Site(spark, f"{tmp_path}/site", own_folder_rows), file_contents(lake.folder)
+def test_a_full_run_copies_audits_and_leaves_the_lake_alone(spark, lake, site):
+    before = file_contents(lake.folder)
     report = run_launch(lake, site, launch())
 
     assert outcomes(report) == OUTCOMES
     whole = lake.rows.where(F.col("table_location") == f"{SOURCE}/whole").drop("table_location")
-    assert bag(site.copies.read(f"{TARGET}/whole")) == bag(whole)
+    assert bag(spark.read.parquet(site.copies.path(f"{TARGET}/whole"))) == bag(whole)
     assert tuples(site.copies.read(f"{TARGET}/damaged"), "record_id") == [(2,)]
-    assert site.copies.read(f"{TARGET}/empty").isEmpty()
+    empty = spark.read.parquet(site.copies.path(f"{TARGET}/empty"))
+    assert (empty.dtypes, empty.count()) == (whole.dtypes, 0)
     with pytest.raises(FileNotFoundError):
         site.copies.read(f"{TARGET}/misnamed")
 
@@ -62,12 +78,89 @@ def test_a_full_run_copies_audits_and_leaves_the_lake_alone(spark, lake, tmp_pat
 
 
 def test_launching_again_after_a_stop_or_a_finish_doubles_nothing(lake, site):
-    with stop_before_publishing("register"), pytest.raises(Stop):
+    with stop_before_publishing("cloned"), pytest.raises(Stop):
         run_launch(lake, site, launch())
     for _ in range(2):
         assert outcomes(run_launch(lake, site, launch())) == OUTCOMES
     assert outcomes(site.audits.read()) == OUTCOMES
     assert site.copies.read(f"{TARGET}/whole").count() == 3
+    assert tuples(site.audits.read().agg(F.sum("files_kept"), F.sum("files_copied"))) == [(3, 0)]
+
+
+def test_a_catalog_table_reads_its_copy_after_the_cutover(spark, lake, site, tmp_path):
+    full_run = launch()
+    moves = launch_cutover(lake, full_run, run_launch(lake, site, full_run), site.copies)
+    spark.sql(f"CREATE DATABASE {DATABASE} LOCATION '{tmp_path}/catalog'")
+    try:
+        spark.sql(f"CREATE TABLE {DATABASE}.tbl_whole (record_id BIGINT) USING parquet LOCATION '{tmp_path}/old'")
+        apply_cutover(moves.where(F.col("object_name").endswith("tbl_whole")), dry_run=False)
+        assert tuples(spark.table(f"{DATABASE}.tbl_whole")) == [(None,), (1,), (1,)]
+    finally:
+        spark.sql(f"DROP DATABASE {DATABASE} CASCADE")
+
+
+def test_a_table_that_cannot_be_written_is_audited_and_the_rest_are_copied(lake, site):
+    blocked = Path(site.copies.path(f"{TARGET}/damaged").removeprefix("file:"))
+    blocked.parent.mkdir(parents=True)
+    blocked.write_text("a file where the folder should be, made up for the test")
+    report = run_launch(lake, site, launch())
+    assert outcomes(report) == [("tbl_damaged", "copy_error", "uncloned", None, None), *OUTCOMES[1:]]
+    assert blocked.name in site.audits.read_audit("uncloned").where("outcome = 'copy_error'").first().error_reason
+
+
+def test_a_table_that_cannot_be_read_is_singled_out(spark, tmp_path):
+    locations = {name: f"{SOURCE}/{name}" for name in ("a", "b")}
+    for name, location in locations.items():
+        write_file(tmp_path / f"rows/{name}.parquet", "lake_rows", [{"table_location": location}])
+    # The damage is made up for the test. It leaves the footer readable.
+    with open(tmp_path / "rows/a.parquet", "r+b") as file:
+        file.write(b"PAR1" + b"\xff" * 40)
+    worklist = frame(spark, "catalog_tables", *(table(*entry) for entry in locations.items()))
+    log = frame(spark, "file_log", *({"table_location": location} for location in locations.values()))
+    listing = frame(spark, "storage_listing", *({"object_path": f"{location}/f"} for location in locations.values()))
+    tables = check_tables(worklist.withColumn("db_location", F.lit(SOURCE)), log, "new")
+
+    report = copy_fleet(tables, spark.read.parquet(f"{tmp_path}/rows"), listing, FolderStore(spark, tmp_path / "out"))
+    assert outcomes(report) == [("a", "copy_error", "uncloned", None, None), ("b", "copied", "cloned", 1, 1)]
+
+
+def test_a_refresh_moves_only_changed_files_and_needs_the_container(spark, site, tmp_path):
+    elsewhere = "abfss://raw@two.example.net/t"
+    files = {
+        f"{SOURCE}/t": {"same": (5, 1), "resized": (5, 2), "new": (5, 3)},
+        f"{TARGET}/t": {"same": (5, 10), "resized": (4, 20), "gone": (5, 40)},
+    }
+    entries = [(location, name, *file) for location, own in files.items() for name, file in own.items()]
+    changed = {
+        "catalog_tables": [table("tbl_here", f"{SOURCE}/t"), table("tbl_elsewhere", elsewhere)],
+        "file_log": [{"table_location": location} for location in (f"{SOURCE}/t", elsewhere)],
+        "storage_listing": [{"object_path": f"{place}/{name}", "size_bytes": size} for place, name, size, _ in entries],
+        "lake_rows": [dict(table_location=place, file_path=name, record_id=key) for place, name, _, key in entries],
+    }
+    lake = write_lake(spark, tmp_path / "lake", **small_tables() | changed)
+    for moved in (1, 2, 1), (3, 0, 0):
+        report = run_launch(lake, site, launch(), refresh=True)
+        figures = tuples(report, "outcome", "status", "files_kept", "files_copied", "files_removed")
+        assert figures == [("no_container", "uncloned", None, None, None), ("refreshed", "cloned", *moved)]
+        assert tuples(site.copies.read(f"{TARGET}/t"), "record_id") == [(2,), (3,), (10,)]
+    assert report.where("seconds > 0").count() == 1
+
+
+@pytest.mark.parametrize("lake_dir", ["sample_dir", "awkward_dir"])
+def test_the_refresh_job_returns_what_its_sql_states(spark, request, lake_dir):
+    folder = request.getfixturevalue(lake_dir)
+    assert_matches_sql(migration_refresh(spark, folder).drop("seconds"), folder, REFRESHED_FILES_SQL)
+
+
+def test_a_part_that_a_stop_left_incomplete_is_written_again_at_the_target_location(spark, tmp_path):
+    rows = spark.range(4, numPartitions=2).selectExpr("'src' AS table_location", "'f' AS part", "id")
+    targets = spark.sql(f"SELECT 'src' AS table_location, 'file:{tmp_path}/t' AS target_location")
+    parts = scan_parts(rows, F.lit(1).alias("version"))
+    CopyStore().sync(targets, parts, rows)
+    one_half, _ = tmp_path.glob("t/*.parquet")
+    one_half.unlink()
+    assert tuples(CopyStore().sync(targets, parts, rows), "files_kept", "files_copied", "target_count") == [(0, 1, 4)]
+    assert tuples(spark.read.parquet(f"{tmp_path}/t")) == tuples(rows, "id")
 
 
 def test_a_rerun_takes_only_the_audited_failures_of_its_run_date(spark, lake, site, tmp_path):
@@ -140,8 +233,8 @@ def test_the_script_has_tables_before_databases_and_lists_the_unmappable_apart(s
     assert tuples(spark.read.parquet(f"{tmp_path}/cutover/without_location")) == [("empty_database", EMPTY_DATABASE)]
 
 
-@pytest.mark.parametrize(("file_of_row", "files_written"), [("id DIV 10", 8), ("id % 8", 1)], ids=["runs", "scattered"])
-def test_rows_are_shuffled_only_if_their_files_are_scattered(spark, tmp_path, file_of_row, files_written):
+@pytest.mark.parametrize(("file_of_row", "shuffles"), [("id DIV 10", 0), ("id % 8", 1)], ids=["runs", "scattered"])
+def test_rows_are_shuffled_only_if_their_files_are_scattered(spark, tmp_path, file_of_row, shuffles):
     location = f"{SOURCE}/t"
     rows = spark.range(80, numPartitions=8).select(
         F.lit(location).alias("table_location"), F.expr(file_of_row).cast("string").alias("file_path"), "id"
@@ -149,7 +242,8 @@ def test_rows_are_shuffled_only_if_their_files_are_scattered(spark, tmp_path, fi
     listing = frame(spark, "storage_listing", *({"object_path": f"{location}/{file}"} for file in range(8)))
     worklist = frame(spark, "catalog_tables", table("tbl_t", location)).withColumn("db_location", F.lit(SOURCE))
     tables = check_tables(worklist, frame(spark, "file_log", {"table_location": location}), "new")
-    store = CopyStore(spark, str(tmp_path))
+    store = FolderStore(spark, str(tmp_path))
 
-    assert tuples(copy_fleet(tables, rows, listing, store), "source_count", "target_count") == [(80, 80)]
-    assert len(store.read(f"{TARGET}/t").inputFiles()) == files_written
+    with mock.patch.object(copy_store, "rebalance_by", wraps=copy_store.rebalance_by) as gather:
+        assert tuples(copy_fleet(tables, rows, listing, store), "source_count", "target_count") == [(80, 80)]
+    assert (gather.call_count, len(store.read(f"{TARGET}/t").inputFiles())) == (shuffles, 8)

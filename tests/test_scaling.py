@@ -7,13 +7,15 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from lakeferry.operators.fleet_copy import source_files
 from lakeferry.operators.graphs import connected_groups, distances_to
 from lakeferry.operators.skew import WEIGHT, cluster_by, lookup_join, rebalance_by, salted_join
 from lakeferry.operators.timelines import running, with_position
-from lakeferry.queries import audit, files, reconcile
+from lakeferry.operators.upserts import latest_per_key
+from lakeferry.queries import audit, files, reconcile, scope
 from lakeferry.session import has_small_inputs
+from lakeferry.sources.lake import Lake
 from lakeferry.sources.literals import local_rows
-from lakeferry.sources.versioned import latest_per_key
 from tests.support import bag, plan_of, settings, tuples
 
 ROWS = 9000
@@ -62,6 +64,13 @@ def test_a_hot_key_is_spread_over_many_tasks(spark, like_a_large_lake, hot_value
         assert largest_task_share(rebalance_by(rows, ["key"])) < 0.12
 
 
+def test_every_hot_key_is_split_however_many_there_are(spark, like_a_large_lake):
+    rows = spark.range(30_000, numPartitions=4).selectExpr("id % 300 AS key", "id AS value")
+    with settings(spark, MANY_TASKS | {"spark.sql.shuffle.partitions": "200"}):
+        placed = cluster_by(rows, ["key"]).select("key", F.spark_partition_id().alias("task")).toPandas()
+    assert placed.groupby("key")["task"].nunique().min() > 1
+
+
 def test_a_small_summary_can_tell_the_hot_keys_of_large_rows(spark, like_a_large_lake):
     weights = spark.range(3).select(F.col("id").alias("key"), F.lit(ROWS // 3).alias(WEIGHT))
     with settings(spark, MANY_TASKS | {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
@@ -129,3 +138,15 @@ def test_wide_columns_are_not_read_where_they_are_not_needed(spark, sample_dir,
 
 def test_the_status_filter_reaches_the_scan(spark, sample_dir):
     assert "EqualTo(status,uncloned)" in plan_of(audit.failure_classify(spark, sample_dir))
+
+
+def test_sectors_and_containers_are_combined_without_a_shuffle_on_the_type_of_data(spark, sample_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(scope.candidate_databases(spark, sample_dir))
+    assert not re.search(r"hashpartitioning\(type_of_data#\d+, \d+\)|data_asset_config", plan)
+
+
+def test_only_the_files_of_the_worklist_are_counted(spark, sample_dir):
+    lake = Lake(spark, sample_dir)
+    counted = source_files(lake.tables.limit(1), lake.rows.withColumnRenamed("file_path", "part"), lake.listing)
+    assert re.search(r"(?s)partial_count.*BroadcastHashJoin[^\n]*LeftSemi.*lake_rows", plan_of(counted))

@@ -131,6 +131,16 @@ def test_a_late_entry_unites_two_bursts(spark, tmp_path):
     assert tuples(bursts, *columns) == [(0, 60, 3, 15), (91, 91, 1, 5)]
 
 
+def test_a_batch_does_not_read_the_slots_of_distant_bursts(spark, tmp_path):
+    feed, job = Feed(spark, tmp_path, "file_log"), WriteBursts(spark, f"{tmp_path}/job")
+    for version, day in enumerate([0, 100]):
+        job.catch_up(feed.deliver({"commit_version": version, "committed_at": at(days=day)}))
+    oldest = min(tmp_path.glob("job/slots/data/*/*/*.parquet"), key=lambda file: file.parent.name)
+    oldest.write_text("made unreadable for the test")
+    bursts = job.catch_up(feed.deliver({"commit_version": 2, "committed_at": at(days=100, minutes=1)}))
+    assert tuples(bursts, "commits") == [(1,), (2,)]
+
+
 def test_a_file_and_its_copy_may_arrive_in_either_order(spark, tmp_path):
     def entries(*files):
         return [{"table_location": SOURCE, "file_path": file} for file in files]

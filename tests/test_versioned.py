@@ -4,10 +4,13 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from lakeferry.operators.upserts import KeyedTable, PartitionedTable, replacing
 from lakeferry.sources import versioned
+from lakeferry.sources.batches import BatchTable
 from lakeferry.sources.literals import local_rows
-from lakeferry.sources.versioned import MergeTable, VersionedTable, WriteConflict, latest_per_key, retry_conflicts
-from tests.support import file_contents, tuples
+from lakeferry.sources.storage import literal_path
+from lakeferry.sources.versioned import VersionedTable, WriteConflict, retry_conflicts
+from tests.support import settings, tuples
 
 
 @pytest.fixture
@@ -38,7 +41,7 @@ def test_a_reader_keeps_its_state_while_the_table_is_replaced(spark, table):
     table.replace(spark.range(1))
     assert tuples(reader) == [("a", 1)]
     assert tuples(table.read()) == [(0,)]
-    assert len(table.unused_parts()) == 1
+    assert len(table.unused_folders()) == 1
 
 
 def test_the_second_of_two_writers_gets_a_conflict(spark, table):
@@ -63,52 +66,40 @@ def test_conflicts_are_retried_twenty_times(monkeypatch):
     assert len(calls) == 1 + 20
 
 
-def test_partition_texts_come_back_exactly(spark, table):
+def test_partition_texts_come_back_exactly_also_to_a_plain_reader(spark, table):
     keys = ["007", "7", "1e3", "nw", "NW", "a/b=c", "50%", "%41", " ", "", None, "null", "öst", "*", "a\nb"]
     keys += [versioned.NULL_FOLDER, versioned.TEXT_MARKER]
     rows = pairs(spark, *((key, number) for number, key in enumerate(keys)))
     table.replace(rows, ["key"])
     assert tuples(table.read()) == tuples(rows)
+    assert tuples(spark.read.parquet(literal_path(table.path(table.current().name))), "key", "value") == tuples(rows)
 
 
 def test_replacing_partitions_leaves_the_files_of_the_others(spark, table):
-    table.replace(pairs(spark, ("a*", 1), ("ab", 2), ("", 3), (None, 4)), ["key"])
-    before = file_contents(table.folder)
-    table.replace_partitions(pairs(spark, ("ab", 20), ("", 30), ("c", 50)), ["key"])
-    assert tuples(table.read()) == [(None, 4), ("", 30), ("a*", 1), ("ab", 20), ("c", 50)]
-    assert before.items() <= file_contents(table.folder).items()
-
-
-def test_a_named_batch_is_appended_once(spark, table):
-    for batch in ("first", "second", "first"):
-        table.append(pairs(spark, (batch, 1)), batch=batch)
-    assert tuples(table.read(), "key") == [("first",), ("second",)]
-
-
-def test_rows_of_another_schema_are_not_appended(spark, table):
-    table.append(pairs(spark, ("a", 1)))
-    with pytest.raises(ValueError, match="holds struct<key:string,value:int>"):
-        table.append(spark.range(1))
-
-
-def test_merges_give_the_same_rows_before_and_after_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_PARTS", 2)
-    table = MergeTable(spark, str(tmp_path), latest_per_key(["key"], "value"))
-    table.merge(pairs(spark, ("a", 2), ("b", None)))
-    table.merge(pairs(spark, ("a", 1), ("b", 1), ("b", 1)))
-    assert tuples(table.read()) == [("a", 2), ("b", 1)]
-    table.merge(pairs(spark, ("a", 2)))
-    assert len(table.stored.current().parts) == 1
-    assert tuples(table.read()) == [("a", 2), ("b", 1)]
-
-
-def test_small_batches_do_not_rewrite_a_large_table(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_PARTS", 2)
-    table = MergeTable(spark, str(tmp_path), latest_per_key(["key"], "value"))
-    table.merge(pairs(spark, *((str(key), 1) for key in range(5000))))
-    bulk_files = set(table.read().inputFiles())
-    table.merge(pairs(spark, ("0", 0), ("1", 3)))
-    table.merge(pairs(spark, ("1", 2)))
-    assert len(table.stored.current().parts) == 2
-    assert bulk_files < set(table.read().inputFiles())
-    assert tuples(table.read().groupBy("value").count()) == [(1, 4999), (3, 1)]
+    partitioned = PartitionedTable(spark, table.folder, "key")
+    partitioned.update(pairs(spark, ("a* +%41", 1), ("ab", 2), ("", 3), ("007", 4)))
+    before = set(partitioned.read().inputFiles())
+    partitioned.update(pairs(spark, ("ab", 20), ("", 30)))
+    partitioned.update(pairs(spark, ("c", 50)))
+    assert tuples(partitioned.read()) == [("", 30), ("007", 4), ("a* +%41", 1), ("ab", 20), ("c", 50)]
+    assert len(before & set(partitioned.read().inputFiles())) == 2
+
+
+def test_a_named_batch_is_appended_once_however_many_came_between(spark, table):
+    names = ["first", "a/b: c", *map(str, range(5))]
+    for batch in [*names, *names[:2]]:
+        BatchTable(spark, table.folder).append(pairs(spark, (batch, 1)), batch)
+    assert tuples(BatchTable(spark, table.folder).read()) == sorted((name, 1) for name in names)
+
+
+def test_a_small_batch_reads_and_rewrites_only_its_own_bucket(spark, table):
+    with settings(spark, {"spark.sql.shuffle.partitions": "6"}):
+        state = KeyedTable(spark, table.folder, ["key"])
+    state.upsert(pairs(spark, *((str(key), 1) for key in range(500))), replacing("key"))
+    before = set(state.read().inputFiles())
+
+    state = KeyedTable(spark, table.folder, ["key"])
+    batch = state.upsert(pairs(spark, ("7", 3)), replacing("key"))
+    assert len(state.read(batch).inputFiles()) == len(before - set(state.read().inputFiles())) == 1
+    assert len(before) == 6
+    assert tuples(state.read().groupBy("value").count()) == [(1, 499), (3, 1)]
