@@ -18,8 +18,8 @@ from tokenizers import Tokenizer
 
 from lakeferry.llm.arrays import Words, offsets_of, ranges
 
-# An encoder remembers words until they hold this many tokens, which takes about 150 MB.
-MAX_REMEMBERED_TOKENS = 4_000_000
+# An encoder remembers words until they hold this many tokens, which takes about 90 MB.
+MAX_REMEMBERED_TOKENS = 2_400_000
 
 # Words at the start, after every kind of white space, and next to digits and punctuation.
 PROBE = " It's  Two\twords,\n\n12 3 .\r\n! CAFÉ?!\x0bx'\x0c'll "
