@@ -121,6 +121,7 @@ def describe_tables(listed: DataFrame, workers: int = WORKERS) -> DataFrame:
         "table_format": F.lower(line("Provider")),
         "table_location": line("Location"),
         "partition_columns": F.transform(quoted_names, lambda name: F.replace(name, F.lit("``"), F.lit("`"))),
+        "detail_error": F.lit(None),
     }
     listed = listed.to(StructType.fromDDL(LISTING_SCHEMA))
     is_described = ((line("Location") != "") & (line("Type") != "VIEW")).eqNullSafe(True)
