@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.operators.skew import Lookup
+from lakeferry.operators.skew import Lookup, with_group_aggregates
 
 ROW_KEY = "row_key"
 CONTENT_COLUMNS = ("text", "lang", "source")
 
+# A group of copies is spread over several tasks once it has this many rows and more than its share of all.
+MIN_SLICE_ROWS = 200
+
 
 def whole_text(name: str = "text") -> Column:
     """A column as ``text``: null counts as empty, and bytes that are not UTF-8 as the replacement character."""
@@ -35,6 +38,11 @@ def uniform(*columns: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)
 
 
+def with_aggregates(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """Add the ``aggregates`` of each row's group, without putting a large group in one task."""
+    return with_group_aggregates(rows, [key], *aggregates, min_slice_rows=MIN_SLICE_ROWS)
+
+
 def label_counts(rows: DataFrame, max_labels: int) -> dict:
     """The rows per non-null ``label``, in the order of the labels."""
     found = rows.where(F.col("label").isNotNull()).groupBy("label").count().orderBy("label").take(max_labels + 1)

@@ -2,8 +2,9 @@
 
 1. Documents with the same shingles are merged into one node, so copies cost nothing further.
 2. Nodes with too many MinHash values that no other node has are set aside. That takes care of common passages.
-3. Nodes that agree in a band of values meet in tiles of bounded size, where their pairs are pruned.
-4. Only the nodes of surviving pairs are read again, and those pairs are verified on their whole shingle sets.
+3. Crowds of very close nodes are proved to be linked throughout, so their pairs are counted instead of compared.
+4. Other nodes that agree in a band of values meet in tiles of bounded size, where their pairs are pruned.
+5. The shingle sets of the surviving pairs are sent to their tiles, and those pairs are verified.
 
 Pairs exist only as bits within a tile. A tile hands on each node's number of links and one link of a spanning tree.
 """
@@ -13,11 +14,11 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeferry.llm.arrays import as_binary, flat_bytes
-from lakeferry.llm.documents import ROW_KEY, by_id, row_key, whole_text
+from lakeferry.llm.arrays import as_binary, flat_bytes, offsets_of
+from lakeferry.llm.documents import ROW_KEY, by_id, row_key, whole_text, with_aggregates
 from lakeferry.llm.minhash import (
     SIGNATURE_VALUES,
     VALUE_BYTES,
@@ -31,21 +32,24 @@ from lakeferry.llm.minhash import (
 )
 from lakeferry.llm.tasks import map_texts
 from lakeferry.operators.graphs import connected_groups
-from lakeferry.operators.skew import lookup_join, with_group_aggregates
+from lakeferry.operators.skew import lookup_join
 from lakeferry.workspace import materialize
 
 # A tile compares two blocks of nodes. A block is cut to hold about this many nodes and shingles at most.
 BLOCK_NODES = 400
 BLOCK_SHINGLES = 500_000
 
+# The centre of a crowd has the shingles that most of this many members have. Any centre gives the same result.
+CENTRE_VOTERS = 15
+
 
 def find_near_copies(
     docs: DataFrame, similarity: Similarity = Similarity(), *, block_nodes: int = BLOCK_NODES
 ) -> DataFrame:
-    """One row per document: ``doc_id``, ``class_id``, ``class_size``, ``n_links``, ``best_similarity`` and ``kept``.
+    """One row per document: ``doc_id``, ``class_id``, ``class_size``, ``n_links`` and ``kept``.
 
-    ``n_links`` counts the other rows that are similar enough, and ``best_similarity`` is the highest among them or
-    null. A class is what links connect. Its smallest id, null last, is ``class_id`` and marks the row that is kept.
+    ``n_links`` counts the other rows that are similar enough. A class is what links connect. Its smallest id, null
+    last, is ``class_id`` and marks the row that is kept.
 
     Words are split at white space and compared in lower case. A text of fewer words than a shingle is one shingle,
     so it is linked only to the same words; null and empty texts are linked to each other. Repeats of a row are one
@@ -57,9 +61,11 @@ def find_near_copies(
     )
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
     hopeful = materialize(_without_loners(nodes, similarity))
-    survivors = materialize(_prune(_tiles(hopeful, similarity, block_nodes), similarity))
-    links = materialize(_verify(docs, hopeful, survivors, similarity))
-    return _classes(sketches, hopeful, links)
+    sets = _shingle_sets(docs, hopeful, similarity)
+    hopeful = materialize(hopeful.join(_leaders(hopeful, similarity), "node").join(sets, "node"))
+    cliques = materialize(_cliques(hopeful, similarity, block_nodes))
+    survivors = _prune(_tiles(hopeful.join(cliques, "node", "left"), block_nodes), similarity)
+    return _classes(sketches, hopeful, materialize(_verify(survivors, hopeful, similarity)).unionByName(cliques))
 
 
 def _sketch(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -87,29 +93,71 @@ def _without_loners(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     return lookup_join(nodes, nodes.select("node").join(loners, "node", "left_anti"), ["node"])
 
 
-def _tiles(nodes: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
+def _shingle_sets(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    def shingle(batch: pa.RecordBatch) -> list:
+        shingles, offsets = shingle_sets(batch["text"], similarity.shingle_words)
+        return [pa.ListArray.from_arrays(offsets, shingles.view(np.int64))]
+
+    texts = lookup_join(docs.select(row_key(docs), whole_text()), nodes.select(ROW_KEY, "node"), [ROW_KEY])
+    return map_texts(texts.drop(ROW_KEY), shingle, "shingles array<long>").dropDuplicates(["node"])
+
+
+def _leaders(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each node's bucket in every band. A bucket goes by its smallest node, its leader."""
+    buckets = with_aggregates(_bands(nodes, similarity.band_values()), "bucket", F.min("node").alias("leader"))
+    by_band = F.sort_array(F.collect_list(F.struct("band", "leader")))
+    return buckets.groupBy("node").agg(by_band["leader"].alias("leaders"))
+
+
+def _cliques(nodes: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
+    """The nodes that are sure to be linked to all others with the same ``root``, and how many ``links`` that makes.
+
+    A crowd is more than a block of nodes with the same smallest leader. Jaccard distance is a metric, so those
+    within half the allowed distance of the crowd's centre are within that distance of each other.
+    """
+    nodes = nodes.select("node", "copies", "shingles", F.array_min("leaders").alias("crowd"))
+    members = lookup_join(nodes, nodes.groupBy("crowd").count().where(F.col("count") > block_nodes), ["crowd"])
+    turn = F.row_number().over(Window.partitionBy("crowd").orderBy(F.xxhash64("node")))
+    voters = members.withColumn("turn", turn).where(F.col("turn") <= CENTRE_VOTERS)
+    votes = voters.select("crowd", F.explode("shingles").alias("shingle")).groupBy("crowd", "shingle").count()
+    elected = votes.where(2 * F.col("count") > CENTRE_VOTERS)
+    members = lookup_join(members, elected.groupBy("crowd").agg(F.collect_list("shingle").alias("centre")), ["crowd"])
+
+    shared = F.size(F.array_intersect("shingles", "centre")).cast("long")
+    either = F.size("shingles") + F.size("centre") - shared
+    twice_as_far = either - 2 * (either - shared)
+    close = materialize(members.where(similarity.is_reached(twice_as_far, either)).select("node", "copies", "crowd"))
+    sized = with_aggregates(close, "crowd", F.min("node").alias("root"), F.sum("copies").alias("rows"))
+    return sized.select("node", (F.col("rows") - F.col("copies")).alias("links"), "root")
+
+
+def _tiles(nodes: DataFrame, block_nodes: int) -> DataFrame:
     """Send each node to the ``tile``s in which it may find a partner.
 
-    A bucket goes by its smallest node, its leader. Near copies have the same leader in most bands, so they meet
-    once per leader instead of once per band. The followers of a leader are cut into blocks, and a tile is two blocks.
+    Near copies have the same leader in most bands, so they meet once per leader instead of once per band. The followers
+    of a leader are cut into blocks, and a tile is two blocks. Those of the largest clique get blocks of their own,
+    which need to meet only the others.
     """
-    buckets = with_group_aggregates(_bands(nodes, similarity.band_values()), ["bucket"], F.min("node").alias("leader"))
-    by_band = F.sort_array(F.collect_list(F.struct("band", "leader")))["leader"].alias("leaders")
-    leaders = buckets.groupBy("node").agg(by_band)
-    led = materialize(nodes.select("node", "n_shingles", "signature").join(leaders, "node"))
-    by_volume = F.least(F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*"))
-    followers = with_group_aggregates(
-        led.withColumn("leader", F.explode(F.array_distinct("leaders"))),
-        ["leader"],
-        F.count("*").alias("followers"),
-        F.ceil(F.greatest(F.count("*") / block_nodes, by_volume)).alias("blocks"),
-    )
+
+    def blocks(is_member: Column) -> Column:
+        members = F.count_if(is_member)
+        by_volume = F.least(F.sum(F.when(is_member, F.col("n_shingles"))) / BLOCK_SHINGLES, members)
+        return F.ceil(F.greatest(members / block_nodes, by_volume))
+
+    leader = F.explode(F.array_distinct("leaders")).alias("leader")
+    followers = materialize(nodes.select("node", "root", "n_shingles", "leaders", "signature")).select("*", leader)
+    cliques = followers.dropna(subset="root").groupBy("leader").agg(F.mode("root").alias("largest"))
+    followers, is_inner = lookup_join(followers, cliques, ["leader"], "left"), F.expr("(root = largest) IS TRUE")
+    sizes = F.count("*").alias("followers"), blocks(~is_inner).alias("outer"), blocks(is_inner).alias("inner")
+
+    outer, inner, draw = F.col("outer"), F.col("inner"), F.xxhash64("node")
     tile = F.struct("leader", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     return (
-        followers.where(F.col("followers") > 1)
-        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(tile.alias("tile"), "node", "block", "leaders", "signature")
+        with_aggregates(followers, "leader", *sizes)
+        .where((F.col("followers") > 1) & (outer > 0))
+        .withColumn("block", F.when(is_inner, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)))
+        .select(tile.alias("tile"), "node", F.coalesce("root", "node").alias("root"), "block", "leaders", "signature")
     )
 
 
@@ -131,26 +179,23 @@ def _prune(tiles: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _own_pairs(tile: pa.Table) -> np.ndarray:
-    """A pair belongs to one tile: that of its two blocks, under the leader of the first band in which it agrees."""
+    """A pair outside a clique has one tile: that of its blocks, under the leader of the first band it agrees in."""
     leader, low, high = tile["tile"][0].as_py().values()
     leaders = tile["leaders"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
-    blocks = tile["block"].to_numpy()
-    pairs = np.argwhere(np.triu((low == high) | (blocks[:, None] != blocks), 1))
+    blocks, roots = tile["block"].to_numpy(), tile["root"].to_numpy()
+    pairs = np.argwhere(np.triu((low == high) | (blocks[:, None] != blocks)) & (roots[:, None] != roots))
     one, other = pairs.T
     first_band = (leaders[:, None] == leaders).argmax(axis=2)[one, other]
     return pairs[(leaders[one, first_band] == leader) & (leaders[other, first_band] == leader)]
 
 
-def _verify(docs: DataFrame, nodes: DataFrame, survivors: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per tile and linked node: the rows it is linked to, its best similarity, and the ``root`` of its tree there."""
-
-    def shingle(batch: pa.RecordBatch) -> list:
-        return [as_binary(*shingle_sets(batch["text"], similarity.shingle_words))]
+def _verify(survivors: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per tile and linked node: the number of rows that it is linked to, and the ``root`` of its tree there."""
 
     def verify(tile: pa.Table) -> pa.Table:
         tile = tile.take(np.argsort(tile["node"].to_numpy()))
-        data, byte_offsets = flat_bytes(tile["shingles"].combine_chunks())
-        shingles, offsets = data.view(np.uint64), byte_offsets // 8
+        sets = tile["shingles"].combine_chunks()
+        shingles, offsets = sets.flatten().to_numpy(), offsets_of(sets.value_lengths().to_numpy())
         shared = overlaps(shingles, offsets)
         either = np.add.outer(np.diff(offsets), np.diff(offsets)) - shared
         candidates = np.unpackbits(_binary_as_rows(tile["partners"], np.uint8), axis=1, count=len(tile)).astype(bool)
@@ -158,22 +203,18 @@ def _verify(docs: DataFrame, nodes: DataFrame, survivors: DataFrame, similarity:
         found = {
             "node": tile["node"],
             "links": linked @ tile["copies"].to_numpy(),
-            "similarity": (linked * shared / either).max(axis=1),
             "root": tile["node"].take(smallest_connected(linked)),
         }
         return pa.table(found).filter(linked.any(axis=1))
 
-    needed = nodes.select(ROW_KEY, "node", "copies").join(survivors, "node", "left_semi")
-    texts = lookup_join(docs.select(row_key(docs), whole_text()), needed, [ROW_KEY]).drop(ROW_KEY)
-    sets = map_texts(texts, shingle, "shingles binary").dropDuplicates(["node"])
-    columns = "node long, links long, similarity double, root long"
-    return survivors.join(sets, "node").groupBy("tile").applyInArrow(verify, columns)
+    tiles = survivors.join(nodes.select("node", "copies", "shingles"), "node").groupBy("tile")
+    return tiles.applyInArrow(verify, "node long, links long, root long")
 
 
 def _classes(sketches: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
     linked = (
         links.groupBy("node")
-        .agg(F.sum("links").alias("links"), F.max("similarity").alias("similarity"))
+        .agg(F.sum("links").alias("links"))
         .join(connected_groups(links.select("node", "root")), "node")
         .join(nodes.select("node", "digest", "copies"), "node")
     )
@@ -182,12 +223,11 @@ def _classes(sketches: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFra
     rows = materialize(rows.withColumn("class", F.coalesce(F.col("group").cast("string"), F.hex("digest"))))
     first = F.min(by_id())[ROW_KEY].alias("first")
     copies = F.coalesce("copies", "class_size")
-    return with_group_aggregates(rows, ["class"], first, F.sum("n_rows").alias("class_size")).select(
+    return with_aggregates(rows, "class", first, F.sum("n_rows").alias("class_size")).select(
         f"{ROW_KEY}.doc_id",
         F.col("first.doc_id").alias("class_id"),
         "class_size",
         (copies - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-        F.when(copies > 1, 1.0).otherwise(F.col("similarity")).alias("best_similarity"),
         (F.col(ROW_KEY) == F.col("first")).alias("kept"),
         "n_rows",
         ROW_KEY,
