@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from lakeferry.functions.locations import child_path, parent_folder, set_aside_path
 from lakeferry.functions.values import ColumnOrName, total
+from lakeferry.operators.skew import salted_join
 from lakeferry.session import shuffle_partitions
 from lakeferry.sources import transfer
 from lakeferry.sources.literals import no_rows
@@ -122,13 +123,16 @@ def copy_incrementally(files: DataFrame, target_folder: str) -> IncrementalCopy:
     """Make ``target_folder`` hold exactly ``files``, the ``list_files`` of a table, by moving only what changed.
 
     A file is kept if the list that the last copy saved has it with the same size and time, and the target still has it.
-    Files that the source no longer has are set aside next to the folder. So the target is an ordinary table, though
-    readers may see old and new files together during an update. After a stop, running again finishes the work.
+    Other files in the table's old or new partition folders are set aside next to the target. So that is an ordinary
+    table, though readers may see old and new files together during an update. After a stop, running again finishes it.
     """
     spark, target_folder = files.sparkSession, str(target_folder)
     saved = saved_file_list(spark, target_folder)
     known = saved.read() if saved.current().exists else no_rows(spark, files.schema)
     present = list_files(spark, target_folder) if saved.storage.exists(target_folder) else no_rows(spark, files.schema)
+    # Any other folder in the target may hold the copy of a table that lies inside this one's folder.
+    own_folders = files.select(_partition_folder()).union(known.select(_partition_folder())).distinct()
+    present = salted_join(present.select("*", _partition_folder()), own_folders, ["partition_folder"], "left_semi")
     change = (
         F.when(F.isnull("object_path"), "removed")
         .when(F.col("is_known") & (F.col("size_bytes") == F.col("present_bytes")), "kept")
@@ -174,8 +178,8 @@ def _partition_changes(plan: DataFrame) -> DataFrame:
         .when(F.bool_and(F.col("change") == "kept"), "unchanged")
         .otherwise("rewritten")
     )
-    return plan.groupBy(_partition_folder().alias("partition_folder")).agg(change.alias("change"))
+    return plan.groupBy(_partition_folder()).agg(change.alias("change"))
 
 
 def _partition_folder() -> Column:
-    return F.coalesce(parent_folder("file_path"), F.lit(""))
+    return F.coalesce(parent_folder("file_path"), F.lit("")).alias("partition_folder")

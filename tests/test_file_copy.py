@@ -129,8 +129,11 @@ def test_an_update_moves_only_what_changed_and_leaves_an_ordinary_table(spark, t
     assert bag(spark.read.parquet(target)) == bag(spark.read.parquet(location))
 
 
-def test_an_update_restores_a_file_that_the_copy_has_lost(spark, source, tmp_path):
-    copy_incrementally(list_files(spark, str(source)), tmp_path / "target")
-    (tmp_path / "target/a.gz").unlink()
-    assert copy_incrementally(list_files(spark, str(source)), tmp_path / "target").files_copied == 1
-    assert FILES.items() <= file_contents(tmp_path / "target").items()
+def test_an_update_restores_a_lost_file_and_sets_a_foreign_one_aside_but_spares_a_nested_copy(spark, source, tmp_path):
+    target = tmp_path / "target"
+    copy_incrementally(list_files(spark, str(source)), target)
+    (target / "a.gz").rename(target / "foreign")
+    shutil.copytree(source, target / "nested")
+    update = copy_incrementally(list_files(spark, str(source)), target)
+    assert (update.files_copied, update.files_removed, (target / "foreign").exists()) == (1, 1, False)
+    assert FILES.items() <= file_contents(target).items() and file_contents(target / "nested") == FILES
