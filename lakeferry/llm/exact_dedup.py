@@ -13,8 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.llm.documents import ROW_KEY, by_id, row_key
-from lakeferry.operators.skew import lookup_join, with_group_aggregates
+from lakeferry.llm.documents import ROW_KEY, by_id, row_key, with_aggregates
+from lakeferry.operators.skew import lookup_join
 from lakeferry.workspace import materialize
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -44,7 +44,7 @@ def find_exact_copies(docs: DataFrame, *, fingerprint_bits: int = 64) -> DataFra
     recipes = materialize(_recipes(lookup_join(chunks, _collisions(chunks), ["fingerprint", "chunk"], "left")))
 
     keeper = F.min(by_id(-F.col("n_chars")))[ROW_KEY].alias("keeper")
-    return with_group_aggregates(recipes, ["recipe"], keeper, F.sum("n_rows").alias("group_size")).select(
+    return with_aggregates(recipes, "recipe", keeper, F.sum("n_rows").alias("group_size")).select(
         f"{ROW_KEY}.doc_id",
         F.col("keeper.doc_id").alias("keep_id"),
         "group_size",
