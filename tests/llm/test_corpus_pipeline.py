@@ -34,11 +34,11 @@ def test_a_filter_drops_what_it_should_and_leaves_the_other_rows_as_they_are(spa
 
 def test_mixing_thins_out_the_hot_source(spark):
     texts = [prose(seed, 5) for seed in range(1000)]
-    docs = documents(spark, numbered(texts[:900], source="hot") + numbered(texts[900:], 900, source=None))
+    docs = documents(spark, numbered(texts[:800], source="hot") + numbered(texts[800:], 800, source=None))
     kept = corpus_pipeline.mix_sources(spark, docs, "").toArrow()
     sources = Counter(kept["source"].to_pylist())
     assert bag(kept) <= bag(docs)
-    assert sources["hot"] / sources[None] == pytest.approx(9**0.7, rel=0.15)
+    assert sources["hot"] / sources[None] == pytest.approx(4**0.7, rel=0.15)
 
 
 @pytest.mark.parametrize("records", [RECORDS, []], ids=["odd rows", "no rows"])
