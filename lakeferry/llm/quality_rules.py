@@ -25,13 +25,17 @@ from lakeferry.workspace import materialize
 IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
+# The model learns a text by heart if its copies are a good part of a language. With a low first quantile such copies
+# widen the band, and are left to deduplication instead of being rejected all together.
+BAND_QUANTILES = [0.05, 0.5, 0.75]
+
 
 @dataclass(frozen=True)
 class QualityRules:
     """The limits that a document must keep.
 
-    A language's band reaches from its median ``spreads`` times as far as to the quartile on that side, on a
-    logarithmic scale. It always includes ``lowest_ratio`` to ``highest_ratio`` times the median, in bits per word,
+    A language's band reaches from its median ``spreads`` times as far as to the ``BAND_QUANTILES`` on either side, on
+    a logarithmic scale. It always includes ``lowest_ratio`` to ``highest_ratio`` times the median, in bits per word,
     so a corpus of nothing but good texts loses none of them.
     """
 
@@ -86,9 +90,9 @@ def _score(rows: DataFrame, model: NgramModel) -> DataFrame:
 
 
 def _bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
-    # Rounded logarithms take few distinct values, so exact quartiles need only a short histogram per language.
-    quartiles = F.percentile(F.round(F.log("bits_per_word"), 3), [0.25, 0.5, 0.75])
-    low, median, high = quartiles[0], quartiles[1], quartiles[2]
+    # Rounded logarithms take few distinct values, so exact quantiles need only a short histogram per language.
+    quantiles = F.percentile(F.round(F.log("bits_per_word"), 3), BAND_QUANTILES)
+    low, median, high = quantiles[0], quantiles[1], quantiles[2]
     below = F.least(rules.spreads * (low - median), F.lit(math.log(rules.lowest_ratio)))
     above = F.greatest(rules.spreads * (high - median), F.lit(math.log(rules.highest_ratio)))
     return scored.groupBy("label").agg(

@@ -3,10 +3,11 @@
 import math
 from collections import Counter, defaultdict
 from functools import cache
+from statistics import median
 
 import pytest
 
-from lakeferry.llm.quality_rules import COUNTS, judge_quality
+from lakeferry.llm.quality_rules import COUNTS, QualityRules, judge_quality
 from lakeferry.llm.queries import quality_verdicts
 from tests.llm.corpus import documents, numbered, odd_rows, prose, stored_records, words_of
 
@@ -113,6 +114,13 @@ def test_text_that_is_too_predictable_falls_below_the_band(spark):
     assert not low.base_failed and not low.kept and low.bits_per_word < low.lower_bits
 
 
+def test_a_clean_text_stays_though_the_model_knows_it_by_heart(spark, sample_dir):
+    records = [record for record in stored_records(sample_dir) if record["lang"] == "en"][:300]
+    found = judge_quality(documents(spark, records + numbered([prose(1, 60)] * 60, 5000, lang="en"))).collect()
+    copies, usual = [row for row in found if row.doc_id >= 5000], median(row.bits_per_word for row in found)
+    assert all(row.kept and row.bits_per_word < QualityRules.lowest_ratio * usual for row in copies)
+
+
 def test_no_documents_give_no_rows(spark):
     assert judge_quality(documents(spark, [])).isEmpty()
 
