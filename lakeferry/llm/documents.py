@@ -43,6 +43,12 @@ def with_aggregates(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame
     return with_group_aggregates(rows, [key], *aggregates, min_slice_rows=MIN_SLICE_ROWS)
 
 
+def largest_groups(rows: DataFrame, name: str, size: Column, limit: int) -> list:
+    """Up to ``limit`` non-null values of the column ``name``, those with the greatest aggregate ``size``."""
+    sizes = rows.dropna(subset=name).groupBy(name).agg(size.alias("size"))
+    return [row[name] for row in sizes.orderBy(F.desc("size"), name).take(limit)]
+
+
 def label_counts(rows: DataFrame, max_labels: int) -> dict:
     """The rows per non-null ``label``, in the order of the labels."""
     found = rows.where(F.col("label").isNotNull()).groupBy("label").count().orderBy("label").take(max_labels + 1)

@@ -9,12 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions.values import total
-from lakeferry.llm.documents import ROW_KEY, label_counts, row_key, sample_per_label, whole_text
+from lakeferry.llm.documents import ROW_KEY, label_counts, largest_groups, row_key, sample_per_label, whole_text
 from lakeferry.workspace import materialize_measured
 
 # Together these bound the model, which is broadcast, at 34 MB.
 BUCKETS = 1 << 16
 MAX_DOMAINS = 64
+OTHER_DOMAINS = ""
 
 SMOOTHING = 0.1
 
@@ -30,10 +31,13 @@ class DomainModel(NamedTuple):
 def fit_domain_model(labelled: DataFrame, label: str, *, rows_per_domain: int = 5_000) -> DomainModel:
     """Learn the column ``label`` from ``text``, on a sample of about ``rows_per_domain`` rows of each domain.
 
-    Rows with a null label are left out. If none remains, the model has one domain, named ''.
+    Rows with a null label are left out. The rarest labels beyond ``MAX_DOMAINS`` are learned as one domain, named '',
+    which is also the only domain if no row has a label.
     """
     rows = labelled.select("doc_id", whole_text(), F.col(label).cast("string").alias("label"))
-    counts = label_counts(rows, MAX_DOMAINS) or {"": 1}
+    is_rare = ~F.col("label").isin(largest_groups(rows, "label", F.count("*"), MAX_DOMAINS - 1))
+    rows = rows.dropna(subset="label").withColumn("label", F.when(is_rare, OTHER_DOMAINS).otherwise(F.col("label")))
+    counts = label_counts(rows, MAX_DOMAINS) or {OTHER_DOMAINS: 1}
     words = sample_per_label(rows, counts, rows_per_domain).select("label", F.explode_outer(_words()).alias("word"))
     columns = [f"in_{number}" for number in range(len(counts))]
     counted = words.dropna().groupBy(_bucket()).agg(

@@ -3,7 +3,7 @@
 A document belongs to its source wholly, and to each domain by a classifier's posterior. So the groups overlap, and
 one rate per group cannot meet the targets. Every document gets its own rate instead. The rates minimise the squared
 gaps between expected and wanted tokens of all groups, by gradient steps that are projected onto the allowed rates.
-A step is one aggregation of a table without texts, and only the groups' totals reach the Spark driver.
+A step is one aggregation of a table without texts, and only the groups' totals are collected.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.llm.documents import ROW_KEY, uniform
+from lakeferry.llm.documents import ROW_KEY, largest_groups, uniform
 from lakeferry.llm.domain_classifier import DomainModel, domain_posteriors
 from lakeferry.workspace import materialize
 
@@ -82,7 +82,7 @@ def mix_to_targets(docs: DataFrame, model: DomainModel, plan: MixPlan = MixPlan(
     goes to the others. Targets that no rates can meet are missed by as little as possible, which ``groups`` shows.
     """
     rows = materialize(domain_posteriors(docs, model))
-    sources = _largest_sources(rows) if plan.source_weights is None else list(plan.source_weights)
+    sources = list(plan.source_weights or largest_groups(rows, "source", F.sum("n_tokens"), MAX_SOURCES))
     position = F.array_position(F.lit(sources).cast("array<string>"), F.col("source")).cast("int")
     rows = rows.withColumns({"group": len(model.domains) + F.coalesce(position, F.lit(0)), "rate": F.lit(1.0)})
     names = [("domain", name) for name in model.domains] + [("source", name) for name in (None, *sources)]
@@ -109,11 +109,6 @@ def mix_to_targets(docs: DataFrame, model: DomainModel, plan: MixPlan = MixPlan(
     return Mix(rates, [GroupTotal(*name, *totals) for name, *totals in zip(names, available, targets, expected)])
 
 
-def _largest_sources(rows: DataFrame) -> list[str]:
-    sizes = rows.where(F.col("source").isNotNull()).groupBy("source").agg(F.sum("n_tokens").alias("tokens"))
-    return [row.source for row in sizes.orderBy(F.desc("tokens"), "source").take(MAX_SOURCES)]
-
-
 @dataclass(frozen=True)
 class _Groups:
     """All domains or all sources, with the ``tokens`` that each has and its share of the weights."""

@@ -64,7 +64,7 @@ def fit_quality_model(
     """Learn ``labels`` (``doc_id``, ``label`` of 0 or 1) from the texts of ``docs``.
 
     The machine is fitted on about ``rows_per_class`` texts of each class, or fewer if they hold more than
-    ``max_sample_features`` n-grams in all. Only that sample reaches the Spark driver. Null ids, other labels and
+    ``max_sample_features`` n-grams in all. Only that sample is collected. Null ids, other labels and
     ids with both labels are left out, and a repeated label counts once. Without examples of both classes, every
     text gets the smoothed share of label 1, which is 0.5 if there are no labels at all.
     """

@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from lakeferry.llm import mixing
+from lakeferry.llm import domain_classifier, mixing
 from lakeferry.llm.documents import apply_copies
 from lakeferry.llm.domain_classifier import domain_posteriors, fit_domain_model
 from lakeferry.llm.mixing import MixPlan, mix_to_targets
@@ -42,6 +42,12 @@ def test_posteriors_follow_the_text_and_are_soft_for_a_mixed_one(spark, model):
     assert empty == pytest.approx(360 / 500)
 
 
+def test_labels_beyond_the_bound_of_the_model_are_learned_as_one_domain(spark, monkeypatch):
+    monkeypatch.setattr(domain_classifier, "MAX_DOMAINS", 2)
+    pooled = fit_domain_model(documents(spark, CORPUS + numbered(["да"] * 100, 700, lang="east")), "lang")
+    assert dict(zip(pooled.domains, np.exp(pooled.log_priors))) == pytest.approx({"north": 0.6, "": 0.4})
+
+
 def test_rates_meet_given_weights_and_copies_follow_them(spark, model):
     plan = MixPlan({"web": 1, "books": 3, "absent": 5}, {"north": 1, "south": 1}, total_tokens=12_000, max_rate=9)
     docs = documents(spark, CORPUS)
