@@ -18,18 +18,18 @@ class BatchTable:
         self.folder = str(folder).rstrip("/")
         self.storage = Storage(spark, self.folder)
 
-    def append(self, rows: DataFrame, batch: str | int) -> None:
+    def append(self, rows: DataFrame, batch: str | int, *, always_compute: bool = False) -> None:
         """Add ``rows``, unless a batch of that name was ever added.
 
-        The rows are computed either way, since a stream that repeats a batch updates its state only then.
+        A stream with state must ``always_compute`` them, since a repeated batch updates that state only then.
         """
         final = f"{self.folder}/batch={quote(str(batch), safe='')}"
-        if self.storage.exists(final):
-            rows.write.format("noop").mode("append").save()
-        else:
+        if not self.storage.exists(final):
             pending = f"{self.folder}/_pending-{uuid.uuid4().hex}"
             rows.write.parquet(pending)
             self.publish(pending, final)
+        elif always_compute:
+            rows.write.format("noop").mode("append").save()
 
     def publish(self, pending: str, final: str) -> None:
         if not self.storage.rename(pending, final) and not self.storage.exists(final):

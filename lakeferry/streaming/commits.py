@@ -168,7 +168,7 @@ class FileArrivals(StreamJob):
         return matched.unionByName(added, allowMissingColumns=True).writeStream.foreachBatch(self.apply)
 
     def apply(self, files: DataFrame, batch_id: int) -> None:
-        self.arrivals.append(self._matches_first(files), batch_id)
+        self.arrivals.append(self._matches_first(files), batch_id, always_compute=True)
 
     def read(self) -> DataFrame:
         return self._matches_first(self.arrivals.read())

@@ -82,7 +82,7 @@ class FailureRates(StreamJob):
         return periods.writeStream.outputMode("update").foreachBatch(self.apply)
 
     def apply(self, changed: DataFrame, batch_id: int) -> None:
-        self.rates.append(changed, batch_id)
+        self.rates.append(changed, batch_id, always_compute=True)
 
     def read(self) -> DataFrame:
         return latest_per_key(["period_start", "account"], "attempts")(self.rates.read())
