@@ -146,13 +146,21 @@ def _is_content(element: Element) -> bool:
     return marked or not CONTENT_WORDS.isdisjoint(_name_words(element))
 
 
-def _containers(element: Element | None) -> Iterator[Element]:
+def _ancestors(element: Element | None) -> Iterator[Element]:
     while element is not None:
-        if element.tag not in TEXT_TAGS:
-            yield element
+        yield element
         element = element.parent
 
 
+def _nearest_containers(elements: list[Element]) -> dict[Element | None, tuple[Element, ...]]:
+    """For each element, the containers that get the points of its text, innermost first."""
+    nearest = {None: ()}
+    for element in elements:
+        own = () if element.tag in TEXT_TAGS else (element,)
+        nearest[element] = (own + nearest[element.parent])[: len(SHARE_PER_LEVEL)]
+    return nearest
+
+
 def _points(block: Block) -> float:
     length = len(block.text) - block.link_chars
     return (1 + sum(map(block.text.count, COMMAS)) + min(length / 100, 3)) * min(length / FULL_PARAGRAPH_CHARS, 1)
@@ -161,9 +169,10 @@ def _points(block: Block) -> float:
 def _score(elements: list[Element], blocks: list[Block]) -> None:
     titled = {block.element.parent for block in blocks if block.element.tag == "h1"}
     favoured = titled | {element for element in elements if element.blocks and _is_content(element)}
+    containers = _nearest_containers(elements)
     for block in blocks:
         points = _points(block)
-        for share, container in zip(SHARE_PER_LEVEL, _containers(block.element)):
+        for share, container in zip(SHARE_PER_LEVEL, containers[block.element]):
             container.score += points * (CONTENT_BONUS if share == 1 and container in favoured else share)
     for element in elements:
         element.score *= (1 - element.link_density) * (ARTICLE_BONUS if element.tag == "article" else 1)
@@ -172,7 +181,7 @@ def _score(elements: list[Element], blocks: list[Block]) -> None:
 def _best_container(elements: list[Element]) -> Element:
     """The highest score, widened to the article that it is a section of, and to wrappers that add no text."""
     best = top = max(elements, key=lambda element: element.score)
-    best = next((container for container in _containers(best) if container.tag == "article"), best)
+    best = next((ancestor for ancestor in _ancestors(best) if ancestor.tag == "article"), best)
     while best.tag != "article" and best.parent is not None and best.parent.chars == best.chars:
         best = best.parent
     best.score = top.score
@@ -186,7 +195,8 @@ def _continues(sibling: Element, best: Element) -> bool:
     if best.tag in CONTENT_TAGS and sibling.tag != best.tag:
         return False
     if sibling.tag in TEXT_TAGS:
-        return sibling.tag in HEADINGS or sibling.chars >= FULL_PARAGRAPH_CHARS
+        is_loose = best.parent.tag in ("", "html", "body")
+        return not is_loose or sibling.tag in HEADINGS or sibling.chars >= FULL_PARAGRAPH_CHARS
     mark = "class" if "class" in best.attributes | sibling.attributes else "id"
     if sibling.attributes.get(mark) != best.attributes.get(mark):
         return sibling.score >= max(SIBLING_SHARE * best.score, SIBLING_POINTS)

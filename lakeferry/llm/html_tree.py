@@ -30,6 +30,8 @@ IMPLIED_ENDS = {
     "tr": {"td", "th", "tr"},
 }
 
+# Eight digits tell that a number is no character, and the parser fails on one of thousands.
+LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -79,7 +81,7 @@ class Page(HTMLParser):
         self._open_tags: Counter[str] = Counter()
         self._block: Block | None = None
         # Browsers read a marked section as a comment, while the parser rejects those that it does not know.
-        self.feed(html.replace("<![", "<!-["))
+        self.feed(LONG_NUMBER.sub(r"&#\1", html).replace("<![", "<!-["))
         self.close()
         self.blocks = [block for block in self.blocks if block.text]
 

@@ -4,6 +4,8 @@ import html
 import re
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from lakeferry.llm.html_extraction import extract_main_text, main_text
 from lakeferry.llm.queries import page_texts
@@ -20,6 +22,11 @@ PARAGRAPHS = f"<p>{ONE}</p><p>{TWO}</p><p>{THREE}</p>"
 OTHER = "<p>Something else, which is not the story, but reads like prose, too.</p>"
 COMMENT = f'<div><a href="/reader">A reader</a>{OTHER}</div>'
 LINKS = "<ul>" + '<li><a href="/x">A long title of another page, with commas, to click on</a></li>' * 12 + "</ul>"
+TAGS = "a article b br div h1 header li main nav p pre script select td tr ul".split()
+FRAGMENTS = [
+    *(form.format(tag) for tag in TAGS for form in ("<{}>", "</{}>", "<{} href class=ad>", "<{} hidden/>")),
+    *("some, text ", "<", "<!--", "<![", "<?", "&#", "&#x110000;", "&#" + "9" * 5000 + ";", "\x00"),
+]
 
 LAYOUTS = {
     "semantic tags": f"<header>{OTHER}</header><nav>{LINKS}</nav><main><article>{PARAGRAPHS}</article>"
@@ -53,8 +60,9 @@ def test_headings_lists_short_blocks_and_links_in_the_article_stay():
     assert main_text(page) == f"Title {STORY} Sub one two Oh. See this page. 1 2"
 
 
-def test_short_paragraphs_stay_also_if_each_has_a_container_of_its_own():
-    page = f"<div>{LINKS}</div><div><div>Oh.</div><div><p>{STORY}</div><div>No.</div></div>"
+@pytest.mark.parametrize("tag", ["div", "p"])
+def test_short_paragraphs_next_to_the_best_container_stay(tag):
+    page = f"<div>{LINKS}</div><div><{tag}>Oh.</{tag}><div><p>{STORY}</div><{tag}>No.</{tag}></div>"
     assert main_text(page) == f"Oh. {STORY} No."
 
 
@@ -71,6 +79,13 @@ def test_a_page_without_an_article_has_no_words(page):
     assert main_text(page).strip("<") == ""
 
 
+@settings(deadline=None, database=None, derandomize=True, max_examples=500)
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=30))
+def test_any_soup_of_markup_gives_tidy_text(fragments):
+    text = main_text("".join(fragments))
+    assert text == " ".join(text.split())
+
+
 def test_odd_rows_get_one_answer_each(spark):
     schema = "page_id long, url string, html string, text int, n_chars string"
     records = [{}, *[{"page_id": 1, "html": "<p>é😀"}] * 2, {"page_id": 2, "url": "u", "html": PARAGRAPHS * 5000}]
