@@ -32,6 +32,7 @@ IMPLIED_ENDS = {
 
 # Eight digits tell that a number is no character, and the parser fails on one of thousands.
 LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+TAG_START = re.compile(r"<[A-Za-z/!?]")
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -80,8 +81,7 @@ class Page(HTMLParser):
         self._open = [self.elements[0]]
         self._open_tags: Counter[str] = Counter()
         self._block: Block | None = None
-        # Browsers read a marked section as a comment, while the parser rejects those that it does not know.
-        self.feed(LONG_NUMBER.sub(r"&#\1", html).replace("<![", "<!-["))
+        self.feed(_mended(html))
         self.close()
         self.blocks = [block for block in self.blocks if block.text]
 
@@ -138,6 +138,16 @@ class Page(HTMLParser):
         return container in IMPLIED_ENDS.get(tag, ()) or container == "p" and tag not in UNSEEN
 
 
+def _mended(html: str) -> str:
+    """Leave out a tag that the page ends in, close an open comment, and make marked sections comments.
+
+    Browsers do the same. The parser would reject some of these, and take quadratic time over others.
+    """
+    if unfinished := TAG_START.search(html, html.rfind(">") + 1):
+        html = html[: unfinished.start()]
+    return LONG_NUMBER.sub(r"&#\1", html).replace("<![", "<!-[") + "<!---->"
+
+
 def _is_unseen(element: Element) -> bool:
     attributes = element.attributes
     if element.tag in UNSEEN or "hidden" in attributes or attributes.get("aria-hidden") == "true":

@@ -45,6 +45,8 @@ LAYOUTS = {
     "one form around all": f'<body class="sidebar"><form><div>{LINKS}</div><main>{PARAGRAPHS}</main></form></body>',
     "state in a class": f'<div class="has-sidebar"><div class="post tag-cookies">{PARAGRAPHS}</div></div>',
     "never closed": f"<html><head><title>No</title><body><!-- <p>no --><![odd]><div><p><b>{ONE}<br><p>{TWO}<p>{THREE}",
+    "cut off in a tag": PARAGRAPHS + "<a " * 50_000,
+    "cut off in a comment": f"{PARAGRAPHS}<!-- {OTHER}",
     "deep": "<div>" * 5000 + PARAGRAPHS + "</span>" * 5000,
 }
 
