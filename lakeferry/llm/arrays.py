@@ -110,7 +110,7 @@ def as_binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
-def byte_ngrams(texts: pa.Array, order: int, part_size: int = 1 << 20) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def byte_ngrams(texts: pa.Array, order: int, part_size: int = 1 << 19) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """All runs of ``order`` bytes (1 to 7) as integers, the first byte lowest, with ``BOUNDARY`` around each text.
 
     They come in parts of ``part_size``, each with offsets for all texts, so a long text needs no more memory.

@@ -23,7 +23,7 @@ SLICE_BYTES = 1 << 20
 ROW_BYTES = 256
 
 # A task adds up its counts whenever it holds this many, and hands them on if over half of them remain.
-MAX_HELD_COUNTS = 1 << 21
+MAX_HELD_COUNTS = 1 << 20
 
 
 def map_texts(rows: DataFrame, measure: Callable[[pa.RecordBatch], Sequence], columns: str) -> DataFrame:
@@ -66,6 +66,8 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cuts = np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1
         for start, stop in pairwise([0, *cuts, len(batch)]):
             yield batch.slice(start, stop - start)
+            # Arrow would keep what it has freed, while NumPy takes its memory elsewhere.
+            pa.default_memory_pool().release_unused()
 
 
 def _size(held: dict[int, list]) -> int:
