@@ -18,7 +18,6 @@ from lakeferry.functions.values import ColumnOrName, total
 from lakeferry.operators.skew import salted_join
 from lakeferry.session import shuffle_partitions
 from lakeferry.sources import transfer
-from lakeferry.sources.literals import no_rows
 from lakeferry.sources.storage import Storage, hadoop_settings, list_files, literal_path
 from lakeferry.sources.transfer import ACCESS_SETTINGS, FileSystems, attempt, copy_file, move_file
 from lakeferry.sources.versioned import VersionedTable
@@ -128,8 +127,8 @@ def copy_incrementally(files: DataFrame, target_folder: str) -> IncrementalCopy:
     """
     spark, target_folder = files.sparkSession, str(target_folder)
     saved = saved_file_list(spark, target_folder)
-    known = saved.read() if saved.current().exists else no_rows(spark, files.schema)
-    present = list_files(spark, target_folder) if saved.storage.exists(target_folder) else no_rows(spark, files.schema)
+    known = saved.read() if saved.current().exists else files.limit(0)
+    present = list_files(spark, target_folder) if saved.storage.exists(target_folder) else files.limit(0)
     # Any other folder in the target may hold the copy of a table that lies inside this one's folder.
     own_folders = files.select(_partition_folder()).union(known.select(_partition_folder())).distinct()
     present = salted_join(present.select("*", _partition_folder()), own_folders, ["partition_folder"], "left_semi")
