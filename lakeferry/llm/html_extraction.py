@@ -7,43 +7,37 @@ siblings that look like more of the same.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable, Iterator
-
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.llm.documents import whole_text
+from lakeferry.llm.html_furniture import (
+    CONTENT_TAGS,
+    find_furniture,
+    find_threads,
+    is_content,
+    is_furniture,
+    titled_article,
+)
 from lakeferry.llm.html_tree import HEADINGS, Block, Element, Page
 from lakeferry.llm.tasks import map_texts
 
-# The tags, roles and words in classes and ids by which pages mark what surrounds an article, and the article itself.
-FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-COMMENT_WORDS = frozenset("comment comments discussion replies reply responses".split())
-FURNITURE_WORDS = COMMENT_WORDS | frozenset(
-    """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs consent cookie cookies foot footer
-    header login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended
-    related share sharing side sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
-)
-CONTENT_TAGS = frozenset(["article", "main"])
-CONTENT_WORDS = frozenset("article body content entry main post story text".split())
-# A class that starts with one of these describes a state or a topic, like 'has-sidebar' or 'tag-cookies'.
-MODIFIER_WORDS = frozenset("category has no tag with without".split())
-NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-
 # Elements that hold running text or arrange it. They are never the container of an article themselves.
 TEXT_TAGS = HEADINGS | frozenset("blockquote caption dd dl dt figcaption figure li ol p pre ul".split())
+PAGE_TAGS = ("", "html", "body")
 COMMAS = ",،、，"
 FULL_PARAGRAPH_CHARS = 25
 SHARE_PER_LEVEL = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 MAX_LINK_DENSITY = 0.5
 
-# Factors for all points of an article element, and for a container's own paragraphs if it has the title among them
-# or is marked as content.
+# Factors for all points of an article element, and of the one that holds the page's title.
 ARTICLE_BONUS = 2
+TITLED_ARTICLE_BONUS = 8
+# The factor for a container's own paragraphs if it has the title among them or is marked as content.
 CONTENT_BONUS = 2
+# The factor for the paragraphs of posts, whose points also stay within their thread.
+THREAD_DISCOUNT = 0.1
 
 # A sibling needs this share of the best score, and these points too if its markup sets it apart from the best.
 SIBLING_SHARE = 0.25
@@ -65,93 +59,22 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 
 def main_text(html: str) -> str:
-    page = Page(html, skip_inline=_is_furniture)
-    _measure(page.elements, page.blocks)
-    furniture = _furniture(page)
+    page = Page(html, skip_inline=is_furniture)
+    page.measure(page.blocks)
+    furniture = find_furniture(page)
     blocks = [block for block in page.blocks if block.element not in furniture]
-    _measure(page.elements, blocks)
-    _score(page.elements, blocks)
+    page.measure(blocks)
+    threads = find_threads(page, blocks)
+    _score(page.elements, blocks, threads)
     best = _best_container(page.elements)
-    if best.link_density > MAX_LINK_DENSITY and not _is_content(best):
+    if best.link_density > MAX_LINK_DENSITY and not is_content(best):
         return ""
-    kept = _subtrees(page, lambda element: element is best or _continues(element, best))
-    link_lists = _subtrees(page, lambda element: element in kept and element is not best and _is_link_list(element))
+    apart = set() if best in threads else threads
+    kept = page.subtrees(lambda element: element is best or element not in apart and _continues(element, best))
+    link_lists = page.subtrees(lambda element: element in kept and element is not best and _is_link_list(element))
     return " ".join(block.text for block in blocks if block.element in kept and block.element not in link_lists)
 
 
-def _measure(elements: list[Element], blocks: list[Block]) -> None:
-    for element in elements:
-        element.blocks = element.chars = element.link_chars = 0
-    for block in blocks:
-        block.element.blocks += 1
-        block.element.chars += len(block.text)
-        block.element.link_chars += block.link_chars
-    for element in reversed(elements[1:]):
-        element.parent.blocks += element.blocks
-        element.parent.chars += element.chars
-        element.parent.link_chars += element.link_chars
-
-
-def _subtrees(page: Page, starts: Callable[[Element], bool]) -> set[Element]:
-    """The elements for which ``starts`` holds, and all below them."""
-    found = set()
-    for element in page.elements:
-        if element.parent in found or starts(element):
-            found.add(element)
-    return found
-
-
-def _around(page: Page, tag: str) -> set[Element]:
-    """The elements that have one with ``tag`` below them."""
-    found = set()
-    for element in reversed(page.elements):
-        if element in found or element.tag == tag:
-            found.add(element.parent)
-    return found
-
-
-def _furniture(page: Page) -> set[Element]:
-    """What is marked as furniture, unless it wraps the whole article. An article's own heading is none either."""
-    around_main, around_title = _around(page, "main"), _around(page, "h1")
-
-    def is_wrapper(element: Element) -> bool:
-        share = element.chars / max(page.elements[0].chars, 1)
-        if around_main or around_title:
-            return element in around_main or element in around_title and share > 0.5 and element.tag != "header"
-        return share > 0.9 and element.tag in ("div", "form") and COMMENT_WORDS.isdisjoint(_name_words(element))
-
-    marked = _subtrees(page, lambda element: _is_furniture(element) and not is_wrapper(element))
-    headers = {element for element in marked if element.tag == "header" and element.parent not in marked}
-    own_headers = {header for header in headers if header.parent.tag in CONTENT_TAGS}
-    return {element for element in marked if element.tag not in HEADINGS or element.parent not in own_headers}
-
-
-def _name_words(element: Element) -> Iterator[str]:
-    for attribute in ("class", "id", "itemprop"):
-        for name in element.attributes.get(attribute, "").split():
-            words = [word.lower() for word in NAME_WORD.findall(name)]
-            if words and words[0] not in MODIFIER_WORDS:
-                yield from words
-
-
-def _is_furniture(element: Element) -> bool:
-    if element.tag in FURNITURE_TAGS or element.attributes.get("role") in FURNITURE_ROLES:
-        return True
-    named = bool(element.attributes) and element.tag not in ("html", "body", "main")
-    return named and not FURNITURE_WORDS.isdisjoint(_name_words(element))
-
-
-def _is_content(element: Element) -> bool:
-    marked = element.tag in CONTENT_TAGS or element.attributes.get("role") in CONTENT_TAGS
-    return marked or not CONTENT_WORDS.isdisjoint(_name_words(element))
-
-
-def _ancestors(element: Element | None) -> Iterator[Element]:
-    while element is not None:
-        yield element
-        element = element.parent
-
-
 def _nearest_containers(elements: list[Element]) -> dict[Element | None, tuple[Element, ...]]:
     """For each element, the containers that get the points of its text, innermost first."""
     nearest = {None: ()}
@@ -166,22 +89,26 @@ def _points(block: Block) -> float:
     return (1 + sum(map(block.text.count, COMMAS)) + min(length / 100, 3)) * min(length / FULL_PARAGRAPH_CHARS, 1)
 
 
-def _score(elements: list[Element], blocks: list[Block]) -> None:
+def _score(elements: list[Element], blocks: list[Block], threads: set[Element]) -> None:
     titled = {block.element.parent for block in blocks if block.element.tag == "h1"}
-    favoured = titled | {element for element in elements if element.blocks and _is_content(element)}
+    favoured = titled | {element for element in elements if element.blocks and is_content(element)}
     containers = _nearest_containers(elements)
     for block in blocks:
-        points = _points(block)
-        for share, container in zip(SHARE_PER_LEVEL, containers[block.element]):
+        points, receivers = _points(block), containers[block.element]
+        if block.element in threads:
+            points, receivers = points * THREAD_DISCOUNT, [container for container in receivers if container in threads]
+        for share, container in zip(SHARE_PER_LEVEL, receivers):
             container.score += points * (CONTENT_BONUS if share == 1 and container in favoured else share)
+    article = titled_article(blocks)
     for element in elements:
-        element.score *= (1 - element.link_density) * (ARTICLE_BONUS if element.tag == "article" else 1)
+        bonus = TITLED_ARTICLE_BONUS if element is article else ARTICLE_BONUS
+        element.score *= (1 - element.link_density) * (bonus if element.tag == "article" else 1)
 
 
 def _best_container(elements: list[Element]) -> Element:
     """The highest score, widened to the article that it is a section of, and to wrappers that add no text."""
     best = top = max(elements, key=lambda element: element.score)
-    best = next((ancestor for ancestor in _ancestors(best) if ancestor.tag == "article"), best)
+    best = best.enclosing("article") or best
     while best.tag != "article" and best.parent is not None and best.parent.chars == best.chars:
         best = best.parent
     best.score = top.score
@@ -195,14 +122,21 @@ def _continues(sibling: Element, best: Element) -> bool:
     if best.tag in CONTENT_TAGS and sibling.tag != best.tag:
         return False
     if sibling.tag in TEXT_TAGS:
-        is_loose = best.parent.tag in ("", "html", "body")
+        is_loose = best.parent.tag in PAGE_TAGS
         return not is_loose or sibling.tag in HEADINGS or sibling.chars >= FULL_PARAGRAPH_CHARS
     mark = "class" if "class" in best.attributes | sibling.attributes else "id"
     if sibling.attributes.get(mark) != best.attributes.get(mark):
         return sibling.score >= max(SIBLING_SHARE * best.score, SIBLING_POINTS)
-    # Containers with the same class, or with one paragraph each, are parts of a series, however short.
-    is_in_series = sibling.tag == best.tag and ("class" in best.attributes or best.blocks == sibling.blocks == 1)
-    return is_in_series or sibling.score >= SIBLING_SHARE * best.score
+    return _is_in_series(sibling, best) or sibling.score >= SIBLING_SHARE * best.score
+
+
+def _is_in_series(sibling: Element, best: Element) -> bool:
+    """Like containers belong together, however short: by their class, as paragraphs, as sections or under a title."""
+    if sibling.tag != best.tag or not sibling.blocks:
+        return False
+    if "class" in best.attributes or best.blocks == sibling.blocks == 1:
+        return True
+    return best.parent.tag not in PAGE_TAGS and (best.tag == "section" or best.parent.first_block.element.tag == "h1")
 
 
 def _is_link_list(element: Element) -> bool:

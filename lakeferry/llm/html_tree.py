@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Container, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from html.parser import HTMLParser
@@ -38,12 +38,13 @@ HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNO
 
 @dataclass(eq=False)
 class Element:
-    """``blocks``, ``chars`` and ``link_chars`` measure the text below an element. Scoring fills in all the numbers."""
+    """``Page.measure`` fills in what describes the text below an element, and scoring its ``score``."""
 
     tag: str
     attributes: dict[str, str]
     parent: Element | None
     unseen: bool = False
+    first_block: Block | None = None
     blocks: int = 0
     chars: int = 0
     link_chars: int = 0
@@ -53,6 +54,16 @@ class Element:
     def link_density(self) -> float:
         return self.link_chars / max(self.chars, 1)
 
+    def ancestors(self) -> Iterator[Element]:
+        """This element and those around it, innermost first."""
+        element = self
+        while element is not None:
+            yield element
+            element = element.parent
+
+    def enclosing(self, tag: str) -> Element | None:
+        return next((element for element in self.ancestors() if element.tag == tag), None)
+
 
 @dataclass(eq=False)
 class Block:
@@ -85,6 +96,44 @@ class Page(HTMLParser):
         self.close()
         self.blocks = [block for block in self.blocks if block.text]
 
+    def measure(self, blocks: list[Block]) -> None:
+        """Describe the text below each element, as if the page had only these of its blocks."""
+        for element in self.elements:
+            element.first_block = None
+            element.blocks = element.chars = element.link_chars = 0
+        for block in blocks:
+            element = block.element
+            element.blocks += 1
+            element.chars += len(block.text)
+            element.link_chars += block.link_chars
+            while element is not None and element.first_block is None:
+                element.first_block = block
+                element = element.parent
+        for element in reversed(self.elements[1:]):
+            element.parent.blocks += element.blocks
+            element.parent.chars += element.chars
+            element.parent.link_chars += element.link_chars
+
+    def subtrees(self, starts: Callable[[Element], bool]) -> set[Element]:
+        """The elements for which ``starts`` holds, and all below them."""
+        found = set()
+        for element in self.elements:
+            if element.parent in found or starts(element):
+                found.add(element)
+        return found
+
+    def above(self, inner: Container[Element]) -> set[Element]:
+        """The elements that have one of ``inner`` below them."""
+        found = set()
+        for element in reversed(self.elements):
+            if element in found or element in inner:
+                found.add(element.parent)
+        return found
+
+    def around(self, tag: str) -> set[Element]:
+        """The elements that have one with ``tag`` below them."""
+        return self.above({element for element in self.elements if element.tag == tag})
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         attributes = {name: value or "" for name, value in attrs}
         if tag in ("br", "hr"):

@@ -36,6 +36,13 @@ LAYOUTS = {
     "no hints": f'<div class="a1">{LINKS}</div><div class="a2">{PARAGRAPHS}</div><div class="a3"><p>Imprint</p></div>',
     "an unmarked notice": f'<div class="a1">{OTHER}</div><div class="a2">{PARAGRAPHS}</div>',
     "unmarked comments": f'<main><div class="a1">{PARAGRAPHS}</div><div class="a2">{COMMENT * 3}</div></main>',
+    "a long unmarked thread": f'<div class="a1">{PARAGRAPHS}</div><div class="a2">{COMMENT * 40}</div>',
+    "a thread as a list": f"<div><div>{PARAGRAPHS}</div><ol>{f'<li><b>A reader</b>{OTHER}' * 20}</ol></div>",
+    "comments under a heading": f"<article>{PARAGRAPHS}<section><h3>12 Comments</h3>{OTHER * 12}</section></article>",
+    "names in one word": f'<div><div id="topnav">{OTHER}</div>{PARAGRAPHS}<div class="adbox">{OTHER}</div>'
+    f'<div class="commentlist">{OTHER * 9}</div></div>',
+    "state within a name": f'<div class="page-with-sidebar"><div class="comments-open">{PARAGRAPHS}</div></div>'
+    f"<footer>{OTHER * 9}</footer>",
     "a layout named for its sidebar": f'<div class="layout-sidebar"><a name="top">{LINKS}<div>{PARAGRAPHS}</div></div>',
     "split by an advert": f'<div><div>{ONE}<p>{TWO}</div><div class="ad">{OTHER}</div><div><p>{THREE}</div></div>',
     "sections": f"<article><section><p>{ONE}<p>{TWO}</section><div><div><p>{THREE}</div></div></article>",
@@ -68,6 +75,41 @@ def test_short_paragraphs_next_to_the_best_container_stay(tag):
     assert main_text(page) == f"Oh. {STORY} No."
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<article><h1>Title</h1><p>{ONE}</article><div>{OTHER * 12}</div>",
+        f'<div class="side"><article class="promo"><h1>Title</h1><p>{ONE}</article></div><aside>{OTHER * 9}</aside>',
+        f"<article><h1>Title</h1><p>{ONE}<section>{f'<article>A reader{OTHER}</article>' * 3}</section></article>",
+    ],
+    ids=["beside longer prose", "named like furniture", "with posts inside"],
+)
+def test_the_article_with_the_title_is_found_however_short(page):
+    assert main_text(page) == f"Title {ONE}"
+
+
+def test_a_short_section_stays_with_a_long_one():
+    page = f"<main><section>{PARAGRAPHS * 3}</section><section><h2>End</h2><p>Oh.</section><section>{COMMENT * 2}"
+    assert main_text(page) == f"{STORY} {STORY} {STORY} End Oh."
+
+
+def test_a_short_part_before_an_advert_stays_under_the_title():
+    page = f'<div><h1>Title</h1><div><p>Oh.</div><div class="ad">{OTHER}</div><div>{PARAGRAPHS * 3}</div></div>'
+    assert main_text(page) == f"Title Oh. {STORY} {STORY} {STORY}"
+
+
+def test_labelled_items_and_a_discussion_in_the_article_are_no_reader_comments():
+    items = f"<ul><li><b>First</b><p>{ONE}<li><b>Second</b><p>{TWO}</ul>"
+    page = f'<div class="commentary">{PARAGRAPHS}{items}<section><h2>Discussion</h2><p>{THREE}</section></div>'
+    assert main_text(page) == f"{STORY} First {ONE} Second {TWO} Discussion {THREE}"
+
+
+def test_posts_right_after_the_title_are_the_article():
+    interview = f"<div><b>Question</b><p>{ONE}</div>" * 3
+    page = f'<div class="a1"><h1>Title</h1></div><div class="a2">{interview}</div><div class="a3"><p>Imprint</div>'
+    assert main_text(page) == " ".join([f"Question {ONE}"] * 3)
+
+
 def test_a_comment_in_program_text_is_not_a_readers_comment():
     assert main_text('<article><pre>x = 1 <span class="comment"># one</span></pre></article>') == "x = 1 # one"
 
