@@ -1,7 +1,8 @@
 """Packs the tokens of all documents into training sequences of a fixed capacity.
 
 Documents are encoded once and cut into chunks no longer than a sequence. Only the histogram of the chunks' lengths
-leaves the cluster. The patterns made from it are joined back by each chunk's rank among those of its length.
+leaves the cluster. The patterns made from it are joined back by each chunk's rank among those of its length. Until
+then, ids are stored and shuffled in as few bytes as the vocabulary needs.
 """
 
 from __future__ import annotations
@@ -11,11 +12,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.llm.arrays import as_binary, offsets_of, owners
+from lakeferry.llm.arrays import as_binary, flat_bytes, offsets_of, owners
 from lakeferry.llm.documents import ROW_KEY, row_key, whole_text
 from lakeferry.llm.pack_patterns import SLOT_COLUMNS, shortest_pack_first, slots
 from lakeferry.llm.tasks import map_texts
-from lakeferry.llm.tokens import task_encoder
+from lakeferry.llm.tokens import largest_id, task_encoder
 from lakeferry.operators.skew import lookup_join
 from lakeferry.operators.timelines import running
 from lakeferry.sources.literals import local_rows
@@ -42,7 +43,8 @@ def pack_documents(
     """
     if capacity < 1 or not 0 <= max_padding < 1:
         raise ValueError("The capacity must be positive, and the padding a share below 1")
-    chunks = materialize(_chunks(docs, tokenizer_path, end_id, capacity))
+    width = np.min_scalar_type(max(largest_id(tokenizer_path), end_id)).itemsize
+    chunks = materialize(_chunks(docs, tokenizer_path, end_id, capacity, width))
     histogram = dict(chunks.groupBy("chunk_length").count().collect())
     patterns = shortest_pack_first(histogram, capacity, max_padding)
     places = local_rows(docs.sparkSession, list(slots(patterns)), SLOT_COLUMNS)
@@ -51,16 +53,17 @@ def pack_documents(
     ranked = running(chunks.withColumn("rank", F.lit(1)), ["chunk_length"], [ROW_KEY, "start"], group, sums=["rank"])
     turn = F.col("rank") - 1 - F.col("first_rank")
     placed = lookup_join(ranked, places, ["chunk_length"], weigh=chunks)
-    return placed.where((turn >= 0) & (turn < F.col("sequences"))).select(
+    pieces = placed.where((turn >= 0) & (turn < F.col("sequences"))).select(
         f"{ROW_KEY}.doc_id",
         (F.col("start") + F.col("skip")).alias("start"),
         "length",
-        F.col("ids").substr(F.col("skip") * ID_BYTES + 1, F.col("length") * ID_BYTES).alias("ids"),
+        F.col("ids").substr(F.col("skip") * width + 1, F.col("length") * width).alias("ids"),
         "doc_tokens",
         (F.col("first_sequence") + turn).alias("sequence_id"),
         "offset",
         "sequence_length",
     )
+    return pieces if width == ID_BYTES else _widened(pieces, width)
 
 
 def padded_length(length: Column, capacity: int) -> Column:
@@ -79,12 +82,12 @@ def assemble_sequences(pieces: DataFrame, *, pad_id: int, capacity: int = 2048)
     )
 
 
-def _chunks(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int) -> DataFrame:
+def _chunks(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int, width: int) -> DataFrame:
     encode = task_encoder(docs.sparkSession, tokenizer_path)
 
     def cut(batch: pa.RecordBatch) -> list:
         ids, offsets = encode(batch["text"])
-        ids, doc_tokens = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False), np.diff(offsets) + 1
+        ids, doc_tokens = np.insert(ids, offsets[1:], end_id).astype(f"<u{width}", copy=False), np.diff(offsets) + 1
         chunk_offsets = offsets_of(-(-doc_tokens // capacity))
         owner = owners(chunk_offsets)
         starts = offsets_of(doc_tokens)[owner] + (np.arange(len(owner)) - chunk_offsets[owner]) * capacity
@@ -95,6 +98,16 @@ def _chunks(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int) ->
         ROW_KEY,
         "doc_tokens",
         (F.col("number").cast("long") * capacity).alias("start"),
-        (F.octet_length("ids") / ID_BYTES).cast("long").alias("chunk_length"),
+        (F.octet_length("ids") / width).cast("long").alias("chunk_length"),
         "ids",
     )
+
+
+def _widened(pieces: DataFrame, width: int) -> DataFrame:
+    """Turn ``ids`` of ``width`` bytes each into 32-bit ones."""
+
+    def widen(batch: pa.RecordBatch) -> list:
+        data, offsets = flat_bytes(batch["text"])
+        return [as_binary(data.view(f"<u{width}").astype("<u4"), offsets // width)]
+
+    return map_texts(pieces.withColumnRenamed("ids", "text"), widen, "ids binary").select(pieces.columns)

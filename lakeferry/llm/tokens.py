@@ -33,6 +33,10 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def largest_id(path: str) -> int:
+    return max(Tokenizer.from_file(path).get_vocab().values())
+
+
 def task_encoder(spark: SparkSession, path: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
     """``Encoder.encode`` for use in tasks. The tokenizer's file is broadcast, so executors need not have it."""
     shared = spark.sparkContext.broadcast({"definition": Path(path).read_text(encoding="utf-8")})

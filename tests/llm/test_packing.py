@@ -4,6 +4,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -94,6 +95,13 @@ def test_a_sequence_is_padded_unless_its_length_is_a_power_of_two(spark, tokeniz
     assert np.frombuffer(long.ids, "<u4").tolist() == [*second, *third, 7]
 
 
+@pytest.mark.parametrize("end_id", [2**16 - 1, 2**16, 2**32 - 1])
+def test_ids_come_back_whole_on_both_sides_of_two_bytes(spark, tokenizer_path, encode, end_id):
+    text = "zebra <|endoftext|>"
+    (piece,) = pack_documents(documents(spark, numbered([text])), tokenizer_path, end_id=end_id).collect()
+    assert np.frombuffer(piece.ids, "<u4").tolist() == [*encode(text), end_id]
+
+
 def test_no_documents_give_no_pieces(spark, tokenizer_path):
     assert pack_documents(documents(spark, []), tokenizer_path, end_id=1).isEmpty()
 
