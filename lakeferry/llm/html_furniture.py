@@ -93,11 +93,12 @@ def find_threads(page: Page, blocks: list[Block]) -> set[Element]:
     after_text = {block for before, block in pairwise(blocks) if before.element.tag != "h1"}
     posts = defaultdict(list)
     for post in filter(_is_post, page.elements[1:]):
-        posts[post.parent].append(post.chars)
+        if post.parent.first_block in after_text:
+            posts[post.parent].append(post.chars)
     threads = {
         parent
         for parent, sizes in posts.items()
-        if len(sizes) >= MIN_POSTS and sum(sizes) >= MIN_SHARE_OF_POSTS * parent.chars and parent.first_block in after_text
+        if len(sizes) >= MIN_POSTS and sum(sizes) >= MIN_SHARE_OF_POSTS * parent.chars
     }
     # The columns of a page may look like posts too, but they hold its title or its own threads.
     layout = page.around("h1") | page.above(threads)
