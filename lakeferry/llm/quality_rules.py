@@ -1,6 +1,6 @@
 """Quality rules: counts that reject short or repetitive documents, and perplexity bands that reject unusual ones.
 
-Perplexity is taken under a model of the document's own language, counted over the whole corpus. Far above that
+Perplexity is taken under a model of the document's own language, counted over all distinct texts. Far above that
 language's usual value lie gibberish and text strewn with symbols; far below it lies mechanical filler.
 """
 
@@ -12,31 +12,34 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeferry.llm.arrays import Words, flat_bytes, owners, sums
+from lakeferry.llm.arrays import Words, flat_bytes, owners, scramble, sums, window_hashes
 from lakeferry.llm.documents import ROW_KEY, row_key, whole_text
 from lakeferry.llm.kneser_ney import NgramModel, fit_kneser_ney
 from lakeferry.llm.tasks import map_texts
-from lakeferry.operators.skew import lookup_join
+from lakeferry.operators.skew import Lookup, lookup_join
 from lakeferry.workspace import materialize
 
 IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-# The model learns a text by heart if its copies are a good part of a language. With a low first quantile such copies
-# widen the band, and are left to deduplication instead of being rejected all together.
-BAND_QUANTILES = [0.05, 0.5, 0.75]
+# A text's marks are the MinHash values of its runs of words. Near copies are all but sure to agree in one of them.
+MARKS = 4
+MARK_WORDS = 5
+
+# Different texts with the same mark are a crowd once they make up this share of a language.
+CROWD_SHARE = 0.01
 
 
 @dataclass(frozen=True)
 class QualityRules:
     """The limits that a document must keep.
 
-    A language's band reaches from its median ``spreads`` times as far as to the ``BAND_QUANTILES`` on either side, on
-    a logarithmic scale. It always includes ``lowest_ratio`` to ``highest_ratio`` times the median, in bits per word,
-    so a corpus of nothing but good texts loses none of them.
+    A language's band starts at ``lowest_ratio`` times its median, in bits per word. It ends ``spreads`` times as far
+    above the median as the nearer quartile is from it, on a logarithmic scale, so junk on one side cannot widen it.
+    That end is held between ``highest_ratio`` and ``widest_ratio`` times the median.
     """
 
     min_words: int = 50
@@ -44,6 +47,7 @@ class QualityRules:
     spreads: float = 4.0
     lowest_ratio: float = 0.4
     highest_ratio: float = 1.25
+    widest_ratio: float = 2.0
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), **model_options: int) -> DataFrame:
@@ -53,16 +57,23 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), **model
     ``n_repeat_words`` the words in runs of three that occur twice or more. ``base_failed`` marks too few words or too
     many repeated ones. ``bits_per_word`` is the binary logarithm of the perplexity per word with a letter or digit;
     it must lie from ``lower_bits`` to ``upper_bits``. The bands come from all documents that pass the counts.
+    The model learns the wording of a crowd of near copies by heart, which says nothing about their quality. So their
+    ``lower_bits`` is 0, and they are left to deduplication instead of being rejected all together.
 
-    A null text is empty and fails. Rows without a ``lang`` form a language of their own. Repeated rows count as often
-    as they occur and get the same verdict; ids may be null or repeated. ``model_options`` go to ``fit_kneser_ney``.
+    A null text is empty and fails. Rows without a ``lang`` form a language of their own. Copies of a text count once
+    in their language's model and band, and get the same verdict; ids may be null or repeated. ``model_options`` go to
+    ``fit_kneser_ney``.
     """
-    rows = docs.select(row_key(docs), F.xxhash64("lang").alias("label"), whole_text())
+    source = F.xxhash64("source" if "source" in docs.columns else F.lit(None)).alias("source")
+    rows = docs.select(row_key(docs), F.xxhash64("lang").alias("label"), source, whole_text())
+    rows = rows.withColumn("digest", F.xxhash64("label", "text"))
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
-    scored = _score(rows, fit_kneser_ney(rows, **model_options))
+    scored = _score(rows, fit_kneser_ney(_distinct_texts(rows), **model_options))
     scored = materialize(scored.withColumn("base_failed", (F.col("n_words") < rules.min_words) | too_repetitive))
+    banded = lookup_join(scored, _bands(scored.where(~F.col("base_failed")), rules), ["label"], "left")
+    lower_bits = F.when(F.arrays_overlap("marks", "crowd_marks"), 0.0).otherwise(F.col("lower_bits"))
     in_band = F.col("bits_per_word").between(F.col("lower_bits"), F.col("upper_bits"))
-    return lookup_join(scored, _bands(scored.where(~F.col("base_failed")), rules), ["label"], "left").select(
+    return banded.withColumn("lower_bits", lower_bits).select(
         f"{ROW_KEY}.doc_id",
         *COUNTS,
         "base_failed",
@@ -74,35 +85,75 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), **model
     )
 
 
+def _distinct_texts(rows: DataFrame) -> DataFrame:
+    """Each ``text`` of each ``label`` once. Only texts whose ``digest`` is repeated are shuffled and compared."""
+    repeated = Lookup(rows.groupBy("digest").count().where("count > 1").select("digest"))
+    single, copied = (repeated.join(rows, ["digest"], how).select("label", "text") for how in ("anti", "semi"))
+    return single.union(copied.distinct())
+
+
 def _score(rows: DataFrame, model: NgramModel) -> DataFrame:
     """Count and score every text in one pass. The cost of its rare n-grams is added by a join."""
     arrays = model.frequent
 
     def measure(batch: pa.RecordBatch) -> list:
-        return [*_count(batch["text"]), *arrays.look_up(batch["text"], batch["label"].to_numpy())]
+        texts, words = batch["text"], Words.of(batch["text"])
+        return [*_count(texts, words), _marks(words), *arrays.look_up(texts, batch["label"].to_numpy())]
 
-    columns = ", ".join(f"{name} long" for name in COUNTS) + ", n_spelled long, bits double, rare array<long>"
+    columns = ", ".join(f"{name} long" for name in COUNTS)
+    columns += ", n_spelled long, marks array<long>, bits double, rare array<long>"
     measured = materialize(map_texts(rows, measure, columns).withColumn("row", F.monotonically_increasing_id()))
     rare = measured.select("row", "label", F.explode("rare").alias("key")).join(model.rare, ["label", "key"])
     rare_bits = rare.groupBy("row").agg(F.sum("bits").alias("rare_bits"))
     per_word = (F.col("bits") + F.coalesce("rare_bits", F.lit(0))) / F.greatest("n_spelled", F.lit(1))
-    return measured.join(rare_bits, "row", "left").select(ROW_KEY, "label", *COUNTS, per_word.alias("bits_per_word"))
+    scored = measured.join(rare_bits, "row", "left").withColumn("bits_per_word", per_word)
+    return scored.select(ROW_KEY, "label", "source", "digest", "marks", *COUNTS, "bits_per_word")
 
 
 def _bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
+    """Each language's band, in which a text and its exact and near copies have one vote, and its ``crowd_marks``."""
+    voters = texts = materialize(_one_text_per(scored, F.col("digest")))
+    for mark in range(MARKS):
+        voters = _one_text_per(voters, F.col("marks")[mark])
+    low, median, high = (F.col("quartiles")[place] for place in range(3))
+    reach = rules.spreads * F.least(median - low, high - median)
+    above = F.greatest(F.least(reach, F.lit(math.log(rules.widest_ratio))), F.lit(math.log(rules.highest_ratio)))
+    limits = {"lower_bits": rules.lowest_ratio * F.exp(median), "upper_bits": F.exp(median + above)}
+    return _quartiles(voters).withColumns(limits).drop("quartiles").join(_crowds(texts), "label", "left")
+
+
+def _one_text_per(texts: DataFrame, key: Column) -> DataFrame:
+    """Of a language's texts with the same ``key``, the one with the least ``digest``: a choice blind to the score."""
+    first = F.min(F.struct("digest", "source", "marks", "bits_per_word")).alias("first")
+    return texts.groupBy("label", key).agg(first).select("label", "first.*")
+
+
+def _quartiles(texts: DataFrame) -> DataFrame:
+    """Each language's ``quartiles`` of log bits. A source weighs the root of its texts, so a flood has little say."""
     # Rounded logarithms take few distinct values, so exact quantiles need only a short histogram per language.
-    quantiles = F.percentile(F.round(F.log("bits_per_word"), 3), BAND_QUANTILES)
-    low, median, high = quantiles[0], quantiles[1], quantiles[2]
-    below = F.least(rules.spreads * (low - median), F.lit(math.log(rules.lowest_ratio)))
-    above = F.greatest(rules.spreads * (high - median), F.lit(math.log(rules.highest_ratio)))
-    return scored.groupBy("label").agg(
-        F.exp(median + below).alias("lower_bits"), F.exp(median + above).alias("upper_bits")
-    )
+    histogram = texts.groupBy("label", "source", F.round(F.log("bits_per_word"), 3).alias("log_bits")).count()
+    of_source = F.sum("count").over(Window.partitionBy("label", "source"))
+    weighed = histogram.withColumn("thousandths", F.ceil(1000 * F.col("count") / F.sqrt(of_source)))
+    quartiles = F.percentile("log_bits", [0.25, 0.5, 0.75], F.col("thousandths"))
+    return weighed.groupBy("label").agg(quartiles.alias("quartiles"))
+
+
+def _crowds(texts: DataFrame) -> DataFrame:
+    """The ``crowd_marks`` of each language that has any: at most ``MARKS / CROWD_SHARE``."""
+    shared = texts.select("label", F.explode("marks").alias("mark")).groupBy("label", "mark").count().where("count > 1")
+    sized = lookup_join(shared, texts.groupBy("label").agg(F.count("*").alias("texts")), ["label"])
+    crowds = sized.where(F.col("count") >= CROWD_SHARE * F.col("texts"))
+    return crowds.groupBy("label").agg(F.collect_list("mark").alias("crowd_marks"))
+
+
+def _marks(words: Words) -> pa.ListArray:
+    runs, offsets = window_hashes(words.hashes(), words.offsets, MARK_WORDS)
+    least = [np.minimum.reduceat(scramble(runs + np.uint64(mark)), offsets[:-1]) for mark in range(MARKS)]
+    return pa.ListArray.from_arrays(MARKS * np.arange(len(offsets)), np.column_stack(least).ravel().view(np.int64))
 
 
-def _count(texts: pa.Array) -> list[np.ndarray]:
+def _count(texts: pa.Array, words: Words) -> list[np.ndarray]:
     """The ``COUNTS`` of each text, and its words with a letter or digit."""
-    words = Words.of(texts)
     data, byte_offsets = flat_bytes(texts)
     return [
         np.diff(words.offsets),

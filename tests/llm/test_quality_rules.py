@@ -1,6 +1,7 @@
 """The quality rules against plain counts and a textbook Kneser-Ney model."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from functools import cache
 from statistics import median
@@ -82,7 +83,7 @@ def test_counts_equal_the_plain_ones(verdicts):
 
 def test_perplexities_equal_those_of_the_textbook_model_of_each_language(verdicts):
     models = {
-        lang: textbook_model([record["text"] for record in RECORDS if record["lang"] == lang])
+        lang: textbook_model(list({record["text"] or "" for record in RECORDS if record["lang"] == lang}))
         for lang in ("north", "east", None)
     }
 
@@ -116,11 +117,79 @@ def test_text_that_is_too_predictable_falls_below_the_band(spark):
 
 def test_a_clean_text_stays_though_the_model_knows_it_by_heart(spark, sample_dir):
     records = [record for record in stored_records(sample_dir) if record["lang"] == "en"][:300]
-    found = judge_quality(documents(spark, records + numbered([prose(1, 60)] * 60, 5000, lang="en"))).collect()
+    near_copies = numbered([f"{prose(1, 60)} {number}" for number in range(60)], 5000, lang="en")
+    found = judge_quality(documents(spark, records + near_copies)).collect()
     copies, usual = [row for row in found if row.doc_id >= 5000], median(row.bits_per_word for row in found)
     assert all(row.kept and row.bits_per_word < QualityRules.lowest_ratio * usual for row in copies)
 
 
+def verdicts_by_id(spark, records: list[dict]) -> dict:
+    return {row.doc_id: row for row in judge_quality(documents(spark, records)).collect()}
+
+
+@pytest.fixture(scope="module")
+def undisturbed(spark, sample_dir):
+    return verdicts_by_id(spark, stored_records(sample_dir))
+
+
+@pytest.fixture(scope="module")
+def with_copies(spark, sample_dir, undisturbed):
+    """The verdicts when a third of all rows are exact or near copies of one clean text of a small language."""
+    records = stored_records(sample_dir)
+    text = next(record["text"] for record in records if record["lang"] == "es" and undisturbed[record["doc_id"]].kept)
+    numbers = range(len(records) // 2)
+    kinds = {"exact": [text for _ in numbers], "near": [f"{text} {number}" for number in numbers]}
+    return {kind: verdicts_by_id(spark, records + numbered(texts, 5000, lang="es")) for kind, texts in kinds.items()}
+
+
+SHIFTS_THE_MODEL = pytest.mark.xfail(strict=True, reason="Near copies all count in the model: borderline junk stays")
+
+
+@pytest.mark.parametrize("kind", ["exact", pytest.param("near", marks=SHIFTS_THE_MODEL)])
+def test_a_third_of_all_rows_as_copies_in_a_small_language_change_no_verdict(undisturbed, with_copies, kind):
+    assert [doc_id for doc_id, row in undisturbed.items() if with_copies[kind][doc_id].kept != row.kept] == []
+
+
+def test_exact_copies_move_neither_the_model_nor_the_band(undisturbed, with_copies):
+    for name in ("bits_per_word", "lower_bits", "upper_bits"):
+        assert all(with_copies["exact"][key][name] == pytest.approx(row[name]) for key, row in undisturbed.items())
+
+
+@pytest.mark.parametrize("kind", ["exact", "near"])
+def test_copies_stay_and_cost_no_clean_text_its_place(undisturbed, with_copies, kind):
+    rejected = {doc_id for doc_id, row in undisturbed.items() if not row.kept}
+    assert all(row.kept for doc_id, row in with_copies[kind].items() if doc_id not in rejected)
+
+
+@pytest.mark.parametrize("langs", [("en", "de", "fr", "es"), ("es",)], ids=["all languages", "a small language"])
+def test_a_third_of_all_rows_as_junk_from_one_source_is_rejected(spark, sample_dir, undisturbed, langs):
+    records, generator = stored_records(sample_dir), random.Random(0)
+    clean = [record for record in records if undisturbed[record["doc_id"]].kept]
+    patterns = generator.choices([record for record in clean if record["lang"] in langs], k=len(records) // 2)
+
+    # The junk is made up for the test: words of a clean text in any order, strewn with symbols.
+    def spoiled(text: str) -> str:
+        words = generator.choices(words_of(text), k=100)
+        return " ".join(f"{word} {''.join(generator.choices('#*$%&|<>', k=generator.randint(0, 3)))}" for word in words)
+
+    junk = [
+        record | {"doc_id": doc_id, "text": spoiled(record["text"]), "source": "flood"}
+        for doc_id, record in enumerate(patterns, 5000)
+    ]
+    found = verdicts_by_id(spark, records + junk)
+    assert not any(found[record["doc_id"]].base_failed for record in junk)
+    assert sum(found[record["doc_id"]].kept for record in junk) <= 0.01 * len(junk)
+    assert sum(found[record["doc_id"]].kept for record in clean) >= 0.99 * len(clean)
+
+
+def test_the_band_stays_within_fixed_ratios_however_wide_the_spread(spark):
+    texts = [
+        " ".join(prose(seed * 100 + word, 1 + seed % 8).replace(" ", "") for word in range(60)) for seed in range(40)
+    ]
+    row = judge_quality(documents(spark, numbered(texts)).drop("source"), order=2).first()
+    assert row.upper_bits / row.lower_bits == pytest.approx(2 / 0.4)
+
+
 def test_no_documents_give_no_rows(spark):
     assert judge_quality(documents(spark, [])).isEmpty()
 
