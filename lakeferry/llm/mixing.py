@@ -31,14 +31,18 @@ STEPS_BETWEEN_STORES = 8
 # share s of a corpus takes at most s to this power of any group.
 SCARCEST_POWER = 1 / 3
 
+# A group with less than this share of the tokens is tiny: its full derived weight could cost most of the corpus.
+TINY_SHARE = 0.05
+
 
 @dataclass(frozen=True)
 class MixPlan:
     """The wanted mix. Weights are relative, and a name that given weights lack gets 0.
 
-    Where no weights are given, they are the groups' tokens to the power ``exponent``, which favours small groups
-    as far as their tokens last. A document is used ``max_rate`` times at most. Without ``total_tokens``, the mix is as
-    large as the weights allow, but no tiny group with a derived weight shrinks it below ``min_share`` of the corpus.
+    Where no weights are given, they are the groups' tokens to the power ``exponent``, which favours small groups.
+    A document is used ``max_rate`` times at most. Without ``total_tokens``, the mix is as large as the weights allow.
+    Only a group under ``TINY_SHARE`` with a derived weight cannot shrink it below ``min_share`` of the corpus; such a
+    group gets its weight as far as its tokens last.
     The fit ends when every group is within ``tolerance`` of its target.
     """
 
@@ -53,11 +57,16 @@ class MixPlan:
 
 
 class GroupTotal(NamedTuple):
-    """The tokens of a 'domain' or 'source'. The source named None stands for all without a target of their own."""
+    """The tokens of a 'domain' or 'source'. The source named None stands for all without a target of their own.
+
+    ``wanted`` is what the group's weight asks for, and ``expected`` what the rates give. They are fitted to ``target``,
+    which differs from ``wanted`` if some group has too few tokens for its derived weight.
+    """
 
     kind: str
     name: str | None
     available: float
+    wanted: float
     target: float
     expected: float
 
@@ -92,6 +101,7 @@ def mix_to_targets(docs: DataFrame, model: DomainModel, plan: MixPlan = MixPlan(
     by_domain = _Groups.of(model.domains, available[:domains], plan.domain_weights, plan)
     by_source = _Groups.of([None, *sources], available[domains:], plan.source_weights, plan)
     size = min(by_domain.largest_mix(), by_source.largest_mix()) if plan.total_tokens is None else plan.total_tokens
+    wanted = by_domain.wanted(size) + by_source.wanted(size)
     targets = by_domain.targets(size) + by_source.targets(size)
 
     rows = rows.withColumn("rate", F.lit(min(size / (by_domain.corpus or 1), float(plan.max_rate))))
@@ -106,7 +116,8 @@ def mix_to_targets(docs: DataFrame, model: DomainModel, plan: MixPlan = MixPlan(
         "n_rows",
         ROW_KEY,
     )
-    return Mix(rates, [GroupTotal(*name, *totals) for name, *totals in zip(names, available, targets, expected)])
+    groups = [GroupTotal(*name, *totals) for name, *totals in zip(names, available, wanted, targets, expected)]
+    return Mix(rates, groups)
 
 
 @dataclass(frozen=True)
@@ -131,13 +142,21 @@ class _Groups:
         return sum(self.tokens)
 
     def largest_mix(self) -> float:
-        room = min((size / share / self.corpus for size, share in zip(self.tokens, self.shares) if share), default=0)
-        share = min(self.plan.max_rate * room ** (1 / (1 - SCARCEST_POWER)), 1)
-        return self.corpus * (share if self.are_given else max(share, self.plan.min_share))
+        limits = (self._largest_share(size, share) for size, share in zip(self.tokens, self.shares) if share)
+        return self.corpus * min(limits, default=0)
+
+    def _largest_share(self, size: float, share: float) -> float:
+        """How much of the corpus a mix can take if a group of ``size`` tokens is to make up ``share`` of it."""
+        own = size / self.corpus
+        limit = min(self.plan.max_rate * (own / share) ** (1 / (1 - SCARCEST_POWER)), 1)
+        return limit if self.are_given or own >= TINY_SHARE else max(limit, self.plan.min_share)
+
+    def wanted(self, size: float) -> list[float]:
+        return [share * size for share in self.shares]
 
     def targets(self, size: float) -> list[float]:
         """Each group's share of ``size``. With derived weights, what a small group cannot give goes to the larger."""
-        targets = [share * size for share in self.shares]
+        targets = self.wanted(size)
         if self.are_given or not self.corpus:
             return targets
         highest_rate = self.plan.max_rate * (size / self.corpus / self.plan.max_rate) ** SCARCEST_POWER

@@ -96,7 +96,8 @@ def mixing_rates(
 ) -> DataFrame:
     """Every document's rate and copies in a mix that evens out sources and domains, next to its groups' totals.
 
-    ``domain`` is the likeliest one. The totals are the tokens that were wanted and those that the rates give.
+    ``domain`` is the likeliest one. The totals are the tokens that the weights ask for (wanted), those that the fit
+    aims at where a tiny group has too few (target), and those that the rates give (expected).
     """
     docs = read_table(spark, data_dir)
     mix = mix_to_targets(docs, fit_domain_model(docs, label), plan)
@@ -104,7 +105,7 @@ def mixing_rates(
     totals = {
         f"{kind}_{total}_tokens": mix.of_group(kind, total, F.col(kind))
         for kind in ("source", "domain")
-        for total in ("target", "expected")
+        for total in ("wanted", "target", "expected")
     }
     return mix.rates.drop("n_rows", ROW_KEY).withColumn("domain", likeliest).withColumns(totals)
 

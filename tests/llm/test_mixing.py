@@ -80,6 +80,24 @@ def test_a_balanced_corpus_stays_whole_and_a_tiny_source_does_not_empty_one(spar
     assert all(group.expected == pytest.approx(group.target, rel=0.002) for group in mix.groups)
 
 
+def source_totals(spark, folder, large: int, small: int) -> list:
+    records = numbered(["ka " * 9] * large, source="large") + numbered(["ka " * 9] * small, large, source="small")
+    documents(spark, records).write.parquet(f"{folder}/documents.parquet")
+    return mixing_rates(spark, str(folder)).dropDuplicates(["source"]).sort("source").collect()
+
+
+def test_a_small_source_gets_its_whole_derived_weight(spark, tmp_path):
+    large, small = source_totals(spark, tmp_path, 900, 100)
+    assert large.source_expected_tokens / small.source_expected_tokens == pytest.approx(9**0.7, rel=0.004)
+    assert small.source_target_tokens == pytest.approx(small.source_wanted_tokens)
+
+
+def test_the_shortfall_of_a_tiny_source_is_reported(spark, tmp_path):
+    large, tiny = source_totals(spark, tmp_path, 99, 1)
+    assert large.source_wanted_tokens / tiny.source_wanted_tokens == pytest.approx(99**0.7)
+    assert tiny.source_expected_tokens < 0.5 * tiny.source_wanted_tokens
+
+
 def test_odd_rows_and_more_sources_than_get_their_own_target(spark, model, monkeypatch):
     monkeypatch.setattr(mixing, "MAX_SOURCES", 1)
     records = CORPUS + odd_rows()
