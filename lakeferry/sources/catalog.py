@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import uuid
 from collections.abc import Iterable
 from urllib.parse import unquote
 
@@ -13,6 +14,8 @@ from pyspark.sql.types import StructType
 from lakeferry.functions.naming import LAKE_FORMAT
 from lakeferry.functions.values import quoted_name
 from lakeferry.sources.requests import WORKERS, error_text, request_each
+from lakeferry.sources.storage import Storage, literal_path
+from lakeferry.workspace import scratch_folder
 
 LISTING_SCHEMA = """
     db_name string, db_location string, db_error string, table_name string, full_name string,
@@ -30,9 +33,11 @@ def list_tables(databases: DataFrame, workers: int = WORKERS) -> DataFrame:
 
     A database without any, or one that cannot be looked up, gives one row whose ``table_name`` is null;
     for the latter, ``db_error`` says why. ``information`` is a table's description as text, if the catalog could give
-    those of the whole database in the same request.
+    those of the whole database in the same request. Spark writes each listing straight to the shared folder.
     """
     spark = databases.sparkSession
+    folder = scratch_folder(spark, "listings")
+    Storage(spark, folder).make_folder(folder)
 
     def look_up(database: Row) -> Iterable[dict]:
         found = {"db_name": database.db_name}
@@ -40,16 +45,25 @@ def list_tables(databases: DataFrame, workers: int = WORKERS) -> DataFrame:
             name = quoted_name(database.db_name)
             # Unlike that of a table, this location is percent-encoded.
             found["db_location"] = unquote(dict(spark.sql(f"DESCRIBE DATABASE {name}").collect())["Location"])
-            listed = _show_tables(spark, name).where("NOT isTemporary").collect()
+            listed = _show_tables(spark, name).where("NOT isTemporary")
         except Exception as error:
             return [found | {"db_error": error_text(error)}]
-        tables = [
-            {"table_name": table, "full_name": f"{database.db_name}.{table}", "information": information}
-            for table, _, information in listed
-        ]
-        return [found | table | {"is_temporary": False} for table in tables] or [found]
-
-    return request_each(databases.select("db_name").distinct(), look_up, LISTING_SCHEMA, workers)
+        if listed.isEmpty():
+            return [found]
+        tables = listed.select(
+            *(F.lit(value).alias(column) for column, value in found.items()),
+            F.col("tableName").alias("table_name"),
+            F.concat(F.lit(f"{database.db_name}."), "tableName").alias("full_name"),
+            F.col("isTemporary").alias("is_temporary"),
+            F.col("information").cast("string"),
+        )
+        # Writes that run side by side cannot share a folder.
+        tables.write.parquet(f"{folder}/{uuid.uuid4().hex}")
+        return []
+
+    without_tables = request_each(databases.select("db_name").distinct(), look_up, LISTING_SCHEMA, workers)
+    reader = spark.read.schema(LISTING_SCHEMA).option("recursiveFileLookup", True)
+    return reader.parquet(literal_path(folder)).unionByName(without_tables)
 
 
 def _show_tables(spark: SparkSession, database: str) -> DataFrame:

@@ -66,6 +66,24 @@ def test_a_crawl_turns_failed_lookups_into_rows(spark, source):
     assert "is a view" in snapshot.where("table_name = 'vw_one'").first().detail_error
 
 
+def test_described_tables_do_not_pass_through_python(spark, shop_database, monkeypatch):
+    assert tuples(crawl_catalog(databases(spark, shop_database)), "table_name", "db_error") == [(None, None)]
+    spark.sql(f"CREATE TABLE {shop_database}.tbl_plain (id int) USING parquet")
+    send, sent = requests.local_rows, []
+
+    def note_and_send(session, records, schema):
+        sent.extend(records)
+        return send(session, records, schema)
+
+    monkeypatch.setattr(requests, "local_rows", note_and_send)
+    snapshot = crawl_catalog(databases(spark, shop_database, "absent"))
+    assert tuples(snapshot, "db_name", "full_name", "table_format") == [
+        ("absent", None, None),
+        (shop_database, f"{shop_database}.tbl_plain", "parquet"),
+    ]
+    assert {record["db_name"] for record in sent} == {"absent"}
+
+
 def test_a_broken_table_stops_no_other_and_a_rerun_picks_it_up(source, migrate):
     # The damage is made up for the test.
     damaged = source / "tbl_sales/site=7/damaged.parquet"
