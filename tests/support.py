@@ -12,7 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -133,6 +133,20 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def scanned_paths() -> Iterator[list[str]]:
+    """The paths given to Spark's Parquet reader, which holds all files below them in one process."""
+    paths, read = [], DataFrameReader.parquet
+
+    def noting(reader: DataFrameReader, *given: str) -> DataFrame:
+        paths.extend(given)
+        return read(reader, *given)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameReader, "parquet", noting)
+        yield paths
+
+
 class Stop(BaseException):
     """Stands for a killed process: no handler of ordinary errors catches it."""
 
