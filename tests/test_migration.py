@@ -1,5 +1,6 @@
 """Launches over an exported lake: full runs, re-runs, stops and the cutover script."""
 
+from decimal import Decimal
 from pathlib import Path
 from unittest import mock
 
@@ -14,6 +15,7 @@ from lakeferry.operators.fleet_copy import check_tables, copy_fleet
 from lakeferry.plans import migration
 from lakeferry.plans.migration import Site, launch_cutover, resume_launch, run_launch
 from lakeferry.plans.switch import apply_cutover
+from lakeferry.queries.defaults import FILLED_CONTAINER
 from lakeferry.queries.migration import REFRESHED_FILES_SQL, migration_refresh
 from tests.small_lake import DATABASE, EMPTY_DATABASE, SOURCE, TARGET, small_tables, table
 from tests.support import (
@@ -23,6 +25,8 @@ from tests.support import (
     file_contents,
     frame,
     launch,
+    plan_of,
+    scanned_paths,
     stop_before_publishing,
     tuples,
     write_file,
@@ -152,6 +156,37 @@ def test_the_refresh_job_returns_what_its_sql_states(spark, request, lake_dir):
     assert_matches_sql(migration_refresh(spark, folder).drop("seconds"), folder, REFRESHED_FILES_SQL)
 
 
+def test_a_refresh_sums_its_copies_without_a_scan_of_the_whole_store(spark, tmp_path):
+    tables = small_tables()
+    tables["storage_listing"].append({"object_path": TARGET.replace("//new@", f"//{FILLED_CONTAINER}@")})
+    tables["lake_rows"] = [row | {"amount": Decimal("1.25")} for row in tables["lake_rows"]]
+    lake = write_lake(spark, tmp_path / "lake", **tables)
+    with scanned_paths() as paths:
+        report = migration_refresh(spark, lake.folder, f"{tmp_path}/site")
+    assert tuples(report.where(F.col("full_name").endswith("tbl_whole")), "amount_sum") == [(Decimal("3.75"),)]
+    assert not [path for path in paths if "/copies" in path]
+
+
+def test_the_folders_of_a_fleet_are_not_broadcast(spark, tmp_path):
+    rows = spark.range(4).selectExpr("string(id) AS table_location", "'f' AS part", "id")
+    targets = rows.selectExpr("table_location", "table_location AS target_location")
+    report = FolderStore(spark, tmp_path).sync(targets, scan_parts(rows, F.lit(1).alias("version")), rows)
+    assert tuples(report, "target_count") == [(1,)] * 4
+    assert "Broadcast" not in plan_of(report)
+
+
+def test_many_copies_are_read_as_spark_reads_each_of_them(spark, tmp_path):
+    store = FolderStore(spark, tmp_path)
+    rows = spark.range(10_000, numPartitions=2).selectExpr(
+        "id", "timestamp_seconds(id * 1e7) AS at", "struct(id, array(string(id), NULL) AS tags) AS nested"
+    )
+    for location, content in {"whole": rows, "narrow": rows.select("id").limit(3), "unasked": rows}.items():
+        content.write.parquet(store.path(location))
+    targets = spark.sql("SELECT explode(array('whole', 'narrow', 'absent', NULL)) AS target_location")
+    whole, narrow = (store.read(name).withColumn("target_location", F.lit(name)) for name in ("whole", "narrow"))
+    assert bag(store.read_all(targets, rows.schema)) == bag(whole.unionByName(narrow, allowMissingColumns=True))
+
+
 def test_a_part_that_a_stop_left_incomplete_is_written_again_at_the_target_location(spark, tmp_path):
     rows = spark.range(4, numPartitions=2).selectExpr("'src' AS table_location", "'f' AS part", "id")
     targets = spark.sql(f"SELECT 'src' AS table_location, 'file:{tmp_path}/t' AS target_location")
