@@ -4,13 +4,14 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from lakeferry.operators.file_copy import write_folders
 from lakeferry.operators.upserts import KeyedTable, PartitionedTable, replacing
 from lakeferry.sources import versioned
 from lakeferry.sources.batches import BatchTable
 from lakeferry.sources.literals import local_rows
 from lakeferry.sources.storage import literal_path
 from lakeferry.sources.versioned import VersionedTable, WriteConflict, retry_conflicts
-from tests.support import settings, tuples
+from tests.support import scanned_paths, settings, tuples
 
 
 @pytest.fixture
@@ -85,6 +86,56 @@ def test_replacing_partitions_leaves_the_files_of_the_others(spark, table):
     assert len(before & set(partitioned.read().inputFiles())) == 2
 
 
+def test_many_partitions_are_updated_and_read_without_a_list_of_their_folders(spark, table):
+    partitioned = PartitionedTable(spark, table.folder, "key")
+    with scanned_paths() as paths:
+        partitioned.update(pairs(spark, *((str(key), 1) for key in range(300))))
+        partitioned.update(pairs(spark, *((str(key), 2) for key in range(250))), lambda held, new: held.union(new))
+        partitioned.update(pairs(spark, ("0", 3)))
+        assert tuples(partitioned.read().groupBy("value").count()) == [(1, 299), (2, 249), (3, 1)]
+    assert not [path for path in paths if "by_key=" in path]
+
+
+def test_tasks_and_spark_write_the_same_folders_and_read_those_of_each_other(spark, tmp_path):
+    keys = ["007", "a/b=c", "a* +%41", " ", "", None, "öst", "a\nb", "{[^]}\\'\"#:?"]
+    keys += [versioned.NULL_FOLDER, versioned.TEXT_MARKER]
+    rows = pairs(spark, *((key, number) for number, key in enumerate(keys)))
+    for writing, reading in ("0", "100"), ("100", "0"):
+        partitioned = PartitionedTable(spark, tmp_path / writing, "key")
+        with settings(spark, {"spark.lakeferry.maxListedFolders": writing}):
+            partitioned.update(rows)
+        with settings(spark, {"spark.lakeferry.maxListedFolders": reading}):
+            assert tuples(partitioned.read()) == tuples(partitioned.versions.read()) == tuples(rows)
+            assert tuples(partitioned.read(pairs(spark, ("", 0)))) == [("", 4)]
+    by_tasks, by_spark = ({folder.name for folder in tmp_path.glob(f"{name}/data/*/*")} for name in ("0", "100"))
+    assert by_tasks == by_spark
+
+
+def test_tasks_that_write_their_partitions_again_double_nothing(spark, tmp_path):
+    rows = pairs(spark, ("a", 1), ("a", 1), ("b", 2))
+    for _ in range(2):
+        write_folders(rows, "key", f"file:{tmp_path}").collect()
+    assert tuples(spark.read.parquet(str(tmp_path)), "key", "value") == tuples(rows)
+
+
+def test_a_partition_that_has_lost_its_file_fails_the_read(spark, tmp_path):
+    partitioned = PartitionedTable(spark, tmp_path, "key")
+    with settings(spark, {"spark.lakeferry.maxListedFolders": "0"}):
+        partitioned.update(pairs(spark, ("a", 1), ("b", 2)))
+        next(tmp_path.glob("data/*/by_key=a/*.parquet")).unlink()
+        with pytest.raises(OSError, match="by_key=a has no files"):
+            partitioned.read()
+
+
+def test_storage_that_only_hadoop_opens_takes_any_number_of_partitions(spark, tmp_path):
+    mounted = {"fs.viewfs.mounttable.mounted.link./t": f"file://{tmp_path}", "spark.lakeferry.maxListedFolders": "0"}
+    with settings(spark, mounted):
+        partitioned = PartitionedTable(spark, "viewfs://mounted/t/table", "key")
+        partitioned.update(pairs(spark, ("a", 1), ("b", 2)))
+        partitioned.update(pairs(spark, ("b", 3)))
+        assert tuples(partitioned.read()) == [("a", 1), ("b", 3)]
+
+
 def test_a_named_batch_is_appended_once_however_many_came_between(spark, table):
     names = ["first", "a/b: c", *map(str, range(5))]
     for batch in [*names, *names[:2]]:
