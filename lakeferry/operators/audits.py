@@ -49,14 +49,16 @@ class Audits:
         self.quarantine = PartitionedTable(spark, f"{folder}/quarantine", "db_name")
         self.homes = VersionedTable(spark, f"{folder}/homes")
 
-    def read_audit(self, status: str) -> DataFrame:
-        """One audit; no rows if it was never written."""
+    def read_audit(self, status: str, databases_of: DataFrame | None = None) -> DataFrame:
+        """One audit, or only the databases that some other rows belong to; no rows if it was never written."""
         table = self.tables[status]
-        return table.read() if table.exists() else no_rows(self.spark, AUDIT_SCHEMAS[status])
+        return table.read(databases_of) if table.exists() else no_rows(self.spark, AUDIT_SCHEMAS[status])
 
-    def read(self) -> DataFrame:
+    def read(self, databases_of: DataFrame | None = None) -> DataFrame:
         """Both audits, told apart by ``status``."""
-        successes, failures = (self.read_audit(status).withColumn("status", F.lit(status)) for status in self.tables)
+        successes, failures = (
+            self.read_audit(status, databases_of).withColumn("status", F.lit(status)) for status in self.tables
+        )
         return successes.unionByName(failures, allowMissingColumns=True)
 
     def keep(self, rows: DataFrame) -> None:

@@ -73,9 +73,9 @@ def run_launch(
     launch.check()
     scope = load_scope(lake, launch.type_of_data, connection)
     worklist = _failed_tables(lake, site, launch, scope) if launch.is_rerun else _tables_in_scope(lake, launch, scope)
-    outcomes = launch.own_rows(_migrate(lake, site, launch, materialize(worklist), waves, refresh))
-    launch.record(materialize(outcomes), site.audits)
-    return launch.own_rows(site.audits.read())
+    outcomes = materialize(launch.own_rows(_migrate(lake, site, launch, materialize(worklist), waves, refresh)))
+    launch.record(outcomes, site.audits)
+    return launch.own_rows(site.audits.read(databases_of=outcomes))
 
 
 def resume_launch(

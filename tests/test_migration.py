@@ -226,6 +226,16 @@ def test_a_failure_in_scope_is_retried_though_a_later_one_names_another_database
     assert outcomes(run_launch(lake, site, rerun)) == [("tbl_whole", "copied", "cloned", 3, 3)]
 
 
+def test_the_report_of_a_rerun_opens_only_the_audits_of_its_own_databases(spark, lake, site):
+    rerun = launch(mode="uncloned")
+    failure = {"status": "uncloned", "run_date": rerun.run_date}
+    failures = [failure | {"db_name": name, "full_name": f"{name}.tbl_whole"} for name in (DATABASE, "unrelated")]
+    site.audits.replace_databases("uncloned", audit_rows(frame(spark, "copy_outcomes", *failures)))
+    report = run_launch(lake, site, rerun)
+    assert outcomes(report) == [("tbl_whole", "copied", "cloned", 3, 3)]
+    assert {Path(file).parent.name for file in report.inputFiles()} == {f"by_db_name={DATABASE}"}
+
+
 def test_resuming_copies_only_what_the_stopped_launch_had_not_finished(lake, site, monkeypatch):
     waves = []
 
