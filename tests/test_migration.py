@@ -17,6 +17,7 @@ from lakeferry.plans.migration import Site, launch_cutover, resume_launch, run_l
 from lakeferry.plans.switch import apply_cutover
 from lakeferry.queries.defaults import FILLED_CONTAINER
 from lakeferry.queries.migration import REFRESHED_FILES_SQL, migration_refresh
+from lakeferry.session import shuffle_partitions
 from tests.small_lake import DATABASE, EMPTY_DATABASE, SOURCE, TARGET, small_tables, table
 from tests.support import (
     Stop,
@@ -292,3 +293,12 @@ def test_rows_are_shuffled_only_if_their_files_are_scattered(spark, tmp_path, fi
     with mock.patch.object(copy_store, "rebalance_by", wraps=copy_store.rebalance_by) as gather:
         assert tuples(copy_fleet(tables, rows, listing, store), "source_count", "target_count") == [(80, 80)]
     assert (gather.call_count, len(store.read(f"{TARGET}/t").inputFiles())) == (shuffles, 8)
+
+
+def test_many_small_files_of_one_scan_task_are_written_by_all_tasks(spark, tmp_path):
+    rows = spark.range(1_200, numPartitions=1).selectExpr("'src' AS table_location", "string(id) AS part", "id")
+    targets = spark.sql(f"SELECT 'src' AS table_location, 'file:{tmp_path}/t' AS target_location")
+    with mock.patch.object(copy_store, "_write_hidden_files", wraps=copy_store._write_hidden_files) as write:
+        report = CopyStore().sync(targets, scan_parts(rows, F.lit(1).alias("version")), rows)
+    assert tuples(report, "files_copied", "target_count") == [(1_200, 1_200)]
+    assert len(set(tuples(write.call_args.args[0], F.spark_partition_id()))) == shuffle_partitions(spark)
