@@ -66,3 +66,13 @@ def test_an_update_that_meets_another_writer_keeps_the_rows_of_both(spark, audit
     monkeypatch.setattr(table, "stage", stage_behind_a_rival)
     audits.record_run(rows(spark, (1, "a", "cloned")), is_rerun=False)
     assert stored_attempts(audits) == [1, 2]
+
+
+def test_a_history_of_many_databases_has_a_folder_for_each_and_is_not_scanned_folder_by_folder(spark, audits, tmp_path):
+    history = rows(spark, *((number, f"db{number // 2}", "cloned") for number in range(500)))
+    audits.keep(history)
+    assert len(list(tmp_path.glob("cloned/data/*/by_db_name=*"))) == 250
+    assert not [file for file in audits.read().inputFiles() if "by_db_name=" in file]
+
+    audits.keep(history)
+    assert tuples(audits.read(), "attempt_id", "run_time") == tuples(history, "attempt_id", "run_time")
