@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lakeferry.functions.locations import child_path, parent_folder, set_aside_path
-from lakeferry.functions.values import ColumnOrName, total
+from lakeferry.functions.values import ColumnOrName, null_if_empty, total
 from lakeferry.operators.skew import salted_join
 from lakeferry.session import shuffle_partitions
 from lakeferry.sources import transfer
@@ -143,6 +143,18 @@ def write_folders(rows: DataFrame, key: str, root: str) -> DataFrame:
     return rows.sortWithinPartitions(key).mapInArrow(write, columns)
 
 
+def partition_folders(rows: DataFrame, key: str) -> DataFrame:
+    """Each value of a text ``key`` with the ``folder`` that a partitioned write of ``rows`` gives it."""
+
+    def escaped(character: Column) -> Column:
+        code = F.format_string("%%%02X", F.ascii(character))
+        return F.when(character.rlike(ESCAPED_IN_FOLDERS.pattern), code).otherwise(character)
+
+    characters = F.split(F.coalesce(null_if_empty(key), F.lit(NULL_FOLDER)), "")
+    folder = F.concat(F.lit(f"{key}="), F.array_join(F.transform(characters, escaped), ""))
+    return rows.select(key).distinct().withColumn("folder", folder)
+
+
 def with_target_paths(files: DataFrame, target_folder: str, relative: ColumnOrName = "file_path") -> DataFrame:
     """Add to the rows of ``list_files`` their ``target_path``, by default with the same ``relative`` name.
 

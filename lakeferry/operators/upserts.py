@@ -4,25 +4,30 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from itertools import batched
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeferry.functions.locations import child_path
 from lakeferry.functions.values import quoted_name
-from lakeferry.operators.file_copy import read_folders, tasks_can_reach, write_folders
+from lakeferry.operators.file_copy import partition_folders, read_folders, tasks_can_reach, write_folders
 from lakeferry.operators.skew import cluster_by
-from lakeferry.session import shuffle_partitions
+from lakeferry.session import default_settings, shuffle_partitions
 from lakeferry.sources.storage import literal_path
 from lakeferry.sources.versioned import Version, VersionedTable, retry_conflicts, unmarked
-from lakeferry.workspace import materialize, materialize_measured
+from lakeferry.workspace import materialize, materialize_measured, scratch_folder
 
 BUCKET = "bucket"
 
 # A session setting and its default: up to this many partitions at once go through Spark's own reader and writer.
 MAX_LISTED_FOLDERS = ("spark.lakeferry.maxListedFolders", "200")
 
+# Spark's reader holds all files of a scan in one process, and by default lists each folder in a task of its own.
+FOLDERS_PER_SCAN = 10_000
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 # Gives the new content of some partitions from their stored rows and those of a batch.
 type Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -47,7 +52,8 @@ class PartitionedTable:
     all others lie. It takes effect at once, and is tried again if another writer got in between.
 
     Beyond ``MAX_LISTED_FOLDERS`` partitions, tasks write, list and read the same folders themselves, and the folders
-    that they wrote are stored as a table too. So no step goes through the partitions one by one.
+    that they wrote are stored as a table too. So no step goes through the partitions one by one. On storage that only
+    Hadoop opens, Spark writes them, and reads those of the stored table in groups of ``FOLDERS_PER_SCAN``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, column: str) -> None:
@@ -69,7 +75,7 @@ class PartitionedTable:
     def update(self, rows: DataFrame, merge: Merge | None = None, **properties: object) -> None:
         """Replace each partition for which ``rows`` has any: by those rows, or by their ``merge`` with its own."""
         touched, found = materialize_measured(rows.select(self.column).distinct(), partitions=F.count("*"))
-        write = self._write_in_tasks if self._is_for_tasks(found["partitions"]) else None
+        write = self._write_many if found["partitions"] > self._max_listed() else None
 
         def attempt() -> None:
             base, content = self.versions.current(), rows
@@ -83,9 +89,13 @@ class PartitionedTable:
 
         retry_conflicts(attempt)
 
-    def _write_in_tasks(self, keyed: DataFrame, version: Version) -> None:
+    def _write_many(self, keyed: DataFrame, version: Version) -> None:
         key = version.folder_keys[self.column]
-        files = write_folders(keyed, key, f"{self._data}/{version.name}")
+        if tasks_can_reach(self.spark, self._data):
+            files = write_folders(keyed, key, f"{self._data}/{version.name}")
+        else:
+            self.versions.write_files(keyed, version)
+            files = partition_folders(keyed, key)
         folder = child_path(F.lit(version.name), F.replace(F.url_encode("folder"), F.lit("+"), F.lit("%20")))
         own = files.select(unmarked(F.col(key)).alias(self.column), folder.alias("folder"))
         own.distinct().write.parquet(self._list_path("own", version))
@@ -103,20 +113,29 @@ class PartitionedTable:
         if partitions_of is not None:
             folders = folders.join(partitions_of.select(self.column).distinct(), self.column, "left_semi")
         some = folders.take(self._max_listed() + 1)
-        if self._is_for_tasks(len(some)):
+        if len(some) <= self._max_listed():
+            return self._scan(version, some)
+        if tasks_can_reach(self.spark, self._data):
             folder = child_path(F.lit(self._data), F.url_decode(F.replace("folder", F.lit("+"), F.lit("%2B"))))
             # Stored, the rows have a size that joins are planned by, and their small files are opened only once.
             return materialize(read_folders(folders.select(folder.alias("folder")), version.schema, required=True))
-        listed = some if len(some) <= self._max_listed() else folders.toLocalIterator()
-        paths = [literal_path(self.versions.path(unquote(row.folder))) for row in listed]
+        return self._scan_in_groups(version, folders)
+
+    def _scan_in_groups(self, version: Version, folders: DataFrame) -> DataFrame:
+        gathered = scratch_folder(self.spark, "step")
+        for group in batched(folders.toLocalIterator(), FOLDERS_PER_SCAN):
+            with default_settings(self.spark, {LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}):
+                rows = self._scan(version, group)
+            rows.hint("rebalance").write.mode("append").parquet(gathered)
+        return self.spark.read.schema(version.schema).parquet(literal_path(gathered))
+
+    def _scan(self, version: Version, folders: Sequence[Row]) -> DataFrame:
+        paths = [literal_path(self.versions.path(unquote(row.folder))) for row in folders]
         return self.spark.read.schema(version.schema).parquet(*paths)
 
     def _max_listed(self) -> int:
         return int(self.spark.conf.get(*MAX_LISTED_FOLDERS))
 
-    def _is_for_tasks(self, partitions: int) -> bool:
-        return partitions > self._max_listed() and tasks_can_reach(self.spark, self._data)
-
     def _has_own_list(self, version: Version) -> bool:
         return version.exists and self.versions.storage.exists(self._list_path("own", version))
 

@@ -24,9 +24,11 @@ CHUNK_BYTES = 8 * 1024 * 1024
 ROW_GROUP_BYTES = 64 * 1024 * 1024
 BATCH_ROWS = 4096
 
-# For this little content, dictionaries, statistics and compression cost time and save no room.
+# In a small file, dictionaries and statistics cost time and save no room. In a tiny one, so does compression.
+SMALL_BYTES = 64 * 1024
+SMALL_FILE_OPTIONS = {"use_dictionary": False, "write_statistics": False}
 TINY_BYTES = 4096
-TINY_FILE_OPTIONS = {"use_dictionary": False, "write_statistics": False, "compression": "none"}
+TINY_FILE_OPTIONS = SMALL_FILE_OPTIONS | {"compression": "none"}
 
 # Arrow's options with the Hadoop settings that hold them. An Azure setting may end in the account's host.
 AZURE_OPTIONS = {
@@ -151,7 +153,7 @@ def write_hidden(systems: FileSystems, folder: str, batches: Iterator[pa.RecordB
     files, path = systems.locate(folder)
     pending, groups = _pending_file(files, path), _row_groups(batches)
     group, size = next(groups)
-    options = TINY_FILE_OPTIONS if size <= TINY_BYTES else {}
+    options = TINY_FILE_OPTIONS if size <= TINY_BYTES else SMALL_FILE_OPTIONS if size <= SMALL_BYTES else {}
     with (
         files.open_output_stream(pending, compression=None, buffer_size=16 * TINY_BYTES) as sink,
         pq.ParquetWriter(sink, group.schema, store_schema=False, **options) as writer,
@@ -189,8 +191,13 @@ def read_files(
 
 def _read_file(files: fs.FileSystem, path: str, columns: list[str]) -> Iterator[pa.RecordBatch]:
     with files.open_input_file(path) as source:
-        file = pq.ParquetFile(source, pre_buffer=False, coerce_int96_timestamp_unit="us")
-        yield from file.iter_batches(BATCH_ROWS, columns=columns, use_threads=False)
+        # A small file is fetched in one request, instead of one for its footer and one for each column.
+        content = pa.BufferReader(source.read_buffer()) if source.size() <= CHUNK_BYTES else source
+        file = pq.ParquetFile(content, pre_buffer=False, coerce_int96_timestamp_unit="us")
+        if file.metadata.num_rows <= BATCH_ROWS:
+            yield from file.read(columns, use_threads=False).to_batches()
+        else:
+            yield from file.iter_batches(BATCH_ROWS, columns=columns, use_threads=False)
 
 
 def _combined(group: list[pa.RecordBatch], places: list[int], schema: pa.Schema) -> tuple[list[pa.Array], np.ndarray]:

@@ -125,7 +125,7 @@ class VersionedTable:
         staged = Version(name=uuid.uuid4().hex, schema=rows.schema, partition_by=partition_by, file_format=file_format)
         keys = staged.folder_keys
         keyed = rows.select("*", *(_marked(F.col(quoted_name(name))).alias(key) for name, key in keys.items()))
-        (write or self._write)(keyed, staged)
+        (write or self.write_files)(keyed, staged)
         return staged
 
     def publish(self, version: Version, *, after: Version) -> None:
@@ -144,7 +144,8 @@ class VersionedTable:
             raise WriteConflict(f"Another writer published version {published.number} of {self.folder} first")
         self._seen = published
 
-    def _write(self, keyed: DataFrame, version: Version) -> None:
+    def write_files(self, keyed: DataFrame, version: Version) -> None:
+        """Fill the folder of a staged ``version`` with Spark's own writer."""
         keys = (version.folder_keys.get(name, name) for name in version.partition_by)
         writer = keyed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
         writer.format(version.file_format).partitionBy(*keys).save(self.path(version.name))

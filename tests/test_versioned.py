@@ -1,9 +1,13 @@
 """Readers get one whole state of a table, whatever happens to its writers."""
 
+from unittest import mock
+
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
+from lakeferry.operators import upserts
 from lakeferry.operators.file_copy import write_folders
 from lakeferry.operators.upserts import KeyedTable, PartitionedTable, replacing
 from lakeferry.sources import versioned
@@ -136,6 +140,23 @@ def test_storage_that_only_hadoop_opens_takes_any_number_of_partitions(spark, tm
         assert tuples(partitioned.read()) == [("a", 1), ("b", 3)]
 
 
+def test_storage_that_only_hadoop_opens_is_read_in_groups_of_folders(spark, tmp_path, monkeypatch):
+    keys = ["007", "a/b=c", "a* +%41", " ", "", None, "öst", "𝄞", "a\nb", "\x7f", "{[^]}\\'\"#:?"]
+    keys += [versioned.NULL_FOLDER, versioned.TEXT_MARKER]
+    rows = pairs(spark, *((key, number) for number, key in enumerate(keys)), ("007", 0))
+    mounted = {"fs.viewfs.mounttable.grouped.link./t": f"file://{tmp_path}", "spark.lakeferry.maxListedFolders": "2"}
+    monkeypatch.setattr(upserts, "FOLDERS_PER_SCAN", 5, raising=False)
+    with settings(spark, mounted):
+        partitioned = PartitionedTable(spark, "viewfs://grouped/t/table", "key")
+        partitioned.update(rows)
+        with mock.patch.object(DataFrameReader, "parquet", autospec=True, side_effect=DataFrameReader.parquet) as scan:
+            stored = partitioned.read()
+        assert tuples(stored) == tuples(rows)
+        assert not [file for file in stored.inputFiles() if "by_key=" in file]
+    folders_per_scan = [sum("by_key=" in path for path in call.args[1:]) for call in scan.call_args_list]
+    assert list(filter(None, folders_per_scan)) == [5, 5, 3]
+
+
 def test_a_named_batch_is_appended_once_however_many_came_between(spark, table):
     names = ["first", "a/b: c", *map(str, range(5))]
     for batch in [*names, *names[:2]]:
