copy_catch_up_merge: read each batch once

Symptom: Merging three batches of a table with 1.47 million rows read 11.2 million rows.
Evidence: Every batch was scanned twice with all columns, once for the quarantine and once for the records. The three quarantine scans read 4.4 million rows to find 7,503.
Fix: Rows without a key go through the ranking as groups of their own, and one write fills both tables. The quarantine is still published first, and each batch still appears whole and once. A batch that comes from a shuffle should be stored first, so that a repeated task reads it in the same order.
Effect: at 1 GB of input CPU 728 -> 789 s, shuffle 4.84 -> 4.72 GB, spill 0.00 -> 0.00 GB, read 4.15 -> 2.70 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 2970 -> 2761 s, shuffle 29.06 -> 28.33 GB, spill 0.51 -> 0.75 GB, read 25.94 -> 17.23 GB, longest task 23 -> 28 s, peak JVM execution memory of a task 1107 -> 1107 MB; with hot keys, at 1 GB of input CPU 869 -> 664 s, shuffle 4.92 -> 4.79 GB, spill 0.00 -> 0.00 GB, read 4.23 -> 2.74 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry.functions.fingerprints import row_digest
+from lakeferry.functions.fingerprints import LANES, row_digest
 from lakeferry.operators.upserts import latest_per_key
-from lakeferry.sources.batches import BatchTable
+from lakeferry.sources.batches import SET_ASIDE, BatchTable
 from lakeferry.sources.versioned import VersionedTable
 
 RECORD_KEY = ["table_location", "record_id"]
@@ -17,19 +17,28 @@ def _is_delete() -> Column:
     return F.col("change_type").eqNullSafe("delete")
 
 
-def deciding_rows(changes: DataFrame) -> DataFrame:
+def deciding_rows(changes: DataFrame, *, keep_keyless: bool = False) -> DataFrame:
     """The row that decides each record: the one ingested last.
 
     Ties go to a delete, then to the greatest amount, and at last to the row's digest, so that the choice
-    never depends on batch borders or row order.
+    never depends on batch borders or row order. With ``keep_keyless``, all rows without a key come along,
+    repeats included, marked as ``SET_ASIDE``.
     """
-    return latest_per_key(RECORD_KEY, "ingested_at", _is_delete(), "amount", row_digest(changes.schema))(changes)
+    digest = row_digest(changes.schema)
+    order = ["ingested_at", _is_delete(), "amount", *(digest[lane] for lane in LANES)]
+    if not keep_keyless:
+        return latest_per_key(RECORD_KEY, *order)(changes)
+    # Each keyless row is a group of its own. The mark comes first, so that the writer need not sort again.
+    keyless = F.isnull("record_id")
+    marks = {SET_ASIDE: F.when(keyless, True), "_own_group": F.when(keyless, F.monotonically_increasing_id())}
+    return latest_per_key([*marks, *RECORD_KEY], *order)(changes.withColumns(marks)).drop("_own_group")
 
 
 class CurrentRecords:
     """The stored state of each record. Deletes stay as markers, so a late older row cannot revive one.
 
-    While catching up, a batch costs only its own size: its deciding rows are added, and override earlier ones.
+    While catching up, a batch is read once and costs only its own size: its deciding rows are added, and
+    override earlier ones.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -38,10 +47,12 @@ class CurrentRecords:
         self.settled = VersionedTable(spark, f"{folder}/settled")
 
     def merge(self, changes: DataFrame, batch: str) -> None:
-        """Merge the bulk load or a later batch at once or not at all. Rows without a key are set aside."""
-        keyless = F.isnull("record_id")
-        self.quarantine.append(changes.where(keyless), batch)
-        self.records.append(deciding_rows(changes.where(~keyless)), batch)
+        """Merge the bulk load or a later batch at once or not at all. Rows without a key are set aside.
+
+        A task that is run again must find those rows in the same order, as it does in files. So store ``changes``
+        first if they come from a shuffle.
+        """
+        self.records.append(deciding_rows(changes, keep_keyless=True), batch, aside=self.quarantine)
 
     def read(self) -> DataFrame:
         return deciding_rows(self.records.read()).where(~_is_delete())

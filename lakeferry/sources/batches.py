@@ -8,6 +8,10 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeferry.sources.storage import Storage, literal_path
+from lakeferry.sources.versioned import NULL_FOLDER
+
+# A column that is true for the rows of a batch that belong in another table, and null for all others.
+SET_ASIDE = "_set_aside"
 
 
 class BatchTable:
@@ -18,15 +22,18 @@ class BatchTable:
         self.folder = str(folder).rstrip("/")
         self.storage = Storage(spark, self.folder)
 
-    def append(self, rows: DataFrame, batch: str | int, *, always_compute: bool = False) -> None:
+    def append(
+        self, rows: DataFrame, batch: str | int, *, always_compute: bool = False, aside: BatchTable | None = None
+    ) -> None:
         """Add ``rows``, unless a batch of that name was ever added.
 
         A stream with state must ``always_compute`` them, since a repeated batch updates that state only then.
+        If a table ``aside`` on the same storage is given, the same pass sends it the rows marked ``SET_ASIDE``.
+        It gets its batch first, so a stop never loses them.
         """
-        final = f"{self.folder}/batch={quote(str(batch), safe='')}"
+        final = self._final(batch)
         if not self.storage.exists(final):
-            pending = f"{self.folder}/_pending-{uuid.uuid4().hex}"
-            rows.write.parquet(pending)
+            pending = self._write(rows) if aside is None else self._write_split(rows, batch, aside)
             self.publish(pending, final)
         elif always_compute:
             rows.write.format("noop").mode("append").save()
@@ -41,3 +48,31 @@ class BatchTable:
 
     def read(self) -> DataFrame:
         return self.spark.read.option("recursiveFileLookup", True).parquet(literal_path(self.folder))
+
+    def _write(self, rows: DataFrame, *partition_by: str) -> str:
+        pending = self._new_pending()
+        rows.write.partitionBy(*partition_by).parquet(pending)
+        return pending
+
+    def _write_split(self, rows: DataFrame, batch: str | int, aside: BatchTable) -> str:
+        """Publish the marked ``rows`` in ``aside``, and return the hidden folder with the others."""
+        both, no_rows = self._write(rows, SET_ASIDE), rows.drop(SET_ASIDE).limit(0)
+        if not aside.storage.exists(aside._final(batch)):
+            aside.publish(aside._take_over(f"{both}/{SET_ASIDE}=true", no_rows), aside._final(batch))
+        return self._take_over(f"{both}/{SET_ASIDE}={NULL_FOLDER}", no_rows)
+
+    def _take_over(self, part: str, no_rows: DataFrame) -> str:
+        """Move ``part`` to a hidden folder of this table. Spark makes no folder for an empty one."""
+        if not self.storage.exists(part):
+            return self._write(no_rows)
+        pending = self._new_pending()
+        self.storage.make_folder(self.folder)
+        if not self.storage.rename(part, pending):
+            raise OSError(f"{part} could not be renamed to {pending}")
+        return pending
+
+    def _new_pending(self) -> str:
+        return f"{self.folder}/_pending-{uuid.uuid4().hex}"
+
+    def _final(self, batch: str | int) -> str:
+        return f"{self.folder}/batch={quote(str(batch), safe='')}"

@@ -1,12 +1,14 @@
 """Stored tables that take batches in any order, twice, or only in part."""
 
+import re
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from lakeferry.operators.catch_up import CurrentRecords
+from lakeferry.operators.catch_up import CurrentRecords, deciding_rows
 from lakeferry.operators.progress import StatusBoard
-from tests.support import Stop, at, frame, stop_before_publishing, tuples
+from tests.support import Stop, at, bag, frame, plan_of, settings, stop_before_publishing, tuples
 
 
 def change(record_id, day, change_type="update", amount=None):
@@ -46,6 +48,52 @@ def test_a_stop_during_a_batch_leaves_the_records_as_they_were(spark, tmp_path):
     assert target.quarantine.read().count() == 1
 
 
+def test_a_batch_is_read_once_and_not_at_all_when_repeated(spark, tmp_path):
+    rows = frame(spark, "lake_rows", change(1, 0), change(1, 1), change(None, 0))
+    rows_read = spark.sparkContext.accumulator(0)
+    counted = spark.createDataFrame(rows.rdd.map(lambda row: rows_read.add(1) or row), rows.schema)
+    target = CurrentRecords(spark, str(tmp_path))
+    for _ in range(2):
+        target.merge(counted, "bulk")
+        assert rows_read.value == 3
+
+
+@pytest.mark.parametrize("record_ids", [[], [1], [None], [1, 2, None]], ids=["empty", "keyed", "keyless", "mixed"])
+def test_a_batch_leaves_its_deciding_rows_and_every_keyless_one(spark, tmp_path, record_ids):
+    changes = [
+        change(record_id, day, None) | {"table_location": location, "payload": payload}
+        for record_id in record_ids
+        for day in (0, 1, 1)
+        for location in ("src", None)
+        for payload in (None, "", "text")
+    ]
+    rows, target = frame(spark, "lake_rows", *changes), CurrentRecords(spark, str(tmp_path))
+    target.merge(rows, "bulk")
+    assert target.records.read().dtypes == target.quarantine.read().dtypes == rows.dtypes
+    assert bag(target.records.read()) == bag(deciding_rows(rows.where("record_id IS NOT NULL")))
+    assert bag(target.quarantine.read()) == bag(rows.where("record_id IS NULL"))
+
+
+def test_no_record_changes_before_the_keyless_rows_are_stored(spark, tmp_path):
+    target = CurrentRecords(spark, str(tmp_path))
+    rows = frame(spark, "lake_rows", change(1, 0), change(None, 0))
+    with stop_before_publishing("quarantine"), pytest.raises(Stop):
+        target.merge(rows, "bulk")
+    assert target.records.count_batches() == target.quarantine.count_batches() == 0
+
+    target.merge(rows, "bulk")
+    assert target.records.read().count() == target.quarantine.read().count() == 1
+
+
+def test_neither_a_hot_record_nor_keyless_rows_meet_in_one_task(spark):
+    rows = frame(spark, "lake_rows", *[change(1, 0), change(None, 0)] * 200)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        kept = deciding_rows(rows, keep_keyless=True)
+        assert re.search(r"(?s)Exchange.*WindowGroupLimit.*Partial", plan_of(kept))
+        sizes = [size for _, size in kept.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 201 and max(sizes) < 100
+
+
 def test_late_and_overlapping_batches_count_each_attempt_once(spark, tmp_path):
     board = StatusBoard(spark, str(tmp_path))
     columns = ("status", "last_attempt_id", "attempts", "failures", "target_location")
