@@ -17,6 +17,9 @@ from lakeferry.sources.versioned import VersionedTable
 
 RAW_RECORD = "_raw_record"
 
+# Files with misfits are noted by one of this many hash buckets, so the note stays small however many there are.
+FILE_BUCKETS = 4096
+
 # CSV as RFC 4180 quotes it, with a header and line feeds. An empty field is null, a quoted one is ''.
 CSV_DIALECT = {
     "header": "true",
@@ -53,18 +56,21 @@ def read_records(
 def convert_table(records: DataFrame, target: VersionedTable, quarantine: VersionedTable) -> Conversion:
     """Store the fitting ``read_records`` in ``target``, and the others with text and file in ``quarantine``.
 
-    Nothing is published unless every record read is found again in one of the two. The source is read a
-    second time only if it has misfits.
+    Nothing is published unless every record read is found again in one of the two. Only the files in
+    buckets with misfits are read a second time.
     """
     fits = F.isnull(RAW_RECORD)
     columns = [quoted_name(name) for name in records.columns if name != RAW_RECORD]
     target_before, quarantine_before = target.current(), quarantine.current()
 
     scanned = Observation()
-    observed = records.observe(scanned, F.count("*").alias("records"), F.count(RAW_RECORD).alias("misfits"))
+    bucket = F.pmod(F.hash("_metadata.file_path"), F.lit(FILE_BUCKETS))
+    misfit_buckets = F.collect_set(F.when(~fits, bucket)).alias("misfit_buckets")
+    observed = records.observe(scanned, F.count("*").alias("records"), misfit_buckets)
     converted = target.stage(observed.where(fits).select(*columns))
+    suspects = scanned.get["misfit_buckets"]
     # The parsers check only the columns that are asked for, so what they made of all is kept too.
-    misfits = records.where(~fits if scanned.get["misfits"] else F.lit(False)).select(
+    misfits = records.where(~fits & bucket.isin(suspects) if suspects else F.lit(False)).select(
         F.col(RAW_RECORD).alias("raw_record"),
         F.col("_metadata.file_path").alias("source_file"),
         F.struct(*columns).alias("parsed"),

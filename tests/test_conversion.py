@@ -1,7 +1,11 @@
 """Tables of other formats arrive unchanged, and records that do not fit are set aside."""
 
+import json
+
 import pytest
+from pyspark.sql.types import StructType
 
+from lakeferry.operators import conversion
 from lakeferry.operators.conversion import CSV_DIALECT, Conversion, convert_table, read_records
 from lakeferry.sources.literals import local_rows
 from lakeferry.sources.versioned import VersionedTable
@@ -34,6 +38,22 @@ TEXTS = [
 MISFITS = {"csv": "id,text\nbroken,words\n", "json": '{"id": "broken", "text": "words"}\n'}
 
 
+class WatchedTable(VersionedTable):
+    """Notes how many files are read for the rows that it is given."""
+
+    def stage(self, rows):
+        rows.collect()
+        scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+        self.files_read = scan.metrics().apply("numFiles").value() if scan.metrics().contains("numFiles") else 0
+        return super().stage(rows)
+
+
+def write_records(path, file_format, ids):
+    lines = [f"{key}," if file_format == "csv" else json.dumps({"id": key}) for key in ids]
+    path.parent.mkdir(exist_ok=True)
+    path.write_text("".join(f"{line}\n" for line in ["id,text"] * (file_format == "csv") + lines))
+
+
 @pytest.mark.parametrize("file_format", ["csv", "json", "orc"])
 def test_every_text_survives_and_misfits_are_quarantined(spark, tmp_path, file_format):
     rows = local_rows(spark, [{"id": n, "text": text} for n, text in enumerate(TEXTS)], "id bigint, text string")
@@ -51,3 +71,37 @@ def test_every_text_survives_and_misfits_are_quarantined(spark, tmp_path, file_f
     for record in quarantine.read().collect():
         assert record.raw_record.strip() == MISFITS[file_format].splitlines()[-1]
         assert record.source_file.endswith("/source/misfit")
+
+
+@pytest.mark.parametrize("file_format", ["csv", "json"])
+@pytest.mark.parametrize("damaged_files", [0, 2])
+def test_only_files_with_misfits_are_read_again(spark, tmp_path, monkeypatch, file_format, damaged_files):
+    # With this many buckets, no two files share one by chance.
+    monkeypatch.setattr(conversion, "FILE_BUCKETS", 2**31 - 1)
+    for number in range(5):
+        # The id that is a word is made up for the test.
+        ids = [number, "broken"] if number < damaged_files else [number]
+        write_records(tmp_path / "source" / f"part-{number}", file_format, ids)
+    records = read_records(spark, f"{tmp_path}/source", file_format, StructType.fromDDL("id bigint, text string"))
+
+    quarantine = WatchedTable(spark, tmp_path / "quarantine")
+    result = convert_table(records, VersionedTable(spark, tmp_path / "target"), quarantine)
+
+    assert result == Conversion(5 + damaged_files, 5, damaged_files)
+    assert quarantine.files_read == damaged_files
+
+
+@pytest.mark.parametrize("file_format", ["csv", "json"])
+@pytest.mark.parametrize("buckets", [1, conversion.FILE_BUCKETS])
+def test_repeated_misfits_are_all_found_in_oddly_named_files(spark, tmp_path, monkeypatch, file_format, buckets):
+    monkeypatch.setattr(conversion, "FILE_BUCKETS", buckets)
+    # The ids that are words are made up for the test.
+    files = {"clean": [1, 1], "empty": [], "50% a+b#c": [2, "broken", "broken", 2], "it's [%20]": ["broken"]}
+    for name, ids in files.items():
+        write_records(tmp_path / "old source" / name, file_format, ids)
+    records = read_records(spark, f"{tmp_path}/old source", file_format, StructType.fromDDL("id bigint, text string"))
+
+    target, quarantine = VersionedTable(spark, tmp_path / "target"), VersionedTable(spark, tmp_path / "quarantine")
+    assert convert_table(records, target, quarantine) == Conversion(7, 4, 3)
+    assert tuples(target.read()) == [(1, None), (1, None), (2, None), (2, None)]
+    assert tuples(quarantine.read().groupBy("source_file").count(), "count") == [(1,), (2,)]
